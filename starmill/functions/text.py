@@ -13,20 +13,26 @@ MISSING_MARKS = ("", "-")
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """Accented characters that can occur in upper-cased text, and their bare forms."""
+    """All characters that Unicode composes from a base and marks, and their bases."""
     table = {}
     for letter in filter(unicodedata.decomposition, map(chr, range(0x80, 0x20000))):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and letter == letter.upper() and all(unicodedata.category(m)[0] == "M" for m in marks):
+        if marks and all(unicodedata.category(m)[0] == "M" for m in marks):
             table[letter] = base
     return "".join(table), "".join(table.values())
 
 
+def as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def fold(text: Column | str) -> Column:
     """Upper-case text without accents or combining marks: "Ração" gives "RACAO". Spaces stay."""
-    upper = F.upper(text)
-    unaccented = F.regexp_replace(F.translate(upper, *_accent_table()), r"\p{M}", "")
-    return F.when(F.length(text) == F.octet_length(text), upper).otherwise(unaccented)
+    # Most text is plain ASCII, and nearly all the rest has no separate marks: skip the slow steps then.
+    unmarked = F.rlike(text, F.lit(r"^[\x00-\u02FF]*+\z"))
+    composed = F.when(unmarked, as_column(text)).otherwise(F.regexp_replace(text, r"\p{M}", ""))
+    plain = F.length(text) == F.octet_length(text)
+    return F.upper(F.when(plain, as_column(text)).otherwise(F.translate(composed, *_accent_table())))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -50,18 +56,23 @@ def trimmed_or(text: Column | str, default: str) -> Column:
 
 
 def code_key(text: Column | str) -> Column:
-    """The form in which codes are compared: trimmed and folded; null if blank."""
-    return F.when(~is_blank(text), fold(F.trim(text)))
+    """The form in which codes and flags are compared: trimmed and folded."""
+    return fold(F.trim(text))
 
 
 def clean_name(text: Column | str, remove: str) -> Column:
     """A name without the decoration `remove`, with single spaces inside and none outside."""
-    return F.trim(F.regexp_replace(F.replace(text, F.lit(remove)), "  +", " "))
+    name = F.trim(F.replace(text, F.lit(remove)))
+    return F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)
 
 
 def name_key(text: Column | str, remove: str) -> Column:
-    """The form in which names are compared: cleaned and folded; null if nothing remains."""
-    return F.nullif(fold(clean_name(text, remove)), F.lit(""))
+    """The form in which names are compared: cleaned and folded; empty if nothing remains.
+
+    It is never null, because Spark guards a join on a nullable key with a filter at the scan,
+    where the whole expression would be evaluated again for every row.
+    """
+    return fold(clean_name(F.coalesce(text, F.lit("")), remove))
 
 
 def could_be_misdecoded(text: Column | str) -> Column:
@@ -71,5 +82,5 @@ def could_be_misdecoded(text: Column | str) -> Column:
 
 def repair_encoding(text: Column | str) -> Column:
     """The original of text whose UTF-8 bytes were read as Latin-1; null for any other text."""
-    as_bytes = F.encode(F.when(could_be_misdecoded(text), F.concat(text)), "ISO-8859-1")
+    as_bytes = F.encode(F.when(could_be_misdecoded(text), as_column(text)), "ISO-8859-1")
     return F.try_validate_utf8(as_bytes.cast("string"))

@@ -62,4 +62,5 @@ def calendar(
 def distinct_spellings(rows: DataFrame, column: str, name: str) -> DataFrame:
     """One row per folded non-null value, as `name`, with its least raw spelling as `column`."""
     exact = rows.select(column).dropna().distinct()
-    return exact.groupBy(fold(column).alias(name)).agg(F.min(column).alias(column))
+    # With a plain min, Spark would drop the distinct as redundant and fold every row.
+    return exact.select(fold(column).alias(name), column).groupBy(name).agg(F.min_by(column, column).alias(column))

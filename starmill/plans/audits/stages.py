@@ -18,7 +18,7 @@ from starmill.plans.reports.publishing import publish_answers
 from starmill.plans.reports.regions import allocation_totals
 from starmill.plans.reports.revenue import revenue
 from starmill.plans.warehouse.build import Build
-from starmill.plans.warehouse.dimensions import known_members, load_calendar, load_categories, load_regions_and_bridge
+from starmill.plans.warehouse.dimensions import known_members, load_calendar, load_derived_dimensions
 from starmill.plans.warehouse.fact import check_dimension_keys, load_fact_with_dimensions
 from starmill.plans.warehouse.schema import STAGES, Warehouse
 from starmill.plans.warehouse.star import open_star, service_links
@@ -137,7 +137,7 @@ def audit_dimensions(spark: SparkSession, source: str, target: str | None = None
     """Audit the categories, regions and bridge in the warehouse `target`; without one, in a trial load."""
     staging, warehouse = Staging(spark, source), Warehouse(spark, target)
     if not target:
-        run_together(spark, [partial(load, staging, warehouse) for load in (load_categories, load_regions_and_bridge)])
+        load_derived_dimensions(staging, warehouse)
     return check_dimensions(staging, warehouse)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import date_key, month_label, parse_clock_time, parse_iso_day
 from starmill.functions.labels import classify, first_label, label_by_member
 from starmill.functions.numbers import parse_count, parse_money
-from starmill.functions.text import fold
+from starmill.functions.text import code_key, fold
 from starmill.vocabulary import (
     CATEGORY_RULES,
     CHANNEL_RULES,
@@ -46,7 +46,7 @@ def _cleaning_steps() -> list[dict[str, Column]]:
         "net_value": parse_money("value_raw", CURRENCY_SIGN),
         "category_spelling": fold("category_raw"),
         "channel_spelling": fold("channel_raw"),
-        "discount_spelling": fold(F.trim("discount_raw")),
+        "discount_spelling": code_key("discount_raw"),
     }
     labelled = {
         "ordered_on": F.to_date("ordered_at"),
@@ -64,4 +64,12 @@ def _cleaning_steps() -> list[dict[str, Column]]:
         "progress": first_label(reversed(reached), PROGRESS[0]),
         **{lag: F.datediff(end, start) for lag, (start, end) in zip(LAGS, lag_ends)},
     }
-    return [parsed, labelled, derived]
+    return [{name: _compiled_apart(column) for name, column in parsed.items()}, labelled, derived]
+
+
+def _compiled_apart(value: Column) -> Column:
+    """The same value, from a generated method of its own, which Spark gives to repeated expressions.
+
+    Inlined together, the parsers outgrow the 8,000 bytes above which the JVM only interprets a method.
+    """
+    return F.greatest(value, value)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.labels import classify, matching_labels
 from starmill.functions.text import code_key, could_be_misdecoded, fold, is_blank, repair_encoding
 from starmill.operators import profiling
+from starmill.operators.filters import where_computed
 from starmill.operators.graph import connected_components
 from starmill.operators.joins import attach, lookup
 from starmill.operators.ordering import number_rows
@@ -47,36 +48,29 @@ def unmapped_categories(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("category_raw")
         .agg(F.count("*").alias("order_count"), F.sum("net_value").alias("revenue"))
     )
-    # Labelling inside the aggregate keeps Spark from moving the filter down to every single order.
-    spellings = (
-        exact.withColumn("spelling", fold("category_raw"))
-        .groupBy("spelling")
-        .agg(
-            F.min("category_raw").alias("category_raw"),
-            F.sum("order_count").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
-            F.first(classify(F.col("spelling"), CATEGORY_RULES)).alias("category"),
-        )
+    spellings = exact.groupBy(fold("category_raw").alias("spelling")).agg(
+        F.min("category_raw").alias("category_raw"),
+        F.sum("order_count").alias("order_count"),
+        F.sum("revenue").alias("revenue"),
     )
-    return spellings.where(F.col("category") == UNKNOWN_LABEL).select("category_raw", "order_count", money("revenue"))
+    unmapped = where_computed(spellings, classify(F.col("spelling"), CATEGORY_RULES) == UNKNOWN_LABEL)
+    return unmapped.select("category_raw", "order_count", money("revenue"))
 
 
 def rule_order_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """List the category and channel spellings that several rules match, so that rule order decides."""
     orders = Staging(spark, source).read(STG_ORDER).selectExpr("category_raw AS category", "channel_raw AS channel")
-    exact = profiling.stack_values(orders, orders.columns).groupBy("column_name", "value").count()
     spelling = F.col("spelling")
-    labels = F.when(F.col("rule_set") == "category", matching_labels(spelling, CATEGORY_RULES)).otherwise(
+    labels = F.when(F.col("column_name") == "category", matching_labels(spelling, CATEGORY_RULES)).otherwise(
         matching_labels(spelling, CHANNEL_RULES)
     )
-    return (
-        exact.select(F.col("column_name").alias("rule_set"), fold("value").alias("spelling"), "count")
-        .groupBy("rule_set", "spelling")
-        .agg(F.first(labels).alias("matching_labels"), F.sum("count").alias("order_count"))
-        .where(F.size("matching_labels") > 1)
-        .select(
-            "rule_set", "spelling", F.get("matching_labels", 0).alias("winning_label"), "matching_labels", "order_count"
-        )
+    spellings = profiling.count_spellings(orders, orders.columns).withColumn("matching_labels", labels)
+    return where_computed(spellings, F.size("matching_labels") > 1).select(
+        F.col("column_name").alias("rule_set"),
+        "spelling",
+        F.get("matching_labels", 0).alias("winning_label"),
+        "matching_labels",
+        F.col("row_count").alias("order_count"),
     )
 
 

@@ -4,6 +4,7 @@ The code typed on an order is often blank or wrong, so loads go by the name.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +21,30 @@ from starmill.sources.staging import STG_ORDER, Staging
 from starmill.vocabulary import STATE_SUFFIX, UNKNOWN_CODE
 
 
+@cache
 def match_key(name: str) -> Column:
-    """The form in which store names are compared; null if nothing remains of the name."""
+    """The form in which store names are compared. It is empty for a blank name, which matches nothing."""
     return name_key(name, STATE_SUFFIX)
 
 
-def _alias_targets(aliases: DataFrame) -> DataFrame:
-    """Each `alias_key` with the `target_key` of its earliest complete entry."""
+def _alias_entries(aliases: DataFrame) -> DataFrame:
+    """Each alias as its `match_key` and an `entry`, which is null unless both of its names are filled in."""
     cleaned = aliases.select(
-        "alias_id", match_key("alias_name").alias("alias_key"), match_key("store_name").alias("target_key")
+        "alias_id", match_key("alias_name").alias("match_key"), match_key("store_name").alias("target_key")
     )
-    return first_per_key(cleaned.dropna(), ["alias_key"], ["alias_id"]).drop("alias_id")
+    entry = "IF(match_key != '' AND target_key != '', struct('alias' AS matched_by, alias_id, target_key), NULL)"
+    return cleaned.selectExpr("match_key", f"{entry} AS entry")
+
+
+def _least_entries(entries: DataFrame) -> DataFrame:
+    """Each `match_key` with the fields of its least non-null `entry`."""
+    return entries.groupBy("match_key").agg(F.min("entry").alias("entry")).dropna().select("match_key", "entry.*")
 
 
 def _registered_names(stores: DataFrame) -> DataFrame:
     """One store per name: a reopened store shares its name with the old code, and the least code wins."""
-    return first_per_key(stores.dropna(subset="match_key"), ["match_key"], ["store_code"])
+    others = [name for name in stores.columns if name not in ("match_key", "store_code")]
+    return _least_entries(stores.select("match_key", F.struct("store_code", *others).alias("entry")))
 
 
 def _registry(staging: Staging) -> DataFrame:
@@ -46,15 +55,14 @@ def store_directory(stores: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per `match_key` that identifies a store: that store's columns, and `matched_by`.
 
     Aliases and registered names are combined here, so that orders need one join rather than two.
-    An alias is applied once, and overrides a registered name even if it leads nowhere.
+    A name's earliest alias entry is applied, once. It sorts before a registered name, and so
+    overrides it even if it leads nowhere.
     """
-    registered = _registered_names(stores)
-    targets = _alias_targets(aliases).withColumnRenamed("alias_key", "match_key")
-    by_name = attach(registered, targets.select("match_key"), "match_key", "anti")
-    by_alias = lookup(targets, registered.withColumnRenamed("match_key", "target_key"), "target_key", "inner")
-    return by_name.withColumn("matched_by", F.lit("name")).unionByName(
-        by_alias.drop("target_key").withColumn("matched_by", F.lit("alias"))
-    )
+    stores = stores.fillna({"match_key": ""})
+    own_entry = "IF(match_key != '', struct('name' AS matched_by, 0L AS alias_id, match_key AS target_key), NULL)"
+    entries = _alias_entries(aliases).unionByName(stores.selectExpr("match_key", f"{own_entry} AS entry"))
+    targets = _registered_names(stores).withColumnRenamed("match_key", "target_key")
+    return lookup(_least_entries(entries), targets, "target_key", "inner").drop("target_key", "alias_id")
 
 
 def staged_directory(staging: Staging) -> DataFrame:
@@ -63,9 +71,7 @@ def staged_directory(staging: Staging) -> DataFrame:
 
 
 def _with_match_key(rows: DataFrame) -> DataFrame:
-    # Empty text matches nothing, as null would. With a key that can be null, Spark may add a filter
-    # on it to the scan, and so clean the name of every single order once more.
-    return rows.withColumn("match_key", F.coalesce(match_key("typed_name"), F.lit("")))
+    return rows.withColumn("match_key", match_key("typed_name"))
 
 
 def resolve_stores(orders: DataFrame, directory: DataFrame) -> DataFrame:
@@ -132,10 +138,9 @@ def store_alias_suggest(spark: SparkSession, source: str, max_distance: int = 2)
     unresolved = materialize(roll_up(misses, ["match_key"], ["order_count"])).where("match_key != ''")
     names = materialize(
         _registry(staging)
-        .dropna()
         .groupBy(F.col("match_key").alias("entry"))
         .agg(F.min("store_code").alias("store_code"), F.count("*").alias("stores"))
-    )
+    ).where("entry != ''")
     matches = near_matches(unresolved.select(F.col("match_key").alias("probe")), names.select("entry"), max_distance)
     by_distance = (
         attach(matches, names, "entry")
@@ -156,9 +161,13 @@ def alias_chain_resolve(spark: SparkSession, source: str) -> DataFrame:
     Loads apply an alias only once, so every entry with more than one hop needs shortening.
     """
     staging = Staging(spark, source)
-    chains = follow_chains(_alias_targets(staging.aliases), "alias_key", "target_key")
+    chains = follow_chains(_least_entries(_alias_entries(staging.aliases)), "match_key", "target_key")
     stores = _registered_names(_registry(staging)).withColumnRenamed("match_key", "final")
     status = F.when(F.isnull("final"), "loop").when(F.isnull("store_code"), "dangling").otherwise("store")
     return lookup(chains, stores, "final").select(
-        "alias_key", F.col("final").alias("final_key"), F.col("hops").cast("int"), status.alias("status"), "store_code"
+        F.col("match_key").alias("alias_key"),
+        F.col("final").alias("final_key"),
+        F.col("hops").cast("int"),
+        status.alias("status"),
+        "store_code",
     )

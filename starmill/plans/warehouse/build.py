@@ -2,16 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
+from starmill.operators import checks
 from starmill.operators.summaries import union_all
-from starmill.plans.warehouse.dimensions import load_calendar, load_categories, load_regions_and_bridge, load_stores
-from starmill.plans.warehouse.fact import load_fact
-from starmill.plans.warehouse.schema import STAGES, Warehouse
+from starmill.plans.warehouse.dimensions import linking_rows, load_calendar, load_derived_dimensions, load_stores
+from starmill.plans.warehouse.fact import check_dimension_keys, load_fact
+from starmill.plans.warehouse.schema import STAGES, Warehouse, key_of
 from starmill.sources.staging import Staging
-from starmill.sources.tables import Table
+from starmill.sources.tables import StoredTable, Table
 from starmill.vocabulary import DEFAULT_PERIOD, UNKNOWN_KEY, Period
 
 # Per table, the key whose unknown rows are counted and the measure that is totalled as a control.
@@ -25,28 +26,58 @@ _CONTROLS = {
 }
 
 
+def _check_dimension(dimension: StoredTable, members: Column | int | None = None) -> DataFrame:
+    """Its keys are unique, it has one unknown member and, where that is known beforehand, the right size."""
+    name, key = dimension.table.name, key_of(dimension.table)
+    expectations = [
+        checks.row_count(f"{name} rows", None if members is None else members + 1),
+        checks.unique(f"{name} repeated keys", key),
+        checks.unknown_rows(f"{name} unknown members", key, 1),
+    ]
+    return checks.run_checks(dimension.read(), expectations)
+
+
 class Build:
     """One run of the build. A stage is recorded as finished once its tables have passed their checks."""
 
     def __init__(self, staging: Staging, warehouse: Warehouse, period: Period = DEFAULT_PERIOD, resume: bool = False):
+        self.staging = staging
         self.warehouse = warehouse
+        self.period = period
         self.run_no = warehouse.log.start_run(resume)
-        later_tables = (*STAGES["dimensions"], *STAGES["fact"])
-        self._steps = {
-            "static": [
-                partial(load_stores, staging, warehouse),
-                partial(load_calendar, warehouse, period),
-                *(warehouse.stored(table).recreate for table in later_tables),
-            ],
-            "dimensions": [
-                partial(load_categories, staging, warehouse),
-                partial(load_regions_and_bridge, staging, warehouse),
-            ],
-            "fact": [partial(load_fact, staging, warehouse)],
-        }
+
+    def _load_static(self) -> list[DataFrame]:
+        staging, warehouse = self.staging, self.warehouse
+        emptied = [warehouse.stored(table).recreate for table in (*STAGES["dimensions"], *STAGES["fact"])]
+        loads = [partial(load_stores, staging, warehouse), partial(load_calendar, warehouse, self.period)]
+        run_together(staging.spark, loads + emptied)
+        return [
+            _check_dimension(warehouse.dim_date, self.period.calendar_days),
+            _check_dimension(warehouse.dim_store, checks.size_of(staging.stores)),
+        ]
+
+    def _load_dimensions(self) -> list[DataFrame]:
+        staging, warehouse = self.staging, self.warehouse
+        load_derived_dimensions(staging, warehouse)
+        source_rows = F.coalesce(F.sum("source_rows"), F.lit(0))
+        bridge_checks = [
+            checks.Check("bridge source rows", source_rows, checks.size_of(linking_rows(staging.store_regions))),
+            checks.never("bridge rows without region key", F.isnull("region_key")),
+        ]
+        return [
+            _check_dimension(warehouse.dim_category),
+            _check_dimension(warehouse.dim_region),
+            checks.run_checks(warehouse.bridge.read(), bridge_checks),
+        ]
+
+    def _load_fact(self) -> list[DataFrame]:
+        load_fact(self.staging, self.warehouse)
+        return [check_dimension_keys(self.warehouse.fact.read(), self.warehouse)]
 
     def run_stage(self, stage: str) -> None:
-        run_together(self.warehouse.spark, self._steps[stage])
+        """Load a stage's tables, which yields their checks, and require that these pass."""
+        load = {"static": self._load_static, "dimensions": self._load_dimensions, "fact": self._load_fact}[stage]
+        checks.require(union_all(load()), f"stage {stage}")
         self.warehouse.log.record(self.run_no, stage)
 
     def run(self) -> None:

@@ -4,21 +4,21 @@ Keys are numbered in order of the natural key, so the same input always gives th
 Replacing a dimension renumbers it; to keep the keys of a loaded fact valid, use `maintenance`.
 """
 
-from collections.abc import Mapping
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import run_together
 from starmill.functions.labels import band, classify, label_by_member
 from starmill.functions.numbers import parse_fraction, parse_grouped_count
 from starmill.functions.text import code_key, is_blank, trimmed_or, trimmed_or_null
-from starmill.operators import checks
 from starmill.operators.dimensions import calendar, distinct_spellings, with_unknown_member
 from starmill.operators.joins import lookup
 from starmill.operators.ordering import number_rows
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import match_key
-from starmill.plans.warehouse.schema import Warehouse
+from starmill.plans.warehouse.schema import Warehouse, key_of
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.sources.tables import StoredTable
 from starmill.vocabulary import (
@@ -74,17 +74,19 @@ UNKNOWN_REGION = {
 
 def describe_stores(registry: DataFrame) -> DataFrame:
     """Registry rows with a matching key, typed numbers, a size band and no blank text."""
-    return (
-        registry.withColumn("match_key", match_key("store_name"))
-        .withColumns(
-            {
-                "population": parse_grouped_count("population"),
-                "sales_area": parse_grouped_count("sales_area"),
-                **{name: trimmed_or(name, blank) for name, blank in _STORE_BLANKS.items()},
-            }
-        )
-        .withColumn("store_size", band(F.col("sales_area"), SIZE_BANDS))
-    )
+    attributes, size = _store_columns()
+    return registry.withColumns(attributes).withColumn("store_size", size)
+
+
+@cache
+def _store_columns() -> tuple[dict[str, Column], Column]:
+    attributes = {
+        "match_key": F.nullif(match_key("store_name"), F.lit("")),
+        "population": parse_grouped_count("population"),
+        "sales_area": parse_grouped_count("sales_area"),
+        **{name: trimmed_or(name, blank) for name, blank in _STORE_BLANKS.items()},
+    }
+    return attributes, band(F.col("sales_area"), SIZE_BANDS)
 
 
 def describe_categories(orders: DataFrame) -> DataFrame:
@@ -115,14 +117,15 @@ def describe_regions(sheet: DataFrame) -> DataFrame:
     )
 
 
-def _linking_rows(sheet: DataFrame) -> DataFrame:
+def linking_rows(sheet: DataFrame) -> DataFrame:
+    """The spreadsheet rows that name both a store and a region."""
     return sheet.where(~is_blank("store_code") & ~is_blank("region_code"))
 
 
 def describe_bridge(sheet: DataFrame) -> DataFrame:
     """One row per store and region, by their codes, with the pair's greatest readable weight."""
     return (
-        _linking_rows(sheet)
+        linking_rows(sheet)
         .groupBy(code_key("store_code").alias("store_code"), code_key("region_code").alias("region_code"))
         .agg(F.max(parse_fraction("weight")).alias("weight"), F.count("*").alias("source_rows"))
     )
@@ -130,62 +133,40 @@ def describe_bridge(sheet: DataFrame) -> DataFrame:
 
 def known_members(dimension: StoredTable) -> DataFrame:
     """A stored dimension without its unknown member, which no source text may match."""
-    return dimension.read().where(F.col(_key_of(dimension)) != UNKNOWN_KEY)
-
-
-def _key_of(dimension: StoredTable) -> str:
-    return next(iter(dimension.table.columns))
-
-
-def _store_dimension(
-    dimension: StoredTable, members: DataFrame, unknown: Mapping[str, object], member_count: Column | int | None = None
-) -> None:
-    """Replace a dimension, and verify its keys and, if known beforehand, its size."""
-    key = _key_of(dimension)
-    expectations = [
-        checks.row_count("rows", None if member_count is None else member_count + 1),
-        checks.unique("repeated_keys", key),
-        checks.unknown_rows("unknown_members", key, 1),
-    ]
-    dimension.replace(
-        with_unknown_member(members, unknown),
-        verify=lambda stored: checks.require(checks.run_checks(stored, expectations), dimension.table.name),
-    )
+    return dimension.read().where(f"{key_of(dimension.table)} != {UNKNOWN_KEY}")
 
 
 def load_calendar(warehouse: Warehouse, period: Period) -> None:
     days = calendar(warehouse.spark, period.first_day, period.as_of)
-    _store_dimension(warehouse.dim_date, days, UNKNOWN_DAY, period.calendar_days)
+    warehouse.dim_date.replace(with_unknown_member(days, UNKNOWN_DAY))
 
 
 def load_stores(staging: Staging, warehouse: Warehouse) -> None:
     stores = describe_stores(number_rows(staging.stores, ["store_code"], "store_key"))
-    _store_dimension(warehouse.dim_store, stores, UNKNOWN_STORE, checks.size_of(staging.stores))
+    warehouse.dim_store.replace(with_unknown_member(stores, UNKNOWN_STORE))
 
 
 def load_categories(staging: Staging, warehouse: Warehouse) -> None:
     spellings = number_rows(describe_categories(staging.read(STG_ORDER)), ["category_spelling"], "category_key")
-    _store_dimension(warehouse.dim_category, spellings, UNKNOWN_CATEGORY)
+    warehouse.dim_category.replace(with_unknown_member(spellings, UNKNOWN_CATEGORY))
 
 
 def load_regions(staging: Staging, warehouse: Warehouse) -> None:
     regions = number_rows(describe_regions(staging.store_regions), ["region_code"], "region_key")
-    _store_dimension(warehouse.dim_region, regions, UNKNOWN_REGION)
+    warehouse.dim_region.replace(with_unknown_member(regions, UNKNOWN_REGION))
 
 
 def load_regions_and_bridge(staging: Staging, warehouse: Warehouse) -> None:
     """Load the regions, then the bridge that takes its keys from them."""
     load_regions(staging, warehouse)
     region_keys = known_members(warehouse.dim_region).select("region_code", "region_key")
-    linking_rows = checks.size_of(_linking_rows(staging.store_regions))
-    expectations = [
-        checks.Check("source_rows", F.coalesce(F.sum("source_rows"), F.lit(0)), linking_rows),
-        checks.never("missing_region_keys", F.isnull("region_key")),
-    ]
-    warehouse.bridge.replace(
-        lookup(describe_bridge(staging.store_regions), region_keys, "region_code"),
-        verify=lambda stored: checks.require(checks.run_checks(stored, expectations), warehouse.bridge.table.name),
-    )
+    warehouse.bridge.replace(lookup(describe_bridge(staging.store_regions), region_keys, "region_code"))
+
+
+def load_derived_dimensions(staging: Staging, warehouse: Warehouse) -> None:
+    """Load the tables that are derived from the extracts' content: categories, regions and bridge."""
+    loads = (load_categories, load_regions_and_bridge)
+    run_together(staging.spark, [partial(load, staging, warehouse) for load in loads])
 
 
 def date_roles(orders: DataFrame, keep: list[str]) -> DataFrame:

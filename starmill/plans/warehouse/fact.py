@@ -65,11 +65,11 @@ def check_dimension_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def load_fact(staging: Staging, warehouse: Warehouse) -> None:
-    """Replace the fact. It counts as complete only if it has every staged row and no orphan key."""
+    """Replace the fact. It counts as complete only if it has as many rows as were staged."""
 
     def verify(stored: DataFrame) -> None:
-        grain = checks.run_checks(stored, [checks.row_count("rows", checks.size_of(staging.read(STG_ORDER)))])
-        checks.require(grain.unionByName(check_dimension_keys(stored, warehouse)), warehouse.fact.table.name)
+        grain = checks.row_count("rows", checks.size_of(staging.read(STG_ORDER)))
+        checks.require(checks.run_checks(stored, [grain]), warehouse.fact.table.name)
 
     warehouse.fact.replace(as_extracted(fact_rows(staging.orders, staging, warehouse), first_key=1), verify)
 

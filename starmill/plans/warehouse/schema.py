@@ -133,6 +133,11 @@ STAGES = {
 }
 
 
+def key_of(dimension: Table) -> str:
+    """A dimension's key, which is its first column."""
+    return next(iter(dimension.columns))
+
+
 class BuildLog:
     """Build events, kept as empty files named `<run>.<event>` so that none can be half-written."""
 

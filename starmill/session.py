@@ -2,6 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A build compiles several hundred classes, which the default cache would keep evicting.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording where each column expression was written makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one session there is nothing to isolate, and generated code compiles faster without it.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def spark_session(local_cores: int | None = None, memory: str = "8g") -> SparkSession:
     """A session on the submitted cluster, or on this machine when `local_cores` is given.
@@ -9,7 +19,7 @@ def spark_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
     No job depends on a particular time zone, ANSI mode or other session setting, so an existing
     session serves equally well.
     """
-    builder = SparkSession.builder.appName("starmill").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("starmill").config(map=_SETTINGS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

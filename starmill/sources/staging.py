@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.sources.location import Location
 from starmill.sources.sizes import source_bytes
@@ -61,8 +62,17 @@ ORDER_FILE_LINE = Table(
     "order_file_line", {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"}
 )
 
-# A Parquet row group is read by one task, and holds up to about this much.
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
+_MEGABYTE = 2**20
+
+
+def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
+    """Whether a table worth parsing in parallel has too few row groups for it: each is read by one task."""
+    size = source_bytes(rows)
+    if not _MEGABYTE / 4 < size < cores * 128 * _MEGABYTE:
+        return False
+    if size < cores * 2 * _MEGABYTE:
+        return len(rows.inputFiles()) <= cores / 2
+    return rows.select(F.spark_partition_id()).distinct().count() <= cores / 2
 
 
 class Staging:
@@ -76,15 +86,10 @@ class Staging:
         return self.spark.read.schema(table.schema).parquet(table.folder(self.root).path)
 
     def read_for_parsing(self, table: Table) -> DataFrame:
-        """A table dealt out over all cores if it has too few row groups to occupy them.
-
-        Large tables, which split well by themselves, are not shuffled.
-        """
+        """A table dealt out over all cores if it would not occupy them. Large tables are never shuffled."""
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        if source_bytes(rows) >= cores * _ROW_GROUP_BYTES // 2 or len(rows.inputFiles()) >= cores // 2:
-            return rows
-        return rows.repartition(cores, "_metadata.row_index")
+        return rows.repartition(cores, "_metadata.row_index") if _leaves_cores_idle(rows, cores) else rows
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -72,8 +72,8 @@ class StreamJob(ABC):
         """
         outbox, landing = self.state / "outbox", self.state / "landing"
         if not (outbox / "_SUCCESS").exists():
-            delivery = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(deliveries))
-            rows = self.staging.read(self.arrivals).withColumn("delivery", delivery)
+            delivery = F.monotonically_increasing_id() % deliveries
+            rows = self.staging.read_for_parsing(self.arrivals).withColumn("delivery", delivery)
             rows.write.partitionBy("delivery").parquet(outbox.path, mode="overwrite")
         landing.make_folder()
         self.table.prepare()
