@@ -68,7 +68,7 @@ def category_suggest_model(spark: SparkSession, source: str, min_confidence: flo
         {"label": F.array_position(F.lit(labels), F.col("rule_category")) - 1, "weight": F.log1p("order_count")}
     )
     model = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=0.001, standardization=False, fitIntercept=False, maxIter=20
+        family="multinomial", weightCol="weight", regParam=1e-4, standardization=False, fitIntercept=False, maxIter=20
     ).fit(examples)
     confidence = F.array_max(vector_to_array("probability"))
     suggestion = F.when(confidence >= min_confidence, F.get(F.lit(labels), F.col("prediction").cast("int")))

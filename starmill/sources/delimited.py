@@ -9,6 +9,8 @@ _DIALECT = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "header": True,
     "ignoreLeadingWhiteSpace": False,
@@ -19,12 +21,12 @@ _DIALECT = {
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^;"]*+)'
 
 
-def write_delimited(rows: DataFrame, path: str, headers: Mapping[str, str], line_end: str = "\n") -> None:
+def write_delimited(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     """Write the columns named in `headers` under their headers, replacing earlier files."""
     (
         rows.select(*headers)
         .toDF(*headers.values())
-        .write.options(**_DIALECT, quoteAll=True, lineSep=line_end)
+        .write.options(**_DIALECT, quoteAll=True, lineSep="\n")
         .csv(path, mode="overwrite")
     )
 

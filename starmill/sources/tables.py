@@ -45,6 +45,7 @@ class StoredTable:
 
     def __init__(self, root: Location, table: Table):
         self.spark = root.spark
+        self.root = root
         self.table = table
         self.folder = table.folder(root)
         self._drafts = root / "_drafts" / table.name
@@ -70,8 +71,8 @@ class StoredTable:
         self._overwrite(self.folder, rows, verify)
 
     def recreate(self) -> None:
-        """Drop whatever the table held, leaving it empty."""
-        self.replace(self._no_rows())
+        """Drop whatever the table held, leaving one file that has its columns and no rows."""
+        StoredTable(self.root, Table(self.table.name, self.table.columns)).replace(self._no_rows())
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.folder.path)
@@ -101,7 +102,7 @@ class StoredTable:
         """Make the table ready for changes: recover it, or create it empty if it is new."""
         self.recover()
         if not self.exists():
-            self.recreate()
+            self.replace(self._no_rows())
 
     def _overwrite(self, folder: Location, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         self._writer(rows).mode("overwrite").parquet(folder.path)
