@@ -5,8 +5,11 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from starmill import jobs
 from starmill.session import spark_session
+from starmill.sources.scratch import temporary_scratch
 from starmill.streaming.changes import OrderStates, StoreProgress
 from starmill.streaming.orders import DailyChannelRevenue, FactStream, QualityMonitor, RegionRevenue
 from starmill.vocabulary import Period
@@ -46,20 +49,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stream = _STREAMS[args.table](spark, args.source, args.target)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    stream.start(args.landing, **trigger).awaitTermination()
+    return stream.result()
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = {"target": args.target} if "target" in args else {}
+    if getattr(args, "period", None):
+        options["period"] = Period(*args.period)
+    result = getattr(jobs, args.job)(spark, args.source, **options)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = spark_session(args.local_cores)
-    if args.job == "watch":
-        stream = _STREAMS[args.table](spark, args.source, args.target)
-        trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-        stream.start(args.landing, **trigger).awaitTermination()
-        result = stream.result()
-    else:
-        options = {"target": args.target} if "target" in args else {}
-        if getattr(args, "period", None):
-            options["period"] = Period(*args.period)
-        result = getattr(jobs, args.job)(spark, args.source, **options)
-        if args.output:
-            result.write.parquet(args.output)
-            result = spark.read.parquet(args.output)
-    result.show(args.show, truncate=60)
+    with temporary_scratch():
+        result = _watch(spark, args) if args.job == "watch" else _run_job(spark, args)
+        result.show(args.show, truncate=60)

@@ -5,21 +5,35 @@ from pyspark.sql import functions as F
 
 from starmill.vocabulary import UNKNOWN_CODE, UNKNOWN_KEY
 
-_CLOCK_TIME = r"^ *(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm] *\z"
+_CLOCK_TIME = r"^ *\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2]):[0-5]\d [AaPp][Mm] *\z"
 _ISO_DAY = r"^ *(?!0000)\d{4}-\d\d-\d\d(?: |\z)"
 
 
+def parse_clock_day(text: Column, *, day_first: bool = False) -> Column:
+    """The day of a 12-hour time such as "12/03/2023 02:10 PM", month first unless `day_first`; else null."""
+    first = F.substring_index(F.ltrim(text), "/", 1)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
+    month, day = (second, first) if day_first else (first, second)
+    return F.when(text.rlike(_CLOCK_TIME), F.concat_ws("-", year, month, day).try_cast("date"))
+
+
+def add_time_of_day(day: Column, text: Column) -> Column:
+    """The whole time of a text whose `day` has been read by `parse_clock_day`."""
+    clock = F.rtrim(text)
+    hour, minute = (F.substring(clock, start, 2).try_cast("int") for start in (-8, -5))
+    afternoon = (text.contains("P") | text.contains("p")).cast("int")
+    minutes = (hour % 12 + afternoon * 12) * 60 + minute
+    return day.cast("timestamp_ntz") + F.expr("INTERVAL 1 MINUTE") * minutes
+
+
 def parse_clock_time(text: Column, *, day_first: bool = False) -> Column:
     """A 12-hour time such as "12/03/2023 02:10 PM", month first unless `day_first`; else null.
 
-    The text is rearranged and cast, because Spark's lenient pattern parser goes through the
+    It is put together from its parts, because Spark's non-failing pattern parser goes through the
     session's time zone and shifts times that fall into a daylight-saving gap.
     """
-    iso_order = "$3-$2-$1 $4" if day_first else "$3-$1-$2 $4"
-    as_written = F.when(text.rlike(_CLOCK_TIME), F.regexp_replace(text, _CLOCK_TIME, iso_order))
-    afternoon = (text.contains("P") | text.contains("p")).cast("int")
-    half_days = afternoon - text.contains(" 12:").cast("int")
-    return as_written.try_cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS") * half_days
+    return add_time_of_day(parse_clock_day(text, day_first=day_first), text)
 
 
 def parse_iso_day(text: Column) -> Column:

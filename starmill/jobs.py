@@ -5,9 +5,10 @@ also takes a `target` folder; without one it makes a trial run in a new scratch
 """
 
 from starmill.models.categories import category_suggest_model
+from starmill.models.discounts import discount_causal_effect
 from starmill.models.forecast import daily_demand_forecast
 from starmill.models.lead_time import lead_time_model
-from starmill.models.order_value import discount_causal_effect, missing_value_estimate
+from starmill.models.order_value import missing_value_estimate
 from starmill.models.stores import store_demand_model, store_segments
 from starmill.plans.audits.findings import (
     bad_weight_sums,

@@ -42,8 +42,8 @@ def _with_features(spellings: DataFrame) -> DataFrame:
     padded = F.concat(F.lit(" "), "spelling", F.lit(" "))
     patterns = (r"(?s)(?=(..))", r"(?s)(?=(...))", r"( \S++)")
     pieces = spellings.withColumn("pieces", F.concat(*(F.regexp_extract_all(padded, F.lit(p), 1) for p in patterns)))
-    counts = HashingTF(inputCol="pieces", outputCol="counts", numFeatures=_HASHED_FEATURES, binary=True).transform(pieces)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counts)
+    hashing = HashingTF(inputCol="pieces", outputCol="hashed", numFeatures=_HASHED_FEATURES, binary=True)
+    return Normalizer(inputCol="hashed", outputCol="features").transform(hashing.transform(pieces))
 
 
 def category_suggest_model(spark: SparkSession, source: str, min_confidence: float = 0.6) -> DataFrame:

@@ -1,6 +1,6 @@
 """Forecasting daily orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.summaries import roll_up, summarize
@@ -8,6 +8,9 @@ from starmill.plans.warehouse.star import open_star
 from starmill.sources.scratch import materialize
 from starmill.vocabulary import DEFAULT_PERIOD, Period
 
+# A day beyond this multiple of a category's busy days is a one-off, such as a sale, and is damped to it.
+_PEAK_FACTOR = 1.5
+
 
 def daily_demand_forecast(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, trend_weeks: int = 8
@@ -23,7 +26,8 @@ def daily_demand_forecast(
     start = F.lit(period.last_month_start)
     by_day = ["category", F.to_date("ordered_at").alias("day")]
     daily = materialize(summarize(open_star(spark, source).orders, by_day, {"orders": F.count("*")}))
-    history = daily.where(F.col("day") < start)
+    busy_day = F.percentile("orders", 0.9).over(Window.partitionBy("category"))
+    history = daily.where(F.col("day") < start).withColumn("orders", F.least("orders", busy_day * _PEAK_FACTOR))
 
     def weeks_from_start(day: str) -> Column:
         return (F.datediff(day, start) + 0.5) / 7

@@ -26,7 +26,7 @@ def _vector(features: Sequence[Column]) -> Column:
 
 def fit(cells: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> LinearRegressionModel:
     """Fit to the cells whose label is known. Without any, the model predicts 0."""
-    examples = cells.select(_vector(features), label.cast("double").alias("label"), weight.cast("double").alias("weight"))
+    examples = cells.select(_vector(features), label.alias("label"), weight.alias("weight"))
     prior = cells.sparkSession.range(1, numPartitions=1).select(
         _vector([F.lit(0)] * len(features)), F.lit(0.0), F.lit(1e-9)
     )
@@ -36,7 +36,8 @@ def fit(cells: DataFrame, features: Sequence[Column], label: Column, weight: Col
 
 def predict(model: LinearRegressionModel, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Add the model's `prediction`, as plain arithmetic that stays within generated code."""
-    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    coefficients = model.coefficients.toArray().tolist()
+    terms = (feature.cast("double") * factor for feature, factor in zip(features, coefficients, strict=True))
     return rows.withColumn("prediction", sum(terms, F.lit(model.intercept)))
 
 

@@ -1,22 +1,13 @@
-"""Models of an order's value: filling gaps, and what a discount does to it."""
+"""Estimating the value of orders that lack one."""
 
-from itertools import combinations_with_replacement
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.models import linear
 from starmill.operators.filters import where_computed
-from starmill.operators.summaries import summarize
 from starmill.plans.warehouse.star import open_star
 from starmill.sources.scratch import materialize
-from starmill.vocabulary import CATEGORIES, DEFAULT_PERIOD, FLAGS, NO, YES, Period
-
-# Standard errors to either side of an estimate that give a 95% interval.
-_INTERVAL_WIDTH = 1.96
-
-# A sum of squares below this is rounding noise, not variation.
-_NO_VARIATION = 1e-6
+from starmill.vocabulary import CATEGORIES, DEFAULT_PERIOD, FLAGS, Period
 
 
 def missing_value_estimate(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -49,51 +40,3 @@ def missing_value_estimate(spark: SparkSession, source: str, period: Period = DE
         "net_value",
         linear.from_logarithm("prediction").alias("estimated_value"),
     )
-
-
-def discount_causal_effect(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate per channel by how many percent a discount itself changes an order's value.
-
-    Large baskets and some stores get more discounts, so `naive_pct`, the plain difference, says
-    little. `effect_pct` compares only orders of the same store, channel and category, and allows
-    for basket size: it is a fixed-effects regression of log value on the discount and log items,
-    with a 95% interval from `low_pct` to `high_pct`. It is the effect on a given basket, and assumes
-    that nothing else drives both discount and value. It is null where no orders are comparable.
-    """
-    orders = open_star(spark, source).orders_with("store_code")
-    usable = F.col("discounted").isin(YES, NO) & (F.col("net_value") > 0) & (F.col("item_count") > 0)
-    observed = where_computed(orders, usable & F.isnotnull("store_code")).withColumns(
-        {"d": (F.col("discounted") == YES).cast("double"), "x": F.ln("item_count"), "y": F.ln("net_value")}
-    )
-    pairs = ["".join(pair) for pair in combinations_with_replacement("dxy", 2)]
-    sums = {"n": F.count("*"), **{name: F.sum(F.expr("*".join(name))) for name in (*"dxy", *pairs)}}
-    strata = summarize(observed, ["channel", "store_code", "category"], sums)
-
-    # Sums of products about each stratum's own means, which is what removes the stratum's level.
-    within = summarize(
-        strata,
-        ["channel"],
-        {
-            **{a + b: F.expr(f"sum({a}{b} - {a} * {b} / n)") for a, b in pairs},
-            "order_count": F.sum("n"),
-            "discounted_orders": F.sum("d").cast("bigint"),
-            "freedom": F.expr("sum(n - 1) - 2"),
-            "naive": F.expr("try_divide(sum(dy), sum(d)) - try_divide(sum(y - dy), sum(n - d))"),
-        },
-    )
-
-    def net_of_basket(pair: str, first: str, second: str) -> Column:
-        return F.expr(f"{pair} - IF(xx > {_NO_VARIATION}, {first} * {second} / xx, 0)")
-
-    adjusted = within.withColumns(
-        {"dd": net_of_basket("dd", "dx", "dx"), "dy": net_of_basket("dy", "dx", "xy"), "yy": net_of_basket("yy", "xy", "xy")}
-    ).withColumn("effect", F.expr(f"IF(dd > {_NO_VARIATION}, dy / dd, NULL)"))
-    error = F.expr("IF(freedom > 0, sqrt(try_divide(abs(yy - effect * dy) / freedom, dd)), NULL)")
-    effect, margin = F.col("effect"), error * _INTERVAL_WIDTH
-    changes = {"naive_pct": F.col("naive"), "effect_pct": effect, "low_pct": effect - margin, "high_pct": effect + margin}
-    return adjusted.select(
-        "channel",
-        "order_count",
-        "discounted_orders",
-        *((F.expm1(change) * 100).alias(name) for name, change in changes.items()),
-    )

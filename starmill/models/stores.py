@@ -21,7 +21,7 @@ _CLUSTERING_ATTEMPTS = 20
 def store_demand_model(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
     """Predict the items a store should sell from its town's population and its sales area.
 
-    Each store is judged by a model fitted to the stores of the other folds, just as a planned store
+    Each store is scored by a model fitted to the stores of the other folds, just as a planned store
     would be, so a large gap to `items_sold` marks an over- or underperformer. The tier is left out
     because it is awarded for sales.
     """
@@ -31,13 +31,13 @@ def store_demand_model(spark: SparkSession, source: str, folds: int = 5) -> Data
     stores = materialize(profiles.join(sold, "store_code", "left"))
     features = [F.ln("population"), F.ln("sales_area")]
 
-    def judge(fold: int) -> DataFrame:
+    def score(fold: int) -> DataFrame:
         in_fold = F.pmod(F.xxhash64("store_code"), F.lit(folds)) == fold
         model = linear.fit(stores.where(~in_fold), features, F.ln("items_sold"), F.lit(1))
         return linear.predict(model, stores.where(in_fold), features)
 
-    judged = union_all(run_together(spark, [partial(judge, fold) for fold in range(folds)]))
-    return judged.select(*stores.columns, linear.from_logarithm("prediction").alias("expected_items"))
+    scored = union_all(run_together(spark, [partial(score, fold) for fold in range(folds)]))
+    return scored.select(*stores.columns, linear.from_logarithm("prediction").alias("expected_items"))
 
 
 def _cluster(profiles: DataFrame, count: int) -> DataFrame:
@@ -45,8 +45,9 @@ def _cluster(profiles: DataFrame, count: int) -> DataFrame:
     if profiles.select("profile").distinct().count() <= count:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=count, initSteps=count - 1, maxIter=200, tol=1e-5, predictionCol="cluster")
     for seed in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=200, tol=1e-5, predictionCol="cluster").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means did not find {count} non-empty segments")

@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import attach, lookup
 from starmill.operators.ordering import number_rows
+from starmill.sources.sizes import fits_broadcast
 
 _WHOLE = "decimal(38,0)"
 
 
-def allocate(rows: DataFrame, bridge: DataFrame, on: str, amount: str, name: str) -> DataFrame:
-    """One row per row and bridge link, with the exact product of `amount` and `weight` as `name`."""
-    return lookup(rows, bridge, on, "inner").withColumn(name, F.col(amount) * F.col("weight"))
+def allocate(totals: DataFrame, bridge: DataFrame, on: str, amount: str, name: str) -> DataFrame:
+    """One row per total and bridge link, with the exact product of `amount` and `weight` as `name`.
+
+    Totals have few rows per key, so if either side has a hot key it is the bridge.
+    """
+    pairs = attach(totals, bridge, on, "inner") if fits_broadcast(bridge) else lookup(bridge, totals, on, "inner")
+    return pairs.withColumn(name, F.col(amount) * F.col("weight"))
 
 
 def weight_sums(bridge: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key, month_label
 from starmill.functions.text import fold
-from starmill.operators.ordering import number_rows
 from starmill.vocabulary import MONTH_NAMES, NO, WEEKDAY_NAMES, YES
 
 _SATURDAY = 5
@@ -30,11 +29,6 @@ def next_key(table: DataFrame, key: str) -> int:
     return max(table.agg(F.max(key)).first()[0] or 0, 0) + 1
 
 
-def key_new_members(members: DataFrame, dimension: DataFrame, key: str, natural_key: str) -> DataFrame:
-    """Give `members` keys that continue after the dimension's, in order of their natural key."""
-    return number_rows(members, [natural_key], key, start=next_key(dimension, key))
-
-
 def calendar(
     spark: SparkSession,
     first: date,

@@ -18,26 +18,32 @@ def attach(totals: DataFrame, table: DataFrame, on: str | list[str], how: str =
     return totals.join(F.broadcast(table) if fits_broadcast(table) else table, on, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key. `how` is left, inner, semi or anti.
 
     A small table is broadcast. Otherwise both sides are shuffled, and each key that would
-    overfill a task is salted over as many tasks as its share of the rows calls for.
+    overfill a task is salted over as many tasks as its share of the rows calls for. Those keys are
+    looked for in `like`, if given: rows with the same keys that are cheaper to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows if like is None else like, keys)
     if hot is None:
         return rows.join(table, keys, how)
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        counted = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        return counted.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salt"))
+    def with_salts(side: DataFrame) -> DataFrame:
+        # Equal numbers of different types join, but would not hash alike.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        return side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
 
-    # A row stays in its partition when a task is retried, so it keeps its salt; rand() would not.
-    salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
-    copies = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+    # Salting by partition also splits identical rows and, unlike rand(), is the same when a task is retried.
+    salts = F.coalesce("_salts", F.lit(1))
+    salt, every_salt = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
+    copies = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -73,10 +79,11 @@ def in_role(dimension: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Attach each dimension on the key it is listed under."""
+    """Attach each dimension on the fact column it is listed under."""
+    joined = fact
     for key, dimension in dimensions.items():
-        fact = lookup(fact, dimension, key, how)
-    return fact
+        joined = lookup(joined, dimension, key, how, like=fact)
+    return joined
 
 
 def orphans(rows: DataFrame, foreign_key: str, dimension: DataFrame, key: str) -> DataFrame:

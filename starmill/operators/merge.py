@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
@@ -11,19 +11,17 @@ from starmill.operators.versions import last_per_key
 from starmill.sources.tables import StoredTable
 
 
-def with_stored_row(changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Add `stored`: a struct of the other columns of the key's latest stored row, null for a new key."""
+def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The changes, one per key, whose `version` is later than that of any stored row with their key.
+
+    Each comes with the key's latest stored row as the struct `stored`, which is null for a new key.
+    A stored row with a null version is older than any change.
+    """
     affected = lookup(stored, changes.select(key), key, "semi")
     others = [name for name in stored.columns if name != key]
     latest = last_per_key(affected, [key], version).select(key, F.struct(*others).alias("stored"))
-    return changes.join(latest, key, "left")
-
-
-def supersedes_stored(version: Sequence[str], *, or_repeats: bool = False) -> Column:
-    """Whether a row from `with_stored_row` has a later version than the stored one, if there is one."""
-    incoming = F.struct(*version)
-    stored = F.struct(*(f"stored.{name}" for name in version))
-    return incoming >= stored if or_repeats else incoming > stored
+    stored_version = F.struct(*(f"stored.{name}" for name in version))
+    return changes.join(latest, key, "left").where(F.struct(*version) > stored_version)
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import fold, is_blank
@@ -33,7 +33,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = stack_values(rows, columns).groupBy("column_name", "value").count()
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     candidate = F.when(~is_blank("value"), F.struct((-F.col("count")).alias("rarity"), "value"))
@@ -58,12 +58,16 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def spelling_sketches(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Per column and group, `row_count` and a mergeable HyperLogLog `sketch` of the folded values."""
-    # The sketch ignores empty text, which is a spelling; its hash is not ignored.
-    spelling = F.when(F.isnotnull("value"), F.xxhash64(fold("value")))
+
+    def sketch(name: str) -> Column:
+        # The sketch would ignore empty text, which is a spelling, but not its hash.
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS).alias(name)
+
     return (
-        stack_values(rows, columns, [by])
-        .groupBy("column_name", by)
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(spelling, _SKETCH_BITS).alias("sketch"))
+        rows.select(by, *(fold(name).alias(name) for name in columns))
+        .groupBy(by)
+        .agg(F.count("*").alias("row_count"), *map(sketch, columns))
+        .unpivot([by, "row_count"], list(columns), "column_name", "sketch")
     )
 
 

@@ -1,10 +1,14 @@
 """Rows that describe one thing at several times: latest state, history and as-of lookups."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import attach, lookup
+from starmill.operators.ordering import number_rows
+
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
@@ -22,54 +26,56 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max)
 
 
-def _drop_repeats(rows: DataFrame, within: Sequence[Column | str], time: str, tracked: Sequence[str]) -> DataFrame:
-    state = F.struct(*tracked)
-    previous = F.lag(state).over(Window.partitionBy(*within).orderBy(time))
-    return rows.withColumn("_repeat", state.eqNullSafe(previous)).where("NOT _repeat").drop("_repeat")
-
-
 def history(observations: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """Type 2 versions: one row for each stretch of time in which the tracked columns kept their values.
 
-    There must be at most one observation per key and time. Repeats are first dropped day by day,
-    so that a key's own window holds only its changes and one row per day.
+    There must be at most one observation per key and time. Rows are numbered across the whole
+    table and joined to their neighbours, so no task has to hold all rows of a key, as a window would.
     """
-    observations = observations.select(key, time, *tracked)
-    thinned = _drop_repeats(observations, [key, F.to_date(time)], time, tracked)
-    timeline = Window.partitionBy(key).orderBy(time)
-    valid_to = F.lead(time).over(timeline)
-    return _drop_repeats(thinned, [key], time, tracked).select(
+    columns = [key, time, *tracked]
+    state = F.struct(key, *tracked)
+    timeline = number_rows(observations.select(*columns), [key, time], "_place")
+    previous = timeline.select((F.col("_place") + 1).alias("_place"), state.alias("_before"))
+    changes = attach(timeline, previous, "_place").where(~state.eqNullSafe(F.col("_before")))
+
+    versions = number_rows(changes.select(*columns), [key, time], "_place")
+    following = versions.select(key, (F.col("_place") - 1).alias("_place"), F.col(time).alias("valid_to"))
+    first_places = versions.groupBy(key).agg(F.min("_place").alias("_first_place"))
+    return attach(lookup(versions, first_places, key), following, [key, "_place"]).select(
         key,
-        F.row_number().over(timeline).alias("version_no"),
+        (F.col("_place") - F.col("_first_place") + 1).cast("int").alias("version_no"),
         *tracked,
         F.col(time).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
-def as_of(events: DataFrame, time: str, versions: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Add the attributes of the key's version with the greatest `valid_from` at or before `time`.
+def as_of(
+    events: DataFrame, time: str, versions: DataFrame, key: str, attributes: Sequence[str], span: tuple[date, date]
+) -> DataFrame:
+    """Add the attributes of the key's version that was valid at `time`; null if there was none.
 
-    Events and versions are merged into one timeline per key and day, so no event is compared with
-    every version and a hot key is split by day. The state in which each day opens comes from a
-    second, small timeline with one row per key and day.
+    Events and versions are merged into one timeline per key and month, so no event is compared with
+    every version. A version is copied into each month it lasts. Times outside `span` share its first
+    or last month, which bounds those copies. Aggregate events by key and time beforehand.
     """
-    version = F.struct("valid_from", *attributes)
-    changes = versions.select(key, F.col("valid_from").alias(time), version.alias("_version"))
-    timeline = events.unionByName(changes, allowMissingColumns=True).withColumn(
-        "_slice", F.struct(F.col(key).alias("key"), F.to_date(time).alias("day"))
-    )
-    earlier_days = Window.partitionBy("_slice.key").orderBy("_slice.day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy("_slice")
-        .agg(F.max("_version").alias("_version"))
-        .select("_slice", F.max("_version").over(earlier_days).alias("_opening"))
+
+    def month(moment: Column) -> Column:
+        day = F.least(F.greatest(F.to_date(moment), F.lit(span[0])), F.lit(span[1]))
+        return F.year(day) * 12 + F.month(day)
+
+    last_day = F.coalesce(F.to_date("valid_to"), F.lit(span[1]))
+    changes = versions.select(
+        key,
+        F.col("valid_from").alias(time),
+        F.struct("valid_from", *attributes).alias("_version"),
+        F.explode(F.sequence(month(F.col("valid_from")), month(last_day))).alias("_month"),
     )
-    same_day = Window.partitionBy("_slice").orderBy(time)
     return (
-        timeline.join(openings, "_slice")
-        .withColumn("_state", F.coalesce(F.max("_version").over(same_day), "_opening"))
+        events.withColumn("_month", month(F.col(time)))
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumn("_state", F.max("_version").over(Window.partitionBy(key, "_month").orderBy(time)))
         .where(F.isnull("_version"))
         .select(*events.columns, *(f"_state.{name}" for name in attributes))
     )

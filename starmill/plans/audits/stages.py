@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
-from starmill.functions.dates import parse_clock_time
+from starmill.functions.dates import parse_clock_day
 from starmill.functions.text import fold, is_blank
 from starmill.operators import checks
 from starmill.operators.allocation import weight_sums
@@ -42,7 +42,7 @@ def audit_staging(spark: SparkSession, source: str) -> DataFrame:
         for name in ("store_code", "store_name", *LOGISTICS_DATES)
     ]
     masks = [
-        Check(f"mask_hits:{mask}", F.count(parse_clock_time(F.col("ordered_at"), day_first=day_first)))
+        Check(f"mask_hits:{mask}", F.count(parse_clock_day(F.col("ordered_at"), day_first=day_first)))
         for mask, day_first in (("month_first", False), ("day_first", True))
     ]
     results = [

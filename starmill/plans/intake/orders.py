@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_key, month_label, parse_clock_time, parse_iso_day
+from starmill.functions.dates import add_time_of_day, date_key, month_label, parse_clock_day, parse_iso_day
 from starmill.functions.labels import classify, first_label, label_by_member
 from starmill.functions.numbers import parse_count, parse_money
 from starmill.functions.text import code_key, fold
@@ -39,8 +39,8 @@ def clean_orders(staged: DataFrame) -> DataFrame:
 def _cleaning_steps() -> list[dict[str, Column]]:
     """Costly parsing comes in a step of its own, so that it runs once however often it is used."""
     parsed = {
-        "ordered_at": parse_clock_time(F.col("ordered_at")),
-        "integrated_at": parse_clock_time(F.col("integrated_at")),
+        "ordered_on": parse_clock_day(F.col("ordered_at")),
+        "integrated_on": parse_clock_day(F.col("integrated_at")),
         **{name: parse_iso_day(F.col(name)) for name in LOGISTICS_DATES},
         "item_count": parse_count("items_raw"),
         "net_value": parse_money("value_raw", CURRENCY_SIGN),
@@ -49,8 +49,8 @@ def _cleaning_steps() -> list[dict[str, Column]]:
         "discount_spelling": code_key("discount_raw"),
     }
     labelled = {
-        "ordered_on": F.to_date("ordered_at"),
-        "integrated_on": F.to_date("integrated_at"),
+        "ordered_at": add_time_of_day(F.col("ordered_on"), F.col("ordered_at")),
+        "integrated_at": add_time_of_day(F.col("integrated_on"), F.col("integrated_at")),
         "category": classify(F.col("category_spelling"), CATEGORY_RULES),
         "channel": classify(F.col("channel_spelling"), CHANNEL_RULES),
         "discounted": label_by_member(F.col("discount_spelling"), FLAG_SPELLINGS),
@@ -64,12 +64,13 @@ def _cleaning_steps() -> list[dict[str, Column]]:
         "progress": first_label(reversed(reached), PROGRESS[0]),
         **{lag: F.datediff(end, start) for lag, (start, end) in zip(LAGS, lag_ends)},
     }
-    return [{name: _compiled_apart(column) for name, column in parsed.items()}, labelled, derived]
+    return [_compiled_apart(parsed), _compiled_apart(labelled), derived]
 
 
-def _compiled_apart(value: Column) -> Column:
-    """The same value, from a generated method of its own, which Spark gives to repeated expressions.
+def _compiled_apart(columns: dict[str, Column]) -> dict[str, Column]:
+    """The same values, each from a generated method of its own, which Spark gives to repeated expressions.
 
-    Inlined together, the parsers outgrow the 8,000 bytes above which the JVM only interprets a method.
+    Inlined together they outgrow the 8,000 bytes above which the JVM only interprets a method, and
+    the fact load takes twice as long.
     """
-    return F.greatest(value, value)
+    return {name: F.greatest(value, value) for name, value in columns.items()}

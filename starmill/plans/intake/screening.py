@@ -19,7 +19,7 @@ from starmill.operators.joins import lookup
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import resolve_stores, staged_directory
 from starmill.sources.location import Location
-from starmill.sources.scratch import cached, output_folder
+from starmill.sources.scratch import cached, materialize, output_folder
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.sources.tables import StoredTable, Table
 from starmill.vocabulary import CURRENCY_SIGN, DEFAULT_PERIOD, LAGS, LOGISTICS_DATES, UNKNOWN_LABEL, Period
@@ -36,51 +36,38 @@ def _output_beside(staging: Staging, target: str | None) -> Location:
     return root
 
 
-def most_advanced_rows(orders: DataFrame) -> DataFrame:
-    """Per order, the row with the most milestones filled in, and its numbers of `copies` and `versions`.
-
-    Ties go to the greatest row. Both steps are aggregates, so a much repeated order is reduced
-    where it is read.
-    """
-    fields = [name for name in STG_ORDER.columns if name != "order_no"]
+def _most_advanced(versions: DataFrame) -> DataFrame:
+    """Per order, the version with the most milestones filled in, then the greatest, as the struct `kept`."""
     filled = reduce(add, ((~is_blank(name)).cast("int") for name in LOGISTICS_DATES))
-    return (
-        orders.groupBy(*STG_ORDER.columns)
-        .count()
-        .groupBy("order_no")
-        .agg(
-            F.max(F.struct(filled.alias("filled"), *fields)).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select("order_no", "kept.*", "copies", "versions")
-        .drop("filled")
-    )
-
-
-def surplus_rows(orders: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each distinct row of which copies were not kept, with their number as `dropped_copies`."""
-    row = F.struct(*STG_ORDER.columns)
-    repeated = kept.where("copies > 1").select("order_no", row.alias("kept"))
-    return (
-        lookup(orders, repeated, "order_no", "inner")
-        .groupBy(*STG_ORDER.columns)
-        .agg((F.count("*") - F.max((row == F.col("kept")).cast("int"))).alias("dropped_copies"))
-        .where("dropped_copies > 0")
+    return versions.groupBy("order_no").agg(
+        F.max(F.struct(filled, F.struct(*STG_ORDER.columns).alias("row")))["row"].alias("kept"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("versions"),
     )
 
 
 def order_deduplicate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Restore one row per order, keeping the most advanced copy. Returns the kept rows.
 
-    `versions` above 1 marks orders whose copies disagreed.
+    `copies` counts an order's rows and `versions` the distinct ones among them. Repeated orders are
+    found from the order numbers alone, so the many single ones are never compared or sorted.
     """
     staging = Staging(spark, source)
     root = _output_beside(staging, target)
-    kept = StoredTable(root, DEDUPLICATED_ORDER)
     orders = staging.read(STG_ORDER)
-    kept.replace(most_advanced_rows(orders))
-    StoredTable(root, DROPPED_ORDER).replace(surplus_rows(orders, kept.read()))
+    repeated = materialize(orders.groupBy("order_no").count().where("count > 1").select("order_no"))
+    singles = lookup(orders, repeated, "order_no", "anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
+    versions = materialize(lookup(orders, repeated, "order_no", "semi").groupBy(*STG_ORDER.columns).count())
+
+    winners = _most_advanced(versions)
+    is_kept = F.struct(*STG_ORDER.columns) == F.col("kept")
+    surplus = lookup(versions, winners, "order_no").withColumn("dropped_copies", F.col("count") - is_kept.cast("int"))
+    kept, dropped = StoredTable(root, DEDUPLICATED_ORDER), StoredTable(root, DROPPED_ORDER)
+    writes = [
+        partial(kept.replace, singles.unionByName(winners.select("kept.*", "copies", "versions"))),
+        partial(dropped.replace, surplus.where("dropped_copies > 0")),
+    ]
+    run_together(spark, writes)
     return kept.read()
 
 
@@ -110,10 +97,10 @@ def order_quarantine(
     root = _output_beside(staging, target)
     accepted, quarantined = StoredTable(root, STG_ORDER), StoredTable(root, QUARANTINED_ORDER)
     orders = resolve_stores(clean_orders(staging.orders.withColumn("raw", F.struct("*"))), staged_directory(staging))
-    with cached(orders.select("raw.*", _rejection_reasons(period).alias("reasons"))) as judged:
+    with cached(orders.select("raw.*", _rejection_reasons(period).alias("reasons"))) as vetted:
         sound = F.size("reasons") == 0
         run_together(
-            spark, [partial(accepted.replace, judged.where(sound)), partial(quarantined.replace, judged.where(~sound))]
+            spark, [partial(accepted.replace, vetted.where(sound)), partial(quarantined.replace, vetted.where(~sound))]
         )
     stored = accepted.read().unionByName(quarantined.read().drop("reasons"))
     complete = checks.row_count("row_count", checks.size_of(staging.read(STG_ORDER)))

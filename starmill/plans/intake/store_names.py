@@ -70,13 +70,14 @@ def staged_directory(staging: Staging) -> DataFrame:
     return store_directory(_registry(staging), staging.aliases)
 
 
-def _with_match_key(rows: DataFrame) -> DataFrame:
+def with_match_key(rows: DataFrame) -> DataFrame:
+    """Add the key under which a cleaned order's store is found in the directory."""
     return rows.withColumn("match_key", match_key("typed_name"))
 
 
 def resolve_stores(orders: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the directory's columns to each cleaned order; they are null where its name is unknown."""
-    return lookup(_with_match_key(orders), directory, "match_key")
+    return lookup(with_match_key(orders), directory, "match_key")
 
 
 def totals_by_spelling(orders: DataFrame, directory: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
@@ -85,7 +86,7 @@ def totals_by_spelling(orders: DataFrame, directory: DataFrame, by: Sequence[str
     Totalling comes first. Each spelling is then cleaned and joined once, and a store with most of
     the orders weighs no more in the join than any other.
     """
-    return attach(_with_match_key(summarize(orders, ["typed_name", *by], measures)), directory, "match_key")
+    return attach(with_match_key(summarize(orders, ["typed_name", *by], measures)), directory, "match_key")
 
 
 def _order_counts(staging: Staging, *by: str) -> DataFrame:

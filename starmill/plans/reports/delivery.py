@@ -23,7 +23,8 @@ def lead_time_by_size(spark: SparkSession, source: str) -> DataFrame:
 def bottleneck_stage(spark: SparkSession, source: str) -> DataFrame:
     """Name the slowest stage for each store size; of equally slow ones, the earliest."""
     stages = [
-        F.struct(F.lit(stage).alias("stage"), F.col(f"avg_{lag}").alias("avg_days")) for stage, lag in STAGE_LAGS.items()
+        F.struct(F.lit(stage).alias("stage"), F.col(f"avg_{lag}").alias("avg_days"))
+        for stage, lag in STAGE_LAGS.items()
     ]
     means = lead_time_by_size(spark, source).select("store_size", F.posexplode(F.array(*stages)).alias("step", "mean"))
     slowest = top_per_group(means, ["store_size"], [F.desc("mean.avg_days"), "step"])

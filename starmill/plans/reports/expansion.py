@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.exact import percent, ratio
+from starmill.operators.allocation import allocate
 from starmill.operators.joins import attach
 from starmill.operators.ordering import rank_descending, top_k
 from starmill.operators.summaries import mean, mean_parts, roll_up
@@ -61,12 +62,9 @@ def expansion_shortlist(spark: SparkSession, source: str) -> DataFrame:
     rate = F.col("items_per_1000")
     candidate = F.when(rate.isNotNull(), F.struct((-rate).alias("weakness"), "store_code", rate, "avg_days_total"))
     by_region = (
-        attach(_with_demand_figures(totals), star.service_links, "store_code", "inner")
+        allocate(_with_demand_figures(totals), star.service_links, "store_code", "revenue", "share")
         .groupBy("region_code")
-        .agg(
-            F.coalesce(F.sum(F.col("revenue") * F.col("weight")), F.lit(0)).alias("revenue"),
-            F.min(candidate).alias("strongest"),
-        )
+        .agg(F.coalesce(F.sum("share"), F.lit(0)).alias("revenue"), F.min(candidate).alias("strongest"))
         .dropna(subset="strongest")
     )
     rated = attach(by_region, star.regions.where("households > 0"), "region_code", "inner").select(

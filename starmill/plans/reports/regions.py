@@ -11,7 +11,7 @@ from starmill.functions.text import fold
 from starmill.operators.allocation import allocate, apportion, weight_sums
 from starmill.operators.graph import connected_components
 from starmill.operators.joins import attach, lookup
-from starmill.operators.summaries import money
+from starmill.operators.summaries import money, roll_up
 from starmill.plans.reports.revenue import revenue
 from starmill.plans.warehouse.star import Star, open_star
 from starmill.sources.scratch import materialize
@@ -23,13 +23,9 @@ def prorated_revenue(spark: SparkSession, source: str) -> DataFrame:
     Revenue is totalled per store before it fans out over the bridge, which is exact in decimals.
     """
     star = open_star(spark, source)
-    by_code = (
-        attach(star.store_totals([], revenue()), star.service_links, "store_code", "inner")
-        .groupBy("region_code")
-        .agg(F.sum(F.col("revenue") * F.col("weight")).alias("share"))
-    )
+    shares = allocate(star.store_totals([], revenue()), star.service_links, "store_code", "revenue", "share")
     return (
-        attach(by_code, star.regions, "region_code")
+        attach(roll_up(shares, ["region_code"], ["share"]), star.regions, "region_code")
         .groupBy(fold("region_name"), "households")
         .agg(F.min("region_name").alias("region_name"), F.sum("share").alias("prorated_revenue"))
         .select("region_name", "households", money("prorated_revenue"))
@@ -76,9 +72,10 @@ def order_region_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Spread each order's value, unrounded, over the service regions of its store."""
     star = open_star(spark, source)
     links = lookup(star.service_links, star.regions.select("region_code", "region_name"), "region_code")
+    allocated_value = (F.col("net_value") * F.col("weight")).alias("allocated_value")
     orders = star.orders_with("store_code").select("order_no", "store_code", "net_value")
-    return allocate(orders, links, "store_code", "net_value", "allocated_value").select(
-        "order_no", "store_code", "region_code", "region_name", "weight", "net_value", "allocated_value"
+    return lookup(orders, links, "store_code", "inner").select(
+        "order_no", "store_code", "region_code", "region_name", "weight", "net_value", allocated_value
     )
 
 

@@ -12,7 +12,7 @@ from starmill.plans.intake.orders import clean_orders
 from starmill.plans.warehouse.star import open_star
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
-from starmill.vocabulary import ALL, UNKNOWN_LABEL
+from starmill.vocabulary import ALL, DEFAULT_PERIOD, UNKNOWN_LABEL, Period
 
 
 def revenue() -> dict[str, Column]:
@@ -40,7 +40,7 @@ def tier_share(spark: SparkSession, source: str) -> DataFrame:
     return _shares(roll_up(by_spelling, [fold("tier").alias("tier")], ["revenue"]), "tier")
 
 
-def tier_share_at_order_time(spark: SparkSession, source: str) -> DataFrame:
+def tier_share_at_order_time(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Attribute revenue to the tier a store held when each order was placed, against its tier today.
 
     Stores are promoted for selling well, so today's tiers overstate what the top tier has earned.
@@ -48,19 +48,20 @@ def tier_share_at_order_time(spark: SparkSession, source: str) -> DataFrame:
     """
     star = open_star(spark, source)
     measures = {"order_count": F.count("*"), **revenue()}
-    orders = star.orders_with("store_code", "tier").select(
-        "store_code", "ordered_at", "net_value", F.col("tier").alias("tier_now")
-    )
-    dated = as_of(orders, "ordered_at", star.store_versions, "store_code", ["tier"])
+    orders = star.orders_with("store_code", "tier").withColumnRenamed("tier", "tier_now")
+    # Order times are whole minutes, so this leaves a store at most 44,640 rows a month.
+    by_minute = summarize(orders, ["store_code", "tier_now", "ordered_at"], measures)
+    span = (period.first_day, period.last_order_day)
+    dated = as_of(by_minute, "ordered_at", star.store_versions, "store_code", ["tier"], span)
     tiers = [F.coalesce("tier", F.lit(UNKNOWN_LABEL.upper())).alias("tier_then"), fold("tier_now").alias("tier_now")]
-    totals = materialize(roll_up(summarize(dated, ["tier", "tier_now"], measures), tiers, measures))
+    totals = materialize(roll_up(roll_up(dated, ["tier", "tier_now"], measures), tiers, measures))
     return share_of_total(totals.withColumn("revenue", money("revenue")), "revenue")
 
 
 def size_category_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Question 2 in detail: revenue per store size and product category."""
     totals = open_star(spark, source).totals(["store_size", "category"], revenue())
-    return totals.select("store_size", "category", money("revenue")).orderBy("store_size", F.desc("revenue"), "category")
+    return totals.withColumn("revenue", money("revenue")).orderBy("store_size", F.desc("revenue"), "category")
 
 
 def top_category_per_size(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH aged AS (
     SELECT store_code, net_value,
-           [DATE '2024-04-22' - d FOR d IN [integrated_on, picked_on, invoiced_on, dispatched_on, delivered_on]] AS ages,
+           [DATE '2024-04-22' - d FOR d IN [integrated_on, picked_on, invoiced_on, dispatched_on, delivered_on]]
+               AS ages,
            CASE WHEN ages[5] >= 0 THEN NULL WHEN ages[4] >= 0 THEN 4 WHEN ages[3] >= 0 THEN 3
                 WHEN ages[2] >= 0 THEN 2 WHEN ages[1] >= 0 THEN 1 END AS step
     FROM fact

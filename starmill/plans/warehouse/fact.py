@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starmill.concurrency import run_together
 from starmill.functions.text import fold
 from starmill.operators import checks
-from starmill.operators.joins import lookup_key
+from starmill.operators.joins import star_join
 from starmill.operators.ordering import number_rows
 from starmill.operators.summaries import union_all
 from starmill.plans.intake.orders import clean_orders
-from starmill.plans.intake.store_names import resolve_stores, store_directory
+from starmill.plans.intake.store_names import store_directory, with_match_key
 from starmill.plans.warehouse.dimensions import known_members, load_categories, load_stores
 from starmill.plans.warehouse.schema import FACT_KEYS, ORDER_FACTS, Warehouse
 from starmill.sources.staging import STG_ORDER, Staging
@@ -27,14 +27,16 @@ def keyed_directory(staging: Staging, warehouse: Warehouse) -> DataFrame:
 
 def fact_rows(staged: DataFrame, staging: Staging, warehouse: Warehouse) -> DataFrame:
     """Staged orders, cleaned and keyed against the stored dimensions. None is dropped or multiplied."""
-    with_store = (
-        resolve_stores(clean_orders(staged), keyed_directory(staging, warehouse))
+    spellings = known_members(warehouse.dim_category).select(
+        fold("category_raw").alias("category_spelling"), "category_key", "category"
+    )
+    dimensions = {"match_key": keyed_directory(staging, warehouse), "category_spelling": spellings}
+    return (
+        star_join(with_match_key(clean_orders(staged)).drop("category"), dimensions)
         .withColumn("unresolved_name", F.when(F.isnull("store_key"), F.col("match_key")))
-        .fillna({"store_key": UNKNOWN_KEY, "store_code": UNKNOWN_CODE})
+        .fillna(UNKNOWN_KEY, ["store_key", "category_key"])
+        .fillna({"store_code": UNKNOWN_CODE, "category": UNKNOWN_LABEL})
     )
-    spellings = known_members(warehouse.dim_category).withColumn("category_spelling", fold("category_raw"))
-    unknown = {"category_key": UNKNOWN_KEY, "category": UNKNOWN_LABEL}
-    return lookup_key(with_store.drop("category"), spellings, "category_spelling", unknown)
 
 
 def new_order_key(first_key: int) -> Column:

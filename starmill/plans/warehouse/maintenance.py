@@ -5,16 +5,20 @@ that facts already use never change. A job that finds its table missing first lo
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import run_together
+from starmill.functions.labels import first_label
 from starmill.functions.text import fold, is_blank
 from starmill.operators.checks import CheckFailed
-from starmill.operators.dimensions import key_new_members, next_key
+from starmill.operators.dimensions import next_key
 from starmill.operators.joins import attach, lookup, lookup_key
-from starmill.operators.merge import supersedes_stored, upsert, with_stored_row
+from starmill.operators.merge import newer_than_stored, upsert
 from starmill.operators.ordering import number_rows
+from starmill.operators.summaries import union_all
 from starmill.operators.versions import first_per_key, last_per_key
 from starmill.plans.intake.files import split_order_lines
 from starmill.plans.warehouse.dimensions import (
@@ -75,7 +79,7 @@ def dim_category_extend(spark: SparkSession, source: str, target: str | None = N
 
 
 def upsert_stores(warehouse: Warehouse, extracts: DataFrame, period: Period) -> DataFrame:
-    """Overwrite or add each store that has an extract newer than the registry. Returns the changed rows."""
+    """Overwrite or add each store that has an extract newer than the registry. Returns the changed keys."""
     recent = extracts.where(F.to_date("extracted_at") > period.as_of)
     latest = describe_stores(last_per_key(recent, ["store_code"], ["extracted_at", "extract_id"]))
     attributes = F.struct(*(name for name in DIM_STORE.columns if name != "store_key"))
@@ -85,13 +89,13 @@ def upsert_stores(warehouse: Warehouse, extracts: DataFrame, period: Period) ->
         .where(~attributes.eqNullSafe(F.col("before")))
         .select(*DIM_STORE.columns)
     )
-    updated = differing.dropna(subset="store_key").withColumn("change_type", F.lit("updated"))
+    updated = differing.dropna(subset="store_key")
     new_stores = differing.where(F.isnull("store_key")).drop("store_key")
-    inserted = key_new_members(new_stores, known, "store_key", "store_code").withColumn("change_type", F.lit("inserted"))
-    changed = updated.unionByName(inserted)
+    inserted = number_rows(new_stores, ["store_code"], "store_key", next_key(known, "store_key"))
     untouched = attach(warehouse.dim_store.read(), updated.select("store_key"), "store_key", "anti")
-    warehouse.dim_store.rewrite(untouched.unionByName(changed.drop("change_type")))
-    return changed
+    warehouse.dim_store.rewrite(union_all([untouched, updated, inserted]))
+    changes = {"updated": updated, "inserted": inserted}
+    return union_all(rows.select("store_key", F.lit(kind).alias("change_type")) for kind, rows in changes.items())
 
 
 def dim_store_upsert(
@@ -100,7 +104,7 @@ def dim_store_upsert(
     """Apply newer registry extracts, keeping keys and no history. Returns each store with its `change_type`."""
     staging, warehouse = Staging(spark, source), Warehouse(spark, target)
     _make_ready(warehouse.dim_store, load_stores, staging, warehouse)
-    changed = upsert_stores(warehouse, staging.store_extracts, period).select("store_key", "change_type")
+    changed = upsert_stores(warehouse, staging.store_extracts, period)
     return attach(warehouse.dim_store.read(), changed, "store_key").fillna({"change_type": "unchanged"})
 
 
@@ -117,8 +121,9 @@ def fact_order_append(spark: SparkSession, source: str, target: str | None = Non
     loaded = lookup(fact.select("order_no"), first_lines.select("order_no"), "order_no", "semi").distinct()
     new_orders = materialize(first_lines.join(loaded, "order_no", "anti"))
 
-    extend_categories(warehouse, new_orders)
-    first_key = next_key(fact, "order_key")
+    _, first_key = run_together(
+        spark, [partial(extend_categories, warehouse, new_orders), partial(next_key, fact, "order_key")]
+    )
     warehouse.fact.append(as_extracted(fact_rows(new_orders, staging, warehouse), first_key))
 
     appended = F.col("order_key") >= first_key
@@ -139,22 +144,23 @@ def fact_order_upsert(spark: SparkSession, source: str, target: str | None = Non
     _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
     fact = warehouse.fact.read()
     messages = materialize(latest_messages(staging.order_changes))
-    extend_categories(warehouse, messages)
-
-    paired = with_stored_row(messages, fact.select("order_no", *_VERSION, "order_key"), "order_no", _VERSION)
-    changes = materialize(
-        fact_rows(paired.where(supersedes_stored(_VERSION, or_repeats=True)), staging, warehouse)
-        .withColumn("order_key", F.coalesce("stored.order_key", new_order_key(next_key(fact, "order_key"))))
-        .select(
-            *FACT_ORDER.columns,
-            F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("change_type"),
-            supersedes_stored(_VERSION).alias("is_news"),
-        )
+    newer = newer_than_stored(messages, fact.select("order_no", *_VERSION, "order_key"), "order_no", _VERSION)
+    _, news, first_key = run_together(
+        spark,
+        [
+            partial(extend_categories, warehouse, messages),
+            partial(materialize, newer),
+            partial(next_key, fact, "order_key"),
+        ],
     )
-    upsert(warehouse.fact, changes.where("is_news"), "order_no")
-
-    labelled = lookup_key(warehouse.fact.read(), changes, "order_key", {"change_type": "kept"})
-    return labelled.select(*ORDER_FACTS, "change_type")
+    rows = fact_rows(news, staging, warehouse)
+    keyed = rows.withColumn("order_key", F.coalesce("stored.order_key", new_order_key(first_key)))
+    upsert(warehouse.fact, materialize(FACT_ORDER.conform(keyed)), "order_no")
+
+    # Messages are numbered as they arrive, so those of one feed form a range.
+    from_this_feed = F.col("delta_id").between(*messages.agg(F.min("delta_id"), F.max("delta_id")).first())
+    change_type = first_label([(F.col("order_key") >= first_key, "inserted"), (from_this_feed, "updated")], "kept")
+    return warehouse.fact.read().select(*ORDER_FACTS, change_type.alias("change_type"))
 
 
 def late_store_rekey(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.operators.merge import add_changes, last_batch, supersedes_stored, with_stored_row
+from starmill.operators.merge import add_changes, last_batch, newer_than_stored
 from starmill.operators.summaries import roll_up, union_all
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.warehouse.maintenance import latest_messages
@@ -46,11 +46,7 @@ def post_changes(staging: Staging, postings: StoredTable) -> None:
     """Write one batch of postings for the messages that are newer than any posted before."""
     posted = postings.read()
     latest = materialize(_contributions(latest_messages(staging.order_changes), *_VERSION))
-    news = materialize(
-        with_stored_row(latest, posted.select("order_no", *_VERSION), "order_no", _VERSION)
-        .where(supersedes_stored(_VERSION))
-        .drop("stored")
-    )
+    news = materialize(newer_than_stored(latest, posted.select("order_no", *_VERSION), "order_no", _VERSION))
 
     def of_changed_orders(rows: DataFrame) -> DataFrame:
         return lookup(rows, news.select("order_no"), "order_no", "semi")
@@ -58,7 +54,8 @@ def post_changes(staging: Staging, postings: StoredTable) -> None:
     counted = union_all([_contributions(of_changed_orders(staging.orders)), of_changed_orders(posted)])
     balances = roll_up(counted, ["order_no", *_GROUP], _MEASURES).where("order_count != 0")
     reversals = balances.withColumns({name: -F.col(name) for name in _MEASURES})
-    postings.put_partitions(union_all([news, reversals]).withColumn("batch_no", F.lit(last_batch(postings) + 1)))
+    batch_no = last_batch(postings) + 1
+    postings.rewrite(union_all([news, reversals]).withColumn("batch_no", F.lit(batch_no)), [batch_no])
 
 
 def apply_postings(postings: StoredTable, summary: StoredTable) -> None:

@@ -22,12 +22,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^;"]*+)'
 
 
 def write_delimited(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write the columns named in `headers` under their headers, replacing earlier files."""
+    """Write the columns named in `headers` under their headers, into a folder that must be new."""
     (
         rows.select(*headers)
         .toDF(*headers.values())
         .write.options(**_DIALECT, quoteAll=True, lineSep="\n")
-        .csv(path, mode="overwrite")
+        .csv(path)
     )
 
 

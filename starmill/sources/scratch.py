@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from starmill.sources.location import Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,7 +27,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A folder that no other run uses."""
-    return OwnFolder(Location(spark, _shared_folder(spark)) / "starmill", purpose)
+    folder = OwnFolder(Location(spark, _shared_folder(spark)) / "starmill", purpose)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Discard, at the end of the block, the scratch folders that were made within it.
+
+    Jobs return DataFrames that may still read from scratch, so consume them inside the block.
+    """
+    token = _temporary_folders.set([])
+    try:
+        yield
+    finally:
+        for folder in _temporary_folders.get():
+            folder.discard()
+        _temporary_folders.reset(token)
 
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:

@@ -3,10 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.sources.location import Location
-from starmill.sources.sizes import source_bytes
+from starmill.sources.sizes import leaves_cores_idle
 from starmill.sources.tables import Table
 
 # Staging column and its header in the order platform's export files, in file order.
@@ -62,18 +61,6 @@ ORDER_FILE_LINE = Table(
     "order_file_line", {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"}
 )
 
-_MEGABYTE = 2**20
-
-
-def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
-    """Whether a table worth parsing in parallel has too few row groups for it: each is read by one task."""
-    size = source_bytes(rows)
-    if not _MEGABYTE / 4 < size < cores * 128 * _MEGABYTE:
-        return False
-    if size < cores * 2 * _MEGABYTE:
-        return len(rows.inputFiles()) <= cores / 2
-    return rows.select(F.spark_partition_id()).distinct().count() <= cores / 2
-
 
 class Staging:
     """A folder of staging tables, each named `<table>.parquet` and read with its declared schema."""
@@ -89,7 +76,7 @@ class Staging:
         """A table dealt out over all cores if it would not occupy them. Large tables are never shuffled."""
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, "_metadata.row_index") if _leaves_cores_idle(rows, cores) else rows
+        return rows.repartition(cores, "_metadata.row_index") if leaves_cores_idle(rows, cores) else rows
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -94,7 +94,10 @@ class StoredTable:
         draft.discard()
 
     def recover(self) -> None:
-        """Finish a `rewrite` that was interrupted after its draft was complete."""
+        """Finish a `rewrite` that was interrupted after its draft was complete.
+
+        The draft belongs to an earlier run, so it is marked as settled and left in place.
+        """
         for draft in self._open_drafts():
             self._publish(draft)
 

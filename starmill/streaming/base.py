@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.plans.intake.store_names import staged_directory
-from starmill.sources.scratch import materialize, output_folder
+from starmill.sources.scratch import output_folder, temporary_scratch
 from starmill.sources.staging import Staging
-from starmill.sources.tables import StoredTable, Table
+from starmill.sources.tables import StoredTable, Table, save_result
 
 
 class StreamJob(ABC):
@@ -34,7 +34,7 @@ class StreamJob(ABC):
 
     @cached_property
     def directory(self) -> DataFrame:
-        return materialize(staged_directory(self.staging))
+        return save_result(staged_directory(self.staging), self.state, "store_directory")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, before it is cut into batches."""
@@ -44,18 +44,23 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         """Apply one batch to the stored table."""
 
+    def _store_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with temporary_scratch():
+            self.store(batch, batch_no)
+
     def result(self) -> DataFrame:
         """The table as it stands."""
         return self.table.read()
 
     def start(self, landing: str, **trigger) -> StreamingQuery:
         """Watch `landing` and its subfolders, going on from where the last run stopped."""
+        self.table.prepare()
         stream = self.spark.readStream.schema(self.arrivals.schema).option("recursiveFileLookup", True).parquet(landing)
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.state / "checkpoint").path)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -6,7 +6,7 @@ There is one state per order, far too much for a state store, so it lives in a s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.merge import add_batch, supersedes_stored, upsert, with_stored_row
+from starmill.operators.merge import add_batch, newer_than_stored, upsert
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import resolve_stores
 from starmill.plans.warehouse.maintenance import latest_messages
@@ -35,8 +35,8 @@ def _order_table(name: str, **columns: str) -> Table:
 def _news(states: DataFrame, orders: StoredTable) -> DataFrame:
     """The states that are later than what `orders` holds, each with the `stored` row it replaces."""
     orders.prepare()
-    paired = with_stored_row(materialize(orders.table.conform(states)), orders.read(), "order_no", _VERSION)
-    return materialize(paired.where(supersedes_stored(_VERSION)))
+    latest = materialize(orders.table.conform(states))
+    return materialize(newer_than_stored(latest, orders.read(), "order_no", _VERSION))
 
 
 class OrderStates(StreamJob):

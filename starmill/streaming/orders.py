@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.allocation import allocate
 from starmill.operators.checks import any_negative
-from starmill.operators.joins import attach
 from starmill.operators.merge import add_batch
 from starmill.operators.summaries import mean, mean_parts, money, roll_up, summarize
 from starmill.operators.versions import last_per_key
@@ -15,9 +15,8 @@ from starmill.plans.intake.store_names import resolve_stores, totals_by_spelling
 from starmill.plans.warehouse.dimensions import describe_bridge
 from starmill.plans.warehouse.schema import ORDER_FACTS
 from starmill.plans.warehouse.star import service_links
-from starmill.sources.scratch import materialize
 from starmill.sources.staging import STG_ORDER
-from starmill.sources.tables import Table
+from starmill.sources.tables import Table, save_result
 from starmill.streaming.base import StreamJob
 from starmill.vocabulary import LAGS, UNKNOWN_CODE, UNKNOWN_LABEL
 
@@ -30,7 +29,6 @@ class FactStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         orders = resolve_stores(clean_orders(batch), self.directory).fillna({"store_code": UNKNOWN_CODE})
-        self.table.prepare()
         self.table.put_partitions(orders.withColumn("batch_no", F.lit(batch_no)))
 
     def result(self) -> DataFrame:
@@ -58,7 +56,6 @@ class DailyChannelRevenue(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # A batch holds the new totals of the groups it touched, and a group's count only grows.
-        self.table.prepare()
         self.table.rewrite(last_per_key(self.table.read().unionByName(batch), list(self._group), ["order_count"]))
 
 
@@ -74,15 +71,14 @@ class RegionRevenue(StreamJob):
 
     @cached_property
     def links(self) -> DataFrame:
-        return materialize(service_links(self.staging.stores, describe_bridge(self.staging.store_regions)))
+        links = service_links(self.staging.stores, describe_bridge(self.staging.store_regions))
+        return save_result(links, self.state, "service_links")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         measures = {"order_count": F.count("*"), "prorated_revenue": F.sum("net_value")}
         by_spelling = totals_by_spelling(clean_orders(batch), self.directory, ["order_month"], measures)
         by_store = roll_up(by_spelling, ["store_code", "order_month"], measures)
-        shares = attach(by_store, self.links, "store_code", "inner").withColumn(
-            "prorated_revenue", F.col("prorated_revenue") * F.col("weight")
-        )
+        shares = allocate(by_store, self.links, "store_code", "prorated_revenue", "prorated_revenue")
         add_batch(self.table, shares.select(*self._group, *measures), list(self._group), "order_count", batch_no)
 
     def result(self) -> DataFrame:

@@ -38,12 +38,14 @@ _ORDER_FIELDS = {
     "store_name": _TYPED_NAMES,
     "category_raw": [
         "Ração", "RACAO", "ração ", "Rac\u0327a\u0303o", "Rcao", "Rcaos", "Ração Medicamentosa", "Méd.", "Petisco",
-        "Petsco", "Higiene", "Brinquedo para gato", "Brinq.", "Acessório", "Serviço", "Outros", "Não Informado", "a", "b",
-        "Nao Informado", "RaÃ§Ã£o", "RaÃ§ão", "Ã\x83Â§", "Outros" + _NOTE, "Outro" + _NOTE, "\u0301", *_BLANKS,
+        "Petsco", "Higiene", "Brinquedo para gato", "Brinq.", "Acessório", "Serviço", "Outros", "Não Informado",
+        "Nao Informado", "RaÃ§Ã£o", "RaÃ§ão", "Ã\x83Â§", "Outros" + _NOTE, "Outro" + _NOTE, "\u0301", "a", "b", *_BLANKS,
     ],
     "discount_raw": ["S", " sim ", "x", "True", "1", "N", "Não", "f", "0", "NÃ£o", "sim\t", "talvez", *_BLANKS],
     "channel_raw": ["WhatsApp", "app da loja", "site da loja", "Loja Física", "Tél.", "Totem", *_BLANKS],
-    "items_raw": ["1", "2", "2", "03", " 3 ", "0", "-2", "999999999", "1234567890", "+1", "2.5", "4 un", " - ", *_BLANKS],
+    "items_raw": [
+        "1", "2", "2", "03", " 3 ", "0", "-2", "999999999", "1234567890", "+1", "2.5", "4 un", " - ", *_BLANKS,
+    ],
     "value_raw": [
         "R$ 2.310,75", "2310.75", "2310,75", "2.310", "-2.310", "0.310", "1.234.567", "12.3456", "0,005", "-0,005",
         "10", "10", "0,00", "-R$1,99 ", "1,234.56", "R$ 1 000,10", "9999999999999.995", "1e3", "1,2,3", ".5", "5.",

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -109,6 +110,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+@cache
 def stated(folder: str, name: str) -> pa.Table:
     """What the named SQL statement gives for a folder of staging tables."""
     return run_sql(folder, statement(name))

@@ -46,7 +46,8 @@ def test_screening_refuses_to_overwrite_its_input(spark, tmp_path, job):
 def test_malformed_lines_are_kept_with_their_original_text(spark, awkward, tmp_path):
     jobs.order_file_ingest(spark, awkward, str(tmp_path))
     status = dict(tuples(stated(awkward, "order_file_ingest"), "line_id", "status"))
-    expected = Counter(line for line in tuples(Staging(spark, awkward).order_lines) if status.get(line[0]) == "malformed")
+    lines = tuples(Staging(spark, awkward).order_lines)
+    expected = Counter(line for line in lines if status.get(line[0]) == "malformed")
     assert expected
     assert bag(spark.read.parquet(f"{tmp_path}/malformed_order_line.parquet")) == expected
 

@@ -61,12 +61,20 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, larger_sample
 
 def test_the_forecast_continues_a_steady_rise(spark, tmp_path):
     days = [date(2024, 3, 1) - timedelta(56 - n) for n in range(56)]
-    orders = [order("P", ordered_at=f"{day:%m/%d/%Y} 10:00 AM") for n, day in enumerate(days) for _ in range(10 + n // 7)]
+    orders = [
+        order("P", ordered_at=f"{day:%m/%d/%Y} 10:00 AM") for n, day in enumerate(days) for _ in range(10 + n // 7)
+    ]
     forecast = table(jobs.daily_demand_forecast(spark, write_staging(tmp_path, stg_order=orders)))
     weekly = forecast.sort_values("forecast_date").forecast_orders.to_numpy()[:28].reshape(4, 7).mean(axis=1)
     assert weekly == pytest.approx([18, 19, 20, 21])
 
 
+def test_the_forecast_does_not_repeat_a_one_off_peak(spark, tmp_path):
+    days = [date(2024, 3, 1) - timedelta(n) for n in range(1, 141)] * 10 + [date(2023, 11, 24)] * 3000
+    source = write_staging(tmp_path, stg_order=[order("P", ordered_at=f"{day:%m/%d/%Y} 10:00 AM") for day in days])
+    assert table(jobs.daily_demand_forecast(spark, source)).forecast_orders.to_numpy() == pytest.approx(10, rel=0.03)
+
+
 def test_stores_are_nearest_to_their_own_segment(spark, larger_sample, fact):
     known = fact[fact.store_key > 0]
     mixes = [pd.crosstab(known.store_code, known[trait], normalize="index") for trait in ("category", "channel")]
@@ -121,10 +129,8 @@ def test_a_planted_discount_effect_is_recovered_despite_confounding(spark, tmp_p
         level, items = random.randint(1, 4), random.randint(1, 8)
         discounted = random.random() < 0.1 * level + 0.06 * items
         value = 20 * level * items * (0.8 if discounted else 1) * random.lognormvariate(0, 0.2)
-        flag = "S" if discounted else "N"
-        orders.append(
-            order(f"P{n}", store_name=f"Loja S{level}", items_raw=str(items), value_raw=f"{value:.2f}", discount_raw=flag)
-        )
+        fields = {"items_raw": str(items), "value_raw": f"{value:.2f}", "discount_raw": "S" if discounted else "N"}
+        orders.append(order(f"P{n}", store_name=f"Loja S{level}", **fields))
     stores = [store(f"S{level}") for level in range(1, 5)]
     source = write_staging(tmp_path, stg_order=[*orders, order("P", channel_raw="Site")], stg_store=stores)
     effects = table(jobs.discount_causal_effect(spark, source)).set_index("channel")

@@ -1,7 +1,7 @@
 """General operators against brute force, with the inputs spread over several partitions."""
 
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import combinations, pairwise
 from random import Random
@@ -54,7 +54,7 @@ def mistyped(random: Random, text: str, edits: int) -> str:
 def test_salted_lookup_equals_a_plain_join(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 999 ELSE id % 60 END AS k"
     rows = spark.range(0, 8000, numPartitions=8).selectExpr("id % 5 AS v", key)
-    table = frame(spark, "k long, label string", [(k, "a") for k in (None, *range(30))] + [(7, "b")])
+    table = frame(spark, "k int, label string", [(k, "a") for k in (None, *range(30))] + [(7, "b")])
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert bag(lookup(rows, table, "k", how)) == bag(rows.join(table, "k", how))
 
@@ -128,21 +128,27 @@ def test_history_starts_a_new_version_on_returning_to_an_earlier_value(spark):
 
 def test_as_of_finds_the_latest_version_at_or_before_each_event(spark):
     random = Random(3)
-    times = [datetime(2024, 1, 28) + timedelta(hours=7 * step) for step in range(30)]
-    versions = [(key, time, random.choice(["x", "y", None])) for key in (1, 2) for time in random.sample(times[4:], 8)]
+    times = [datetime(2023, 11, 1) + timedelta(hours=200 * step) for step in range(30)]
+    versions = [
+        (key, start, end, random.choice(["x", "y", "z", None]))
+        for key, count in ((1, 12), (2, 2))
+        for start, end in pairwise([*sorted(random.sample(times[2:], count)), None])
+    ]
     events = [(key, time) for key in (1, 1, 2, 3, None) for time in (*times, datetime(2025, 1, 1), None)]
 
     def state(key, time):
-        earlier = [(t, value) for k, t, value in versions if k == key and time and t <= time]
+        earlier = [(t, value) for k, t, _, value in versions if k == key and time and t <= time]
         return max(earlier)[1] if earlier else None
 
-    versions_table = frame(spark, "k int, valid_from timestamp_ntz, v string", versions)
-    found = as_of(frame(spark, "k int, t timestamp_ntz", events), "t", versions_table, "k", ["v"])
+    versions_table = frame(spark, "k int, valid_from timestamp_ntz, valid_to timestamp_ntz, v string", versions)
+    span = (date(2024, 1, 15), date(2024, 4, 15))
+    found = as_of(frame(spark, "k int, t timestamp_ntz", events), "t", versions_table, "k", ["v"], span)
     assert bag(found) == Counter((*event, state(*event)) for event in events)
 
 
 def test_apportioned_cents_add_up_and_favour_large_remainders(spark):
-    totals = frame(spark, "s int, m int, amount decimal(25,2)", [(1, 1, 1), (1, 2, Decimal("-0.02")), (2, 1, 1), (3, 1, 9)])
+    monthly = [(1, 1, 1), (1, 2, Decimal("-0.02")), (2, 1, 1), (3, 1, 9)]
+    totals = frame(spark, "s int, m int, amount decimal(25,2)", monthly)
     weights = [(1, r, Decimal("0.3333")) for r in "cab"] + [(2, "a", 1), (2, "b", 2), (2, "c", 0), (3, "a", None)]
     shares = apportion(totals, frame(spark, "s int, r string, weight decimal(6,4)", weights), "s", ["s", "m"], "r")
     assert [(s, m, r, int(amount * 100)) for s, m, r, amount in sorted(tuples(shares))] == [

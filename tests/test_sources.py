@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from starmill import jobs
+from starmill.concurrency import run_together
 from starmill.operators.merge import add_batch, upsert
 from starmill.plans.intake.files import EXTRACTS
 from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
-from starmill.sources.scratch import scratch_folder
+from starmill.sources.scratch import materialize, scratch_folder, temporary_scratch
 from starmill.sources.sizes import fits_broadcast
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.sources.tables import StoredTable, Table, UnfinishedOutput
@@ -33,8 +34,8 @@ def table(spark, tmp_path):
 
 
 def test_delimited_text_comes_back_unchanged(spark, tmp_path):
-    write_delimited(frame(spark, "a string, b string", ODD_ROWS), str(tmp_path), HEADERS)
-    assert bag(read_delimited(spark, str(tmp_path), HEADERS)) == Counter((a or "", b or "") for a, b in ODD_ROWS)
+    write_delimited(frame(spark, "a string, b string", ODD_ROWS), f"{tmp_path}/text", HEADERS)
+    assert bag(read_delimited(spark, f"{tmp_path}/text", HEADERS)) == Counter((a or "", b or "") for a, b in ODD_ROWS)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
@@ -142,7 +143,8 @@ def test_replacing_a_table_voids_an_interrupted_rewrite(spark, table, monkeypatc
 
 
 def test_a_batch_is_added_once_and_emptied_groups_vanish(spark, tmp_path):
-    totals = StoredTable(Location(spark, tmp_path), Table("totals", {"k": "string", "n": "bigint", "batch_no": "bigint"}))
+    layout = Table("totals", {"k": "string", "n": "bigint", "batch_no": "bigint"})
+    totals = StoredTable(Location(spark, tmp_path), layout)
     moved = [("a", -1), ("b", 1)]
     for batch_no, changes in [(0, [("a", 1), ("b", 2)]), (1, moved), (1, moved)]:
         add_batch(totals, frame(spark, "k string, n long", changes), ["k"], "n", batch_no)
@@ -156,6 +158,16 @@ def test_the_broadcast_check_counts_every_source(spark, sample):
         assert not fits_broadcast(staging.stores.join(staging.orders, "store_name"))
 
 
+def test_temporary_scratch_discards_only_what_was_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with temporary_scratch():
+        (inside,) = run_together(spark, [lambda: materialize(outside)])
+        files = [Location(spark, path) for path in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def cluster_session(conf: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

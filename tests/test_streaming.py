@@ -16,7 +16,11 @@ DELIVERIES = {
     ],
     "stg_order_delta": [
         [message(1, 5, "P1", delivered_on=""), message(2, 5, "P2")],
-        [message(3, 6, "P1", store_name="Loja S2", ordered_at=""), message(4, 1, "P2", value_raw="1"), message(2, 5, "P2")],
+        [
+            message(3, 6, "P1", store_name="Loja S2", ordered_at=""),
+            message(4, 1, "P2", value_raw="1"),
+            message(2, 5, "P2"),
+        ],
     ],
 }
 
@@ -32,7 +36,8 @@ def source(tmp_path):
 
 
 def land(job, tmp_path, delivery_no: int) -> str:
-    write_rows(tmp_path / "landing" / f"{delivery_no}.parquet", job.arrivals, DELIVERIES[job.arrivals.name][delivery_no])
+    rows = DELIVERIES[job.arrivals.name][delivery_no]
+    write_rows(tmp_path / "landing" / f"{delivery_no}.parquet", job.arrivals, rows)
     return str(tmp_path / "landing")
 
 
