@@ -22,7 +22,7 @@ def _accent_table() -> tuple[str, str]:
     return "".join(table), "".join(table.values())
 
 
-def as_column(text: Column | str) -> Column:
+def _as_column(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
 
 
@@ -30,14 +30,14 @@ def fold(text: Column | str) -> Column:
     """Upper-case text without accents or combining marks: "Ração" gives "RACAO". Spaces stay."""
     # Most text is plain ASCII, and nearly all the rest has no separate marks: skip the slow steps then.
     unmarked = F.rlike(text, F.lit(r"^[\x00-\u02FF]*+\z"))
-    composed = F.when(unmarked, as_column(text)).otherwise(F.regexp_replace(text, r"\p{M}", ""))
+    composed = F.when(unmarked, _as_column(text)).otherwise(F.regexp_replace(text, r"\p{M}", ""))
     plain = F.length(text) == F.octet_length(text)
-    return F.upper(F.when(plain, as_column(text)).otherwise(F.translate(composed, *_accent_table())))
+    return F.upper(F.when(plain, _as_column(text)).otherwise(F.translate(composed, *_accent_table())))
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether text is null or holds nothing but spaces."""
-    return F.coalesce(F.trim(text), F.lit("")) == ""
+    return F.isnull(trimmed_or_null(text))
 
 
 def is_missing(text: Column | str, marks: Sequence[str] = MISSING_MARKS) -> Column:
@@ -47,7 +47,7 @@ def is_missing(text: Column | str, marks: Sequence[str] = MISSING_MARKS) -> Colu
 
 def trimmed_or_null(text: Column | str) -> Column:
     """Text without outer spaces; null if it is blank."""
-    return F.when(~is_blank(text), F.trim(text))
+    return F.nullif(F.trim(text), F.lit(""))
 
 
 def trimmed_or(text: Column | str, default: str) -> Column:
@@ -56,25 +56,20 @@ def trimmed_or(text: Column | str, default: str) -> Column:
 
 
 def code_key(text: Column | str) -> Column:
-    """The form in which codes and flags are compared: trimmed and folded."""
-    return fold(F.trim(text))
+    """The form in which codes and flags are compared: trimmed and folded; empty if blank.
+
+    Keys are never null, because Spark guards a join on a nullable key with a filter at the scan,
+    where the whole expression would be evaluated again for every row.
+    """
+    return fold(F.coalesce(F.trim(text), F.lit("")))
 
 
 def clean_name(text: Column | str, remove: str) -> Column:
-    """A name without the decoration `remove`, with single spaces inside and none outside."""
-    name = F.trim(F.replace(text, F.lit(remove)))
+    """A name without the decoration `remove`, with single spaces inside and none outside; empty if blank."""
+    name = F.trim(F.replace(F.coalesce(text, F.lit("")), F.lit(remove)))
     return F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)
 
 
-def name_key(text: Column | str, remove: str) -> Column:
-    """The form in which names are compared: cleaned and folded; empty if nothing remains.
-
-    It is never null, because Spark guards a join on a nullable key with a filter at the scan,
-    where the whole expression would be evaluated again for every row.
-    """
-    return fold(clean_name(F.coalesce(text, F.lit("")), remove))
-
-
 def could_be_misdecoded(text: Column | str) -> Column:
     """Whether text is all Latin-1 and holds what looks like the start of a UTF-8 sequence."""
     return F.rlike(text, F.lit(r"^[\x00-\x7F]*+[\xC2-\xF4][\x80-\xBF][\x00-\xFF]*+\z"))
@@ -82,5 +77,5 @@ def could_be_misdecoded(text: Column | str) -> Column:
 
 def repair_encoding(text: Column | str) -> Column:
     """The original of text whose UTF-8 bytes were read as Latin-1; null for any other text."""
-    as_bytes = F.encode(F.when(could_be_misdecoded(text), as_column(text)), "ISO-8859-1")
+    as_bytes = F.encode(F.when(could_be_misdecoded(text), _as_column(text)), "ISO-8859-1")
     return F.try_validate_utf8(as_bytes.cast("string"))

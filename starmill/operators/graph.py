@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     links = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     while True:
-        links = materialize(_flatten_locally(links.where("node != root").distinct()))
+        links = materialize(_flatten_locally(links.distinct()))
         if _is_flat(links):
             return links
         links = _small_star(materialize(_large_star(links)))

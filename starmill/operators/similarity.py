@@ -23,7 +23,7 @@ def near_matches(probes: DataFrame, entries: DataFrame, max_distance: int) -> Da
     text depends on its length and not on the number of texts.
     """
     entry_segments = _segments(entries, "entry", max_distance, [(0, part, 0) for part in range(max_distance + 1)])
-    probe_segments = _segments(probes, "probe", max_distance, _possible_placements(max_distance))
+    probe_segments = _segments(_spread(probes, "probe"), "probe", max_distance, _possible_placements(max_distance))
     variant_count = F.pow(F.max(F.length("entry")) + 1, max_distance) / factorial(max_distance)
     crowded = materialize(
         entry_segments.groupBy("signature")

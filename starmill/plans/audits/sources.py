@@ -10,7 +10,7 @@ from starmill.operators.filters import where_computed
 from starmill.operators.joins import attach, lookup
 from starmill.operators.summaries import summarize, union_all
 from starmill.plans.intake.orders import clean_orders
-from starmill.plans.intake.store_names import match_key
+from starmill.plans.intake.store_names import registry_names
 from starmill.plans.warehouse.dimensions import describe_regions
 from starmill.sources.staging import STG_STORE, STG_STORE_REGION, Staging
 from starmill.vocabulary import CURRENCY_SIGN, DEFAULT_PERIOD, Period
@@ -62,7 +62,7 @@ def region_attribute_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 def shadowed_stores(spark: SparkSession, source: str) -> DataFrame:
     """List the stores that can never receive an order because a store with a lesser code has their name."""
-    stores = Staging(spark, source).stores.select("store_code", match_key("store_name").alias("match_key"))
+    stores = registry_names(Staging(spark, source))
     winners = stores.groupBy("match_key").agg(F.min("store_code").alias("shadowed_by"))
     hidden = (F.col("store_code") != F.col("shadowed_by")) & (F.col("match_key") != "")
     return where_computed(lookup(stores, winners, "match_key"), hidden).select(*stores.columns, "shadowed_by")

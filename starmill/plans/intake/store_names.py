@@ -9,7 +9,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.text import code_key, is_blank, name_key
+from starmill.functions.labels import first_label
+from starmill.functions.text import clean_name, code_key, fold, is_blank
+from starmill.operators.filters import where_computed
 from starmill.operators.graph import follow_chains
 from starmill.operators.joins import attach, lookup
 from starmill.operators.similarity import near_matches
@@ -20,20 +22,34 @@ from starmill.sources.scratch import materialize
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.vocabulary import STATE_SUFFIX, UNKNOWN_CODE
 
+_PRECEDENCE = ("alias", "name")
+
+
+def with_match_key(rows: DataFrame, name: str = "typed_name", key: str = "match_key") -> DataFrame:
+    """Add the form in which store names are compared: cleaned and folded. An empty key matches nothing."""
+    cleaned, folded = _match_key_steps(name, key)
+    return rows.withColumn(key, cleaned).withColumn(key, folded)
+
 
 @cache
-def match_key(name: str) -> Column:
-    """The form in which store names are compared. It is empty for a blank name, which matches nothing."""
-    return name_key(name, STATE_SUFFIX)
+def _match_key_steps(name: str, key: str) -> tuple[Column, Column]:
+    return clean_name(name, STATE_SUFFIX), fold(key)
+
+
+def _entries(names: DataFrame, matched_by: str, position: str, target: str) -> DataFrame:
+    """Each `match_key` with an `entry` that points to its target, and sorts first if it takes precedence.
+
+    The entry is null, rather than the row filtered out, unless both names are filled in: a filter
+    would be pushed to the scan and clean the names again.
+    """
+    fields = f"{_PRECEDENCE.index(matched_by)} AS precedence, {position} AS position, '{matched_by}' AS matched_by"
+    entry = f"IF(match_key != '' AND {target} != '', struct({fields}, {target} AS target_key), NULL)"
+    return names.selectExpr("match_key", f"{entry} AS entry")
 
 
 def _alias_entries(aliases: DataFrame) -> DataFrame:
-    """Each alias as its `match_key` and an `entry`, which is null unless both of its names are filled in."""
-    cleaned = aliases.select(
-        "alias_id", match_key("alias_name").alias("match_key"), match_key("store_name").alias("target_key")
-    )
-    entry = "IF(match_key != '' AND target_key != '', struct('alias' AS matched_by, alias_id, target_key), NULL)"
-    return cleaned.selectExpr("match_key", f"{entry} AS entry")
+    cleaned = with_match_key(with_match_key(aliases, "alias_name"), "store_name", "target_key")
+    return _entries(cleaned, "alias", position="alias_id", target="target_key")
 
 
 def _least_entries(entries: DataFrame) -> DataFrame:
@@ -47,32 +63,28 @@ def _registered_names(stores: DataFrame) -> DataFrame:
     return _least_entries(stores.select("match_key", F.struct("store_code", *others).alias("entry")))
 
 
-def _registry(staging: Staging) -> DataFrame:
-    return staging.stores.select("store_code", match_key("store_name").alias("match_key"))
+def registry_names(staging: Staging) -> DataFrame:
+    """Each registered store's code and `match_key`."""
+    return with_match_key(staging.stores, "store_name").select("store_code", "match_key")
 
 
 def store_directory(stores: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per `match_key` that identifies a store: that store's columns, and `matched_by`.
 
     Aliases and registered names are combined here, so that orders need one join rather than two.
-    A name's earliest alias entry is applied, once. It sorts before a registered name, and so
-    overrides it even if it leads nowhere.
+    A name's earliest alias entry is applied, once. It overrides a registered name even if it leads
+    nowhere.
     """
     stores = stores.fillna({"match_key": ""})
-    own_entry = "IF(match_key != '', struct('name' AS matched_by, 0L AS alias_id, match_key AS target_key), NULL)"
-    entries = _alias_entries(aliases).unionByName(stores.selectExpr("match_key", f"{own_entry} AS entry"))
+    entries = _alias_entries(aliases).unionByName(_entries(stores, "name", position="0L", target="match_key"))
+    names = _least_entries(entries).select("match_key", "matched_by", "target_key")
     targets = _registered_names(stores).withColumnRenamed("match_key", "target_key")
-    return lookup(_least_entries(entries), targets, "target_key", "inner").drop("target_key", "alias_id")
+    return lookup(names, targets, "target_key", "inner").drop("target_key")
 
 
 def staged_directory(staging: Staging) -> DataFrame:
     """The directory of store codes, straight from the staged registry."""
-    return store_directory(_registry(staging), staging.aliases)
-
-
-def with_match_key(rows: DataFrame) -> DataFrame:
-    """Add the key under which a cleaned order's store is found in the directory."""
-    return rows.withColumn("match_key", match_key("typed_name"))
+    return store_directory(registry_names(staging), staging.aliases)
 
 
 def resolve_stores(orders: DataFrame, directory: DataFrame) -> DataFrame:
@@ -113,18 +125,14 @@ def store_code_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """
     staging = Staging(spark, source)
     typed = _order_counts(staging, "typed_code").where(~is_blank("typed_code"))
-    disagreeing = typed.withColumn("typed_code", code_key("typed_code")).where(
-        ~F.col("typed_code").eqNullSafe(code_key("store_code"))
-    )
-    pairs = roll_up(disagreeing, ["typed_code", "store_code"], ["order_count"])
+    typed = roll_up(typed, [code_key("typed_code").alias("typed_code"), "store_code"], ["order_count"])
+    pairs = where_computed(typed, F.isnull("store_code") | (F.col("typed_code") != code_key("store_code")))
     registered = staging.stores.select(code_key("store_code").alias("typed_code"), F.lit(True).alias("registered"))
-    verdict = (
-        F.when(F.isnull("registered"), "unregistered").when(F.isnull("store_code"), "recoverable").otherwise("conflict")
-    )
+    verdicts = [(F.isnull("registered"), "unregistered"), (F.isnull("store_code"), "recoverable")]
     return attach(pairs, registered.distinct(), "typed_code").select(
         "typed_code",
         F.coalesce("store_code", F.lit(UNKNOWN_CODE)).alias("resolved_code"),
-        verdict.alias("verdict"),
+        first_label(verdicts, "conflict").alias("verdict"),
         "order_count",
     )
 
@@ -138,13 +146,13 @@ def store_alias_suggest(spark: SparkSession, source: str, max_distance: int = 2)
     misses = _order_counts(staging).where(F.isnull("store_code"))
     unresolved = materialize(roll_up(misses, ["match_key"], ["order_count"])).where("match_key != ''")
     names = materialize(
-        _registry(staging)
+        registry_names(staging)
         .groupBy(F.col("match_key").alias("entry"))
         .agg(F.min("store_code").alias("store_code"), F.count("*").alias("stores"))
     ).where("entry != ''")
     matches = near_matches(unresolved.select(F.col("match_key").alias("probe")), names.select("entry"), max_distance)
     by_distance = (
-        attach(matches, names, "entry")
+        lookup(materialize(matches), names, "entry")
         .groupBy(F.col("probe").alias("match_key"), F.col("distance").alias("edit_distance"))
         .agg(F.min("store_code").alias("store_code"), F.sum("stores").alias("tied_stores"))
     )
@@ -163,7 +171,7 @@ def alias_chain_resolve(spark: SparkSession, source: str) -> DataFrame:
     """
     staging = Staging(spark, source)
     chains = follow_chains(_least_entries(_alias_entries(staging.aliases)), "match_key", "target_key")
-    stores = _registered_names(_registry(staging)).withColumnRenamed("match_key", "final")
+    stores = _registered_names(registry_names(staging)).withColumnRenamed("match_key", "final")
     status = F.when(F.isnull("final"), "loop").when(F.isnull("store_code"), "dangling").otherwise("store")
     return lookup(chains, stores, "final").select(
         F.col("match_key").alias("alias_key"),

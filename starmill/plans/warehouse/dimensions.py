@@ -17,7 +17,7 @@ from starmill.operators.dimensions import calendar, distinct_spellings, with_unk
 from starmill.operators.joins import lookup
 from starmill.operators.ordering import number_rows
 from starmill.plans.intake.orders import clean_orders
-from starmill.plans.intake.store_names import match_key
+from starmill.plans.intake.store_names import with_match_key
 from starmill.plans.warehouse.schema import Warehouse, key_of
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.sources.tables import StoredTable
@@ -75,13 +75,13 @@ UNKNOWN_REGION = {
 def describe_stores(registry: DataFrame) -> DataFrame:
     """Registry rows with a matching key, typed numbers, a size band and no blank text."""
     attributes, size = _store_columns()
-    return registry.withColumns(attributes).withColumn("store_size", size)
+    return with_match_key(registry, "store_name").withColumns(attributes).withColumn("store_size", size)
 
 
 @cache
 def _store_columns() -> tuple[dict[str, Column], Column]:
     attributes = {
-        "match_key": F.nullif(match_key("store_name"), F.lit("")),
+        "match_key": F.when(F.col("match_key") != "", F.col("match_key")),
         "population": parse_grouped_count("population"),
         "sales_area": parse_grouped_count("sales_area"),
         **{name: trimmed_or(name, blank) for name, blank in _STORE_BLANKS.items()},

@@ -47,7 +47,7 @@ _VERSION = list(MESSAGE_VERSION)
 def _make_ready(
     table: StoredTable, load: Callable[[Staging, Warehouse], None], staging: Staging, warehouse: Warehouse
 ) -> None:
-    """Finish any interrupted change, and load `table` if it has never been written."""
+    """Finish any interrupted change, and load `table` if there is no complete one."""
     warehouse.log.require_settled()
     for changeable in (warehouse.dim_store, warehouse.fact):
         changeable.recover()

@@ -1,5 +1,8 @@
 """Spark session for running jobs from the command line, tests or a notebook."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -28,3 +31,16 @@ def spark_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -51,7 +51,7 @@ class StoredTable:
         self._drafts = root / "_drafts" / table.name
 
     def exists(self) -> bool:
-        """Whether the table has ever been written completely."""
+        """Whether the table is complete, or can be made so by `recover`."""
         return (self.folder / _COMPLETE).exists() or bool(self._open_drafts())
 
     def read(self) -> DataFrame:
@@ -75,6 +75,7 @@ class StoredTable:
         StoredTable(self.root, Table(self.table.name, self.table.columns)).replace(self._no_rows())
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows`, matched to the table's columns by name."""
         self._writer(rows).mode("append").parquet(self.folder.path)
 
     def put_partitions(self, rows: DataFrame) -> None:
@@ -114,6 +115,7 @@ class StoredTable:
         (folder / _COMPLETE).write_text()
 
     def _publish(self, draft: Location) -> None:
+        """Copy a complete draft into the table. This can be repeated until the draft is settled."""
         rows = self._scan(draft / "rows")
         partitions = json.loads((draft / "partitions.json").read_text())
         if partitions is None:
@@ -127,6 +129,7 @@ class StoredTable:
         (draft / "rows" / _COMPLETE).move_to(draft / _SETTLED)
 
     def _open_drafts(self) -> list[Location]:
+        """Drafts that were written completely, and neither published nor made obsolete."""
         drafts = (self._drafts / name for name in self._drafts.names())
         return [d for d in drafts if (d / "rows" / _COMPLETE).exists() and not (d / _SETTLED).exists()]
 

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starmill.operators.allocation import allocate
 from starmill.operators.checks import any_negative
@@ -15,11 +16,14 @@ from starmill.plans.intake.store_names import resolve_stores, totals_by_spelling
 from starmill.plans.warehouse.dimensions import describe_bridge
 from starmill.plans.warehouse.schema import ORDER_FACTS
 from starmill.plans.warehouse.star import service_links
+from starmill.session import session_settings
 from starmill.sources.staging import STG_ORDER
 from starmill.sources.tables import Table, save_result
 from starmill.streaming.base import StreamJob
 from starmill.vocabulary import LAGS, UNKNOWN_CODE, UNKNOWN_LABEL
 
+_STATE_PARTITIONS = "4"
+
 
 class FactStream(StreamJob):
     """Stores cleaned orders. Each batch has its own partition, so a repeated batch replaces itself."""
@@ -45,6 +49,11 @@ class DailyChannelRevenue(StreamJob):
         {**_group, "order_count": "bigint", "revenue": "decimal(25,2)", "avg_ticket": "decimal(15,2)"},
     )
 
+    def start(self, landing: str, **trigger) -> StreamingQuery:
+        # Spark would keep, and checkpoint with every batch, one state store per shuffle partition.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return super().start(landing, **trigger)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         measures = {"order_count": F.count("*"), **mean_parts("net_value")}
         return summarize(clean_orders(stream), list(self._group), measures).select(

@@ -39,7 +39,8 @@ _ORDER_FIELDS = {
     "category_raw": [
         "Ração", "RACAO", "ração ", "Rac\u0327a\u0303o", "Rcao", "Rcaos", "Ração Medicamentosa", "Méd.", "Petisco",
         "Petsco", "Higiene", "Brinquedo para gato", "Brinq.", "Acessório", "Serviço", "Outros", "Não Informado",
-        "Nao Informado", "RaÃ§Ã£o", "RaÃ§ão", "Ã\x83Â§", "Outros" + _NOTE, "Outro" + _NOTE, "\u0301", "a", "b", *_BLANKS,
+        "Nao Informado", "RaÃ§Ã£o", "RaÃ§ão", "Ã\x83Â§", "Outros" + _NOTE, "Outro" + _NOTE, "\u0301", "a", "b",
+        *_BLANKS,
     ],
     "discount_raw": ["S", " sim ", "x", "True", "1", "N", "Não", "f", "0", "NÃ£o", "sim\t", "talvez", *_BLANKS],
     "channel_raw": ["WhatsApp", "app da loja", "site da loja", "Loja Física", "Tél.", "Totem", *_BLANKS],

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.functions import dates, exact, labels, numbers, text
+from starmill.session import session_settings
 from starmill.vocabulary import CATEGORY_RULES, CHANNEL_RULES, FLAG_SPELLINGS, SIZE_BANDS
-from tests.support import frame, settings, tuples
+from tests.support import frame, tuples
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def check(request, spark):
     def evaluate(expression, cases: dict, input_type: str = "string"):
-        with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
             rows = frame(spark, f"x {input_type}", [(value,) for value in cases])
             assert dict(tuples(rows.select("x", expression(F.col("x")).alias("y")))) == cases
 
@@ -35,9 +36,9 @@ def test_fold_agrees_with_unicode_decomposition(check):
     check(text.fold, {letters: bare.upper()})
 
 
-def test_name_key_removes_the_suffix_before_tidying_spaces(check):
+def test_name_cleaning_removes_the_suffix_before_tidying_spaces(check):
     cases = {"Loja X /SC": "LOJA X", " Loja   Itá": "LOJA ITA", "A /SC B": "A B", "X/sc": "X/SC", "/SC": "", None: ""}
-    check(lambda x: text.name_key(x, "/SC"), cases)
+    check(lambda x: text.fold(text.clean_name(x, "/SC")), cases)
 
 
 def test_only_spaces_are_blank(check):

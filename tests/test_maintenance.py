@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from starmill import jobs
+from starmill.plans.warehouse import summary
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.sources.tables import StoredTable
 from tests.support import Crash, assert_same, bag, crash_on, message, order, stated, store, tuples, write_staging
@@ -99,7 +100,7 @@ def test_the_summary_counts_nothing_twice_across_stops_and_feeds(spark, tmp_path
     second = write_staging(tmp_path / "second", **BASE, stg_order_delta=SECOND_FEED)
     whole = write_staging(tmp_path / "whole", **BASE, stg_order_delta=FIRST_FEED + SECOND_FEED)
     target = str(tmp_path / "summary")
-    with crash_on(monkeypatch, StoredTable, "rewrite"), pytest.raises(Crash):
+    with crash_on(monkeypatch, summary, "apply_postings"), pytest.raises(Crash):
         jobs.revenue_summary_refresh(spark, first, target)
     for source in (second, whole):
         assert_same(jobs.revenue_summary_refresh(spark, source, target), stated(whole, "revenue_summary_refresh"))

@@ -16,12 +16,13 @@ from starmill.operators.joins import lookup, orphans
 from starmill.operators.ordering import exact_percentiles, number_rows, rank_descending, top_per_group
 from starmill.operators.similarity import near_matches, typo_links
 from starmill.operators.versions import as_of, history
-from tests.support import AS_IF_LARGE, bag, frame, settings, tuples
+from starmill.session import session_settings
+from tests.support import AS_IF_LARGE, bag, frame, tuples
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -55,13 +56,13 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 999 ELSE id % 60 END AS k"
     rows = spark.range(0, 8000, numPartitions=8).selectExpr("id % 5 AS v", key)
     table = frame(spark, "k int, label string", [(k, "a") for k in (None, *range(30))] + [(7, "b")])
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert bag(lookup(rows, table, "k", how)) == bag(rows.join(table, "k", how))
 
 
 def test_salted_lookup_spreads_identical_rows_of_a_hot_key(spark):
     rows = spark.range(0, 60000, numPartitions=16).selectExpr("IF(id % 2 = 0, 0, id) AS k")
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup(rows, spark.range(60000).selectExpr("id AS k", "id AS v"), "k")
         loads = bag(joined.select(F.spark_partition_id().alias("task"), "v"), "task")
     assert loads.total() == 60000
@@ -163,7 +164,7 @@ def test_components_span_long_paths_hubs_and_chunks(spark, monkeypatch):
     random = Random(4)
     path = random.sample(range(300), 300)
     links = [*pairwise(path), *((999, n) for n in range(400, 500)), (600, 601), (601, 600), (700, 700)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
         found = graph.connected_components(frame(spark, "a long, b long", links), "a", "b")
     assert bag(found) == Counter(least_reachable(links).items())
 

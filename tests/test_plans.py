@@ -8,8 +8,9 @@ from starmill import jobs
 from starmill.plans.warehouse.dimensions import load_categories, load_stores
 from starmill.plans.warehouse.fact import as_extracted, fact_rows
 from starmill.plans.warehouse.schema import FACT_ORDER, Warehouse
+from starmill.session import session_settings
 from starmill.sources.staging import Staging
-from tests.support import AS_IF_LARGE, final_plan, settings
+from tests.support import AS_IF_LARGE, final_plan
 
 SINGLE_PASS_JOBS = [
     jobs.lead_time_by_size,
@@ -33,7 +34,7 @@ def order_scans(plan: str) -> list[str]:
 
 @pytest.fixture(autouse=True)
 def full_scan_descriptions(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield
 
 
@@ -52,7 +53,7 @@ def test_only_the_needed_columns_are_read(spark, sample):
 
 @pytest.mark.parametrize("job", [jobs.prorated_revenue, jobs.order_region_allocation])
 def test_nothing_that_grows_is_broadcast_beyond_the_threshold(spark, sample, job):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         joins = [line for line in final_plan(job(spark, sample)).splitlines() if "BroadcastHashJoin" in line]
     assert all("_key_hash" in line for line in joins)
 
@@ -61,6 +62,6 @@ def test_the_fact_loads_generated_methods_are_small_enough_to_be_compiled(spark,
     staging, warehouse = Staging(spark, sample), Warehouse(spark)
     load_stores(staging, warehouse)
     load_categories(staging, warehouse)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         FACT_ORDER.conform(as_extracted(fact_rows(staging.orders, staging, warehouse), 1)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

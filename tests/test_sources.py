@@ -11,13 +11,14 @@ from starmill import jobs
 from starmill.concurrency import run_together
 from starmill.operators.merge import add_batch, upsert
 from starmill.plans.intake.files import EXTRACTS
+from starmill.session import session_settings
 from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
 from starmill.sources.scratch import materialize, scratch_folder, temporary_scratch
 from starmill.sources.sizes import fits_broadcast
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.sources.tables import StoredTable, Table, UnfinishedOutput
-from tests.support import Crash, bag, crash_on, files_in, frame, settings, tuples
+from tests.support import Crash, bag, crash_on, files_in, frame, tuples
 
 MONTHLY = Table("monthly", {"id": "bigint", "month": "string", "value": "int"}, partition_by="month")
 
@@ -153,7 +154,7 @@ def test_a_batch_is_added_once_and_emptied_groups_vanish(spark, tmp_path):
 
 def test_the_broadcast_check_counts_every_source(spark, sample):
     staging = Staging(spark, sample)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert fits_broadcast(staging.stores.join(staging.aliases, "store_name"))
         assert not fits_broadcast(staging.stores.join(staging.orders, "store_name"))
 
