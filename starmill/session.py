@@ -15,6 +15,13 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+    # By default every sort and aggregate starts by allocating tens of megabytes, however few its rows.
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def spark_session(local_cores: int | None = None, memory: str = "8g") -> SparkSession:
     """A session on the submitted cluster, or on this machine when `local_cores` is given.
@@ -28,7 +35,7 @@ def spark_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", memory)
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.showConsoleProgress", "false")
+            .config(map=_LOCAL_SETTINGS)
         )
     return builder.getOrCreate()
 

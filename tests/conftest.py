@@ -9,8 +9,6 @@ from tests.support import write_staging
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests run thousands of tiny jobs, which end before the optimising compiler pays off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = spark_session(local_cores=4, memory="4g")
     session.sparkContext.setLogLevel("OFF")
     # A zone with daylight saving, so that any dependence on the session's zone shows.
