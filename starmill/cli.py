@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import jobs
+from starmill.plans.warehouse.schema import Warehouse
 from starmill.session import spark_session
 from starmill.sources.scratch import temporary_scratch
 from starmill.streaming.changes import OrderStates, StoreProgress
@@ -33,9 +34,12 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
         command.add_argument("--output", help="new folder in which to save the whole result as Parquet")
+        command.set_defaults(run=_run_job)
         accepted = inspect.signature(job).parameters
         if "target" in accepted:
             command.add_argument("--target", help="folder of the stored tables; a scratch folder by default")
+        if "line_end" in accepted:
+            command.add_argument("--crlf", action="store_true", help="the files end their lines the Windows way")
         if "period" in accepted:
             command.add_argument(
                 "--period", nargs=3, type=date.fromisoformat, metavar=("FIRST_DAY", "LAST_ORDER_DAY", "AS_OF")
@@ -46,9 +50,19 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     watch.add_argument("--target", required=True, help="folder of the table and its checkpoint")
     watch.add_argument("--every", help='keep running, with a batch every "1 minute" or so; else stop once caught up')
+    watch.set_defaults(run=_watch)
+
+    sql = commands.add_parser("sql", parents=[common], help="Run a Spark SQL query on a built warehouse's tables.")
+    sql.add_argument("query")
+    sql.set_defaults(run=_run_sql)
     return parser
 
 
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    Warehouse(spark, args.source).create_views()
+    return spark.sql(args.query)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stream = _STREAMS[args.table](spark, args.source, args.target)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -58,6 +72,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = {"target": args.target} if "target" in args else {}
+    if getattr(args, "crlf", False):
+        options["line_end"] = "\r\n"
     if getattr(args, "period", None):
         options["period"] = Period(*args.period)
     result = getattr(jobs, args.job)(spark, args.source, **options)
@@ -71,5 +87,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = spark_session(args.local_cores)
     with temporary_scratch():
-        result = _watch(spark, args) if args.job == "watch" else _run_job(spark, args)
-        result.show(args.show, truncate=60)
+        args.run(spark, args).show(args.show, truncate=60)

@@ -20,7 +20,7 @@ from starmill.plans.reports.revenue import revenue
 from starmill.plans.warehouse.build import Build
 from starmill.plans.warehouse.dimensions import known_members, load_calendar, load_derived_dimensions
 from starmill.plans.warehouse.fact import check_dimension_keys, load_fact_with_dimensions
-from starmill.plans.warehouse.schema import STAGES, Warehouse
+from starmill.plans.warehouse.schema import TABLES, Warehouse
 from starmill.plans.warehouse.star import open_star, service_links
 from starmill.sources.staging import STG_ORDER, STG_STORE, STG_STORE_REGION, Staging
 from starmill.sources.tables import save_result
@@ -62,8 +62,7 @@ def check_static_tables(staging: Staging, warehouse: Warehouse, period: Period)
     full = {"dim_date": period.calendar_days + 1, "dim_store": size_of(staging.stores) + 1}
     return union_all(
         run_checks(warehouse.stored(table).read(), [checks.row_count(table.name, full.get(table.name, 0))])
-        for tables in STAGES.values()
-        for table in tables
+        for table in TABLES
     ).withColumnRenamed("check_name", "table_name")
 
 

@@ -9,6 +9,7 @@ from starmill.concurrency import run_together
 from starmill.operators.profiling import fingerprint_columns
 from starmill.operators.summaries import union_all
 from starmill.sources.delimited import is_record, read_delimited, split_record, unquote
+from starmill.sources.location import Location
 from starmill.sources.scratch import output_folder
 from starmill.sources.staging import (
     ORDER_FILE_LINE,
@@ -16,15 +17,21 @@ from starmill.sources.staging import (
     STG_ORDER,
     STG_STORE,
     STG_STORE_REGION,
+    STORE_ALIAS,
     STORE_REGION_HEADERS,
     Staging,
 )
 from starmill.sources.tables import StoredTable, Table
 
+
+def _own_headers(table: Table) -> dict[str, str]:
+    return {name: name for name in table.columns}
+
+
 # Each extract's staging table, and the headers its files use for that table's columns.
 EXTRACTS = (
     (STG_ORDER, ORDER_HEADERS),
-    (STG_STORE, {name: name for name in STG_STORE.columns}),
+    (STG_STORE, _own_headers(STG_STORE)),
     (STG_STORE_REGION, STORE_REGION_HEADERS),
 )
 
@@ -33,10 +40,20 @@ STG_ORDER_FILE = Table("stg_order_file", {**_LINE_ORIGIN, **STG_ORDER.columns})
 MALFORMED_LINE = Table("malformed_order_line", ORDER_FILE_LINE.columns)
 
 
+def _stage_aliases(exports: Location, root: Location, line_end: str) -> None:
+    """Load the alias list if it was delivered; otherwise keep the staged one, or start an empty one."""
+    delivered, staged = exports / f"{STORE_ALIAS.name}.csv", StoredTable(root, STORE_ALIAS)
+    if delivered.exists():
+        staged.replace(read_delimited(root.spark, delivered.path, _own_headers(STORE_ALIAS), line_end))
+    elif not staged.folder.exists():
+        staged.recreate()
+
+
 def staging_load(spark: SparkSession, source: str, target: str | None = None, line_end: str = "\n") -> DataFrame:
     """Load the order, store and region extracts from `<table>.csv` into staging tables, unaltered.
 
-    Returns a fingerprint of every stored column, to compare with the source systems.
+    Returns a fingerprint of every stored column, to compare with the source systems. The hand-kept
+    alias list, which the build needs too, is taken from `store_alias.csv` if there is one.
     """
     root = output_folder(spark, target)
 
@@ -45,6 +62,7 @@ def staging_load(spark: SparkSession, source: str, target: str | None = None, li
         stored.replace(read_delimited(spark, f"{source}/{table.name}.csv", headers, line_end))
         return fingerprint_columns(stored.read()).select(F.lit(table.name).alias("table_name"), "*")
 
+    _stage_aliases(Location(spark, source), root, line_end)
     return union_all(run_together(spark, [partial(load, *extract) for extract in EXTRACTS]))
 
 

@@ -131,6 +131,7 @@ STAGES = {
     "dimensions": (DIM_CATEGORY, DIM_REGION, BRIDGE_STORE_REGION),
     "fact": (FACT_ORDER,),
 }
+TABLES = tuple(table for tables in STAGES.values() for table in tables)
 
 
 def key_of(dimension: Table) -> str:
@@ -190,3 +191,9 @@ class Warehouse:
     def exists(self) -> bool:
         """Whether a build or fact load has begun here, finished or not."""
         return self.fact.folder.exists() or self.log.folder.exists()
+
+    def create_views(self) -> None:
+        """Make the six tables available to `spark.sql` under their names, for questions that no report answers."""
+        self.log.require_settled()
+        for table in TABLES:
+            self.stored(table).read().createOrReplaceTempView(table.name)

@@ -76,12 +76,15 @@ class StreamJob(ABC):
         between deliveries.
         """
         outbox, landing = self.state / "outbox", self.state / "landing"
-        if not (outbox / "_SUCCESS").exists():
+        if landing.exists():
+            # An earlier replay may have stopped in the middle of a delivery.
+            self.catch_up(landing.path)
+        else:
             delivery = F.monotonically_increasing_id() % deliveries
             rows = self.staging.read_for_parsing(self.arrivals).withColumn("delivery", delivery)
             rows.write.partitionBy("delivery").parquet(outbox.path, mode="overwrite")
-        landing.make_folder()
-        self.table.prepare()
+            self.table.prepare()
+            landing.make_folder()
         for name in outbox.names():
             if name.startswith("delivery="):
                 (outbox / name).move_to(landing / name)

@@ -96,6 +96,10 @@ class Period:
     last_order_day: date = date(2024, 3, 31)
     as_of: date = date(2024, 4, 22)
 
+    def __post_init__(self) -> None:
+        if not self.first_day <= self.last_order_day <= self.as_of:
+            raise ValueError(f"the days of {self} are out of order")
+
     @property
     def calendar_days(self) -> int:
         return (self.as_of - self.first_day).days + 1

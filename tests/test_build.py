@@ -12,6 +12,7 @@ from starmill.operators.checks import CheckFailed
 from starmill.plans.warehouse import fact
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.sources.tables import UnfinishedOutput
+from starmill.vocabulary import Period
 from tests.support import assert_same, bag, files_in, link, order, stated, store, tuples, write_staging
 
 CATEGORY_TEXTS = ["Ração Medicamentosa", "Petisco", "Ração", "Higiene", "Brinquedo", "Acessório", "Serviço"]
@@ -128,6 +129,17 @@ def test_the_export_is_split_by_month_and_replaced(spark, awkward, sound, tmp_pa
     assert {path.parent.name for path in files_in(tmp_path)} == {"order_month=2023-10"}
 
 
+def test_the_warehouse_can_be_queried_in_sql(audited, capsys):
+    query = "SELECT store_name, sum(net_value) AS v FROM fact_order JOIN dim_store USING (store_key) GROUP BY 1"
+    main(["sql", str(audited[0]), query])
+    assert "Loja S1|700.00" in capsys.readouterr().out
+
+
+def test_a_period_must_be_in_order():
+    with pytest.raises(ValueError, match="out of order"):
+        Period(as_of=date(2023, 1, 1))
+
+
 def test_the_command_line_passes_target_and_period(spark, sound, tmp_path, capsys):
     period = ["2023-10-01", "2023-10-02", "2023-10-03"]
     main(["dim_date_load", sound, "--target", str(tmp_path), "--period", *period, "--output", f"{tmp_path}/result"])

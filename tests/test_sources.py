@@ -65,7 +65,10 @@ def test_staging_load_stores_every_value_and_replaces_earlier_loads(spark, awkwa
     for extract, headers in EXTRACTS:
         write_delimited(original.read(extract), f"{tmp_path}/{extract.name}.csv", headers)
     jobs.staging_load(spark, str(tmp_path), target)
+    assert tuples(Staging(spark, target).aliases) == []
+    (tmp_path / "store_alias.csv").write_text("alias_id;alias_name;store_name\n1;Lj 1;Loja S1\n")
     fingerprints = jobs.staging_load(spark, str(tmp_path), target)
+    assert tuples(Staging(spark, target).aliases) == [(1, "Lj 1", "Loja S1")]
 
     expected = Counter()
     for extract, _ in EXTRACTS:

@@ -78,10 +78,12 @@ def test_progress_survives_a_stop_between_its_two_tables(spark, source, tmp_path
     assert_same(job.result(), stated(source, "stream_store_progress"))
 
 
-def test_replaying_again_adds_nothing(spark, source, tmp_path):
+def test_a_replay_that_died_in_its_last_delivery_can_be_rerun(spark, source, tmp_path, monkeypatch):
     job = FactStream(spark, source, str(tmp_path / "live"))
-    job.replay()
-    assert_same(job.replay(), stated(source, "stream_fact_load"))
+    with crash_on(monkeypatch, FactStream, "store", call_no=3), pytest.raises(StreamingQueryException, match="Crash"):
+        job.replay()
+    for _ in range(2):
+        assert_same(job.replay(), stated(source, "stream_fact_load"))
 
 
 def test_watching_from_the_command_line(spark, source, tmp_path, capsys):
