@@ -30,15 +30,15 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     Only partitions that lose or gain a row are rewritten. `rows` is read several times, so
     materialize it first.
     """
-    column = table.table.partition_by
-    rows = table.table.conform(rows)
+    column = table.layout.partition_by
+    rows = table.layout.conform(rows)
     keys = rows.select(key)
     stored = table.read()
     replaced = lookup(stored.select(key, column), keys, key, "semi")
     touched = [value for (value,) in replaced.select(column).union(rows.select(column)).distinct().collect()]
     if touched:
         kept = lookup(stored.where(F.col(column).isin(touched)), keys, key, "anti")
-        table.rewrite(kept.unionByName(rows), touched)
+        table.rewrite(table.layout.gather(kept.unionByName(rows)), touched)
 
 
 def last_batch(table: StoredTable) -> int:

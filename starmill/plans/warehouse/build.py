@@ -28,7 +28,7 @@ _CONTROLS = {
 
 def _check_dimension(dimension: StoredTable, members: Column | int | None = None) -> DataFrame:
     """Its keys are unique, it has one unknown member and, where that is known beforehand, the right size."""
-    name, key = dimension.table.name, key_of(dimension.table)
+    name, key = dimension.layout.name, key_of(dimension.layout)
     expectations = [
         checks.row_count(f"{name} rows", None if members is None else members + 1),
         checks.unique(f"{name} repeated keys", key),

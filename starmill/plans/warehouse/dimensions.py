@@ -133,7 +133,7 @@ def describe_bridge(sheet: DataFrame) -> DataFrame:
 
 def known_members(dimension: StoredTable) -> DataFrame:
     """A stored dimension without its unknown member, which no source text may match."""
-    return dimension.read().where(f"{key_of(dimension.table)} != {UNKNOWN_KEY}")
+    return dimension.read().where(f"{key_of(dimension.layout)} != {UNKNOWN_KEY}")
 
 
 def load_calendar(warehouse: Warehouse, period: Period) -> None:

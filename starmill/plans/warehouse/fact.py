@@ -14,7 +14,7 @@ from starmill.operators.summaries import union_all
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import store_directory, with_match_key
 from starmill.plans.warehouse.dimensions import known_members, load_categories, load_stores
-from starmill.plans.warehouse.schema import FACT_KEYS, ORDER_FACTS, Warehouse
+from starmill.plans.warehouse.schema import FACT_KEYS, FACT_ORDER, ORDER_FACTS, Warehouse
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.vocabulary import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_LABEL
 
@@ -48,9 +48,9 @@ def new_order_key(first_key: int) -> Column:
 
 
 def as_extracted(rows: DataFrame, first_key: int) -> DataFrame:
-    """Fact rows that come from an extract: they get new keys and no message version."""
+    """Fact rows from an extract, ready to be written: with new keys and no message version."""
     unversioned = F.lit(None)
-    return rows.withColumns(
+    return FACT_ORDER.gather(rows).withColumns(
         {"order_key": new_order_key(first_key), "extracted_at": unversioned, "delta_id": unversioned}
     )
 
@@ -71,7 +71,7 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
 
     def verify(stored: DataFrame) -> None:
         grain = checks.row_count("rows", checks.size_of(staging.read(STG_ORDER)))
-        checks.require(checks.run_checks(stored, [grain]), warehouse.fact.table.name)
+        checks.require(checks.run_checks(stored, [grain]), warehouse.fact.layout.name)
 
     warehouse.fact.replace(as_extracted(fact_rows(staging.orders, staging, warehouse), first_key=1), verify)
 

@@ -39,16 +39,24 @@ class Table:
         """The declared columns of `rows`, picked by name and cast to their declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition is written as a few full files, not as one file per task.
+
+        Only adaptive execution can split a large partition again, so without it rows stay where they are.
+        """
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        return rows.hint("rebalance", self.partition_by) if self.partition_by and adaptive else rows
+
 
 class StoredTable:
     """A `Table` kept under a root folder."""
 
-    def __init__(self, root: Location, table: Table):
+    def __init__(self, root: Location, layout: Table):
         self.spark = root.spark
         self.root = root
-        self.table = table
-        self.folder = table.folder(root)
-        self._drafts = root / "_drafts" / table.name
+        self.layout = layout
+        self.folder = layout.folder(root)
+        self._drafts = root / "_drafts" / layout.name
 
     def exists(self) -> bool:
         """Whether the table is complete, or can be made so by `recover`."""
@@ -72,7 +80,7 @@ class StoredTable:
 
     def recreate(self) -> None:
         """Drop whatever the table held, leaving one file that has its columns and no rows."""
-        StoredTable(self.root, Table(self.table.name, self.table.columns)).replace(self._no_rows())
+        StoredTable(self.root, Table(self.layout.name, self.layout.columns)).replace(self._no_rows())
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matched to the table's columns by name."""
@@ -122,7 +130,7 @@ class StoredTable:
             self._overwrite(self.folder, rows)
         else:
             self.put_partitions(rows)
-            listed = {f"{self.table.partition_by}={value}" for value in partitions}
+            listed = {f"{self.layout.partition_by}={value}" for value in partitions}
             for name in set(self.folder.names()) - set((draft / "rows").names()):
                 if unquote(name) in listed:
                     self._empty_partition(self.folder / name)
@@ -134,27 +142,27 @@ class StoredTable:
         return [d for d in drafts if (d / "rows" / _COMPLETE).exists() and not (d / _SETTLED).exists()]
 
     def _empty_partition(self, folder: Location) -> None:
-        self._no_rows().drop(self.table.partition_by).write.mode("overwrite").parquet(folder.path)
+        self._no_rows().drop(self.layout.partition_by).write.mode("overwrite").parquet(folder.path)
 
     def _no_rows(self) -> DataFrame:
-        nulls = (f"NULL AS `{name}`" for name in self.table.columns)
-        return self.table.conform(self.spark.range(0).selectExpr(*nulls))
+        nulls = (f"NULL AS `{name}`" for name in self.layout.columns)
+        return self.layout.conform(self.spark.range(0).selectExpr(*nulls))
 
     def _scan(self, folder: Location) -> DataFrame:
-        rows = self.spark.read.schema(self.table.schema).parquet(folder.path)
-        return rows.select(*self.table.columns) if self.table.partition_by else rows
+        rows = self.spark.read.schema(self.layout.schema).parquet(folder.path)
+        return rows.select(*self.layout.columns) if self.layout.partition_by else rows
 
     def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         writer = (
-            self.table.conform(rows)
+            self.layout.conform(rows)
             .write.option("partitionOverwriteMode", overwrite_mode)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         )
-        return writer.partitionBy(self.table.partition_by) if self.table.partition_by else writer
+        return writer.partitionBy(self.layout.partition_by) if self.layout.partition_by else writer
 
 
 def save_result(rows: DataFrame, root: Location, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a job's result with the types it has, replacing an earlier one, and read it back."""
     stored = StoredTable(root, Table(name, dict(rows.dtypes), partition_by))
-    stored.replace(rows)
+    stored.replace(stored.layout.gather(rows))
     return stored.read()

@@ -35,7 +35,7 @@ def _order_table(name: str, **columns: str) -> Table:
 def _news(states: DataFrame, orders: StoredTable) -> DataFrame:
     """The states that are later than what `orders` holds, each with the `stored` row it replaces."""
     orders.prepare()
-    latest = materialize(orders.table.conform(states))
+    latest = materialize(orders.layout.conform(states))
     return materialize(newer_than_stored(latest, orders.read(), "order_no", _VERSION))
 
 

@@ -1,6 +1,7 @@
 """Loading the fact, building and resuming the warehouse, and auditing it."""
 
 import shutil
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from starmill.cli import main
 from starmill.operators.checks import CheckFailed
 from starmill.plans.warehouse import fact
 from starmill.plans.warehouse.schema import Warehouse
+from starmill.session import session_settings
 from starmill.sources.tables import UnfinishedOutput
 from starmill.vocabulary import Period
 from tests.support import assert_same, bag, files_in, link, order, stated, store, tuples, write_staging
@@ -49,6 +51,15 @@ def test_the_fact_has_every_staged_row_once_even_after_a_rerun(spark, awkward, t
     assert len(set(keys)) == len(keys) and min(keys) > 0
 
 
+@pytest.mark.parametrize(("task_size", "split"), [("64m", False), ("100k", True)])
+def test_a_month_is_one_file_unless_it_is_too_large_for_a_task(spark, larger_sample, tmp_path, task_size, split):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
+        loaded = jobs.fact_order_load(spark, larger_sample, str(tmp_path))
+    files_per_month = Counter(path.parent.name for path in files_in(tmp_path / "fact_order.parquet"))
+    assert (max(files_per_month.values()) > 1) == split
+    assert max(bag(loaded.select("order_key")).values()) == 1
+
+
 def test_an_audited_run_on_sound_data_passes_and_stores_its_results(audited):
     folder, verdicts = audited
     stages = ["staging", "static", "dimensions", "fact", "questions"]
