@@ -77,6 +77,7 @@ def frequent_spellings(rows: DataFrame, columns: Sequence[str], support: float,
     Each `count_estimate` is within `error` times the row count, and no value rarer than
     `support - error` is reported.
     """
+    # A summary of m values miscounts by at most 3.5 / m of the rows; that must stay under half the error.
     tracked = ceil(8 / error)
     reported = ceil(1 / (support - error)) + 1
     partial = (

@@ -14,6 +14,7 @@ from starmill.operators.allocation import apportion
 from starmill.operators.filters import where_computed
 from starmill.operators.joins import lookup, orphans
 from starmill.operators.ordering import exact_percentiles, number_rows, rank_descending, top_per_group
+from starmill.operators.profiling import frequent_spellings
 from starmill.operators.similarity import near_matches, typo_links
 from starmill.operators.versions import as_of, history
 from starmill.session import session_settings
@@ -117,6 +118,13 @@ def test_top_per_group_keeps_ties(spark):
     assert bag(top_per_group(rows, ["g"], [F.desc("v")])) == Counter([(1, 5), (1, 5), (2, 1)])
 
 
+def test_frequent_spellings_hold_their_bounds_when_the_tail_overflows_the_summary(spark):
+    value = "CASE WHEN id % 200 = 0 THEN 'Ração' WHEN id % 260 = 1 THEN 'rarer' WHEN id % 5 != 2 THEN string(id) END"
+    rows = spark.range(0, 400_000, numPartitions=5).selectExpr(f"{value} AS v")
+    found = tuples(frequent_spellings(rows, ["v"], support=0.005, error=0.001))
+    assert found == [("v", "RACAO", pytest.approx(2000, abs=400))]
+
+
 def test_history_starts_a_new_version_on_returning_to_an_earlier_value(spark):
     times = [datetime(2024, 1, 1) + timedelta(hours=9 * step) for step in range(7)]
     observed = frame(spark, "k int, t timestamp_ntz, v string", [(1, *row) for row in zip(times, "aabbbaa")])
