@@ -1,13 +1,15 @@
 """Exact edit-distance matching through equi-joins on signatures, for texts of any length."""
 
-from math import factorial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
+from starmill.operators.summaries import union_all
 from starmill.sources.scratch import materialize
 
+# A segment that more entries than this have in common is split further rather than paired.
+_CROWD = 100
+
 # Texts are compared in blocks of this many characters when looking for single typos.
 _BLOCK = 64
 
@@ -17,32 +19,56 @@ def near_matches(probes: DataFrame, entries: DataFrame, max_distance: int) -> Da
 
     Both inputs hold distinct texts, in columns of those names. An entry is cut into one segment
     more than there may be edits, so a match must contain one segment intact (Li et al.,
-    "Pass-Join", 2011). That is cheap, but a segment such as a common first word would pair
-    everything with everything. Texts that meet in such a crowded segment are matched by their
-    deletion variants instead, which only near-identical texts share. Either way the work for one
-    text depends on its length and not on the number of texts.
+    "Pass-Join", 2011). Texts that share a rare segment are compared. A crowded one, such as a
+    common first word, would pair everything with everything, so it is taken out of both texts and
+    what remains is cut again. No match is missed, and the work for a text does not grow with the table.
     """
-    entry_segments = _segments(entries, "entry", max_distance, [(0, part, 0) for part in range(max_distance + 1)])
-    probe_segments = _segments(_spread(probes, "probe"), "probe", max_distance, _possible_placements(max_distance))
-    variant_count = F.pow(F.max(F.length("entry")) + 1, max_distance) / factorial(max_distance)
-    crowded = materialize(
-        entry_segments.groupBy("signature")
-        .agg((F.count("*") > variant_count).alias("crowded"))
-        .where("crowded")
-        .select("signature")
-    )
-    by_segment = lookup(probe_segments, lookup(entry_segments, crowded, "signature", "anti"), "signature", "inner")
-
-    def variants(segments: DataFrame, column: str) -> DataFrame:
-        texts = lookup(segments, crowded, "signature", "semi").select(column)
-        return _deletion_variants(_spread(texts, column).distinct(), column, max_distance)
-
-    by_variant = variants(probe_segments, "probe").join(variants(entry_segments, "entry"), "signature")
+    segments = range(max_distance + 1)
+    in_place = [(segment, 0) for segment in segments]
+    shifted = [(segment, shift) for segment in segments for shift in range(-segment, segment + 1)]
+    sizes = f"sequence(greatest(length(probe) - {max_distance}, 0), length(probe) + {max_distance})"
+    entries = entries.selectExpr("entry", "entry AS rest", "length(entry) AS size", "0L AS signature")
+    probes = probes.selectExpr("probe", "probe AS rest", f"explode({sizes}) AS size", "0L AS signature")
+
+    candidates = []
+    while True:
+        entries = _take_segments(entries, in_place, max_distance)
+        probes = _take_segments(_spread(probes, "probe"), shifted, max_distance)
+        # Entries with no more left than may be edited are near twins, of which there can only be few.
+        holders = entries.where(F.col("size") > max_distance).groupBy("signature").count()
+        crowded = materialize(holders.where(F.col("count") > _CROWD).select("signature"))
+        rare = lookup(entries.select("signature", "entry"), crowded, "signature", "anti")
+        candidates.append(lookup(probes.select("signature", "probe"), rare, "signature", "inner"))
+        if crowded.isEmpty():
+            break
+        entries, probes = (materialize(lookup(side, crowded, "signature", "semi")) for side in (entries, probes))
+
+    distance = F.levenshtein("probe", "entry", max_distance).alias("distance")
+    return union_all(candidates).select("probe", "entry", distance).where("distance >= 0").distinct()
+
+
+def _take_segments(texts: DataFrame, placements: list[tuple[int, int]], edits: int) -> DataFrame:
+    """One row per (segment, shift), with that stretch moved from the text's `rest` into its `signature`.
+
+    `size` is the length of what remains of the entry, whether the text is that entry or seeks it.
+    A shift must be explained by the edits before the segment, and any other difference in length
+    by those after it.
+    """
+    listed = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
+    start, end = (F.expr(f"CAST((segment + {step}) * size DIV {edits + 1} AS int)") for step in (0, 1))
+    position, width = start + F.col("shift") + 1, end - start
     return (
-        by_segment.unionByName(by_variant)
-        .select("probe", "entry", F.levenshtein("probe", "entry", max_distance).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
+        texts.select("*", F.inline(listed).alias("segment", "shift"))
+        .where(f"abs(length(rest) - size - shift) <= {edits} - segment")
+        .where((position > 0) & (position + width <= F.length("rest") + 1))
+        .withColumns(
+            {
+                "signature": F.xxhash64("signature", "size", "segment", F.substring("rest", position, width)),
+                "rest": F.overlay("rest", F.lit(""), position, width),
+                "size": F.col("size") - width,
+            }
+        )
+        .drop("segment", "shift")
     )
 
 
@@ -51,42 +77,6 @@ def _spread(texts: DataFrame, column: str) -> DataFrame:
     return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
-def _possible_placements(edits: int) -> list[tuple[int, int, int]]:
-    """Each (probe length minus entry length, segment, shift) at which a match can hold a segment."""
-    return [
-        (shift + later, part, shift)
-        for part in range(edits + 1)
-        for shift in range(-part, part + 1)
-        for later in range(part - edits, edits - part + 1)
-    ]
-
-
-def _segments(texts: DataFrame, column: str, edits: int, placements: list[tuple[int, int, int]]) -> DataFrame:
-    """A `signature` for the stretch of each text at each placement."""
-    listed = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
-    length = F.length(column) - F.col("surplus")
-    start, end = (F.floor((F.col("part") + step) * length / (edits + 1)).cast("int") for step in (0, 1))
-    stretch = F.substring(column, start + F.col("shift") + 1, end - start)
-    return texts.select(column, F.inline(listed).alias("surplus", "part", "shift")).select(
-        column, F.xxhash64(length, "part", stretch).alias("signature")
-    )
-
-
-def _without_character(text: str, position: str) -> Column:
-    return F.overlay(text, F.lit(""), position, 1)
-
-
-def _deletion_variants(texts: DataFrame, column: str, deletions: int) -> DataFrame:
-    """A `signature` for each distinct result of deleting up to so many characters."""
-    variants = texts.select(column, F.col(column).alias("variant"), F.lit(1).alias("position"))
-    for _ in range(deletions):
-        # The position past the end stands for deleting nothing.
-        positions = F.sequence("position", F.length("variant") + 1)
-        variants = variants.withColumn("position", F.explode(positions))
-        variants = variants.withColumn("variant", _without_character("variant", "position"))
-    return variants.select(column, F.xxhash64("variant").alias("signature")).repartition("signature").distinct()
-
-
 def typo_links(texts: DataFrame, identifier: str, text: str) -> DataFrame:
     """Links (`identifier`, `anchor`) that connect exactly what single-character edits connect.
 
@@ -108,7 +98,7 @@ def typo_links(texts: DataFrame, identifier: str, text: str) -> DataFrame:
         cut(_BLOCK)
         .where("block != ''")
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("block"))))
-        .withColumn("block", _without_character("block", "position"))
+        .withColumn("block", F.overlay("block", F.lit(""), "position", 1))
     )
     # These windows hold at most one text per position and letter of the alphabet.
     alike = Window.partitionBy("context", "block")

@@ -71,7 +71,8 @@ def apply_postings(postings: StoredTable, summary: StoredTable) -> None:
 def revenue_summary_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the summary by day, category and channel up to date with the change feed, and return it.
 
-    The first run starts the summary from the staged orders.
+    The first run starts the summary from the staged orders. Later runs need those same orders, to
+    know what a changed order had contributed.
     """
     staging, warehouse = Staging(spark, source), Warehouse(spark, target)
     summary, postings = warehouse.stored(REVENUE_SUMMARY), warehouse.stored(REVENUE_POSTING)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from starmill.session import spark_session
+from starmill.sources.scratch import temporary_scratch
 from tests.awkward import awkward_tables
 from tests.support import write_staging
 
@@ -16,6 +17,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def tidy_scratch():
+    with temporary_scratch():
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest folder of sample staging tables."""

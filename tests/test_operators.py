@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators import graph
+from starmill.operators import graph, similarity
 from starmill.operators.allocation import apportion
 from starmill.operators.filters import where_computed
 from starmill.operators.joins import lookup, orphans
@@ -70,6 +70,15 @@ def test_salted_lookup_spreads_identical_rows_of_a_hot_key(spark):
     assert max(loads.values()) < 60000 / 6
 
 
+def test_a_salted_lookup_survives_the_loss_of_its_shuffle_files(spark):
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS k").repartition("id")
+    joined = lookup(rows, spark.range(9000).selectExpr("id AS k", "-id AS v"), "k")
+    before = sorted(joined.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(joined.collect()) == before
+
+
 def test_null_keys_are_orphans(spark):
     fact = frame(spark, "fk int", [(1,), (2,), (None,)])
     assert bag(orphans(fact, "fk", frame(spark, "pk int", [(1,), (None,)]), "pk")) == Counter([(2,), (None,)])
@@ -184,7 +193,8 @@ def test_chains_are_told_from_loops(spark):
 
 
 @pytest.mark.parametrize("edits", [1, 2])
-def test_near_matches_miss_nothing_in_rare_or_crowded_segments(spark, edits):
+def test_near_matches_miss_nothing_in_rare_or_crowded_segments(spark, edits, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWD", 3)
     random = Random(5)
     crowd = ["lj " + "".join(random.choices("abcdé", k=5)) for _ in range(150)]
     entries = {*crowd, "", "a", "abc", "aaaaaaaa", "uma nota bem mais longa " * 3}
