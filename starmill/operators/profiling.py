@@ -53,7 +53,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("top")["value"].alias("top_value"),
         (-F.min("top")["rarity"]).alias("top_count"),
     )
-    return _for_every_column(profile, columns).fillna(0, [*tallies, "folded_spellings", "top_count"])
+    return for_every_column(profile, columns).fillna(0, [*tallies, "folded_spellings", "top_count"])
 
 
 def spelling_sketches(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -105,10 +105,10 @@ def fingerprint_columns(rows: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"),
         F.sum(F.length("value") * F.col("count")).alias("total_chars"),
     )
-    return _for_every_column(figures, rows.columns).fillna(0)
+    return for_every_column(figures, rows.columns).fillna(0)
 
 
-def _for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+def for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep a row for each column even if the table is empty."""
     names = F.explode(F.lit(list(columns))).alias("column_name")
     return figures.sparkSession.range(1, numPartitions=1).select(names).join(figures, "column_name", "left")

@@ -11,7 +11,7 @@ from starmill.operators.graph import connected_components
 from starmill.operators.joins import attach, lookup
 from starmill.operators.ordering import number_rows
 from starmill.operators.similarity import typo_links
-from starmill.operators.summaries import money
+from starmill.operators.summaries import money, summarize
 from starmill.plans.intake.orders import clean_orders
 from starmill.sources.scratch import output_folder
 from starmill.sources.staging import STG_ORDER, Staging
@@ -111,16 +111,13 @@ def approx_spelling_counts(spark: SparkSession, source: str, target: str | None
     """
     orders = clean_orders(Staging(spark, source).orders).withColumnRenamed("typed_name", "store_name")
     stored = StoredTable(output_folder(spark, target), SPELLING_SKETCH)
-    stored.replace(profiling.spelling_sketches(orders, ["order_no", *FREE_TEXT], "order_month"))
-    return (
-        stored.read()
-        .withColumn("order_month", F.explode(F.array("order_month", F.lit(ALL))))
-        .groupBy("column_name", "order_month")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-        )
-    )
+    columns = ["order_no", *FREE_TEXT]
+    stored.replace(profiling.spelling_sketches(orders, columns, "order_month"))
+    monthly = stored.read()
+    merged = summarize(monthly, ["column_name"], {"row_count": F.sum("row_count"), "sketch": F.hll_union_agg("sketch")})
+    overall = profiling.for_every_column(merged, columns).withColumn("order_month", F.lit(ALL))
+    estimate = F.hll_sketch_estimate("sketch").alias("distinct_estimate")
+    return monthly.unionByName(overall).select("column_name", "order_month", "row_count", estimate).fillna(0)
 
 
 def approx_frequent_spellings(

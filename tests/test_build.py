@@ -134,6 +134,16 @@ def test_reconciliation_catches_revenue_lost_in_either_join(spark, built):
     assert tuples(jobs.audit_reconciliation(spark, str(built))) == [(700, 600, 595, 0, 105, False, False)]
 
 
+def test_a_registered_store_is_never_mistaken_for_the_unknown_one(spark, tmp_path):
+    source = write_staging(
+        tmp_path,
+        stg_order=[order("P1", store_name="Não Informado"), order("P2", store_name=None, value_raw="7")],
+        stg_store=[store("N/I", store_name="Nao Informado")],
+        stg_store_region=[link("N/I", "R1")],
+    )
+    assert tuples(jobs.proration_proof(spark, source)) == [(100, 7, 107)]
+
+
 def test_the_export_is_split_by_month_and_replaced(spark, awkward, sound, tmp_path):
     for source in (awkward, sound):
         jobs.order_wide_export(spark, source, str(tmp_path))

@@ -7,7 +7,7 @@ import pytest
 from starmill import jobs
 from starmill.sources.staging import STG_ORDER, Staging
 from starmill.statements import statement
-from tests.support import bag, run_sql, stated, tuples
+from tests.support import bag, run_sql, stated, tuples, write_staging
 
 COLUMNS = list(STG_ORDER.columns)
 
@@ -62,6 +62,12 @@ def test_distinct_estimates_are_within_five_percent(spark, source):
     assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.05)) for row in sorted(tuples(exact))]
 
 
+@pytest.mark.parametrize("orders", [[], [{"order_no": "P1"}]], ids=["no_rows", "only_nulls"])
+def test_distinct_estimates_are_zero_without_values(spark, tmp_path, orders):
+    estimates = tuples(jobs.approx_spelling_counts(spark, write_staging(tmp_path, stg_order=orders)))
+    assert ("store_name", "ALL", len(orders), 0) in estimates
+
+
 def test_frequent_spellings_are_all_found_and_counted_closely(spark, source):
     counted = "column_name IN ('store_name', 'category_raw') AND spelling IS NOT NULL"
     exact = bag(run_sql(source, f"SELECT column_name, spelling FROM ({SPELLINGS}) WHERE {counted}"))
