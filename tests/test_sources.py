@@ -172,15 +172,17 @@ def test_temporary_scratch_discards_only_what_was_made_within_it(spark):
     assert outside.count() == 3
 
 
-def cluster_session(conf: dict) -> SimpleNamespace:
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def cluster_session(spark, conf: dict) -> SimpleNamespace:
+    """Stands in for a session on a cluster, with the real session's file systems."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_scratch_space_lies_in_the_clusters_checkpoint_folder():
-    folder = scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "rows")
-    assert folder.path.startswith("hdfs:///shared/starmill/rows-")
+def test_scratch_space_lies_in_the_clusters_checkpoint_folder(spark, tmp_path):
+    folder = scratch_folder(cluster_session(spark, {"spark.checkpoint.dir": f"file:{tmp_path}/"}), "rows")
+    assert folder.path.startswith(f"file:{tmp_path}/starmill/rows-")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_never_falls_back_to_a_local_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "rows")
+        scratch_folder(cluster_session(spark, {}), "rows")
