@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.labels import classify, first_label, matching_labels
 from starmill.plans.intake.spellings import category_spelling_counts
 from starmill.sources.scratch import materialize
-from starmill.sources.staging import STG_ORDER, Staging
+from starmill.sources.staging import Staging
 from starmill.vocabulary import CATEGORY_RULES
 
 # A rule with a fragment this short matches inside unrelated words, as RA does in "para" and "coleira".
@@ -54,7 +54,7 @@ def category_suggest_model(spark: SparkSession, source: str, min_confidence: flo
     """
     spelling = F.col("spelling")
     spellings = materialize(
-        category_spelling_counts(Staging(spark, source).read(STG_ORDER)).withColumns(
+        category_spelling_counts(Staging(spark, source).orders).withColumns(
             {"doubt": _doubt(spelling), "rule_category": classify(spelling, CATEGORY_RULES)}
         )
     )

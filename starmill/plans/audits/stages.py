@@ -47,7 +47,7 @@ def audit_staging(spark: SparkSession, source: str) -> DataFrame:
     ]
     results = [
         *sizes,
-        run_checks(count_spellings(staging.read(STG_ORDER), FREE_TEXT), spellings),
+        run_checks(count_spellings(staging.orders, FREE_TEXT), spellings),
         run_checks(staging.orders, blanks + masks),
     ]
     return union_all(results).select(
@@ -99,7 +99,7 @@ def check_fact(staging: Staging, warehouse: Warehouse, period: Period) -> DataFr
     fact, calendar = warehouse.fact.read(), warehouse.dim_date.read()
     order_day = F.to_date("ordered_at")
     fact_checks = [
-        checks.row_count("row_count", size_of(staging.read(STG_ORDER))),
+        checks.row_count("row_count", size_of(staging.orders)),
         checks.never("null_keys", checks.any_null(_FOREIGN_KEYS)),
         checks.never("negative_lags", checks.any_negative(LAGS)),
         checks.within("order_date_range", order_day, period.first_day, period.last_order_day),

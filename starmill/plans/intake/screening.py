@@ -54,7 +54,7 @@ def order_deduplicate(spark: SparkSession, source: str, target: str | None = Non
     """
     staging = Staging(spark, source)
     root = _output_beside(staging, target)
-    orders = staging.read(STG_ORDER)
+    orders = staging.orders
     repeated = materialize(orders.groupBy("order_no").count().where("count > 1").select("order_no"))
     singles = lookup(orders, repeated, "order_no", "anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
     versions = materialize(lookup(orders, repeated, "order_no", "semi").groupBy(*STG_ORDER.columns).count())
@@ -103,6 +103,6 @@ def order_quarantine(
             spark, [partial(accepted.replace, vetted.where(sound)), partial(quarantined.replace, vetted.where(~sound))]
         )
     stored = accepted.read().unionByName(quarantined.read().drop("reasons"))
-    complete = checks.row_count("row_count", checks.size_of(staging.read(STG_ORDER)))
+    complete = checks.row_count("row_count", checks.size_of(staging.orders))
     checks.require(checks.run_checks(stored, [complete]), "accepted and quarantined orders")
     return quarantined.read().select("order_no", "reasons")

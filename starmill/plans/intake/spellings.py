@@ -32,7 +32,7 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def encoding_repair(spark: SparkSession, source: str) -> DataFrame:
     """List the texts whose UTF-8 bytes were read as Latin-1, each with its repaired form."""
-    values = profiling.stack_values(Staging(spark, source).read(STG_ORDER), FREE_TEXT)
+    values = profiling.stack_values(Staging(spark, source).orders, FREE_TEXT)
     return (
         values.where(could_be_misdecoded("value"))
         .groupBy("column_name", F.col("value").alias("damaged_value"), repair_encoding("value").alias("repaired_value"))
@@ -59,7 +59,7 @@ def unmapped_categories(spark: SparkSession, source: str) -> DataFrame:
 
 def rule_order_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """List the category and channel spellings that several rules match, so that rule order decides."""
-    orders = Staging(spark, source).read(STG_ORDER).selectExpr("category_raw AS category", "channel_raw AS channel")
+    orders = Staging(spark, source).orders.selectExpr("category_raw AS category", "channel_raw AS channel")
     spelling = F.col("spelling")
     labels = F.when(F.col("column_name") == "category", matching_labels(spelling, CATEGORY_RULES)).otherwise(
         matching_labels(spelling, CHANNEL_RULES)
@@ -85,7 +85,7 @@ def category_spelling_clusters(spark: SparkSession, source: str) -> DataFrame:
 
     A spelling that no rule matches can then borrow its leader's category.
     """
-    counts = category_spelling_counts(Staging(spark, source).read(STG_ORDER))
+    counts = category_spelling_counts(Staging(spark, source).orders)
     # Numbered from the commonest down, so that each component's least number is its leader.
     spellings = number_rows(counts, [F.desc("order_count"), "spelling"], "node")
     roots = connected_components(typo_links(spellings, "node", "spelling"), "node", "anchor")

@@ -19,7 +19,7 @@ from starmill.operators.summaries import Measures, roll_up, summarize
 from starmill.operators.versions import first_per_key
 from starmill.plans.intake.orders import clean_orders
 from starmill.sources.scratch import materialize
-from starmill.sources.staging import STG_ORDER, Staging
+from starmill.sources.staging import Staging
 from starmill.vocabulary import STATE_SUFFIX, UNKNOWN_CODE
 
 _PRECEDENCE = ("alias", "name")
@@ -102,7 +102,7 @@ def totals_by_spelling(orders: DataFrame, directory: DataFrame, by: Sequence[str
 
 
 def _order_counts(staging: Staging, *by: str) -> DataFrame:
-    orders = clean_orders(staging.read(STG_ORDER))
+    orders = clean_orders(staging.orders)
     return totals_by_spelling(orders, staged_directory(staging), by, {"order_count": F.count("*")})
 
 

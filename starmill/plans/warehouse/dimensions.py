@@ -19,7 +19,7 @@ from starmill.operators.ordering import number_rows
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import with_match_key
 from starmill.plans.warehouse.schema import Warehouse, key_of
-from starmill.sources.staging import STG_ORDER, Staging
+from starmill.sources.staging import Staging
 from starmill.sources.tables import StoredTable
 from starmill.vocabulary import (
     CATEGORY_GROUPS,
@@ -147,7 +147,7 @@ def load_stores(staging: Staging, warehouse: Warehouse) -> None:
 
 
 def load_categories(staging: Staging, warehouse: Warehouse) -> None:
-    spellings = number_rows(describe_categories(staging.read(STG_ORDER)), ["category_spelling"], "category_key")
+    spellings = number_rows(describe_categories(staging.orders), ["category_spelling"], "category_key")
     warehouse.dim_category.replace(with_unknown_member(spellings, UNKNOWN_CATEGORY))
 
 

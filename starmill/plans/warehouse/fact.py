@@ -15,7 +15,7 @@ from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import store_directory, with_match_key
 from starmill.plans.warehouse.dimensions import known_members, load_categories, load_stores
 from starmill.plans.warehouse.schema import FACT_KEYS, FACT_ORDER, ORDER_FACTS, Warehouse
-from starmill.sources.staging import STG_ORDER, Staging
+from starmill.sources.staging import Staging
 from starmill.vocabulary import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_LABEL
 
 
@@ -70,7 +70,7 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
     """Replace the fact. It counts as complete only if it has as many rows as were staged."""
 
     def verify(stored: DataFrame) -> None:
-        grain = checks.row_count("rows", checks.size_of(staging.read(STG_ORDER)))
+        grain = checks.row_count("rows", checks.size_of(staging.orders))
         checks.require(checks.run_checks(stored, [grain]), warehouse.fact.layout.name)
 
     warehouse.fact.replace(as_extracted(fact_rows(staging.orders, staging, warehouse), first_key=1), verify)
@@ -93,5 +93,5 @@ def order_key_assign(spark: SparkSession, source: str) -> DataFrame:
 
     This is for systems that need gapless, repeatable keys; the fact's own keys avoid the sort.
     """
-    orders = Staging(spark, source).read(STG_ORDER).groupBy("order_no").agg(F.count("*").alias("staged_rows"))
+    orders = Staging(spark, source).orders.groupBy("order_no").agg(F.count("*").alias("staged_rows"))
     return number_rows(orders, ["order_no"], "order_key").select("order_no", "order_key", "staged_rows")

@@ -16,7 +16,7 @@ from starmill.plans.intake.store_names import resolve_stores, store_directory, t
 from starmill.plans.warehouse import dimensions
 from starmill.plans.warehouse.history import store_versions
 from starmill.plans.warehouse.schema import DIM_STORE, DIM_STORE_HISTORY, Warehouse
-from starmill.sources.staging import STG_ORDER, Staging
+from starmill.sources.staging import Staging
 from starmill.vocabulary import Period
 
 
@@ -116,7 +116,7 @@ class StagedStar(Star):
 
     def totals_per_category_row(self, measures: Measures) -> DataFrame:
         categories = with_unknown_member(
-            dimensions.describe_categories(self.staging.read(STG_ORDER)), dimensions.UNKNOWN_CATEGORY
+            dimensions.describe_categories(self.staging.orders), dimensions.UNKNOWN_CATEGORY
         ).withColumnRenamed("category_spelling", "member")
         totals = summarize(self.orders, ["category_spelling"], measures)
         return totals.join(categories, F.col("category_spelling").eqNullSafe(F.col("member")))

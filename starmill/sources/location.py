@@ -57,11 +57,6 @@ class Location:
         finally:
             stream.close()
 
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file, from its footer."""
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return reader.readFooter(self._file_system.getConf(), self._hadoop_path).getBlocks().size()
-
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -1,14 +1,7 @@
 """Size checks that cost no Spark job."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from starmill.sources.location import Location
-
-# A smaller table is parsed in no time anyway, and a larger one is not worth shuffling for its own sake.
-_SPREADABLE_BYTES = range(2**18, 2**30)
-
 
 def source_bytes(rows: DataFrame) -> int:
     """The total size of the files and literal rows that `rows` is computed from.
@@ -23,11 +16,3 @@ def source_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the sources of `rows` are within `spark.sql.autoBroadcastJoinThreshold`."""
     return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def leaves_cores_idle(table: DataFrame, cores: int) -> bool:
-    """Whether a Parquet table has too few row groups to occupy the cores, as each is read by one task."""
-    if source_bytes(table) not in _SPREADABLE_BYTES:
-        return False
-    files = [Location(table.sparkSession, unquote(uri)) for uri in table.inputFiles()]
-    return len(files) <= cores / 2 and sum(file.row_groups() for file in files) <= cores / 2

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.location import Location
-from starmill.sources.sizes import leaves_cores_idle
 from starmill.sources.tables import Table
 
 # Staging column and its header in the order platform's export files, in file order.
@@ -72,15 +71,9 @@ class Staging:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(table.folder(self.root).path)
 
-    def read_for_parsing(self, table: Table) -> DataFrame:
-        """A table dealt out over all cores if it would not occupy them. Large tables are never shuffled."""
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, "_metadata.row_index") if leaves_cores_idle(rows, cores) else rows
-
     @cached_property
     def orders(self) -> DataFrame:
-        return self.read_for_parsing(STG_ORDER)
+        return self.read(STG_ORDER)
 
     @cached_property
     def order_changes(self) -> DataFrame:
@@ -88,7 +81,7 @@ class Staging:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return self.read_for_parsing(ORDER_FILE_LINE)
+        return self.read(ORDER_FILE_LINE)
 
     @cached_property
     def stores(self) -> DataFrame:

@@ -16,9 +16,9 @@ from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
 from starmill.sources.scratch import materialize, scratch_folder, temporary_scratch
 from starmill.sources.sizes import fits_broadcast
-from starmill.sources.staging import STG_ORDER, Staging
+from starmill.sources.staging import Staging
 from starmill.sources.tables import StoredTable, Table, UnfinishedOutput
-from tests.support import Crash, bag, crash_on, files_in, frame, tuples
+from tests.support import Crash, bag, crash_on, files_in, final_plan, frame, tuples
 
 MONTHLY = Table("monthly", {"id": "bigint", "month": "string", "value": "int"}, partition_by="month")
 
@@ -79,10 +79,9 @@ def test_staging_load_stores_every_value_and_replaces_earlier_loads(spark, awkwa
     assert bag(fingerprints) == expected
 
 
-def test_a_single_row_group_is_dealt_out_for_parsing(spark, larger_sample):
-    staging = Staging(spark, larger_sample)
-    assert staging.orders.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert bag(staging.orders) == bag(staging.read(STG_ORDER))
+def test_staged_orders_are_read_without_a_shuffle_at_every_size(spark, sample, larger_sample):
+    for folder in (sample, larger_sample):
+        assert "Exchange" not in final_plan(Staging(spark, folder).orders.select("order_no"))
 
 
 def test_append_goes_by_column_name_and_declared_type(spark, table):
