@@ -8,26 +8,32 @@ from starmill.plans.warehouse.star import open_star
 from starmill.sources.scratch import materialize
 from starmill.vocabulary import DEFAULT_PERIOD, Period
 
-# A day beyond this multiple of a category's busy days is a one-off, such as a sale, and is damped to it.
-_PEAK_FACTOR = 1.5
-
 
 def daily_demand_forecast(
-    spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, trend_weeks: int = 8
+    spark: SparkSession,
+    source: str,
+    period: Period = DEFAULT_PERIOD,
+    trend_weeks: int = 8,
+    peak_factor: float | None = 1.5,
 ) -> DataFrame:
     """Forecast the last month's daily orders per category from the earlier ones, beside what happened.
 
     A straight line through the chain's latest weekly totals gives each coming week's orders. These
     are split by the shares that weekdays and categories have had over the whole history. Pooling
     the categories keeps the small ones from chasing noise.
+
+    A day with more than `peak_factor` times its category's 90th percentile is taken for a one-off, such
+    as a sale, and counts only that much in the fit. With None, every day counts in full.
     """
     if trend_weeks < 2:
         raise ValueError("a trend needs at least two weeks")
     start = F.lit(period.last_month_start)
     by_day = ["category", F.to_date("ordered_at").alias("day")]
     daily = materialize(summarize(open_star(spark, source).orders, by_day, {"orders": F.count("*")}))
-    busy_day = F.percentile("orders", 0.9).over(Window.partitionBy("category"))
-    history = daily.where(F.col("day") < start).withColumn("orders", F.least("orders", busy_day * _PEAK_FACTOR))
+    history = daily.where(F.col("day") < start)
+    if peak_factor is not None:
+        busy_day = F.percentile("orders", 0.9).over(Window.partitionBy("category"))
+        history = history.withColumn("orders", F.least("orders", busy_day * peak_factor))
 
     def weeks_from_start(day: str) -> Column:
         return (F.datediff(day, start) + 0.5) / 7
