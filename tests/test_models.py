@@ -73,6 +73,7 @@ def test_the_forecast_does_not_repeat_a_one_off_peak(spark, tmp_path):
     days = [date(2024, 3, 1) - timedelta(n) for n in range(1, 141)] * 10 + [date(2023, 11, 24)] * 3000
     source = write_staging(tmp_path, stg_order=[order("P", ordered_at=f"{day:%m/%d/%Y} 10:00 AM") for day in days])
     assert table(jobs.daily_demand_forecast(spark, source)).forecast_orders.to_numpy() == pytest.approx(10, rel=0.03)
+    assert table(jobs.daily_demand_forecast(spark, source, peak_factor=None)).forecast_orders.max() > 40
 
 
 def test_stores_are_nearest_to_their_own_segment(spark, larger_sample, fact):
