@@ -11,10 +11,12 @@ from starmill.operators.summaries import union_all
 from starmill.plans.warehouse.dimensions import linking_rows, load_calendar, load_derived_dimensions, load_stores
 from starmill.plans.warehouse.fact import check_dimension_keys, load_fact
 from starmill.plans.warehouse.schema import STAGES, Warehouse, key_of
-from starmill.sources.staging import Staging
+from starmill.sources.staging import STG_ORDER, STG_STORE, STG_STORE_REGION, STORE_ALIAS, Staging
 from starmill.sources.tables import StoredTable, Table
 from starmill.vocabulary import DEFAULT_PERIOD, UNKNOWN_KEY, Period
 
+BUILD_INPUTS = (STG_ORDER, STG_STORE, STG_STORE_REGION, STORE_ALIAS)
+
 # Per table, the key whose unknown rows are counted and the measure that is totalled as a control.
 _CONTROLS = {
     "dim_date": ("date_key", None),
@@ -38,9 +40,13 @@ def _check_dimension(dimension: StoredTable, members: Column | int | None = None
 
 
 class Build:
-    """One run of the build. A stage is recorded as finished once its tables have passed their checks."""
+    """One run of the build. A stage is recorded as finished once its tables have passed their checks.
+
+    If a staging table is missing, the run does not start and the warehouse stays as it was.
+    """
 
     def __init__(self, staging: Staging, warehouse: Warehouse, period: Period = DEFAULT_PERIOD, resume: bool = False):
+        staging.require(*BUILD_INPUTS)
         self.staging = staging
         self.warehouse = warehouse
         self.period = period
@@ -48,9 +54,13 @@ class Build:
 
     def _load_static(self) -> list[DataFrame]:
         staging, warehouse = self.staging, self.warehouse
-        emptied = [warehouse.stored(table).recreate for table in (*STAGES["dimensions"], *STAGES["fact"])]
-        loads = [partial(load_stores, staging, warehouse), partial(load_calendar, warehouse, self.period)]
-        run_together(staging.spark, loads + emptied)
+
+        def load_stores_then_empty_fact() -> None:
+            load_stores(staging, warehouse)
+            warehouse.fact.recreate()
+
+        loads = [load_stores_then_empty_fact, partial(load_calendar, warehouse, self.period)]
+        run_together(staging.spark, loads + [warehouse.stored(table).recreate for table in STAGES["dimensions"]])
         return [
             _check_dimension(warehouse.dim_date, self.period.calendar_days),
             _check_dimension(warehouse.dim_store, checks.size_of(staging.stores)),

@@ -1,7 +1,8 @@
 """The four dimensions and the store-region bridge: what they hold and how they are loaded.
 
 Keys are numbered in order of the natural key, so the same input always gives the same keys.
-Replacing a dimension renumbers it; to keep the keys of a loaded fact valid, use `maintenance`.
+Replacing a dimension renumbers it, so the fact or bridge that holds its keys cannot be read until
+it is loaded again too. To change a dimension and keep its keys, use `maintenance`.
 """
 
 from functools import cache, partial
@@ -141,19 +142,24 @@ def load_calendar(warehouse: Warehouse, period: Period) -> None:
     warehouse.dim_date.replace(with_unknown_member(days, UNKNOWN_DAY))
 
 
+def _renumber(dimension: StoredTable, members: DataFrame, dependant: StoredTable) -> None:
+    dependant.mark_stale()
+    dimension.replace(members)
+
+
 def load_stores(staging: Staging, warehouse: Warehouse) -> None:
     stores = describe_stores(number_rows(staging.stores, ["store_code"], "store_key"))
-    warehouse.dim_store.replace(with_unknown_member(stores, UNKNOWN_STORE))
+    _renumber(warehouse.dim_store, with_unknown_member(stores, UNKNOWN_STORE), warehouse.fact)
 
 
 def load_categories(staging: Staging, warehouse: Warehouse) -> None:
     spellings = number_rows(describe_categories(staging.orders), ["category_spelling"], "category_key")
-    warehouse.dim_category.replace(with_unknown_member(spellings, UNKNOWN_CATEGORY))
+    _renumber(warehouse.dim_category, with_unknown_member(spellings, UNKNOWN_CATEGORY), warehouse.fact)
 
 
 def load_regions(staging: Staging, warehouse: Warehouse) -> None:
     regions = number_rows(describe_regions(staging.store_regions), ["region_code"], "region_key")
-    warehouse.dim_region.replace(with_unknown_member(regions, UNKNOWN_REGION))
+    _renumber(warehouse.dim_region, with_unknown_member(regions, UNKNOWN_REGION), warehouse.bridge)
 
 
 def load_regions_and_bridge(staging: Staging, warehouse: Warehouse) -> None:
@@ -179,10 +185,10 @@ def dim_date_load(
     spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Load the calendar. Returns it with the number of orders placed and delivered on each day."""
-    warehouse = Warehouse(spark, target)
+    orders, warehouse = Staging(spark, source).orders, Warehouse(spark, target)
     load_calendar(warehouse, period)
     usage = (
-        date_roles(clean_orders(Staging(spark, source).orders), [])
+        date_roles(clean_orders(orders), [])
         .groupBy("date_key")
         .agg(
             F.count_if(F.col("date_role") == "order").alias("orders_placed"),
@@ -193,21 +199,21 @@ def dim_date_load(
 
 
 def dim_store_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the store dimension from the registry, and return it."""
+    """Load the store dimension from the registry, and return it. A stored fact must then be reloaded."""
     warehouse = Warehouse(spark, target)
     load_stores(Staging(spark, source), warehouse)
     return warehouse.dim_store.read()
 
 
 def dim_category_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the category dimension, which has one row per spelling, and return it."""
+    """Load the category dimension, which has one row per spelling, and return it. A stored fact must then be reloaded."""
     warehouse = Warehouse(spark, target)
     load_categories(Staging(spark, source), warehouse)
     return warehouse.dim_category.read()
 
 
 def dim_region_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the service-region dimension from the spreadsheet's repeated rows, and return it."""
+    """Load the regions from the spreadsheet's repeated rows, and return them. A stored bridge must then be reloaded."""
     warehouse = Warehouse(spark, target)
     load_regions(Staging(spark, source), warehouse)
     return warehouse.dim_region.read()

@@ -15,7 +15,7 @@ from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import store_directory, with_match_key
 from starmill.plans.warehouse.dimensions import known_members, load_categories, load_stores
 from starmill.plans.warehouse.schema import FACT_KEYS, FACT_ORDER, ORDER_FACTS, Warehouse
-from starmill.sources.staging import Staging
+from starmill.sources.staging import STG_ORDER, STG_STORE, STORE_ALIAS, Staging
 from starmill.vocabulary import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_LABEL
 
 
@@ -77,6 +77,7 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
 
 
 def load_fact_with_dimensions(staging: Staging, warehouse: Warehouse) -> None:
+    staging.require(STG_ORDER, STG_STORE, STORE_ALIAS)
     run_together(staging.spark, [partial(load, staging, warehouse) for load in (load_stores, load_categories)])
     load_fact(staging, warehouse)
 

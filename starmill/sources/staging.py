@@ -71,6 +71,11 @@ class Staging:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(table.folder(self.root).path)
 
+    def require(self, *tables: Table) -> None:
+        """Raise if any of the tables is missing. A job calls this before it changes anything."""
+        for table in tables:
+            self.read(table)
+
     @cached_property
     def orders(self) -> DataFrame:
         return self.read(STG_ORDER)

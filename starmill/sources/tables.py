@@ -14,12 +14,17 @@ from starmill.sources.location import Location, OwnFolder
 
 _COMPLETE = "_SUCCESS"
 _SETTLED = "settled"
+_STALE = "_STALE"
 
 
 class UnfinishedOutput(RuntimeError):
     """Raised instead of returning rows from a table or warehouse whose writing did not finish."""
 
 
+class StaleTable(UnfinishedOutput):
+    """Raised instead of returning rows whose keys point into a table that has since been numbered anew."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns with their SQL types, and the column that splits it into folders."""
@@ -67,6 +72,8 @@ class StoredTable:
             raise UnfinishedOutput(f"a change to {self.folder} was interrupted; run that job again")
         if not (self.folder / _COMPLETE).exists():
             raise UnfinishedOutput(f"{self.folder} has not been written completely")
+        if (self.folder / _STALE).exists():
+            raise StaleTable(f"{self.folder} holds keys of a table that has been replaced; load it again")
         return self._scan(self.folder)
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
@@ -78,6 +85,12 @@ class StoredTable:
             (draft / _SETTLED).write_text()
         self._overwrite(self.folder, rows, verify)
 
+    def mark_stale(self) -> None:
+        """Refuse to read the table, if there is one, until it is replaced. Its files stay as they are."""
+        self.recover()
+        if self.exists():
+            (self.folder / _STALE).write_text()
+
     def recreate(self) -> None:
         """Drop whatever the table held, leaving one file that has its columns and no rows."""
         StoredTable(self.root, Table(self.layout.name, self.layout.columns)).replace(self._no_rows())

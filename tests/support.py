@@ -144,6 +144,10 @@ def files_in(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*.parquet") if path.is_file()}
 
 
+def contents(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 class Crash(Exception):
     """Stands for the process dying."""
 

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmill import jobs
@@ -13,9 +14,9 @@ from starmill.operators.checks import CheckFailed
 from starmill.plans.warehouse import fact
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.session import session_settings
-from starmill.sources.tables import UnfinishedOutput
+from starmill.sources.tables import StaleTable, UnfinishedOutput
 from starmill.vocabulary import Period
-from tests.support import assert_same, bag, files_in, link, order, stated, store, tuples, write_staging
+from tests.support import assert_same, bag, contents, files_in, link, order, stated, store, tuples, write_staging
 
 CATEGORY_TEXTS = ["Ração Medicamentosa", "Petisco", "Ração", "Higiene", "Brinquedo", "Acessório", "Serviço"]
 
@@ -95,6 +96,41 @@ def test_a_failed_rebuild_is_hidden_and_resumes_where_it_stopped(spark, sound, b
     assert bag(totals, "finished_in_run") == {(2,): 5, (3,): 1}
 
 
+@pytest.mark.parametrize(
+    ("reload", "remedy"),
+    [
+        (jobs.dim_store_load, jobs.fact_order_load),
+        (jobs.dim_category_load, jobs.fact_order_load),
+        (jobs.dim_region_load, jobs.bridge_store_region_load),
+    ],
+)
+def test_a_renumbered_dimension_blocks_reports_until_its_dependant_is_reloaded(spark, built, tmp_path, reload, remedy):
+    grown = write_staging(
+        tmp_path / "grown",
+        stg_order=[order(f"P{n}", category_raw=f"A {text}") for n, text in enumerate(CATEGORY_TEXTS)],
+        stg_store=[store("S0"), store("S1"), store("S2")],
+        stg_store_region=[link("S0", "R0"), link("S1", "R1", "0.85"), link("S1", "R2", "0.15")],
+    )
+    reload(spark, grown, str(built))
+    with pytest.raises(StaleTable):
+        jobs.proration_proof(spark, str(built))
+    remedy(spark, grown, str(built))
+    assert tuples(jobs.proration_proof(spark, str(built))) == [(700, 0, 700)]
+    assert set(tuples(jobs.order_region_allocation(spark, str(built)), "store_code")) == {("S1",)}
+
+
+@pytest.mark.parametrize("missing", ["stg_order", "store_alias"])
+@pytest.mark.parametrize(
+    "job", [jobs.warehouse_build, jobs.audit_static_tables, jobs.audited_warehouse_run, jobs.fact_order_load]
+)
+def test_a_missing_source_table_leaves_the_warehouse_as_it_was(spark, sound, built, tmp_path, job, missing):
+    source = shutil.copytree(sound, tmp_path / "partial", ignore=shutil.ignore_patterns(f"{missing}.parquet"))
+    before = contents(built)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job(spark, str(source), str(built))
+    assert contents(built) == before
+
+
 def changed(**columns):
     return lambda rows: rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
