@@ -11,6 +11,7 @@ from starmill import jobs
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.session import spark_session
 from starmill.sources.scratch import temporary_scratch
+from starmill.streaming.base import MAX_BATCH_BYTES
 from starmill.streaming.changes import OrderStates, StoreProgress
 from starmill.streaming.orders import DailyChannelRevenue, FactStream, QualityMonitor, RegionRevenue
 from starmill.vocabulary import Period
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     watch.add_argument("--target", required=True, help="folder of the table and its checkpoint")
     watch.add_argument("--every", help='keep running, with a batch every "1 minute" or so; else stop once caught up')
+    watch.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="size of one batch of a backlog")
     watch.set_defaults(run=_watch)
 
     sql = commands.add_parser("sql", parents=[common], help="Run a Spark SQL query on a built warehouse's tables.")
@@ -64,7 +66,7 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    stream = _STREAMS[args.table](spark, args.source, args.target)
+    stream = _STREAMS[args.table](spark, args.source, args.target, args.max_batch_bytes)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     stream.start(args.landing, **trigger).awaitTermination()
     return stream.result()

@@ -24,21 +24,13 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str, version:
     return changes.join(latest, key, "left").where(F.struct(*version) > stored_version)
 
 
-def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
-    """Store `rows` in a partitioned table in place of all rows with their keys.
+def upsert(table: StoredTable, rows: DataFrame) -> None:
+    """Store `rows` in place of all rows with their merge keys. Nothing but `rows` is read or written.
 
-    Only partitions that lose or gain a row are rewritten. `rows` is read several times, so
-    materialize it first.
+    If they are derived from the table, materialize them first.
     """
-    column = table.layout.partition_by
-    rows = table.layout.conform(rows)
-    keys = rows.select(key)
-    stored = table.read()
-    replaced = lookup(stored.select(key, column), keys, key, "semi")
-    touched = [value for (value,) in replaced.select(column).union(rows.select(column)).distinct().collect()]
-    if touched:
-        kept = lookup(stored.where(F.col(column).isin(touched)), keys, key, "anti")
-        table.rewrite(table.layout.gather(kept.unionByName(rows)), touched)
+    if not rows.isEmpty():
+        table.change(table.layout.gather(table.layout.conform(rows)))
 
 
 def last_batch(table: StoredTable) -> int:

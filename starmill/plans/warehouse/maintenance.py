@@ -7,7 +7,7 @@ that facts already use never change. A job that finds its table missing first lo
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
@@ -108,13 +108,8 @@ def dim_store_upsert(
     return attach(warehouse.dim_store.read(), changed, "store_key").fillna({"change_type": "unchanged"})
 
 
-def fact_order_append(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Append the export files' orders that the fact lacks. Returns old and new rows per order day.
-
-    Of an order that was sent several times, the first line counts.
-    """
-    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
-    _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
+def append_orders(staging: Staging, warehouse: Warehouse) -> int:
+    """Append the export files' orders that the fact lacks. Returns the key from which they are numbered."""
     fact = warehouse.fact.read()
     offered, _ = split_order_lines(staging.order_lines)
     first_lines = materialize(first_per_key(offered, ["order_no"], ["line_id"])).where(~is_blank("order_no"))
@@ -122,11 +117,21 @@ def fact_order_append(spark: SparkSession, source: str, target: str | None = Non
     new_orders = materialize(first_lines.join(loaded, "order_no", "anti"))
 
     _, first_key = run_together(
-        spark, [partial(extend_categories, warehouse, new_orders), partial(next_key, fact, "order_key")]
+        staging.spark, [partial(extend_categories, warehouse, new_orders), partial(next_key, fact, "order_key")]
     )
-    warehouse.fact.append(as_extracted(fact_rows(new_orders, staging, warehouse), first_key))
+    if not new_orders.isEmpty():
+        warehouse.fact.append(as_extracted(fact_rows(new_orders, staging, warehouse), first_key))
+    return first_key
+
 
-    appended = F.col("order_key") >= first_key
+def fact_order_append(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Append the export files' orders that the fact lacks. Returns old and new rows per order day.
+
+    Of an order that was sent several times, the first line counts.
+    """
+    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
+    appended = F.col("order_key") >= append_orders(staging, warehouse)
     return warehouse.fact.read().groupBy("order_date_key").agg(
         F.count_if(~appended).alias("rows_before"),
         F.count_if(appended).alias("rows_appended"),
@@ -134,61 +139,77 @@ def fact_order_append(spark: SparkSession, source: str, target: str | None = Non
     )
 
 
-def fact_order_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the change feed into the fact. Returns every fact row with its `change_type`.
-
-    An order's latest message replaces all its rows and takes over their key. The fact remembers
-    each row's message, so one that arrives in a later feed but is older overwrites nothing.
-    """
-    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
-    _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
+def merge_feed(staging: Staging, warehouse: Warehouse) -> int:
+    """Merge the change feed into the fact. Returns the key from which new orders are numbered."""
     fact = warehouse.fact.read()
     messages = materialize(latest_messages(staging.order_changes))
     newer = newer_than_stored(messages, fact.select("order_no", *_VERSION, "order_key"), "order_no", _VERSION)
     _, news, first_key = run_together(
-        spark,
+        staging.spark,
         [
-            partial(extend_categories, warehouse, messages),
+            partial(extend_categories, warehouse, staging.order_changes),
             partial(materialize, newer),
             partial(next_key, fact, "order_key"),
         ],
     )
     rows = fact_rows(news, staging, warehouse)
     keyed = rows.withColumn("order_key", F.coalesce("stored.order_key", new_order_key(first_key)))
-    upsert(warehouse.fact, materialize(FACT_ORDER.conform(keyed)), "order_no")
+    upsert(warehouse.fact, materialize(FACT_ORDER.conform(keyed)))
+    return first_key
+
+
+def fact_order_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the change feed into the fact. Returns every fact row with its `change_type`.
+
+    An order's latest message replaces all its rows and takes over their key. The fact remembers
+    each row's message, so one that arrives in a later feed but is older overwrites nothing.
+    """
+    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
+    first_key = merge_feed(staging, warehouse)
 
     # Messages are numbered as they arrive, so those of one feed form a range.
-    from_this_feed = F.col("delta_id").between(*messages.agg(F.min("delta_id"), F.max("delta_id")).first())
+    from_this_feed = F.col("delta_id").between(*staging.order_changes.agg(F.min("delta_id"), F.max("delta_id")).first())
     change_type = first_label([(F.col("order_key") >= first_key, "inserted"), (from_this_feed, "updated")], "kept")
     return warehouse.fact.read().select(*ORDER_FACTS, change_type.alias("change_type"))
 
 
-def late_store_rekey(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
-    """Update the stores, then move unknown-store orders whose name now resolves to their store.
+def _orders_and_revenue() -> list[Column]:
+    return [F.count("*").alias("order_count"), F.sum("net_value").alias("revenue")]
 
-    Returns the formerly unknown orders' count and revenue by the store they have afterwards.
-    """
-    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
-    _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
-    upsert_stores(warehouse, staging.store_extracts, period)
 
-    control = [F.count("*").alias("order_count"), F.sum("net_value").alias("revenue")]
+def rekey_orders(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """Move unknown-store rows whose name now resolves. Returns all formerly unknown rows as they are now."""
     fact = warehouse.fact.read()
-    before = fact.agg(*control).first()
+    before = fact.agg(*_orders_and_revenue()).first()
+    unknown = F.col("store_key") == UNKNOWN_KEY
     retried = materialize(
         lookup_key(
-            fact.where(F.col("store_key") == UNKNOWN_KEY).drop("store_key", "store_code"),
+            fact.where(unknown).drop("store_key", "store_code"),
             keyed_directory(staging, warehouse).withColumnRenamed("match_key", "unresolved_name"),
             "unresolved_name",
             {"store_key": UNKNOWN_KEY, "store_code": UNKNOWN_CODE},
-        )
+        ).withColumn("unresolved_name", F.when(unknown, F.col("unresolved_name")))
     )
-    moved = retried.where(F.col("store_key") != UNKNOWN_KEY).withColumn("unresolved_name", F.lit(None))
-    upsert(warehouse.fact, moved, "order_key")
+    # A change replaces whole orders, so it includes any other rows that a moved order has.
+    moved_orders = materialize(retried.where(~unknown).select("order_no").distinct())
+    rows = fact.where(~unknown).unionByName(retried)
+    upsert(warehouse.fact, materialize(lookup(rows, moved_orders, "order_no", "semi")))
 
-    after = warehouse.fact.read().agg(*control).first()
+    after = warehouse.fact.read().agg(*_orders_and_revenue()).first()
     if after != before:
         raise CheckFailed(f"moving orders between stores changed the fact from {before} to {after}")
-    return retried.groupBy("store_code").agg(*control)
+    return retried
+
+
+def late_store_rekey(
+    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Update the stores, then move unknown-store orders whose name now resolves to their store.
+
+    Returns the formerly unknown orders' count and revenue by the store they have afterwards.
+    """
+    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
+    upsert_stores(warehouse, staging.store_extracts, period)
+    return rekey_orders(staging, warehouse).groupBy("store_code").agg(*_orders_and_revenue())

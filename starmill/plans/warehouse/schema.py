@@ -109,6 +109,7 @@ FACT_ORDER = Table(
         "order_month": "string",
     },
     partition_by="order_month",
+    merge_key="order_no",
 )
 
 # Not part of the build, as it comes from the registry's monthly copies.

@@ -1,6 +1,8 @@
-"""Typed Parquet tables that can be replaced, extended and partly rewritten without losing rows.
+"""Typed Parquet tables that can be replaced, extended and changed without losing rows.
 
-A table is a plain Parquet folder that any tool can read. One writer at a time is assumed.
+A table is a Parquet folder. Changes are added beside its rows and take effect when it is read, so
+a change writes only its own rows. Compacting folds them in; only then do other tools see them.
+One writer at a time is assumed.
 """
 
 import json
@@ -9,12 +11,19 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmill.sources.location import Location, OwnFolder
+from starmill.sources.sizes import fits_broadcast, source_bytes
 
 _COMPLETE = "_SUCCESS"
 _SETTLED = "settled"
 _STALE = "_STALE"
+_PUBLISHED = ".published"
+
+# A table is compacted once it has so many changes and they come to this share of its size, and at the
+# latest when it has the most.
+_FEWEST_CHANGES, _CHANGED_SHARE, _MOST_CHANGES = 8, 0.25, 256
 
 
 class UnfinishedOutput(RuntimeError):
@@ -27,11 +36,15 @@ class StaleTable(UnfinishedOutput):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the column that splits it into folders."""
+    """A table's name, its columns with their SQL types, and the column that splits it into folders.
+
+    A change replaces all earlier rows with the same non-null `merge_key`. Without one, it only adds rows.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    merge_key: str | None = None
 
     @property
     def schema(self) -> str:
@@ -62,6 +75,7 @@ class StoredTable:
         self.layout = layout
         self.folder = layout.folder(root)
         self._drafts = root / "_drafts" / layout.name
+        self._changes = self.folder / "_changes"
 
     def exists(self) -> bool:
         """Whether the table is complete, or can be made so by `recover`."""
@@ -74,7 +88,8 @@ class StoredTable:
             raise UnfinishedOutput(f"{self.folder} has not been written completely")
         if (self.folder / _STALE).exists():
             raise StaleTable(f"{self.folder} holds keys of a table that has been replaced; load it again")
-        return self._scan(self.folder)
+        rows, numbers = self._scan(self.folder), self._change_numbers()
+        return self._with_changes(rows, self._scan_changes(numbers)) if numbers else rows
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Drop whatever the table held and store `rows`, which must not be read from it.
@@ -96,19 +111,45 @@ class StoredTable:
         StoredTable(self.root, Table(self.layout.name, self.layout.columns)).replace(self._no_rows())
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`, matched to the table's columns by name."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        """Add `rows`, matched to the table's columns by name. Their merge keys must be new."""
+        if self._change_numbers():
+            self.change(rows)
+        else:
+            self._writer(rows).mode("append").parquet(self.folder.path)
 
-    def put_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. Repeating the call changes nothing."""
-        self._writer(rows, "dynamic").mode("overwrite").parquet(self.folder.path)
+    def change(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store `rows` as the next change. It counts from the moment that its marker is written.
+
+        A caller that numbers its changes may repeat the latest one, to no effect. `rows` must not be
+        read from the table, which may be compacted first.
+        """
+        numbers = self._change_numbers()
+        if number in numbers:
+            return
+        if number is None:
+            number = max(numbers, default=0) + 1
+        if self._worth_compacting(numbers):
+            self.compact()
+        self._writer(rows).mode("overwrite").parquet((self._changes / f"change_no={number}").path)
+        (self._changes / f"{number}{_PUBLISHED}").write_text()
+
+    def compact(self) -> int:
+        """Fold all changes into the table, so that reading it needs no join. Returns how many there were."""
+        self.recover()
+        numbers = self._change_numbers()
+        if numbers:
+            self.rewrite(self.layout.gather(self.read()))
+        return len(numbers)
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str | int] | None = None) -> None:
         """Replace the listed partitions, or the whole table, by `rows` derived from the table itself.
 
         An overwrite that stops halfway would destroy its own input. So the rows are first written
-        to a draft beside the table, from which `recover` can finish the job.
+        to a draft beside the table, from which `recover` can finish the job. A table that has changes
+        can only be rewritten whole.
         """
+        if partitions is not None and self._change_numbers():
+            raise ValueError(f"compact {self.folder} before rewriting some of its partitions")
         draft = OwnFolder(self._drafts, "draft")
         (draft / "partitions.json").write_text(json.dumps(partitions))
         self._overwrite(draft / "rows", rows)
@@ -129,6 +170,28 @@ class StoredTable:
         if not self.exists():
             self.replace(self._no_rows())
 
+    def _change_numbers(self) -> list[int]:
+        return [int(name.removesuffix(_PUBLISHED)) for name in self._changes.names() if name.endswith(_PUBLISHED)]
+
+    def _scan_changes(self, numbers: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.layout.schema}, change_no bigint").option("basePath", self._changes.path)
+        return reader.parquet(*((self._changes / f"change_no={number}").path for number in numbers))
+
+    def _with_changes(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of the table and of its changes that no later change replaces."""
+        rows = rows.withColumn("change_no", F.lit(-1)).unionByName(changes)
+        if key := self.layout.merge_key:
+            latest = changes.groupBy(F.col(key).alias("_key")).agg(F.max("change_no").alias("_latest"))
+            replaced = (F.col(key) == F.col("_key")) & (F.col("change_no") < F.col("_latest"))
+            rows = rows.join(F.broadcast(latest) if fits_broadcast(latest) else latest, replaced, "anti")
+        return rows.select(*self.layout.columns)
+
+    def _worth_compacting(self, numbers: list[int]) -> bool:
+        if len(numbers) < _FEWEST_CHANGES:
+            return False
+        changed, whole = source_bytes(self._scan_changes(numbers)), source_bytes(self._scan(self.folder))
+        return len(numbers) >= _MOST_CHANGES or changed >= whole * _CHANGED_SHARE
+
     def _overwrite(self, folder: Location, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         self._writer(rows).mode("overwrite").parquet(folder.path)
         if verify:
@@ -142,7 +205,7 @@ class StoredTable:
         if partitions is None:
             self._overwrite(self.folder, rows)
         else:
-            self.put_partitions(rows)
+            self._put_partitions(rows)
             listed = {f"{self.layout.partition_by}={value}" for value in partitions}
             for name in set(self.folder.names()) - set((draft / "rows").names()):
                 if unquote(name) in listed:
@@ -154,6 +217,9 @@ class StoredTable:
         drafts = (self._drafts / name for name in self._drafts.names())
         return [d for d in drafts if (d / "rows" / _COMPLETE).exists() and not (d / _SETTLED).exists()]
 
+    def _put_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows, "dynamic").mode("overwrite").parquet(self.folder.path)
+
     def _empty_partition(self, folder: Location) -> None:
         self._no_rows().drop(self.layout.partition_by).write.mode("overwrite").parquet(folder.path)
 

@@ -12,6 +12,8 @@ from starmill.sources.scratch import output_folder, temporary_scratch
 from starmill.sources.staging import Staging
 from starmill.sources.tables import StoredTable, Table, save_result
 
+MAX_BATCH_BYTES = 8 << 30
+
 
 class StreamJob(ABC):
     """Reads Parquet files as they land in a folder and keeps one stored table current.
@@ -19,14 +21,18 @@ class StreamJob(ABC):
     Spark hands a batch over again if the job stopped before it was committed, so `store` must have
     the same effect whether it runs once or twice. No watermark is set: a row counts however late
     it is. The registry, aliases and bridge are read from the staging folder `source`, once per job.
+    A backlog is worked off in batches of `max_batch_bytes`, or of one file if that is larger.
     """
 
     # The layout of the arriving files, and of the table that is kept current.
     arrivals: Table
     output: Table
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source: str, target: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    ):
         self.spark = spark
+        self.max_batch_bytes = max_batch_bytes
         self.staging = Staging(spark, source)
         self.root = output_folder(spark, target)
         self.table = StoredTable(self.root, self.output)
@@ -36,6 +42,10 @@ class StreamJob(ABC):
     def directory(self) -> DataFrame:
         return save_result(staged_directory(self.staging), self.state, "store_directory")
 
+    def stream_session(self) -> SparkSession:
+        """The session whose settings the stream runs with."""
+        return self.spark
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, before it is cut into batches."""
         return stream
@@ -55,7 +65,12 @@ class StreamJob(ABC):
     def start(self, landing: str, **trigger) -> StreamingQuery:
         """Watch `landing` and its subfolders, going on from where the last run stopped."""
         self.table.prepare()
-        stream = self.spark.readStream.schema(self.arrivals.schema).option("recursiveFileLookup", True).parquet(landing)
+        stream = (
+            self.stream_session()
+            .readStream.schema(self.arrivals.schema)
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes)
+            .parquet(landing)
+        )
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")

@@ -28,8 +28,8 @@ _ORDER_STATE = {
 
 
 def _order_table(name: str, **columns: str) -> Table:
-    # Messages mostly concern recent orders, so a batch leaves the older months alone.
-    return Table(name, {**_ORDER_STATE, **columns, "order_month": "string"}, partition_by="order_month")
+    columns = {**_ORDER_STATE, **columns, "order_month": "string"}
+    return Table(name, columns, partition_by="order_month", merge_key="order_no")
 
 
 def _news(states: DataFrame, orders: StoredTable) -> DataFrame:
@@ -46,7 +46,7 @@ class OrderStates(StreamJob):
     output = _order_table("live_order_state", delivery_date_key="int", days_total="int")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        upsert(self.table, _news(clean_orders(latest_messages(batch)), self.table), "order_no")
+        upsert(self.table, _news(clean_orders(latest_messages(batch)), self.table))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("order_month")
@@ -74,7 +74,7 @@ class StoreProgress(StreamJob):
         leaving = news.dropna(subset="stored").select("stored.*")
         changes = self._effect(news, 1).unionByName(self._effect(leaving, -1))
         add_batch(self.table, changes, list(self._group), "order_count", batch_no)
-        upsert(counted, news, "order_no")
+        upsert(counted, news)
 
     def _effect(self, states: DataFrame, sign: int) -> DataFrame:
         value = F.coalesce("net_value", F.lit(0)) * sign

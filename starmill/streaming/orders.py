@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starmill.operators.allocation import allocate
 from starmill.operators.checks import any_negative
@@ -16,7 +15,6 @@ from starmill.plans.intake.store_names import resolve_stores, totals_by_spelling
 from starmill.plans.warehouse.dimensions import describe_bridge
 from starmill.plans.warehouse.schema import ORDER_FACTS
 from starmill.plans.warehouse.star import service_links
-from starmill.session import session_settings
 from starmill.sources.staging import STG_ORDER
 from starmill.sources.tables import Table, save_result
 from starmill.streaming.base import StreamJob
@@ -26,17 +24,17 @@ _STATE_PARTITIONS = "4"
 
 
 class FactStream(StreamJob):
-    """Stores cleaned orders. Each batch has its own partition, so a repeated batch replaces itself."""
+    """Stores cleaned orders by month. A batch is a numbered change, so a repeated one has no effect."""
 
     arrivals = STG_ORDER
-    output = Table("live_fact_order", {**ORDER_FACTS, "batch_no": "bigint"}, partition_by="batch_no")
+    output = Table("live_fact_order", {**ORDER_FACTS, "order_month": "string"}, partition_by="order_month")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         orders = resolve_stores(clean_orders(batch), self.directory).fillna({"store_code": UNKNOWN_CODE})
-        self.table.put_partitions(orders.withColumn("batch_no", F.lit(batch_no)))
+        self.table.change(self.output.gather(self.output.conform(orders)), batch_no)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch_no")
+        return self.table.read().drop("order_month")
 
 
 class DailyChannelRevenue(StreamJob):
@@ -49,10 +47,11 @@ class DailyChannelRevenue(StreamJob):
         {**_group, "order_count": "bigint", "revenue": "decimal(25,2)", "avg_ticket": "decimal(15,2)"},
     )
 
-    def start(self, landing: str, **trigger) -> StreamingQuery:
+    def stream_session(self) -> SparkSession:
         # Spark would keep, and checkpoint with every batch, one state store per shuffle partition.
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
-            return super().start(landing, **trigger)
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        return session
 
     def transform(self, stream: DataFrame) -> DataFrame:
         measures = {"order_count": F.count("*"), **mean_parts("net_value")}

@@ -8,7 +8,7 @@ import pytest
 from starmill import jobs
 from starmill.plans.warehouse import summary
 from starmill.plans.warehouse.schema import Warehouse
-from starmill.sources.tables import StoredTable
+from starmill.sources.location import Location
 from tests.support import Crash, assert_same, bag, crash_on, message, order, stated, store, tuples, write_staging
 
 NOVEMBER = "11/02/2023 10:00 AM"
@@ -64,7 +64,7 @@ def test_a_stopped_merge_can_be_rerun_and_a_later_feed_cannot_turn_back_time(spa
     warehouse = Warehouse(spark, target)
     old_keys = set(tuples(warehouse.fact.read(), "order_no", "order_key"))
 
-    with crash_on(monkeypatch, StoredTable, "_empty_partition"), pytest.raises(Crash):
+    with crash_on(monkeypatch, Location, "write_text"), pytest.raises(Crash):
         jobs.fact_order_upsert(spark, first, target)
     for source, so_far in ((first, first), (second, whole)):
         merged = jobs.fact_order_upsert(spark, source, target)

@@ -5,7 +5,9 @@ from collections import Counter
 from itertools import product
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmill import jobs
 from starmill.concurrency import run_together
@@ -18,9 +20,9 @@ from starmill.sources.scratch import materialize, scratch_folder, temporary_scra
 from starmill.sources.sizes import fits_broadcast
 from starmill.sources.staging import Staging
 from starmill.sources.tables import StoredTable, Table, UnfinishedOutput
-from tests.support import Crash, bag, crash_on, files_in, final_plan, frame, tuples
+from tests.support import AS_IF_LARGE, Crash, bag, contents, crash_on, files_in, final_plan, frame, tuples
 
-MONTHLY = Table("monthly", {"id": "bigint", "month": "string", "value": "int"}, partition_by="month")
+MONTHLY = Table("monthly", {"id": "bigint", "month": "string", "value": "int"}, partition_by="month", merge_key="id")
 
 HEADERS = {"a": "Valor (R$)", "b": "QTD.Itens"}
 PIECES = ["", " ", '"', "\\", ";", "\n", "\r", "\t", "#", "é🐕", "\ufeff", "\0", "null"]
@@ -111,11 +113,52 @@ def test_a_table_that_fails_verification_is_not_complete(spark, table):
         table.read()
 
 
-def test_upsert_empties_a_partition_and_leaves_others_untouched(spark, table, tmp_path):
+def stored_rows(files) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+def test_changing_one_row_of_each_month_writes_only_those_rows(spark, table, tmp_path):
+    table.replace(spark.range(3000).selectExpr("id", "concat('2024-0', id % 3 + 1) AS month", "0 AS value"))
+    before = contents(tmp_path)
+    changed = [(0, "2024-01", 7), (1, "2024-02", 7), (2, "N/I", 7), (3000, "2024-03", 7)]
+    upsert(table, frame(spark, MONTHLY.schema, changed))
+    assert before.items() <= contents(tmp_path).items()
+    assert stored_rows(files_in(tmp_path) - before.keys()) == 4
+    assert sorted(tuples(table.read().where("id < 3 OR value > 0"))) == changed
+    assert table.read().count() == 3001
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_the_latest_change_wins_and_piled_up_changes_are_folded_in(spark, table, tmp_path, settings):
+    with session_settings(spark, settings):
+        for value in range(10):
+            upsert(table, frame(spark, MONTHLY.schema, [(1, f"month {value}", value)]))
+        table.append(frame(spark, MONTHLY.schema, [(4, "2024-01", 40)]))
+        expected = [(1, "month 9", 9), (2, "2024-01", 20), (3, "2024-02", 30), (4, "2024-01", 40)]
+        assert sorted(tuples(table.read())) == expected
+        assert table.compact() == 3
+    assert sorted(tuples(spark.read.parquet(table.folder.path), *MONTHLY.columns)) == expected
+    assert stored_rows(files_in(tmp_path)) == 4
+
+
+def test_a_change_counts_only_once_its_marker_is_written(spark, table, monkeypatch):
+    before = bag(table.read())
+    with crash_on(monkeypatch, Location, "write_text"), pytest.raises(Crash):
+        upsert(table, frame(spark, MONTHLY.schema, [(1, "2024-01", 11)]))
+    assert bag(table.read()) == before
+    upsert(table, frame(spark, MONTHLY.schema, [(2, "2024-01", 22)]))
+    assert sorted(tuples(table.read(), "value")) == [(10,), (22,), (30,)]
+
+
+def move_to_january(table: StoredTable) -> None:
+    table.rewrite(table.read().where("id < 3").withColumn("month", F.lit("2024-01")), ["N/I", "2024-01"])
+
+
+def test_a_rewrite_empties_a_partition_and_leaves_others_untouched(spark, table, tmp_path):
     february = tmp_path / "monthly.parquet" / "month=2024-02"
     before = files_in(february)
-    upsert(table, frame(spark, MONTHLY.schema, [(1, "2024-01", 11)]), "id")
-    assert sorted(tuples(table.read())) == [(1, "2024-01", 11), (2, "2024-01", 20), (3, "2024-02", 30)]
+    move_to_january(table)
+    assert sorted(tuples(table.read())) == [(1, "2024-01", 10), (2, "2024-01", 20), (3, "2024-02", 30)]
     assert files_in(february) == before
     assert not files_in(tmp_path / "_drafts")
 
@@ -123,18 +166,18 @@ def test_upsert_empties_a_partition_and_leaves_others_untouched(spark, table, tm
 def test_a_rewrite_that_dies_before_its_draft_is_complete_changes_nothing(spark, table, monkeypatch):
     before = bag(table.read())
     with crash_on(monkeypatch, StoredTable, "_overwrite"), pytest.raises(Crash):
-        upsert(table, frame(spark, MONTHLY.schema, [(1, "2024-01", 11)]), "id")
+        move_to_january(table)
     assert bag(table.read()) == before
 
 
-@pytest.mark.parametrize("step", ["put_partitions", "_empty_partition"])
+@pytest.mark.parametrize("step", ["_put_partitions", "_empty_partition"])
 def test_a_rewrite_that_dies_while_publishing_is_hidden_until_recovered(spark, table, monkeypatch, step):
     with crash_on(monkeypatch, StoredTable, step), pytest.raises(Crash):
-        upsert(table, frame(spark, MONTHLY.schema, [(1, "2024-01", 11)]), "id")
+        move_to_january(table)
     with pytest.raises(UnfinishedOutput):
         table.read()
     table.recover()
-    assert sorted(tuples(table.read())) == [(1, "2024-01", 11), (2, "2024-01", 20), (3, "2024-02", 30)]
+    assert sorted(tuples(table.read())) == [(1, "2024-01", 10), (2, "2024-01", 20), (3, "2024-02", 30)]
 
 
 def test_replacing_a_table_voids_an_interrupted_rewrite(spark, table, monkeypatch):

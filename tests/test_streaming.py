@@ -1,5 +1,7 @@
 """Streams that die at the worst moment must still end with the batch result."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,19 @@ from starmill.cli import main
 from starmill.streaming import changes
 from starmill.streaming.changes import OrderStates, StoreProgress
 from starmill.streaming.orders import DailyChannelRevenue, FactStream, QualityMonitor, RegionRevenue
-from tests.support import Crash, assert_same, crash_on, link, message, order, stated, store, write_rows, write_staging
+from tests.support import (
+    Crash,
+    assert_same,
+    crash_on,
+    final_plan,
+    link,
+    message,
+    order,
+    stated,
+    store,
+    write_rows,
+    write_staging,
+)
 
 DELIVERIES = {
     "stg_order": [
@@ -86,6 +100,18 @@ def test_a_replay_that_died_in_its_last_delivery_can_be_rerun(spark, source, tmp
         assert_same(job.replay(), stated(source, "stream_fact_load"))
 
 
+def test_a_backlog_is_cut_into_batches_and_the_live_fact_is_compacted_by_month(spark, source, tmp_path):
+    for day in range(1, 11):
+        rows = [order(f"P{day}", ordered_at=f"{day % 2 + 1}/{day}/2024 09:00 AM")]
+        write_rows(tmp_path / "landing" / f"{day}.parquet", FactStream.arrivals, rows)
+    job = FactStream(spark, source, str(tmp_path / "live"), max_batch_bytes=1)
+    job.catch_up(str(tmp_path / "landing"))
+    assert len(list((tmp_path / "live").glob("live_fact_order.parquet/_changes/change_no=*"))) == 2
+    february = job.table.read().where("order_month = '2024-02'")
+    assert february.count() == 5
+    assert len(re.findall(r"PartitionFilters: \[isnotnull\(order_month", final_plan(february))) == 2
+
+
 def test_watching_from_the_command_line(spark, source, tmp_path, capsys):
     landing = land(FactStream, tmp_path, 0)
     main(["watch", source, "--table", "live_fact_order", "--landing", landing, "--target", f"{tmp_path}/live"])
