@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
         accepted = inspect.signature(job).parameters
         if "target" in accepted:
             command.add_argument("--target", help="folder of the stored tables; a scratch folder by default")
+        if "orders" in accepted:
+            command.add_argument("--orders", help="folder of screened orders to read in place of the source's")
         if "line_end" in accepted:
             command.add_argument("--crlf", action="store_true", help="the files end their lines the Windows way")
         if "period" in accepted:
@@ -73,7 +75,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {"target": args.target} if "target" in args else {}
+    options = {name: getattr(args, name) for name in ("target", "orders") if name in args}
     if getattr(args, "crlf", False):
         options["line_end"] = "\r\n"
     if getattr(args, "period", None):

@@ -1,7 +1,8 @@
 """Every job under one roof.
 
 A job takes a Spark session and a `source` folder and returns a DataFrame. One that stores tables
-also takes a `target` folder; without one it makes a trial run in a new scratch folder.
+also takes a `target` folder; without one it makes a trial run in a new scratch folder. Loads and
+their audits take `orders`, a folder of screened orders to read in place of those in `source`.
 """
 
 from starmill.models.categories import category_suggest_model
@@ -110,6 +111,7 @@ from starmill.plans.warehouse.maintenance import (
     fact_order_upsert,
     late_store_rekey,
 )
+from starmill.plans.warehouse.screened import screened_warehouse_load
 from starmill.plans.warehouse.summary import revenue_summary_refresh
 from starmill.streaming.changes import stream_order_upsert, stream_store_progress
 from starmill.streaming.orders import (
@@ -151,6 +153,7 @@ __all__ = [
     "bridge_store_region_load",
     "fact_order_load",
     "warehouse_build",
+    "screened_warehouse_load",
     "warehouse_build_resume",
     "order_key_assign",
     "fact_order_append",

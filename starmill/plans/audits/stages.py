@@ -29,9 +29,9 @@ from starmill.vocabulary import CATEGORIES, DEFAULT_PERIOD, LAGS, LOGISTICS_DATE
 _FOREIGN_KEYS = ("store_key", "category_key", "order_date_key", "delivery_date_key")
 
 
-def audit_staging(spark: SparkSession, source: str) -> DataFrame:
+def audit_staging(spark: SparkSession, source: str, orders: str | None = None) -> DataFrame:
     """Diagnose the raw tables before loading: row counts, spellings, blanks and which date order fits."""
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, orders)
     sizes = [
         run_checks(staging.read(table), [checks.row_count(f"row_count:{table.name}")])
         for table in (STG_ORDER, STG_STORE, STG_STORE_REGION)
@@ -141,10 +141,14 @@ def audit_dimensions(spark: SparkSession, source: str, target: str | None = None
 
 
 def audit_fact(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    orders: str | None = None,
 ) -> DataFrame:
     """Audit the fact against its dimensions in the warehouse `target`; without one, in a trial load."""
-    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    staging, warehouse = Staging(spark, source, orders), Warehouse(spark, target)
     if not target:
         loads = [partial(load_fact_with_dimensions, staging, warehouse), partial(load_calendar, warehouse, period)]
         run_together(spark, loads)
@@ -184,13 +188,17 @@ def _reconciliation_verdicts(audit: DataFrame) -> DataFrame:
 
 
 def audited_warehouse_run(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    orders: str | None = None,
 ) -> DataFrame:
     """Build the warehouse and publish the answers, storing each stage's audit under `audit` as it ends.
 
     Returns the failed checks of each stage. They describe the data and do not stop the run.
     """
-    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    staging, warehouse = Staging(spark, source, orders), Warehouse(spark, target)
     build = Build(staging, warehouse, period)
 
     def stored(stage: str, audit: DataFrame) -> DataFrame:
@@ -200,7 +208,7 @@ def audited_warehouse_run(
         build.run_stage(stage)
         return stored(stage, audit(staging, warehouse))
 
-    verdicts = {"staging": _staging_verdicts(stored("staging", audit_staging(spark, source)))}
+    verdicts = {"staging": _staging_verdicts(stored("staging", audit_staging(spark, source, orders)))}
     static_audit = built("static", partial(check_static_tables, period=period))
     verdicts["static"] = static_audit.withColumnRenamed("table_name", "check_name")
     verdicts["dimensions"] = built("dimensions", check_dimensions)

@@ -1,7 +1,7 @@
 """Optional passes over staged orders that keep repeated or broken rows out of the warehouse.
 
-Each writes a new `stg_order` table, which the build can read in place of the raw one, and a side
-table that accounts for every row taken out.
+Each writes a new `stg_order` table and a side table that accounts for every row taken out. Give
+its target as `orders` to the next pass or to the build, which then read it in place of the raw one.
 """
 
 from functools import partial, reduce
@@ -25,13 +25,16 @@ from starmill.sources.tables import StoredTable, Table
 from starmill.vocabulary import CURRENCY_SIGN, DEFAULT_PERIOD, LAGS, LOGISTICS_DATES, UNKNOWN_LABEL, Period
 
 DEDUPLICATED_ORDER = Table(STG_ORDER.name, {**STG_ORDER.columns, "copies": "bigint", "versions": "bigint"})
-DROPPED_ORDER = Table("dropped_order", {**STG_ORDER.columns, "dropped_copies": "bigint"})
+DROPPED_ORDER = Table("dropped_order", STG_ORDER.columns)
 QUARANTINED_ORDER = Table("quarantined_order", {**STG_ORDER.columns, "reasons": "array<string>"})
 
+# A row's dropped copies are written out in lots of this size, which are dealt out over the tasks.
+_COPIES_PER_LOT = 1000
+
 
 def _output_beside(staging: Staging, target: str | None) -> Location:
     root = output_folder(staging.spark, target)
-    if root.same_as(staging.root):
+    if root.same_as(staging.root) or root.same_as(staging.orders_root):
         raise ValueError("screening writes a new stg_order, so its target must differ from its source")
     return root
 
@@ -46,26 +49,37 @@ def _most_advanced(versions: DataFrame) -> DataFrame:
     )
 
 
-def order_deduplicate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each staged row so many times. The copies of a hot row are not all made by one task."""
+    lots = rows.withColumn("_times", times).where("_times > 0")
+    lots = lots.withColumn("_left", F.explode(F.sequence("_times", F.lit(1), F.lit(-_COPIES_PER_LOT))))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_LOT)))
+    return lots.repartition(tasks, "order_no", "_left").withColumn("_copy", F.explode(copies))
+
+
+def order_deduplicate(
+    spark: SparkSession, source: str, target: str | None = None, orders: str | None = None
+) -> DataFrame:
     """Restore one row per order, keeping the most advanced copy. Returns the kept rows.
 
     `copies` counts an order's rows and `versions` the distinct ones among them. Repeated orders are
     found from the order numbers alone, so the many single ones are never compared or sorted.
     """
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, orders)
     root = _output_beside(staging, target)
-    orders = staging.orders
-    repeated = materialize(orders.groupBy("order_no").count().where("count > 1").select("order_no"))
-    singles = lookup(orders, repeated, "order_no", "anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
-    versions = materialize(lookup(orders, repeated, "order_no", "semi").groupBy(*STG_ORDER.columns).count())
+    rows = staging.orders
+    repeated = materialize(rows.groupBy("order_no").count().where("count > 1").select("order_no"))
+    singles = lookup(rows, repeated, "order_no", "anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
+    versions = materialize(lookup(rows, repeated, "order_no", "semi").groupBy(*STG_ORDER.columns).count())
 
     winners = _most_advanced(versions)
     is_kept = F.struct(*STG_ORDER.columns) == F.col("kept")
-    surplus = lookup(versions, winners, "order_no").withColumn("dropped_copies", F.col("count") - is_kept.cast("int"))
+    surplus = _repeated(lookup(versions, winners, "order_no"), F.col("count") - is_kept.cast("int"))
     kept, dropped = StoredTable(root, DEDUPLICATED_ORDER), StoredTable(root, DROPPED_ORDER)
     writes = [
         partial(kept.replace, singles.unionByName(winners.select("kept.*", "copies", "versions"))),
-        partial(dropped.replace, surplus.where("dropped_copies > 0")),
+        partial(dropped.replace, surplus),
     ]
     run_together(spark, writes)
     return kept.read()
@@ -90,14 +104,18 @@ def _rejection_reasons(period: Period) -> Column:
 
 
 def order_quarantine(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    orders: str | None = None,
 ) -> DataFrame:
     """Set aside orders with unreadable or impossible values. Returns each with all its reasons."""
-    staging = Staging(spark, source)
+    staging = Staging(spark, source, orders)
     root = _output_beside(staging, target)
     accepted, quarantined = StoredTable(root, STG_ORDER), StoredTable(root, QUARANTINED_ORDER)
-    orders = resolve_stores(clean_orders(staging.orders.withColumn("raw", F.struct("*"))), staged_directory(staging))
-    with cached(orders.select("raw.*", _rejection_reasons(period).alias("reasons"))) as vetted:
+    rows = resolve_stores(clean_orders(staging.orders.withColumn("raw", F.struct("*"))), staged_directory(staging))
+    with cached(rows.select("raw.*", _rejection_reasons(period).alias("reasons"))) as vetted:
         sound = F.size("reasons") == 0
         run_together(
             spark, [partial(accepted.replace, vetted.where(sound)), partial(quarantined.replace, vetted.where(~sound))]

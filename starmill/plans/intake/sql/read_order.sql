@@ -5,6 +5,8 @@ WITH raw AS (
     UNION ALL BY NAME SELECT 'file' AS origin, * EXCLUDE (status) FROM order_file_ingest WHERE status = 'loaded'
 ), prepared AS (
     SELECT *,
+           [order_no, ordered_at, integrated_at, store_code, store_name, category_raw, discount_raw, channel_raw,
+            items_raw, value_raw, picked_on, invoiced_on, dispatched_on, delivered_on] AS raw_fields,
            replace(replace(value_raw, 'R$', ''), ' ', '') AS bare_value,
            CASE WHEN contains(bare_value, ',') THEN replace(replace(bare_value, '.', ''), ',', '.')
                 ELSE bare_value END AS point_value,
@@ -25,7 +27,7 @@ WITH raw AS (
     FROM raw
 )
 SELECT origin, delta_id, extracted_at, line_id, order_no, store_code AS typed_code, store_name AS typed_name,
-       category_raw, discount_raw, channel_raw, items_raw, value_raw, category_spelling, channel_spelling,
+       category_raw, discount_raw, channel_raw, items_raw, value_raw, category_spelling, channel_spelling, raw_fields,
        nullif(strip_accents(upper(trim(regexp_replace(replace(store_name, '/SC', ''), ' +', ' ', 'g'), ' '))), '')
            AS match_key,
        times[1] AS ordered_at, times[2] AS integrated_at, times[2]::DATE AS integrated_on,

@@ -117,18 +117,26 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_build(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    orders: str | None = None,
 ) -> DataFrame:
     """Build all six tables from staging, replacing any earlier ones. Returns their control totals."""
     warehouse = Warehouse(spark, target)
-    Build(Staging(spark, source), warehouse, period).run()
+    Build(Staging(spark, source, orders), warehouse, period).run()
     return control_totals(warehouse).drop("finished_in_run")
 
 
 def warehouse_build_resume(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    orders: str | None = None,
 ) -> DataFrame:
     """Finish a stopped build from the same staging tables, leaving its finished stages untouched."""
     warehouse = Warehouse(spark, target)
-    Build(Staging(spark, source), warehouse, period, resume=True).run()
+    Build(Staging(spark, source, orders), warehouse, period, resume=True).run()
     return control_totals(warehouse)

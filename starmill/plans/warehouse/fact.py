@@ -82,10 +82,12 @@ def load_fact_with_dimensions(staging: Staging, warehouse: Warehouse) -> None:
     load_fact(staging, warehouse)
 
 
-def fact_order_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_order_load(
+    spark: SparkSession, source: str, target: str | None = None, orders: str | None = None
+) -> DataFrame:
     """Load the store and category dimensions and the order fact, and return the fact."""
     warehouse = Warehouse(spark, target)
-    load_fact_with_dimensions(Staging(spark, source), warehouse)
+    load_fact_with_dimensions(Staging(spark, source, orders), warehouse)
     return warehouse.fact.read().select(*FACT_KEYS, *ORDER_FACTS)
 
 

@@ -62,14 +62,19 @@ ORDER_FILE_LINE = Table(
 
 
 class Staging:
-    """A folder of staging tables, each named `<table>.parquet` and read with its declared schema."""
+    """A folder of staging tables, each named `<table>.parquet` and read with its declared schema.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    `orders` is another folder to take `stg_order` from, such as the target of a screening job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, orders: str | None = None):
         self.spark = spark
         self.root = Location(spark, folder)
+        self.orders_root = Location(spark, orders or folder)
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(table.folder(self.root).path)
+        root = self.orders_root if table.name == STG_ORDER.name else self.root
+        return self.spark.read.schema(table.schema).parquet(table.folder(root).path)
 
     def require(self, *tables: Table) -> None:
         """Raise if any of the tables is missing. A job calls this before it changes anything."""

@@ -14,6 +14,7 @@ from starmill.operators.checks import CheckFailed
 from starmill.plans.warehouse import fact
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.session import session_settings
+from starmill.sources.staging import Staging
 from starmill.sources.tables import StaleTable, UnfinishedOutput
 from starmill.vocabulary import Period
 from tests.support import assert_same, bag, contents, files_in, link, order, stated, store, tuples, write_staging
@@ -54,8 +55,9 @@ def test_the_fact_has_every_staged_row_once_even_after_a_rerun(spark, awkward, t
 
 @pytest.mark.parametrize(("task_size", "split"), [("64m", False), ("100k", True)])
 def test_a_month_is_one_file_unless_it_is_too_large_for_a_task(spark, larger_sample, tmp_path, task_size, split):
+    Staging(spark, larger_sample).orders.repartition(4).write.parquet(f"{tmp_path}/parts/stg_order.parquet")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
-        loaded = jobs.fact_order_load(spark, larger_sample, str(tmp_path))
+        loaded = jobs.fact_order_load(spark, larger_sample, str(tmp_path), orders=f"{tmp_path}/parts")
     files_per_month = Counter(path.parent.name for path in files_in(tmp_path / "fact_order.parquet"))
     assert (max(files_per_month.values()) > 1) == split
     assert max(bag(loaded.select("order_key")).values()) == 1
@@ -180,6 +182,22 @@ def test_a_registered_store_is_never_mistaken_for_the_unknown_one(spark, tmp_pat
     assert tuples(jobs.proration_proof(spark, source)) == [(100, 7, 107)]
 
 
+def test_screened_orders_feed_an_audited_build_without_being_copied(spark, tmp_path):
+    sound_orders = [order(f"P{n}", category_raw=text) for n, text in enumerate(CATEGORY_TEXTS)]
+    copies = [sound_orders[0]] * 2500 + [order("P1", delivered_on="")]
+    source = write_staging(
+        tmp_path / "staging", stg_order=[*sound_orders, *copies, order("P9", value_raw="free")], stg_store=[store("S1")]
+    )
+    single, vetted, target = (str(tmp_path / name) for name in ("single", "vetted", "warehouse"))
+    jobs.order_deduplicate(spark, source, single)
+    main(["order_quarantine", source, "--orders", single, "--target", vetted])
+    verdicts = jobs.audited_warehouse_run(spark, source, target, orders=vetted)
+
+    assert dict(tuples(verdicts, "stage", "failed_checks"))["fact"] == ()
+    assert bag(Warehouse(spark, target).fact.read(), "order_no") == {(f"P{n}",): 1 for n in range(7)}
+    assert bag(spark.read.parquet(f"{single}/dropped_order.parquet")) == Counter(tuple(row.values()) for row in copies)
+
+
 def test_the_export_is_split_by_month_and_replaced(spark, awkward, sound, tmp_path):
     for source in (awkward, sound):
         jobs.order_wide_export(spark, source, str(tmp_path))
