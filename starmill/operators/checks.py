@@ -1,6 +1,6 @@
 """Data-quality checks. All checks of one table are measured in a single pass over it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -9,7 +9,8 @@ from operator import eq, gt, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import attach, in_role
+from starmill.operators.joins import attach
+from starmill.operators.summaries import union_all
 from starmill.vocabulary import UNKNOWN_KEY
 
 
@@ -107,11 +108,36 @@ def within(name: str, day: Column, first: date, last: date) -> Check:
     return never(name, ~day.between(first, last))
 
 
-def check_foreign_key(name: str, fact: DataFrame, foreign_key: str, dimension: DataFrame, key: str) -> DataFrame:
-    """The result of checking that every fact row finds its dimension row.
+@dataclass(frozen=True)
+class ForeignKey:
+    """A fact's `column`, all of whose values must be among the `key` values of the `dimension`."""
+
+    column: str
+    dimension: DataFrame
+    key: str
+
+
+def check_foreign_keys(fact: DataFrame, links: Mapping[str, ForeignKey]) -> DataFrame:
+    """For each named link, the result of checking that every fact row finds its dimension row.
 
-    Rows are counted per key first, so the join sees each key once however hot it is.
+    One pass counts the rows per link and key, so the join sees each key once however hot it is.
     """
-    used = fact.groupBy(foreign_key).count()
-    missing = attach(used, in_role(dimension, {key: foreign_key}), foreign_key, "anti")
-    return run_checks(missing, [Check(name, F.coalesce(F.sum("count"), F.lit(0)), 0)])
+    columns = [F.col(link.column).alias(name) for name, link in links.items()]
+    used = fact.unpivot([], columns, "link", "key").groupBy("link", "key").count()
+    known = union_all(
+        link.dimension.select(F.lit(name).alias("link"), F.col(link.key).alias("key")) for name, link in links.items()
+    )
+    orphans = {name: F.coalesce(F.sum(F.when(F.col("link") == name, F.col("count"))), F.lit(0)) for name in links}
+    return run_checks(attach(used, known, ["link", "key"], "anti"), [Check(*count, 0) for count in orphans.items()])
+
+
+def measure_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: `row_count`, the `null_keys`, and among the other rows the `repeated_keys` and their `surplus_rows`."""
+    rows, incomplete = F.col("count"), any_null(key)
+    counts = table.groupBy(*key).count().agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(incomplete, rows)).alias("null_keys"),
+        F.count_if(~incomplete & (rows > 1)).alias("repeated_keys"),
+        F.sum(F.when(~incomplete, rows - 1)).alias("surplus_rows"),
+    )
+    return counts.fillna(0)

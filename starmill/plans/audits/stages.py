@@ -11,6 +11,7 @@ from starmill.functions.text import fold, is_blank
 from starmill.operators import checks
 from starmill.operators.allocation import weight_sums
 from starmill.operators.checks import Check, run_checks, size_of
+from starmill.operators.joins import attach
 from starmill.operators.profiling import count_spellings
 from starmill.operators.summaries import union_all
 from starmill.plans.intake.spellings import FREE_TEXT
@@ -18,10 +19,15 @@ from starmill.plans.reports.publishing import publish_answers
 from starmill.plans.reports.regions import allocation_totals
 from starmill.plans.reports.revenue import revenue
 from starmill.plans.warehouse.build import Build
-from starmill.plans.warehouse.dimensions import known_members, load_calendar, load_derived_dimensions
-from starmill.plans.warehouse.fact import check_dimension_keys, load_fact_with_dimensions
+from starmill.plans.warehouse.dimensions import (
+    known_members,
+    load_calendar,
+    load_derived_dimensions,
+    load_regions_and_bridge,
+)
+from starmill.plans.warehouse.fact import check_fact_keys, load_fact_with_dimensions
 from starmill.plans.warehouse.schema import TABLES, Warehouse
-from starmill.plans.warehouse.star import open_star, service_links
+from starmill.plans.warehouse.star import StoredStar, service_links
 from starmill.sources.staging import STG_ORDER, STG_STORE, STG_STORE_REGION, Staging
 from starmill.sources.tables import save_result
 from starmill.vocabulary import CATEGORIES, DEFAULT_PERIOD, LAGS, LOGISTICS_DATES, UNKNOWN_LABEL, Period
@@ -34,7 +40,7 @@ def audit_staging(spark: SparkSession, source: str, orders: str | None = None) -
     staging = Staging(spark, source, orders)
     sizes = [
         run_checks(staging.read(table), [checks.row_count(f"row_count:{table.name}")])
-        for table in (STG_ORDER, STG_STORE, STG_STORE_REGION)
+        for table in (STG_STORE, STG_STORE_REGION)
     ]
     spellings = [Check(f"distinct_spellings:{name}", F.count_if(F.col("column_name") == name)) for name in FREE_TEXT]
     blanks = [
@@ -47,8 +53,8 @@ def audit_staging(spark: SparkSession, source: str, orders: str | None = None) -
     ]
     results = [
         *sizes,
+        run_checks(staging.orders, [checks.row_count(f"row_count:{STG_ORDER.name}"), *blanks, *masks]),
         run_checks(count_spellings(staging.orders, FREE_TEXT), spellings),
-        run_checks(staging.orders, blanks + masks),
     ]
     return union_all(results).select(
         F.substring_index("check_name", ":", 1).alias("metric"),
@@ -96,7 +102,7 @@ def check_dimensions(staging: Staging, warehouse: Warehouse) -> DataFrame:
 
 def check_fact(staging: Staging, warehouse: Warehouse, period: Period) -> DataFrame:
     """Grain, keys, unknown members, a required label, the date window and lead times of the fact."""
-    fact, calendar = warehouse.fact.read(), warehouse.dim_date.read()
+    fact = warehouse.fact.read()
     order_day = F.to_date("ordered_at")
     fact_checks = [
         checks.row_count("row_count", size_of(staging.orders)),
@@ -113,9 +119,7 @@ def check_fact(staging: Staging, warehouse: Warehouse, period: Period) -> DataFr
             run_checks(fact, fact_checks, first_date=F.min(order_day), last_date=F.max(order_day)),
             # Apart from the others, so that only the order numbers are shuffled.
             run_checks(fact, [checks.unique("repeated_orders", "order_no")]),
-            check_dimension_keys(fact, warehouse),
-            checks.check_foreign_key("orphan_order_date", fact, "order_date_key", calendar, "date_key"),
-            checks.check_foreign_key("orphan_delivery_date", fact, "delivery_date_key", calendar, "date_key"),
+            check_fact_keys(warehouse),
         ]
     )
     about_dates = F.col("check_name") == "order_date_range"
@@ -158,10 +162,17 @@ def audit_fact(
 def audit_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Prove, in whole currency units, that revenue survives the category join and the regional allocation.
 
-    The residual comes from the unrounded sums, so rounding alone cannot fail the proof.
+    The residual comes from the unrounded sums, so rounding alone cannot fail the proof. The proof
+    is about stored keys, so if `source` holds staging tables, a trial load is made from them.
     """
-    star = open_star(spark, source)
-    joined = star.totals_per_category_row(revenue()).agg(F.coalesce(F.sum("revenue"), F.lit(0)))
+    warehouse = Warehouse(spark, source)
+    if not warehouse.exists():
+        staging, warehouse = Staging(spark, source), Warehouse(spark)
+        loads = (load_fact_with_dimensions, load_regions_and_bridge)
+        run_together(spark, [partial(load, staging, warehouse) for load in loads])
+    star = StoredStar(warehouse)
+    paired = attach(star.totals(["category_key"], revenue()), warehouse.dim_category.read(), "category_key", "inner")
+    joined = paired.agg(F.coalesce(F.sum("revenue"), F.lit(0)))
     totals = allocation_totals(star).withColumns(
         {
             "category_revenue": joined.scalar(),

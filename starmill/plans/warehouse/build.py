@@ -9,7 +9,7 @@ from starmill.concurrency import run_together
 from starmill.operators import checks
 from starmill.operators.summaries import union_all
 from starmill.plans.warehouse.dimensions import linking_rows, load_calendar, load_derived_dimensions, load_stores
-from starmill.plans.warehouse.fact import check_dimension_keys, load_fact
+from starmill.plans.warehouse.fact import check_fact_keys, load_fact
 from starmill.plans.warehouse.schema import STAGES, Warehouse, key_of
 from starmill.sources.staging import STG_ORDER, STG_STORE, STG_STORE_REGION, STORE_ALIAS, Staging
 from starmill.sources.tables import StoredTable, Table
@@ -82,7 +82,7 @@ class Build:
 
     def _load_fact(self) -> list[DataFrame]:
         load_fact(self.staging, self.warehouse)
-        return [check_dimension_keys(self.warehouse.fact.read(), self.warehouse)]
+        return [check_fact_keys(self.warehouse, ["store", "category"])]
 
     def run_stage(self, stage: str) -> None:
         """Load a stage's tables, which yields their checks, and require that these pass."""

@@ -1,5 +1,6 @@
 """The order fact: one row per staged order, with its dimension keys and lead times."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,25 @@ from starmill.functions.text import fold
 from starmill.operators import checks
 from starmill.operators.joins import star_join
 from starmill.operators.ordering import number_rows
-from starmill.operators.summaries import union_all
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import store_directory, with_match_key
 from starmill.plans.warehouse.dimensions import known_members, load_categories, load_stores
-from starmill.plans.warehouse.schema import FACT_KEYS, FACT_ORDER, ORDER_FACTS, Warehouse
+from starmill.plans.warehouse.schema import (
+    DIM_CATEGORY,
+    DIM_DATE,
+    DIM_STORE,
+    FACT_KEYS,
+    FACT_ORDER,
+    ORDER_FACTS,
+    Warehouse,
+    key_of,
+)
 from starmill.sources.staging import STG_ORDER, STG_STORE, STORE_ALIAS, Staging
 from starmill.vocabulary import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_LABEL
 
+# What the fact's foreign keys stand for, and the dimension that each points to.
+_ROLES = {"store": DIM_STORE, "category": DIM_CATEGORY, "order_date": DIM_DATE, "delivery_date": DIM_DATE}
+
 
 def keyed_directory(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """The directory of store names, leading to the stored dimension's keys and codes."""
@@ -55,15 +67,13 @@ def as_extracted(rows: DataFrame, first_key: int) -> DataFrame:
     )
 
 
-def check_dimension_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The results of checking that the stored dimensions hold every store and category key."""
-    stores, categories = warehouse.dim_store.read(), warehouse.dim_category.read()
-    return union_all(
-        [
-            checks.check_foreign_key("orphan_store", fact, "store_key", stores, "store_key"),
-            checks.check_foreign_key("orphan_category", fact, "category_key", categories, "category_key"),
-        ]
-    )
+def check_fact_keys(warehouse: Warehouse, roles: Sequence[str] = tuple(_ROLES)) -> DataFrame:
+    """The results, named `orphan_<role>`, of checking that the stored dimensions hold every key of the fact."""
+
+    def link(role: str) -> checks.ForeignKey:
+        return checks.ForeignKey(f"{role}_key", warehouse.stored(_ROLES[role]).read(), key_of(_ROLES[role]))
+
+    return checks.check_foreign_keys(warehouse.fact.read(), {f"orphan_{role}": link(role) for role in roles})
 
 
 def load_fact(staging: Staging, warehouse: Warehouse) -> None:

@@ -65,10 +65,6 @@ class Star(ABC):
     def calendar(self, period: Period) -> DataFrame:
         """The calendar with its unknown member: the stored one, or else one made for `period`."""
 
-    @abstractmethod
-    def totals_per_category_row(self, measures: Measures) -> DataFrame:
-        """Measures of the orders that each row of the category dimension pairs with."""
-
     @abstractmethod
     def _orders_with(self, store_columns: Sequence[str]) -> DataFrame:
         """Orders with the store columns, which are null for the unknown store."""
@@ -114,13 +110,6 @@ class StagedStar(Star):
         days = calendar(self.staging.spark, period.first_day, period.as_of)
         return with_unknown_member(days, dimensions.UNKNOWN_DAY)
 
-    def totals_per_category_row(self, measures: Measures) -> DataFrame:
-        categories = with_unknown_member(
-            dimensions.describe_categories(self.staging.orders), dimensions.UNKNOWN_CATEGORY
-        ).withColumnRenamed("category_spelling", "member")
-        totals = summarize(self.orders, ["category_spelling"], measures)
-        return totals.join(categories, F.col("category_spelling").eqNullSafe(F.col("member")))
-
     def _directory(self, store_columns: Sequence[str]) -> DataFrame:
         columns = dict.fromkeys(["match_key", "store_code", *store_columns])
         return store_directory(self.stores.select(*columns), self.staging.aliases)
@@ -162,10 +151,6 @@ class StoredStar(Star):
     def calendar(self, period: Period) -> DataFrame:
         return self.warehouse.dim_date.read()
 
-    def totals_per_category_row(self, measures: Measures) -> DataFrame:
-        totals = summarize(self.orders, ["category_key"], measures)
-        return attach(totals, self.warehouse.dim_category.read(), "category_key", "inner")
-
     def _orders_with(self, store_columns: Sequence[str]) -> DataFrame:
         return lookup(self.orders, self.stores.select("store_key", *store_columns), "store_key")
 

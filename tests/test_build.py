@@ -172,6 +172,12 @@ def test_reconciliation_catches_revenue_lost_in_either_join(spark, built):
     assert tuples(jobs.audit_reconciliation(spark, str(built))) == [(700, 600, 595, 0, 105, False, False)]
 
 
+def test_reconciliation_from_staging_catches_a_fault_in_key_assignment(spark, sound, monkeypatch):
+    keyed, shifted = fact.fact_rows, changed(category_key="category_key + 1")
+    monkeypatch.setattr(fact, "fact_rows", lambda *args: shifted(keyed(*args)))
+    assert tuples(jobs.audit_reconciliation(spark, sound)) == [(700, 600, 700, 0, 0, False, True)]
+
+
 def test_a_registered_store_is_never_mistaken_for_the_unknown_one(spark, tmp_path):
     source = write_staging(
         tmp_path,
