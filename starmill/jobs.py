@@ -106,11 +106,14 @@ from starmill.plans.warehouse.fact import fact_order_load, order_key_assign
 from starmill.plans.warehouse.history import dim_store_history
 from starmill.plans.warehouse.maintenance import (
     dim_category_extend,
+    dim_date_extend,
     dim_store_upsert,
     fact_order_append,
+    fact_order_compact,
     fact_order_upsert,
     late_store_rekey,
 )
+from starmill.plans.warehouse.refresh import warehouse_refresh
 from starmill.plans.warehouse.screened import screened_warehouse_load
 from starmill.plans.warehouse.summary import revenue_summary_refresh
 from starmill.streaming.changes import stream_order_upsert, stream_store_progress
@@ -161,6 +164,9 @@ __all__ = [
     "dim_store_upsert",
     "dim_category_extend",
     "late_store_rekey",
+    "dim_date_extend",
+    "warehouse_refresh",
+    "fact_order_compact",
     "dim_store_history",
     "revenue_summary_refresh",
     # Audits

@@ -39,7 +39,7 @@ def calendar(
     """One row per day from `first` to `last`."""
     day = F.col("calendar_date")
     days = spark.range((last - first).days + 1, numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("calendar_date")).select(
+    return days.selectExpr(f"DATE '{first.isoformat()}' + int(id) AS calendar_date").select(
         date_key(day).alias("date_key"),
         day,
         F.year(day).alias("year_no"),

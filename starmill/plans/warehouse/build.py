@@ -101,7 +101,7 @@ class Build:
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per stored table: its rows, its unknown rows, a control total and the run that wrote it."""
 
-    def measure(table: Table, run_no: int) -> DataFrame:
+    def measure(table: Table, run_no: int | None) -> DataFrame:
         key, amount = _CONTROLS[table.name]
         total = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
         return warehouse.stored(table).read().select(
@@ -113,7 +113,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         )
 
     finished = warehouse.log.finished_stages()
-    return union_all(measure(table, finished[stage]) for stage, tables in STAGES.items() for table in tables)
+    return union_all(measure(table, finished.get(stage)) for stage, tables in STAGES.items() for table in tables)
 
 
 def warehouse_build(

@@ -181,21 +181,26 @@ def date_roles(orders: DataFrame, keep: list[str]) -> DataFrame:
     return orders.unpivot(keep, roles, "date_role", "date_key")
 
 
-def dim_date_load(
-    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
-    """Load the calendar. Returns it with the number of orders placed and delivered on each day."""
-    orders, warehouse = Staging(spark, source).orders, Warehouse(spark, target)
-    load_calendar(warehouse, period)
+def with_date_usage(days: DataFrame, orders: DataFrame) -> DataFrame:
+    """Calendar rows with the number of orders placed and delivered on each day."""
     usage = (
-        date_roles(clean_orders(orders), [])
+        date_roles(orders, [])
         .groupBy("date_key")
         .agg(
             F.count_if(F.col("date_role") == "order").alias("orders_placed"),
             F.count_if(F.col("date_role") == "delivery").alias("orders_delivered"),
         )
     )
-    return warehouse.dim_date.read().join(usage, "date_key", "left").fillna(0, ["orders_placed", "orders_delivered"])
+    return days.join(usage, "date_key", "left").fillna(0, ["orders_placed", "orders_delivered"])
+
+
+def dim_date_load(
+    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Load the calendar. Returns it with the number of orders placed and delivered on each day."""
+    orders, warehouse = Staging(spark, source).orders, Warehouse(spark, target)
+    load_calendar(warehouse, period)
+    return with_date_usage(warehouse.dim_date.read(), clean_orders(orders))
 
 
 def dim_store_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ that facts already use never change. A job that finds its table missing first lo
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from starmill.concurrency import run_together
 from starmill.functions.labels import first_label
 from starmill.functions.text import fold, is_blank
-from starmill.operators.checks import CheckFailed
-from starmill.operators.dimensions import next_key
+from starmill.operators.checks import CheckFailed, require
+from starmill.operators.dimensions import calendar, next_key
 from starmill.operators.joins import attach, lookup, lookup_key
 from starmill.operators.merge import newer_than_stored, upsert
 from starmill.operators.ordering import number_rows
@@ -25,11 +26,14 @@ from starmill.plans.warehouse.dimensions import (
     describe_categories,
     describe_stores,
     known_members,
+    load_calendar,
     load_categories,
     load_stores,
+    with_date_usage,
 )
 from starmill.plans.warehouse.fact import (
     as_extracted,
+    check_fact_keys,
     fact_rows,
     keyed_directory,
     load_fact_with_dimensions,
@@ -37,7 +41,7 @@ from starmill.plans.warehouse.fact import (
 )
 from starmill.plans.warehouse.schema import DIM_STORE, FACT_ORDER, MESSAGE_VERSION, ORDER_FACTS, Warehouse
 from starmill.sources.scratch import materialize
-from starmill.sources.staging import Staging
+from starmill.sources.staging import STG_ORDER_DELTA, Staging
 from starmill.sources.tables import StoredTable
 from starmill.vocabulary import DEFAULT_PERIOD, UNKNOWN_CODE, UNKNOWN_KEY, Period
 
@@ -49,8 +53,7 @@ def _make_ready(
 ) -> None:
     """Finish any interrupted change, and load `table` if there is no complete one."""
     warehouse.log.require_settled()
-    for changeable in (warehouse.dim_store, warehouse.fact):
-        changeable.recover()
+    warehouse.recover()
     if not table.exists():
         load(staging, warehouse)
 
@@ -213,3 +216,52 @@ def late_store_rekey(
     _make_ready(warehouse.fact, load_fact_with_dimensions, staging, warehouse)
     upsert_stores(warehouse, staging.store_extracts, period)
     return rekey_orders(staging, warehouse).groupBy("store_code").agg(*_orders_and_revenue())
+
+
+def _load_current_fact(staging: Staging, warehouse: Warehouse) -> None:
+    staging.require(STG_ORDER_DELTA)
+    load_fact_with_dimensions(staging, warehouse)
+    merge_feed(staging, warehouse)
+
+
+def extend_calendar(warehouse: Warehouse) -> DataFrame:
+    """Add every missing day between the first and the last that calendar or fact name. Returns the added days."""
+    known = warehouse.dim_date.read().select("date_key")
+    named = date_roles(warehouse.fact.read(), []).select("date_key").union(known)
+    ends = named.where(F.col("date_key") != UNKNOWN_KEY).agg(F.min("date_key"), F.max("date_key")).first()
+    days = calendar(warehouse.spark, *(date(key // 10000, key // 100 % 100, key % 100) for key in ends))
+    missing = materialize(attach(days, known, "date_key", "anti"))
+    if not missing.isEmpty():
+        warehouse.dim_date.append(missing)
+    return missing
+
+
+def dim_date_extend(
+    spark: SparkSession, source: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Extend the calendar, without gaps, to every date that the stored fact uses, however implausible.
+
+    Returns the calendar with `is_new` and the orders placed and delivered on each day. If there is
+    no fact yet, it is first loaded and brought up to date with the change feed.
+    """
+    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    _make_ready(warehouse.fact, _load_current_fact, staging, warehouse)
+    if not warehouse.dim_date.exists():
+        load_calendar(warehouse, period)
+    added = extend_calendar(warehouse).select("date_key", F.lit(True).alias("is_new"))
+    require(check_fact_keys(warehouse, ["order_date", "delivery_date"]), "the extended calendar")
+    days = attach(warehouse.dim_date.read(), added, "date_key").fillna({"is_new": False})
+    return with_date_usage(days, warehouse.fact.read())
+
+
+def fact_order_compact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Fold the merged changes into the fact's monthly files, which any Parquet reader can then use.
+
+    Returns the rows, revenue and files of each month. If there is no fact yet, it is first loaded
+    and brought up to date with the change feed.
+    """
+    staging, warehouse = Staging(spark, source), Warehouse(spark, target)
+    _make_ready(warehouse.fact, _load_current_fact, staging, warehouse)
+    warehouse.fact.compact()
+    rows = warehouse.fact.read().withColumn("file", F.input_file_name())
+    return rows.groupBy("order_month").agg(*_orders_and_revenue(), F.count_distinct("file").alias("file_count"))

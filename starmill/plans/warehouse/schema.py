@@ -5,6 +5,9 @@
     dim_category ------------+
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from starmill.sources.location import Location
@@ -144,15 +147,21 @@ class BuildLog:
     """Build events, kept as empty files named `<run>.<event>` so that none can be half-written."""
 
     _FRESH_START = "rebuild"
+    _REFRESH_START, _REFRESH_END = "refresh", "refreshed"
 
     def __init__(self, folder: Location):
         self.folder = folder
 
     def start_run(self, resume: bool) -> int:
         """Number a new run. Unless it resumes, it voids all stages finished before."""
-        run_no = max((run for run, _ in self._events()), default=0) + 1
-        self.record(run_no, "resume" if resume else self._FRESH_START)
-        return run_no
+        return self._start("resume" if resume else self._FRESH_START)
+
+    @contextmanager
+    def refreshing(self) -> Iterator[None]:
+        """A run that changes several built tables. The warehouse is unsettled until such a block has ended well."""
+        run_no = self._start(self._REFRESH_START)
+        yield
+        self.record(run_no, self._REFRESH_END)
 
     def record(self, run_no: int, event: str) -> None:
         (self.folder / f"{run_no:06d}.{event}").write_text()
@@ -163,11 +172,25 @@ class BuildLog:
         first_run = max((run for run, event in events if event == self._FRESH_START), default=0)
         return {event: run for run, event in events if run >= first_run and event in STAGES}
 
-    def require_settled(self) -> None:
+    def require_built(self) -> None:
         """Raise if a build has begun and not ended, as its tables would not belong together."""
-        if self._events() and len(self.finished_stages()) < len(STAGES):
+        begun = {event for _, event in self._events()} - {self._REFRESH_START, self._REFRESH_END}
+        if begun and len(self.finished_stages()) < len(STAGES):
             raise UnfinishedOutput(f"the build recorded in {self.folder} has not finished; resume it first")
 
+    def require_settled(self) -> None:
+        """Raise if a build or a refresh has begun and not ended."""
+        self.require_built()
+        last_run = {event: run for run, event in self._events()}
+        settled_in = max(last_run.get(event, 0) for event in (self._FRESH_START, self._REFRESH_END))
+        if last_run.get(self._REFRESH_START, 0) > settled_in:
+            raise UnfinishedOutput(f"the refresh recorded in {self.folder} has not finished; run it again")
+
+    def _start(self, event: str) -> int:
+        run_no = max((run for run, _ in self._events()), default=0) + 1
+        self.record(run_no, event)
+        return run_no
+
     def _events(self) -> list[tuple[int, str]]:
         return [(int(run), event) for run, event in (name.split(".") for name in self.folder.names())]
 
@@ -193,6 +216,11 @@ class Warehouse:
         """Whether a build or fact load has begun here, finished or not."""
         return self.fact.folder.exists() or self.log.folder.exists()
 
+    def recover(self) -> None:
+        """Finish any interrupted rewrite of the tables that updates change."""
+        self.dim_store.recover()
+        self.fact.recover()
+
     def create_views(self) -> None:
         """Make the six tables available to `spark.sql` under their names, for questions that no report answers."""
         self.log.require_settled()

@@ -1,9 +1,4 @@
-WITH appended AS (
-    SELECT * FROM read_order
-    WHERE origin = 'file' AND trim(order_no, ' ') <> '' AND order_no NOT IN (SELECT order_no FROM stg_order)
-    QUALIFY line_id = min(line_id) OVER (PARTITION BY order_no)
-)
 SELECT order_date_key, count(*) FILTER (origin = 'extract') AS rows_before,
        count(*) FILTER (origin = 'file') AS rows_appended, sum(net_value)::DECIMAL(25, 2) AS revenue
-FROM (SELECT * FROM clean_order UNION ALL SELECT * FROM appended)
+FROM (SELECT * FROM fact UNION ALL SELECT * FROM appended_order)
 GROUP BY 1

@@ -4,12 +4,26 @@ import shutil
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starmill import jobs
-from starmill.plans.warehouse import summary
-from starmill.plans.warehouse.schema import Warehouse
+from starmill.plans.warehouse import refresh, summary
+from starmill.plans.warehouse.schema import DIM_CATEGORY, DIM_STORE, FACT_ORDER, Warehouse
 from starmill.sources.location import Location
-from tests.support import Crash, assert_same, bag, crash_on, message, order, stated, store, tuples, write_staging
+from starmill.sources.tables import UnfinishedOutput
+from tests.support import (
+    Crash,
+    assert_same,
+    bag,
+    contents,
+    crash_on,
+    message,
+    order,
+    stated,
+    store,
+    tuples,
+    write_staging,
+)
 
 NOVEMBER = "11/02/2023 10:00 AM"
 
@@ -104,3 +118,53 @@ def test_the_summary_counts_nothing_twice_across_stops_and_feeds(spark, tmp_path
         jobs.revenue_summary_refresh(spark, first, target)
     for source in (second, whole):
         assert_same(jobs.revenue_summary_refresh(spark, source, target), stated(whole, "revenue_summary_refresh"))
+
+
+def test_only_the_unknown_rows_of_a_repeated_order_move(spark, tmp_path):
+    source = write_staging(
+        tmp_path / "staging",
+        stg_order=[order("P1"), order("P1", store_name="Loja A0"), order("P1", store_name="Nowhere")],
+        stg_store=[store("S1")],
+        stg_store_extract=[store("A0", extract_id=1, extracted_at=datetime(2024, 5, 1))],
+    )
+    jobs.late_store_rekey(spark, source, str(tmp_path))
+    fact = Warehouse(spark, str(tmp_path)).fact.read()
+    assert sorted(tuples(fact, "store_code", "unresolved_name")) == [("A0", None), ("N/I", "NOWHERE"), ("S1", None)]
+
+
+def test_the_calendar_grows_once_to_the_merged_dates_and_compaction_shows_them_to_all(spark, target, tmp_path):
+    source = write_staging(tmp_path, **BASE, stg_order_delta=[message(1, 5, "P1", delivered_on="2024-05-04")])
+    jobs.fact_order_upsert(spark, source, target)
+    added = jobs.dim_date_extend(spark, source, target).where("is_new")
+    days = sorted(tuples(added, "date_key", "month_name", "weekday_name", "is_weekend", "orders_delivered"))
+    assert len(days) == 12 and days[-1] == (20240504, "Maio", "Sabado", "Sim", 1)
+    assert jobs.dim_date_extend(spark, source, target).where("is_new").isEmpty()
+
+    months = jobs.fact_order_compact(spark, source, target)
+    assert sorted(tuples(months)) == [("2023-10", 1, 100, 1), ("2023-11", 1, 100, 1)]
+    plain = spark.read.parquet(f"{target}/fact_order.parquet")
+    assert sorted(tuples(plain, "order_no", "delivery_date_key")) == [("P1", 20240504), ("P2", 20231012)]
+
+
+def test_a_stopped_refresh_is_hidden_and_a_repeated_one_changes_nothing(spark, awkward, tmp_path, monkeypatch):
+    target = tmp_path / "warehouse"
+    jobs.warehouse_build(spark, awkward, str(target))
+    warehouse, untouched = Warehouse(spark, str(target)), contents(target)
+    no_feed = shutil.copytree(awkward, tmp_path / "no_feed", ignore=shutil.ignore_patterns("stg_order_delta.*"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.warehouse_refresh(spark, str(no_feed), str(target))
+    assert contents(target) == untouched
+
+    with crash_on(monkeypatch, refresh, "merge_feed"), pytest.raises(Crash):
+        jobs.warehouse_refresh(spark, awkward, str(target))
+    with pytest.raises(UnfinishedOutput, match="refresh"):
+        jobs.channel_share(spark, str(target))
+
+    states = []
+    for _ in range(2):
+        totals = jobs.warehouse_refresh(spark, awkward, str(target))
+        assert_same(totals.drop("rows_before"), stated(awkward, "warehouse_refresh").drop_columns("rows_before"))
+        states.append([bag(warehouse.stored(table).read()) for table in (DIM_STORE, DIM_CATEGORY, FACT_ORDER)])
+    assert states[0] == states[1]
+    assert_keys_resolve(warehouse)
+    assert jobs.orphan_date_keys(spark, str(target)).isEmpty()
