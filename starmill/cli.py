@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -21,6 +22,9 @@ _STREAMS = {
     for stream in (FactStream, DailyChannelRevenue, RegionRevenue, QualityMonitor, OrderStates, StoreProgress)
 }
 
+# Options that are handed to a job as they are.
+_PLAIN_OPTIONS = ("target", "orders", "figures", "single_line")
+
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
@@ -41,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--target", help="folder of the stored tables; a scratch folder by default")
         if "orders" in accepted:
             command.add_argument("--orders", help="folder of screened orders to read in place of the source's")
+        if "figures" in accepted:
+            command.add_argument("--figures", type=json.loads, help='such as {"row_count": {"stg_order": 1000}}')
         if "line_end" in accepted:
             command.add_argument("--crlf", action="store_true", help="the files end their lines the Windows way")
         if "period" in accepted:
@@ -75,7 +81,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {name: getattr(args, name) for name in ("target", "orders") if name in args}
+    options = {name: value for name, value in vars(args).items() if name in _PLAIN_OPTIONS and value is not None}
     if getattr(args, "crlf", False):
         options["line_end"] = "\r\n"
     if getattr(args, "period", None):

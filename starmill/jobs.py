@@ -11,6 +11,7 @@ from starmill.models.forecast import daily_demand_forecast
 from starmill.models.lead_time import lead_time_model
 from starmill.models.order_value import missing_value_estimate
 from starmill.models.stores import store_demand_model, store_segments
+from starmill.plans.audits.controls import audit_expected_counts, audit_primary_keys
 from starmill.plans.audits.findings import (
     bad_weight_sums,
     bridge_coverage_gaps,
@@ -176,6 +177,8 @@ __all__ = [
     "audit_dimensions",
     "audit_fact",
     "audit_reconciliation",
+    "audit_expected_counts",
+    "audit_primary_keys",
     "bad_weight_sums",
     "bridge_coverage_gaps",
     "orphan_date_keys",

@@ -165,6 +165,22 @@ def test_audits_catch_faults(spark, sound, built, table, fault, audit, caught_by
     assert {name for name, passed in verdicts if passed is False} == caught_by
 
 
+def test_repeated_and_null_primary_keys_are_caught(spark, sound, built):
+    warehouse = Warehouse(spark, str(built))
+    warehouse.fact.rewrite(changed(order_key="CASE WHEN order_no > 'P1' THEN 1 END")(warehouse.fact.read()))
+    warehouse.bridge.rewrite(changed(region_key="1")(warehouse.bridge.read()))
+    assert sorted(tuples(jobs.audit_primary_keys(spark, sound, str(built)).where("NOT passed"))) == [
+        ("bridge_store_region", ("store_code", "region_key"), 3, 0, 1, 1, False),
+        ("fact_order", ("order_key",), 7, 2, 1, 4, False),
+    ]
+
+
+def test_a_truncated_extract_falls_short_of_its_control_figures(spark, sound):
+    figures = {"row_count": {"stg_order": 9, "stg_store": 2, "stg_store_region": 1}}
+    verdicts = bag(jobs.audit_expected_counts(spark, sound, figures), "difference", "verdict")
+    assert verdicts == {(-2, "short"): 1, (0, "ok"): 1, (2, "over"): 1, (None, "unchecked"): 12}
+
+
 def test_reconciliation_catches_revenue_lost_in_either_join(spark, built):
     warehouse = Warehouse(spark, str(built))
     warehouse.dim_category.rewrite(warehouse.dim_category.read().where("category != 'Racao'"))
