@@ -84,6 +84,7 @@ from starmill.plans.reports.regions import (
     revenue_per_household,
     service_territories,
 )
+from starmill.plans.reports.restatement import revenue_restatement
 from starmill.plans.reports.revenue import (
     category_share,
     channel_share,
@@ -211,6 +212,7 @@ __all__ = [
     "tier_share_at_order_time",
     "revenue_cube",
     "store_monthly_trend",
+    "revenue_restatement",
     "lead_time_percentiles",
     "slow_dispatch_stores",
     "backlog_by_day",
