@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--figures", type=json.loads, help='such as {"row_count": {"stg_order": 1000}}')
         if "line_end" in accepted:
             command.add_argument("--crlf", action="store_true", help="the files end their lines the Windows way")
+            command.add_argument("--single-line", action="store_true", help="no value has a line break: split files")
         if "period" in accepted:
             command.add_argument(
                 "--period", nargs=3, type=date.fromisoformat, metavar=("FIRST_DAY", "LAST_ORDER_DAY", "AS_OF")

@@ -49,17 +49,20 @@ def _stage_aliases(exports: Location, root: Location, line_end: str) -> None:
         staged.recreate()
 
 
-def staging_load(spark: SparkSession, source: str, target: str | None = None, line_end: str = "\n") -> DataFrame:
+def staging_load(
+    spark: SparkSession, source: str, target: str | None = None, line_end: str = "\n", single_line: bool = False
+) -> DataFrame:
     """Load the order, store and region extracts from `<table>.csv` into staging tables, unaltered.
 
     Returns a fingerprint of every stored column, to compare with the source systems. The hand-kept
-    alias list, which the build needs too, is taken from `store_alias.csv` if there is one.
+    alias list, which the build needs too, is taken from `store_alias.csv` if there is one. Choose
+    `single_line` if no value holds a line break: a large file is then read by many tasks, not by one.
     """
     root = output_folder(spark, target)
 
     def load(table: Table, headers: dict[str, str]) -> DataFrame:
         stored = StoredTable(root, table)
-        stored.replace(read_delimited(spark, f"{source}/{table.name}.csv", headers, line_end))
+        stored.replace(read_delimited(spark, f"{source}/{table.name}.csv", headers, line_end, single_line))
         return fingerprint_columns(stored.read()).select(F.lit(table.name).alias("table_name"), "*")
 
     _stage_aliases(Location(spark, source), root, line_end)

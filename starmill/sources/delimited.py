@@ -31,15 +31,18 @@ def write_delimited(rows: DataFrame, path: str, headers: Mapping[str, str]) -> N
     )
 
 
-def read_delimited(spark: SparkSession, path: str, headers: Mapping[str, str], line_end: str = "\n") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, headers: Mapping[str, str], line_end: str = "\n", single_line: bool = False
+) -> DataFrame:
     """Read files as text columns, named by the keys of `headers`. An empty field is empty text.
 
     A wrong header or field count fails the read, as either means that columns would shift.
-    Values may hold line breaks, so a file is read by one task: deliver large extracts as many files.
+    Values may hold line breaks, so a file is read by one task. If the caller knows every record to be a
+    `single_line`, a file is split among many tasks, and a record broken over lines fails the read.
     """
     return (
         spark.read.schema(", ".join(f"`{header}` string" for header in headers.values()))
-        .options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, multiLine=not single_line, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
         .csv(path)
         .toDF(*headers)
         .fillna("")

@@ -62,6 +62,22 @@ def test_shifted_columns_fail_the_read(spark, tmp_path, content):
         read_delimited(spark, str(tmp_path), {"a": "A", "b": "B"}).collect()
 
 
+def test_a_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(str(n), 'Ração; "x"') for n in range(5000)]
+    (tmp_path / "extract.csv").write_text("A;B\n" + "".join(f'{n};"Ração; ""x"""\n' for n, _ in rows), encoding="utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        loaded = read_delimited(spark, str(tmp_path), {"a": "A", "b": "B"}, single_line=True)
+        assert len(bag(loaded.select(F.spark_partition_id()))) > 8
+        assert bag(loaded) == Counter(rows)
+
+
+@pytest.mark.parametrize("record", ['"1\n2";3', '1;"2\n3"'], ids=["first_field", "last_field"])
+def test_a_record_broken_over_lines_fails_a_single_line_read(spark, tmp_path, record):
+    (tmp_path / "extract.csv").write_text(f"A;B\n{record}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_delimited(spark, str(tmp_path), {"a": "A", "b": "B"}, single_line=True).collect()
+
+
 def test_staging_load_stores_every_value_and_replaces_earlier_loads(spark, awkward, tmp_path):
     original, target = Staging(spark, awkward), str(tmp_path / "staging")
     for extract, headers in EXTRACTS:
