@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.filters import where_computed
 from starmill.operators.joins import lookup
 from starmill.operators.summaries import union_all
 from starmill.sources.scratch import materialize
@@ -20,55 +21,80 @@ def near_matches(probes: DataFrame, entries: DataFrame, max_distance: int) -> Da
     Both inputs hold distinct texts, in columns of those names. An entry is cut into one segment
     more than there may be edits, so a match must contain one segment intact (Li et al.,
     "Pass-Join", 2011). Texts that share a rare segment are compared. A crowded one, such as a
-    common first word, would pair everything with everything, so it is taken out of both texts and
-    what remains is cut again. No match is missed, and the work for a text does not grow with the table.
+    common first word, would pair everything with everything, so its entries are cut again, this
+    time between the places where they differ. Whatever they have in common is thus passed in one
+    step, however long it is, and no match is missed.
     """
     segments = range(max_distance + 1)
     in_place = [(segment, 0) for segment in segments]
     shifted = [(segment, shift) for segment in segments for shift in range(-segment, segment + 1)]
     sizes = f"sequence(greatest(length(probe) - {max_distance}, 0), length(probe) + {max_distance})"
-    entries = entries.selectExpr("entry", "entry AS rest", "length(entry) AS size", "0L AS signature")
-    probes = probes.selectExpr("probe", "probe AS rest", f"explode({sizes}) AS size", "0L AS signature")
+    even_cuts = ", ".join(f"int(size * {cut} DIV {len(segments)})" for cut in range(len(segments) + 1))
+    entries, probes = (
+        texts.selectExpr("text", "bigint(size) AS crowd", f"array({even_cuts}) AS cuts")
+        for texts in (
+            entries.selectExpr("entry AS text", "length(entry) AS size"),
+            probes.selectExpr("probe AS text", f"explode({sizes}) AS size"),
+        )
+    )
 
     candidates = []
     while True:
-        entries = _take_segments(entries, in_place, max_distance)
-        probes = _take_segments(_spread(probes, "probe"), shifted, max_distance)
-        # Entries with no more left than may be edited are near twins, of which there can only be few.
-        holders = entries.where(F.col("size") > max_distance).groupBy("signature").count()
-        crowded = materialize(holders.where(F.col("count") > _CROWD).select("signature"))
-        rare = lookup(entries.select("signature", "entry"), crowded, "signature", "anti")
-        candidates.append(lookup(probes.select("signature", "probe"), rare, "signature", "inner"))
-        if crowded.isEmpty():
+        entries = _sign_segments(entries, in_place, max_distance)
+        probes = _sign_segments(_spread(probes, "text"), shifted, max_distance)
+        crowds = materialize(_crowds(entries, max_distance))
+        rare = lookup(entries.toDF("entry", "signature"), crowds, "signature", "anti")
+        candidates.append(lookup(probes.toDF("probe", "signature"), rare, "signature", "inner").drop("signature"))
+        if crowds.isEmpty():
             break
-        entries, probes = (materialize(lookup(side, crowded, "signature", "semi")) for side in (entries, probes))
+        entries, probes = (
+            materialize(lookup(side, crowds, "signature", "inner").drop("signature").distinct())
+            for side in (entries, probes)
+        )
 
-    distance = F.levenshtein("probe", "entry", max_distance).alias("distance")
-    return union_all(candidates).select("probe", "entry", distance).where("distance >= 0").distinct()
+    pairs = union_all(candidates).distinct().withColumn("distance", F.levenshtein("probe", "entry", max_distance))
+    return where_computed(pairs, F.col("distance") >= 0)
 
 
-def _take_segments(texts: DataFrame, placements: list[tuple[int, int]], edits: int) -> DataFrame:
-    """One row per (segment, shift), with that stretch moved from the text's `rest` into its `signature`.
+def _sign_segments(texts: DataFrame, placements: list[tuple[int, int]], edits: int) -> DataFrame:
+    """One row per `text` and (segment, shift), with the `signature` of that stretch within its `crowd`.
 
-    `size` is the length of what remains of the entry, whether the text is that entry or seeks it.
-    A shift must be explained by the edits before the segment, and any other difference in length
-    by those after it.
+    `cuts` are the borders of the segments in the crowd's entries, whether the text is one of them or
+    seeks one. A shift must be explained by the edits before the segment, and any other difference in
+    length by those after it.
     """
     listed = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
-    start, end = (F.expr(f"CAST((segment + {step}) * size DIV {edits + 1} AS int)") for step in (0, 1))
-    position, width = start + F.col("shift") + 1, end - start
+    stretch = "substring(text, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
     return (
         texts.select("*", F.inline(listed).alias("segment", "shift"))
-        .where(f"abs(length(rest) - size - shift) <= {edits} - segment")
-        .where((position > 0) & (position + width <= F.length("rest") + 1))
-        .withColumns(
-            {
-                "signature": F.xxhash64("signature", "size", "segment", F.substring("rest", position, width)),
-                "rest": F.overlay("rest", F.lit(""), position, width),
-                "size": F.col("size") - width,
-            }
-        )
-        .drop("segment", "shift")
+        .where(f"abs(length(text) - element_at(cuts, -1) - shift) <= {edits} - segment")
+        .where("cuts[segment] + shift >= 0 AND cuts[segment + 1] + shift <= length(text)")
+        .selectExpr("text", f"xxhash64(crowd, segment, {stretch}) AS signature")
+    )
+
+
+def _crowds(entries: DataFrame, edits: int) -> DataFrame:
+    """For each crowded `signature`, a number for its `crowd`, and `cuts` that leave differences in every segment.
+
+    A place's dissent is the number of entries without its commonest letter. Places with far less dissent
+    than the others are passed over. Crowds with the same entries get the same number, and so are split
+    only once. Entries that differ in no more places than may be edited all match alike, and are not split.
+    """
+    crowded = materialize(entries.groupBy("signature").count().where(F.col("count") > _CROWD).select("signature"))
+    inner_cuts = "".join(f"places[int(size(places) * {cut} DIV {edits + 1})], " for cut in range(1, edits + 1))
+    return (
+        lookup(entries, crowded, "signature", "semi")
+        .select("signature", F.posexplode(F.regexp_extract_all("text", F.lit("(?s)."), 0)).alias("place", "letter"))
+        .groupBy("signature", "place", "letter")
+        .count()
+        .groupBy("signature", "place")
+        .agg((F.sum("count") - F.max("count")).alias("dissent"), F.min("letter").alias("letter"))
+        .groupBy("signature")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "dissent", "letter"))).alias("profile"))
+        .withColumn("bar", F.get(F.sort_array("profile.dissent", asc=False), edits))
+        .where("bar > 0")
+        .withColumn("places", F.expr("filter(profile, spot -> 4 * spot.dissent >= bar).place"))
+        .selectExpr("signature", "xxhash64(profile) AS crowd", f"array(0, {inner_cuts}size(profile)) AS cuts")
     )
 
 

@@ -18,6 +18,7 @@ from starmill.operators.profiling import frequent_spellings
 from starmill.operators.similarity import near_matches, typo_links
 from starmill.operators.versions import as_of, history
 from starmill.session import session_settings
+from starmill.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, bag, frame, tuples
 
 
@@ -204,6 +205,20 @@ def test_near_matches_miss_nothing_in_rare_or_crowded_segments(spark, edits, mon
     assert bag(found) == Counter(pair for pair in distances if pair[2] <= edits)
 
 
+def test_a_long_common_prefix_does_not_multiply_near_match_rows(spark, monkeypatch):
+    random = Random(7)
+    prefix = "".join(random.choices("abcdefgh ", k=200))
+    entries = {prefix + "".join(random.choices("abcd", k=6)) for _ in range(320)}
+    probes = {mistyped(random, text, random.randint(1, 3)) for text in sorted(entries)}
+    probes, entries = frame(spark, "probe string", zip(probes)), frame(spark, "entry string", zip(entries))
+    stored = []
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+
+    every_pair = probes.crossJoin(entries).withColumn("distance", F.levenshtein("probe", "entry", 2))
+    assert bag(near_matches(probes, entries, 2)) == bag(every_pair.where("distance >= 0"))
+    assert len(stored) <= 6 and max(rows.count() for rows in stored) <= 320
+
+
 def test_typo_links_connect_what_single_edits_connect(spark):
     random = Random(6)
     stems = ["".join(random.choices("abcdefg", k=size)) for size in (0, 2, 5, 5, 9, 63, 64, 65, 128)]
