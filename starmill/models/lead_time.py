@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from starmill.models import linear
 from starmill.operators.filters import where_computed
-from starmill.operators.joins import lookup
+from starmill.operators.joins import attach
 from starmill.operators.summaries import mean_parts, roll_up, summarize
-from starmill.plans.warehouse.star import open_star
+from starmill.plans.warehouse.star import Star, open_star
 from starmill.sources.location import Location
 from starmill.sources.scratch import materialize, output_folder
 from starmill.sources.tables import StoredTable, Table
-from starmill.vocabulary import CATEGORIES, CHANNELS, DEFAULT_PERIOD, SIZES, UNKNOWN_CODE, Period
+from starmill.vocabulary import CATEGORIES, CHANNELS, DEFAULT_PERIOD, SIZES, UNKNOWN_CODE, UNKNOWN_LABEL, Period
 
 _LEVELS = {"store_size": SIZES, "channel": CHANNELS, "category": CATEGORIES}
 
@@ -29,16 +29,16 @@ def _features() -> list[Column]:
     return [feature for column, levels in _LEVELS.items() for feature in linear.indicators(column, levels)]
 
 
-def train_lead_time(orders: DataFrame, folder: Location) -> None:
+def train_lead_time(star: Star, folder: Location) -> None:
     """Fit and store a regression on store size, channel and category, and each store's own deviation.
 
     Stores are too many to be coefficients, so their deviations are a table, shrunk towards 0.
     """
     days = F.col("days_total")
-    labelled = orders.withColumn("days", F.when(days.between(0, _PLAUSIBLE_DAYS), days))
+    labelled = star.orders.withColumn("days", F.when(days.between(0, _PLAUSIBLE_DAYS), days))
     parts = mean_parts("days")
     total, count = map(F.col, parts)
-    cells = materialize(summarize(labelled, ["store_code", *_LEVELS], parts))
+    cells = materialize(star.over(labelled).totals(["store_code", *_LEVELS], parts))
     features = _features()
     regression = linear.fit(roll_up(cells, list(_LEVELS), parts), features, F.try_divide(total, count), count)
     regression.write().overwrite().save((folder / "regression").path)
@@ -48,13 +48,13 @@ def train_lead_time(orders: DataFrame, folder: Location) -> None:
     StoredTable(folder, STORE_EFFECT).replace(effects)
 
 
-def predict_lead_time(orders: DataFrame, folder: Location) -> DataFrame:
-    """Add `predicted_days` from the model stored in `folder`. No milestone of these orders is used."""
+def predict_lead_time(star: Star, folder: Location) -> DataFrame:
+    """The orders with their store and `predicted_days` from the model in `folder`. None of their milestones is used."""
+    effects = StoredTable(folder, STORE_EFFECT).read()
+    stores = attach(star.stores.select("store_code", "store_size"), effects, "store_code")
+    orders = star.orders_joined(stores, "left").fillna({"store_size": UNKNOWN_LABEL, "extra_days": 0.0})
     typical = linear.predict(LinearRegressionModel.load((folder / "regression").path), orders, _features())
-    predicted = F.col("prediction") + F.coalesce("extra_days", F.lit(0.0))
-    return lookup(typical, StoredTable(folder, STORE_EFFECT).read(), "store_code").select(
-        *orders.columns, F.greatest(predicted, F.lit(0.0)).alias("predicted_days")
-    )
+    return typical.withColumn("predicted_days", F.greatest(F.col("prediction") + F.col("extra_days"), F.lit(0.0)))
 
 
 def lead_time_model(
@@ -62,11 +62,10 @@ def lead_time_model(
 ) -> DataFrame:
     """Train on the orders before the last month, and predict the delivery time of all later ones."""
     folder = output_folder(spark, target) / "lead_time_model"
-    orders = open_star(spark, source).orders_with("store_code", "store_size")
-    orders = orders.select("order_no", "store_code", *_LEVELS, "ordered_at", "days_total")
+    star = open_star(spark, source)
     earlier = F.to_date("ordered_at") < period.last_month_start
-    train_lead_time(where_computed(orders, earlier), folder)
-    return predict_lead_time(where_computed(orders, ~earlier), folder).select(
+    train_lead_time(star.over(where_computed(star.orders, earlier)), folder)
+    return predict_lead_time(star.over(where_computed(star.orders, ~earlier)), folder).select(
         "order_no",
         F.coalesce("store_code", F.lit(UNKNOWN_CODE)).alias("store_code"),
         "store_size",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.exact import ratio
 from starmill.operators.ordering import exact_percentiles, rank_descending, top_per_group
-from starmill.operators.summaries import mean, mean_parts, roll_up, summarize
+from starmill.operators.summaries import mean, mean_parts, money, roll_up, summarize
 from starmill.plans.warehouse.star import open_star
 from starmill.vocabulary import DEFAULT_PERIOD, LAGS, MILESTONES, STAGE_LAGS, UNKNOWN_CODE, Period
 
@@ -105,18 +105,22 @@ def backlog_by_day(spark: SparkSession, source: str, period: Period = DEFAULT_PE
 
 def open_order_aging(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Show per store in which stage undelivered orders are stuck, for how long, and what they are worth."""
-    waits = _waits(open_star(spark, source).orders_with("store_code"), period, "store_code", "net_value")
+    star = open_star(spark, source)
+    open_waits = _waits(star.orders, period, "*").where(F.col("until") > period.as_of)
     days = F.datediff(F.lit(period.as_of), "since")
+    measures = {"orders": F.count("*"), "value": F.sum("net_value"), "days": F.sum(days), "longest": F.max(days)}
     return (
-        waits.where(F.col("until") > period.as_of)
+        star.over(open_waits)
+        .partial_totals(["store_code"], ["stage"], measures)
         .fillna({"store_code": UNKNOWN_CODE})
         .groupBy("store_code", "stage")
         .agg(
-            F.count("*").alias("open_orders"),
-            F.sum("net_value").alias("open_value"),
-            ratio(F.sum(days), F.count("*"), 12, 1).alias("avg_wait_days"),
-            F.max(days).alias("max_wait_days"),
+            F.sum("orders").alias("open_orders"),
+            F.sum("value").alias("open_value"),
+            ratio(F.sum("days"), F.sum("orders"), 12, 1).alias("avg_wait_days"),
+            F.max("longest").alias("max_wait_days"),
         )
+        .withColumn("open_value", money("open_value"))
     )
 
 

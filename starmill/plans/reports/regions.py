@@ -73,8 +73,7 @@ def order_region_allocation(spark: SparkSession, source: str) -> DataFrame:
     star = open_star(spark, source)
     links = lookup(star.service_links, star.regions.select("region_code", "region_name"), "region_code")
     allocated_value = (F.col("net_value") * F.col("weight")).alias("allocated_value")
-    orders = star.orders_with("store_code").select("order_no", "store_code", "net_value")
-    return lookup(orders, links, "store_code", "inner").select(
+    return star.orders_joined(links, "inner").select(
         "order_no", "store_code", "region_code", "region_name", "weight", "net_value", allocated_value
     )
 

@@ -1,12 +1,14 @@
 """What brings in the revenue? Shares by category, channel and tier, trends and outliers."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.exact import percent
 from starmill.functions.text import fold
 from starmill.operators.ordering import exact_percentiles, rank_descending, top_per_group
-from starmill.operators.summaries import money, roll_up, share_of_total, summarize
+from starmill.operators.summaries import money, named, roll_up, share_of_total, summarize
 from starmill.operators.versions import as_of
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.warehouse.star import open_star
@@ -73,29 +75,26 @@ def top_category_per_size(spark: SparkSession, source: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
     """Orders, items and revenue by month, store size, category and channel, with all subtotals.
 
-    A distinct count in a cube would shuffle every order sixteen times. But an order that lies in a
-    single cell can simply be added up, so only the few whose copies disagree keep their number.
+    A distinct count in a cube would shuffle every order sixteen times. Here one shuffle finds both each
+    cell's totals and the set of cells that each order's rows lie in. Orders with the same set are then
+    counted together, once for every subtotal that the set touches.
     """
-    cell = ["order_month", "store_size", "category", "channel"]
+    dimensions = ["order_month", "store_size", "category", "channel"]
     measures = {"order_count": F.count("*"), "items_sold": F.sum("item_count"), **revenue()}
-    per_order = summarize(open_star(spark, source).orders_with("store_size"), ["order_no", *cell], measures)
-    in_one_cell = F.count("*").over(Window.partitionBy("order_no")) == 1
-    marked = per_order.withColumns(
-        {"single_orders": in_one_cell.cast("int"), "split_order": F.when(~in_one_cell, F.col("order_no"))}
-    )
-    additive = [*measures, "single_orders"]
-    cube = (
-        roll_up(marked, [*cell, "split_order"], additive)
-        .cube(*cell)
-        .agg(*(F.sum(name).alias(name) for name in additive), F.count_distinct("split_order").alias("split_orders"))
-    )
-    return cube.fillna(ALL, cell).select(
-        *cell,
-        "order_count",
-        (F.col("single_orders") + F.col("split_orders")).alias("distinct_orders"),
-        "items_sold",
-        money("revenue"),
+    orders = open_star(spark, source).orders_with("store_size").withColumn("cell", F.struct(*dimensions))
+    grouped = orders.groupingSets([["order_no"], ["cell"]], "order_no", "cell").agg(
+        (F.grouping("cell") == 1).alias("is_order"), F.collect_set("cell").alias("cells"), *named(measures)
     )
+    of_cells = {name: F.sum(F.when(~F.col("is_order"), F.col(name))) for name in measures}
+    by_cells = summarize(grouped, ["cells"], {"distinct_orders": F.count_if("is_order"), **of_cells})
+
+    def subtotals(cell: Column) -> Column:
+        choices = ([cell[name].alias(name), F.lit(ALL).alias(name)] for name in dimensions)
+        return F.array(*(F.struct(*fields) for fields in product(*choices)))
+
+    touched = F.inline(F.array_distinct(F.flatten(F.transform("cells", subtotals))))
+    cube = roll_up(by_cells.select("*", touched), dimensions, ["distinct_orders", *measures])
+    return cube.select(*dimensions, "order_count", "distinct_orders", "items_sold", money("revenue"))
 
 
 def store_monthly_trend(spark: SparkSession, source: str) -> DataFrame:

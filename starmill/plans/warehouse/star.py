@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from starmill.operators.dimensions import calendar, with_unknown_member
 from starmill.operators.joins import attach, lookup
 from starmill.operators.summaries import Measures, roll_up, summarize
 from starmill.plans.intake.orders import clean_orders
-from starmill.plans.intake.store_names import resolve_stores, store_directory, totals_by_spelling
+from starmill.plans.intake.store_names import resolve_stores, store_directory, totals_by_spelling, with_match_key
 from starmill.plans.warehouse import dimensions
 from starmill.plans.warehouse.history import store_versions
 from starmill.plans.warehouse.schema import DIM_STORE, DIM_STORE_HISTORY, Warehouse
+from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
 from starmill.vocabulary import Period
 
@@ -44,13 +46,27 @@ class Star(ABC):
         """Every order with the named columns of its store."""
         return self._name_unknown_store(self._orders_with(store_columns), store_columns)
 
+    def orders_joined(self, per_store: DataFrame, how: str) -> DataFrame:
+        """The orders joined, left or inner, to a table with a few rows per `store_code`.
+
+        That table is first attached to whatever identifies an order's store, so the orders are joined once.
+        """
+        orders, stores, key = self._store_references()
+        return lookup(orders, materialize(lookup(stores, per_store, "store_code", "inner")), key, how)
+
+    def over(self, rows: DataFrame) -> "Star":
+        """The same star with rows derived from its orders in their place, such as only the open ones."""
+        star = copy(self)
+        star.orders = rows
+        return star
+
     def totals(self, by: Sequence[str], measures: Measures) -> DataFrame:
         """Additive measures of the orders by any order and store columns, aggregated before any join."""
         store_columns = [name for name in by if name in DIM_STORE.columns]
         if not store_columns:
             return summarize(self.orders, by, measures)
         order_columns = [name for name in by if name not in store_columns]
-        partial_totals = self._partial_totals(store_columns, order_columns, measures)
+        partial_totals = self.partial_totals(store_columns, order_columns, measures)
         return roll_up(self._name_unknown_store(partial_totals, store_columns), by, measures)
 
     def store_totals(self, by: Sequence[str], measures: Measures) -> DataFrame:
@@ -65,12 +81,16 @@ class Star(ABC):
     def calendar(self, period: Period) -> DataFrame:
         """The calendar with its unknown member: the stored one, or else one made for `period`."""
 
+    @abstractmethod
+    def _store_references(self) -> tuple[DataFrame, DataFrame, str]:
+        """The orders, a table that gives their `store_code`, and the column on which the two join."""
+
     @abstractmethod
     def _orders_with(self, store_columns: Sequence[str]) -> DataFrame:
         """Orders with the store columns, which are null for the unknown store."""
 
     @abstractmethod
-    def _partial_totals(self, store_columns: Sequence[str], by: Sequence[str], measures: Measures) -> DataFrame:
+    def partial_totals(self, store_columns: Sequence[str], by: Sequence[str], measures: Measures) -> DataFrame:
         """Totals at some level no coarser than store and `by`, with the store columns attached."""
 
     @staticmethod
@@ -114,10 +134,13 @@ class StagedStar(Star):
         columns = dict.fromkeys(["match_key", "store_code", *store_columns])
         return store_directory(self.stores.select(*columns), self.staging.aliases)
 
+    def _store_references(self) -> tuple[DataFrame, DataFrame, str]:
+        return with_match_key(self.orders), self._directory([]).drop("matched_by"), "match_key"
+
     def _orders_with(self, store_columns: Sequence[str]) -> DataFrame:
         return resolve_stores(self.orders, self._directory(store_columns))
 
-    def _partial_totals(self, store_columns: Sequence[str], by: Sequence[str], measures: Measures) -> DataFrame:
+    def partial_totals(self, store_columns: Sequence[str], by: Sequence[str], measures: Measures) -> DataFrame:
         return totals_by_spelling(self.orders, self._directory(store_columns), by, measures)
 
 
@@ -151,10 +174,13 @@ class StoredStar(Star):
     def calendar(self, period: Period) -> DataFrame:
         return self.warehouse.dim_date.read()
 
+    def _store_references(self) -> tuple[DataFrame, DataFrame, str]:
+        return self.orders, self.stores.select("store_key", "store_code"), "store_key"
+
     def _orders_with(self, store_columns: Sequence[str]) -> DataFrame:
         return lookup(self.orders, self.stores.select("store_key", *store_columns), "store_key")
 
-    def _partial_totals(self, store_columns: Sequence[str], by: Sequence[str], measures: Measures) -> DataFrame:
+    def partial_totals(self, store_columns: Sequence[str], by: Sequence[str], measures: Measures) -> DataFrame:
         by_store = summarize(self.orders, ["store_key", *by], measures)
         return attach(by_store, self.stores.select("store_key", *store_columns), "store_key")
 

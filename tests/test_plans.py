@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from starmill import jobs
+from starmill.operators import joins
 from starmill.plans.warehouse.dimensions import load_categories, load_stores
 from starmill.plans.warehouse.fact import as_extracted, fact_rows
 from starmill.plans.warehouse.schema import FACT_ORDER, Warehouse
@@ -58,6 +60,34 @@ def test_nothing_that_grows_is_broadcast_beyond_the_threshold(spark, sample, job
     assert all("_key_hash" in line for line in joins)
 
 
+def steps_after_order_scan(plan: str) -> list[str]:
+    """The operators that the rows of the one order scan pass through, in turn."""
+    lines = plan.splitlines()
+    (scan,) = order_scans(plan)
+    steps, depth = [], len(scan)
+    for line in reversed(lines[: lines.index(scan) + 1]):
+        step = line.lstrip(" :+-")
+        if len(line) - len(step) < depth:
+            steps.append(step)
+            depth = len(line) - len(step)
+    return steps
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(jobs.order_region_allocation, 1), (jobs.lead_time_model, 1), (jobs.revenue_cube, 2), (jobs.open_order_aging, 0)],
+)
+def test_single_orders_are_shuffled_no_more_often_than_needed(spark, sample, monkeypatch, job, expected):
+    probed, find_hot_keys = [], joins._hot_keys
+    monkeypatch.setattr(joins, "_hot_keys", lambda rows, keys: probed.append(rows) or find_hot_keys(rows, keys))
+    with session_settings(spark, AS_IF_LARGE):
+        steps = steps_after_order_scan(final_plan(job(spark, sample)))
+        probes = [rows._jdf.queryExecution().sparkPlan().toString() for rows in probed]
+    per_order = takewhile(lambda step: "Aggregate" not in step or "=[order_no" in step, steps)
+    assert sum(step.startswith("Exchange") for step in per_order) == expected
+    assert not any(order_scans(plan) and "Join" in plan for plan in probes)
+
+
 def test_the_fact_loads_generated_methods_are_small_enough_to_be_compiled(spark, sample, capsys):
     staging, warehouse = Staging(spark, sample), Warehouse(spark)
     load_stores(staging, warehouse)
