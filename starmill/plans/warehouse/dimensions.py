@@ -211,7 +211,7 @@ def dim_store_load(spark: SparkSession, source: str, target: str | None = None)
 
 
 def dim_category_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the category dimension, which has one row per spelling, and return it. A stored fact must then be reloaded."""
+    """Load the category dimension, with one row per spelling, and return it. A stored fact must then be reloaded."""
     warehouse = Warehouse(spark, target)
     load_categories(Staging(spark, source), warehouse)
     return warehouse.dim_category.read()

@@ -23,6 +23,7 @@ from starmill.operators.summaries import union_all
 from starmill.operators.versions import first_per_key, last_per_key
 from starmill.plans.intake.files import split_order_lines
 from starmill.plans.warehouse.dimensions import (
+    date_roles,
     describe_categories,
     describe_stores,
     known_members,

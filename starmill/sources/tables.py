@@ -174,8 +174,9 @@ class StoredTable:
         return [int(name.removesuffix(_PUBLISHED)) for name in self._changes.names() if name.endswith(_PUBLISHED)]
 
     def _scan_changes(self, numbers: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.layout.schema}, change_no bigint").option("basePath", self._changes.path)
-        return reader.parquet(*((self._changes / f"change_no={number}").path for number in numbers))
+        folders = [(self._changes / f"change_no={number}").path for number in numbers]
+        reader = self.spark.read.schema(f"{self.layout.schema}, change_no bigint")
+        return reader.option("basePath", self._changes.path).parquet(*folders)
 
     def _with_changes(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows of the table and of its changes that no later change replaces."""

@@ -25,7 +25,7 @@ def source(request):
 
 def test_kept_and_dropped_rows_are_exactly_the_input(spark, awkward, tmp_path):
     jobs.order_deduplicate(spark, awkward, str(tmp_path))
-    dropped = Counter({row[:-1]: row[-1] for row in tuples(spark.read.parquet(f"{tmp_path}/dropped_order.parquet"))})
+    dropped = bag(spark.read.parquet(f"{tmp_path}/dropped_order.parquet"))
     assert bag(Staging(spark, tmp_path).orders) + dropped == bag(Staging(spark, awkward).orders)
 
 
