@@ -1,8 +1,9 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from good text and one from bad. A text's margin is the number of bytes that the good
-dictionary saves over the bad one, per byte of text. A logistic curve, fitted on labelled texts that neither
-dictionary has seen, turns the margin into the probability that the text is good.
+dictionary saves over the bad one, per byte of text. A very short text hardly compresses with either, so its margin
+is drawn towards the typical one. A logistic curve, fitted on labelled texts that neither dictionary has seen,
+turns the margin into the probability that the text is good.
 """
 
 from collections.abc import Iterable
@@ -21,47 +22,39 @@ from starmill.operators.joins import lookup
 BAD, GOOD = 0, 1
 
 # Texts are compressed in separate blocks, or a long one would soon serve as its own dictionary.
-_BLOCK_BYTES = 256
+_BLOCK_BYTES = 512
 _LEVEL = 3
 
+# Each text is measured as if it had this many more bytes of the typical margin.
+_PRIOR_BYTES = 128
+
 # Weak normal priors on the slope and the intercept, which keep them finite if the margins separate the labels.
 _PRIOR_SPREADS = (200, 5)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the line that maps a margin to log-odds."""
+    """The two dictionaries, the typical margin, and the line that maps a margin to log-odds."""
 
     bad: bytes
     good: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
-
-
-def compression_margin(model: QualityModel) -> Column:
-    """The margin of the whole `text`; 0 if it is null or empty."""
-
-    def margins(texts: pa.Array) -> pa.Array:
-        bad, good = (_compressor(dictionary).compress for dictionary in (model.bad, model.good))
-
-        def margin(text: bytes) -> float:
-            return sum(len(bad(block)) - len(good(block)) for block in _blocks(text)) / max(len(text), 1)
-
-        return pa.array([margin(text.as_py()) for text in texts], pa.float64())
-
-    return F.arrow_udf(margins, "double")(text_bytes())
+    typical_margin: float
+    slope: float
+    intercept: float
 
 
 def quality_score(model: QualityModel) -> Column:
-    """The probability that the `text` is good. A null or empty text is scored like one with margin 0."""
-    return (1 + F.tanh((model.slope * compression_margin(model) + model.intercept) / 2)) / 2
+    """The probability that the whole `text` is good. A null or empty text is scored like one with margin 0."""
+    size = F.length(text_bytes())
+    margin = _margin(_saved_bytes(model.bad, model.good), size, model.typical_margin)
+    return (1 + F.tanh((model.slope * F.when(size > 0, margin).otherwise(0) + model.intercept) / 2)) / 2
 
 
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 1500,
-    blocks_per_row: int = 16,
+    blocks_per_row: int = 8,
     dictionary_bytes: int = 32 << 10,
 ) -> QualityModel:
     """Learn from the documents to which `labels` (`doc_id`, `quality`) gives a 0 or a 1.
@@ -95,9 +88,22 @@ def fit_quality_model(
         for label in (BAD, GOOD)
     )
 
-    unseen = sample.where("turn % 3 = 0").select("quality", compression_margin(QualityModel(bad, good)))
-    class_sizes = dict(marks.groupBy("quality").count().collect())
-    return QualityModel(bad, good, *_calibrate(sorted(unseen.collect()), class_sizes))
+    unseen = sample.where("turn % 3 = 0 AND length(text) > 0")
+    examples = sorted(unseen.select("quality", _saved_bytes(bad, good), F.length("text")).collect())
+    return QualityModel(bad, good, *_calibrate(examples, dict(marks.groupBy("quality").count().collect())))
+
+
+def _saved_bytes(bad: bytes, good: bytes) -> Column:
+    def saved(texts: pa.Array) -> pa.Array:
+        as_bad, as_good = _compressor(bad).compress, _compressor(good).compress
+        savings = [sum(len(as_bad(block)) - len(as_good(block)) for block in _blocks(text.as_py())) for text in texts]
+        return pa.array(savings, pa.int64())
+
+    return F.arrow_udf(saved, "bigint")(text_bytes())
+
+
+def _margin(saved: Column | np.ndarray, size: Column | np.ndarray, typical: float) -> Column | np.ndarray:
+    return (saved + typical * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
 def _blocks(text: bytes) -> Iterable[bytes]:
@@ -116,10 +122,11 @@ def _dictionary(blocks: list[bytes], size: int) -> bytes:
         return b"".join(blocks)[:size]
 
 
-def _calibrate(examples: list[tuple[int, float]], class_sizes: dict[int, int]) -> tuple[float, float]:
-    """A logistic regression on the margin, shifted from the sample's share of good texts to that of all labels."""
-    labels, margins = np.array(examples, float).reshape(-1, 2).T
-    inputs = np.column_stack([margins, np.ones(len(margins))])
+def _calibrate(examples: list[tuple[int, int, int]], class_sizes: dict[int, int]) -> tuple[float, float, float]:
+    """The typical margin, and a logistic regression that is shifted from the sample's odds to those of all labels."""
+    labels, saved, sizes = np.array(examples, float).reshape(-1, 3).T
+    typical = float(np.median(saved / sizes)) if examples else 0.0
+    inputs = np.column_stack([_margin(saved, sizes, typical), np.ones(len(examples))])
     penalty = np.diag(np.power(_PRIOR_SPREADS, -2.0))
     line = np.zeros(2)
     for _ in range(50):
@@ -129,4 +136,4 @@ def _calibrate(examples: list[tuple[int, float]], class_sizes: dict[int, int]) -
 
     odds = (class_sizes.get(GOOD, 0) + 1) / (class_sizes.get(BAD, 0) + 1)
     sample_odds = (labels.sum() + 1) / ((1 - labels).sum() + 1)
-    return float(line[0]), float(line[1] + np.log(odds / sample_odds))
+    return typical, float(line[0]), float(line[1] + np.log(odds / sample_odds))
