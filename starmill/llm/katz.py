@@ -121,10 +121,11 @@ class KatzModel:
     def extended(self, corpus: TokenBlocks) -> "KatzModel":
         """The model of the next higher order. Its backoff weights depend on this one's probabilities."""
         order, sharding = len(self.levels) + 2, self.sharding
+        per_block = corpus.blocks.mapInArrow(
+            partial(_count_block, sharding, order), "shard bigint, grams binary, counts binary"
+        )
         counts = store(
-            corpus.blocks.mapInArrow(partial(_count_block, sharding, order), "shard bigint, grams binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(
+            per_block.groupBy("shard").applyInArrow(
                 lambda packets: _count_shard(sharding, order, packets),
                 "shard bigint, grams binary, counts binary, tallies array<bigint>",
             )

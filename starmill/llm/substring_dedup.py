@@ -173,7 +173,8 @@ def _find_originals(window: int, fragments: Batches) -> Batches:
 def _cut_out(window: int, batches: Batches) -> Batches:
     for batch in portions(batches, _SCAN_BYTES):
         texts = batch["text"].to_pylist()
-        removed = list(map(partial(_removed_spans, window), from_list(batch["suspects"]), from_list(batch["originals"])))
+        runs = zip(from_list(batch["suspects"]), from_list(batch["originals"]))
+        removed = [_removed_spans(window, suspects, originals) for suspects, originals in runs]
         yield _extend(
             batch.select(["doc_id"]),
             n_bytes=[len(text) for text in texts],

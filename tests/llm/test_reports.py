@@ -10,7 +10,10 @@ from starmill.llm import reports
 from tests.llm.support import odd_rows, prose, rows_of, sample_rows, table
 from tests.llm.test_decontamination import ITEMS
 
-STATEMENTS = {reports.exact_copies: reports.EXACT_COPIES_SQL, reports.benchmark_overlaps: reports.BENCHMARK_OVERLAPS_SQL}
+STATEMENTS = {
+    reports.exact_copies: reports.EXACT_COPIES_SQL,
+    reports.benchmark_overlaps: reports.BENCHMARK_OVERLAPS_SQL,
+}
 
 JOBS = [
     *STATEMENTS,

@@ -33,7 +33,7 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     prints = [(doc, plain_fingerprint(text)) for doc, text, *_ in rows]
     distinct = {value for _, value in prints}
     members = components(distinct, near_pairs(distinct))
-    reached = {value: [doc for doc, other in prints if other in members[value] and doc is not None] for value in distinct}
+    reached = {value: {doc for doc, other in prints if other in members[value]} - {None} for value in distinct}
     return [(doc, value, min(reached[value], default=None)) for doc, value in prints]
 
 
