@@ -1,12 +1,12 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a round of duels between all its contenders, and each duel is a linear support vector machine on
-hashed character n-grams. Close relatives thus get machines that need only tell them apart.
+All decisions are made by linear support vector machines on hashed character n-grams. Each family has one
+against the rest. Within a family each pair of languages has one, which need only tell these close relatives apart.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
+from math import inf, tanh
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +37,7 @@ _LONGEST_GRAM = 4
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # With at most this many machines, the model that is sent to every task stays within 128 MB.
-_MAX_DUELS = 2048
+_MAX_MACHINES = 2048
 
 # Besides each sampled text, a machine learns from an excerpt this long, which prepares it for short texts.
 _EXCERPT_BYTES = 40
@@ -46,38 +46,38 @@ _EXCERPT_BYTES = 40
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
-class Contest(NamedTuple):
-    """Contenders, and a row of weights for each pair of them. A positive margin favours the pair's first."""
+class Family(NamedTuple):
+    """Related languages, and a row of weights for each pair of them. A positive margin favours the pair's first."""
 
-    names: list[str]
+    name: str
+    languages: list[str]
     weights: np.ndarray
 
-    def winner(self, features: np.ndarray) -> tuple[str, float]:
-        """The contender with the most wins and its narrowest margin, which also settles ties."""
-        if len(self.names) == 1:
-            return self.names[0], np.inf
-        results = {name: [] for name in self.names}
-        for (first, second), margin in zip(combinations(self.names, 2), (self.weights @ features).tolist()):
+    def best_language(self, features: np.ndarray) -> tuple[str, float]:
+        """The language that wins the most pairs, and its narrowest margin, which also settles ties."""
+        results = {language: [] for language in self.languages}
+        for (first, second), margin in zip(combinations(self.languages, 2), (self.weights @ features).tolist()):
             results[first].append(margin)
             results[second].append(-margin)
-        best = max(results, key=lambda name: (sum(margin > 0 for margin in results[name]), min(results[name])))
-        return best, min(results[best])
+        records = {name: (sum(m > 0 for m in margins), min(margins, default=inf)) for name, margins in results.items()}
+        best = max(records, key=records.get)
+        return best, records[best][1]
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The contest between the families, and one within each."""
+class LanguageModel(NamedTuple):
+    """The families, and a row of weights for each against the rest."""
 
-    families: Contest
-    languages: dict[str, Contest]
+    families: list[Family]
+    weights: np.ndarray
 
     def predict(self, text: bytes) -> tuple[str, float]:
-        if not self.languages or not _has_letter(text):
+        if not self.families or not _has_letter(text):
             return UNDETERMINED, 0.0
         features = _features(text)
-        family, family_margin = self.families.winner(features)
-        language, margin = self.languages[family].winner(features)
-        return language, (1 + np.tanh(2 * min(family_margin, margin))) / 2
+        margins = np.append(self.weights @ features, -inf)
+        runner_up, best = np.argsort(margins)[-2:]
+        language, margin = self.families[best].best_language(features)
+        return language, (1 + tanh(min(margins[best] - margins[runner_up], 2 * margin))) / 2
 
 
 def fit_language_model(
@@ -90,19 +90,17 @@ def fit_language_model(
     sample = store(sample_per_class(docs.select(F.col("lang").cast("string"), text_bytes()), "lang", rows_per_class))
     family_of = {language: family for family, members in families.items() for language in members}
     members: dict[str, list[str]] = {}
-    for (language,) in sample.select("lang").distinct().orderBy("lang").take(_MAX_DUELS):
+    for (language,) in sample.select("lang").distinct().orderBy("lang").take(_MAX_MACHINES + 1):
         members.setdefault(family_of.get(language, language), []).append(language)
 
-    contests = [list(members.values()), *([[language] for language in family] for family in members.values())]
-    if sum(len(sides) * (len(sides) - 1) // 2 for sides in contests) > _MAX_DUELS:
-        raise ValueError(f"more than {_MAX_DUELS} machines would be needed; group the languages into families")
-    duels = [duel for sides in contests for duel in combinations(sides, 2)]
-    trained = iter(_train_duels(sample, duels, rows_per_class))
-
-    def contest(names: list[str]) -> Contest:
-        return Contest(names, np.array([next(trained) for _ in combinations(names, 2)]))
-
-    return LanguageModel(contest(list(members)), {family: contest(names) for family, names in members.items()})
+    pairs = [[([first], [second]) for first, second in combinations(own, 2)] for own in members.values()]
+    borders = np.cumsum([len(members), *map(len, pairs)])
+    if borders[-1] > _MAX_MACHINES:
+        raise ValueError(f"more than {_MAX_MACHINES} machines would be needed; use fewer languages or smaller families")
+    languages = set(chain(*members.values()))
+    against_rest = [(own, sorted(languages.difference(own))) for own in members.values()]
+    weights, *within = np.split(_train_duels(sample, list(chain(against_rest, *pairs)), rows_per_class), borders[:-1])
+    return LanguageModel(list(map(Family, members, members.values(), within)), weights)
 
 
 def predicted_language(model: LanguageModel) -> Column:
@@ -125,7 +123,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
 
     def accept(texts: pa.Array) -> pa.Array:
-        if not model.languages:
+        if not model.families:
             return pa.array([_has_letter(text.as_py()) for text in texts], pa.bool_())
         predictions = (model.predict(text.as_py()) for text in texts)
         return pa.array([lang != UNDETERMINED and score >= min_score for lang, score in predictions], pa.bool_())
@@ -149,10 +147,11 @@ def _features(text: bytes) -> np.ndarray:
     return np.sqrt(counts / max(len(slots), 1))
 
 
-def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], rows_per_side: int) -> list[np.ndarray]:
-    """The weights for each pair of sides. The languages of a side share its rows equally."""
+def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], rows_per_side: int) -> np.ndarray:
+    """A row of weights for each pair of sides. The languages of a side share its rows equally."""
+    machines = np.zeros((len(duels), 1 << _FEATURE_BITS), np.float32)
     if not duels:
-        return []
+        return machines
     seats = [
         {"lang": language, "duel": number, "sign": sign, "rows": max(1, rows_per_side // len(side))}
         for number, sides in enumerate(duels)
@@ -173,7 +172,9 @@ def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], ro
         .groupBy("duel")
         .applyInArrow(train, "duel bigint, weights binary")
     )
-    return [np.frombuffer(weights, np.float32) for _, weights in sorted(trained.collect())]
+    for duel, weights in trained.collect():
+        machines[duel] = np.frombuffer(weights, np.float32)
+    return machines
 
 
 def _examples(texts: list[bytes], signs: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

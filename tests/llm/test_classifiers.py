@@ -23,7 +23,7 @@ def test_languages_of_held_out_sample_documents(spark, larger_sample):
 def test_close_relatives_are_told_apart_within_their_family(spark):
     rows = [(doc, prose(doc, 40, ALPHABETS[lang]), lang) for doc, lang in enumerate([*ALPHABETS] * 40)]
     model = fit_language_model(corpus(spark, rows[:180]))
-    members = {family: contest.names for family, contest in model.languages.items()}
+    members = {family.name: family.languages for family in model.families}
     assert members == {"Germanic": ["da", "sv"], "Romance": ["es", "it", "pt"], "xx": ["xx"]}
     assert [model.predict(text.upper().encode())[0] for _, text, _ in rows[180:]] == [row[2] for row in rows[180:]]
 
@@ -31,6 +31,13 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     assert rows_of(keep_identified(corpus(spark, rows[180:] + strange), model)) == rows_of(corpus(spark, rows[180:]))
 
 
+def test_a_hundred_unrelated_languages(spark):
+    scripts = ["".join(chr(0x4E00 + 8 * language + letter) for letter in range(8)) for language in range(100)]
+    rows = [(doc, prose(doc, 30, scripts[doc % 100]), f"x{doc % 100}") for doc in range(500)]
+    model = fit_language_model(corpus(spark, rows[:400]), rows_per_class=100)
+    assert [model.predict(text.encode())[0] for _, text, _ in rows[400:]] == [row[2] for row in rows[400:]]
+
+
 def test_languages_of_odd_rows(spark):
     docs = corpus(spark, odd_rows())
     found = docs.select("doc_id", predicted_language(fit_language_model(docs))).collect()
