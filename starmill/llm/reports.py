@@ -165,3 +165,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, and its group under links of at most four bits."""
     groups = SimHash(shingle_words=4, max_distance=4).groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+REPORTS = (
+    source_mix,
+    token_counts,
+    exact_copies,
+    quality_scores,
+    repeated_passages,
+    benchmark_overlaps,
+    text_probabilities,
+    document_languages,
+    near_copies,
+)

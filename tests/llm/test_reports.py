@@ -7,26 +7,17 @@ import pytest
 
 import corpus_pipeline
 from starmill.llm import reports
+from starmill.llm.__main__ import main
+from starmill.session import session_settings
 from tests.llm.support import odd_rows, prose, rows_of, sample_rows, table
 from tests.llm.test_decontamination import ITEMS
+from tests.support import AS_IF_LARGE, bag
 
 STATEMENTS = {
     reports.exact_copies: reports.EXACT_COPIES_SQL,
     reports.benchmark_overlaps: reports.BENCHMARK_OVERLAPS_SQL,
 }
 
-JOBS = [
-    *STATEMENTS,
-    reports.source_mix,
-    reports.token_counts,
-    reports.quality_scores,
-    reports.repeated_passages,
-    reports.text_probabilities,
-    reports.document_languages,
-    reports.near_copies,
-    corpus_pipeline.run,
-]
-
 
 def write_tables(folder, documents: list[tuple], items: list[tuple]) -> str:
     pq.write_table(table(documents), folder / "documents.parquet")
@@ -45,11 +36,27 @@ def test_reports_match_their_sql(spark, sample, tmp_path, report, tables):
         assert rows_of(report(spark, folder)) == Counter(database.execute(STATEMENTS[report]).fetchall())
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*reports.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, [], [])).collect() == []
 
 
+@pytest.mark.parametrize("report", reports.REPORTS)
+def test_results_do_not_depend_on_batches_partitions_or_broadcasts(spark, tmp_path, report):
+    hot = [(100 + doc, prose(0, 40), "en", "a") for doc in range(40)]
+    folder = write_tables(tmp_path, odd_rows() + hot, ITEMS)
+    expected = bag(report(spark, folder))
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, AS_IF_LARGE | settings):
+        assert bag(report(spark, folder)) == expected
+    assert expected.total() == len(odd_rows() + hot)
+
+
+def test_the_command_line_saves_a_report(spark, sample, tmp_path):
+    main(["exact_copies", sample, f"{tmp_path}/copies"])
+    assert spark.read.parquet(f"{tmp_path}/copies").count() == len(sample_rows(sample))
+
+
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_path):
     clean = [(doc, prose(doc, 2000), "en", "ab"[doc % 2]) for doc in range(12)]
     question = prose(99, 15)
