@@ -88,6 +88,8 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
 
 def load_fact_with_dimensions(staging: Staging, warehouse: Warehouse) -> None:
     staging.require(STG_ORDER, STG_STORE, STORE_ALIAS)
+    # Marked here, so that the two loads do not both try to.
+    warehouse.fact.mark_stale()
     run_together(staging.spark, [partial(load, staging, warehouse) for load in (load_stores, load_categories)])
     load_fact(staging, warehouse)
 

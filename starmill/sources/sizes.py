@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The total size of the files and literal rows that `rows` is computed from.
+    """The total size of the files and literal rows that `rows` is computed from, each counted once.
 
     Spark's estimate for a derived table multiplies the sides of every join and is useless as a
     bound. The size of the sources does bound any table that does not multiply their rows.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(source.computeStats().sizeInBytes()) for source in sources.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -103,7 +103,7 @@ class StoredTable:
     def mark_stale(self) -> None:
         """Refuse to read the table, if there is one, until it is replaced. Its files stay as they are."""
         self.recover()
-        if self.exists():
+        if self.exists() and not (self.folder / _STALE).exists():
             (self.folder / _STALE).write_text()
 
     def recreate(self) -> None:

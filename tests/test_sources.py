@@ -17,7 +17,7 @@ from starmill.session import session_settings
 from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
 from starmill.sources.scratch import materialize, scratch_folder, temporary_scratch
-from starmill.sources.sizes import fits_broadcast
+from starmill.sources.sizes import fits_broadcast, source_bytes
 from starmill.sources.staging import Staging
 from starmill.sources.tables import StoredTable, Table, UnfinishedOutput
 from tests.support import AS_IF_LARGE, Crash, bag, contents, crash_on, files_in, final_plan, frame, tuples
@@ -213,11 +213,12 @@ def test_a_batch_is_added_once_and_emptied_groups_vanish(spark, tmp_path):
     assert tuples(totals.read(), "k", "n") == [("b", 3)]
 
 
-def test_the_broadcast_check_counts_every_source(spark, sample):
+def test_the_broadcast_check_counts_every_source_once(spark, sample):
     staging = Staging(spark, sample)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert fits_broadcast(staging.stores.join(staging.aliases, "store_name"))
         assert not fits_broadcast(staging.stores.join(staging.orders, "store_name"))
+    assert source_bytes(staging.stores.join(staging.stores, "store_name")) == source_bytes(staging.stores)
 
 
 def test_temporary_scratch_discards_only_what_was_made_within_it(spark):
