@@ -9,28 +9,30 @@ No task holds more than one block of tokens or one shard of a table. A block ask
 distinct n-grams, and then follows the recursion for each of its tokens.
 """
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import starmap
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.ngram_shards import Sharding, distinct_rows, find_rows
-from starmill.llm.ragged import from_binary, offsets_of, to_binary
-from starmill.llm.storage import store
+from starmill.llm.ragged import Batches, from_binary, offsets_of, to_binary
+from starmill.llm.storage import store, write_table
 from starmill.llm.token_blocks import FIRST_WORD, TokenBlocks, each_row, ngrams, pack, unpack
 from starmill.operators.summaries import union_all
+from starmill.sources.location import Location
 
 # Counts above this are taken as reliable and are not discounted.
 RELIABLE_COUNT = 5
 
 _TOKENS_PER_SHARD = 1_500_000
-
-Batches = Iterator[pa.RecordBatch]
+_DESCRIPTION = "model.json"
 
 
 def good_turing_losses(tallies: np.ndarray) -> np.ndarray:
@@ -89,8 +91,9 @@ class Level:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The unigrams, and a level for each order from 2 on."""
+    """The vocabulary with its unigram counts, and a level for each order from 2 on."""
 
+    vocabulary: DataFrame
     unigrams: Unigrams
     sharding: Sharding
     levels: tuple[Level, ...] = ()
@@ -99,7 +102,8 @@ class KatzModel:
         """One row per document of a corpus that is encoded with the model's vocabulary, repeated ones included.
 
         `score` is the log10 probability of its `n_tokens`, of which `n_known` are in the vocabulary. For
-        comparison, `base_score` is the same under add-one smoothed word counts.
+        comparison, `base_score` is the same under add-one smoothed word counts. A null or empty text has only
+        its end token, texts of any length are scored whole, and an empty corpus gives no rows.
         """
         order, unigrams = len(self.levels) + 1, self.unigrams
 
@@ -142,6 +146,16 @@ class KatzModel:
         )
         return replace(self, levels=(*self.levels, Level(order, counts, _weigh(sums, sharding.shards), losses)))
 
+    def save(self, folder: str) -> None:
+        """Copy the tables out of scratch space into a new folder, for `load_katz`."""
+        root = Location(self.vocabulary.sparkSession, folder)
+        write_table(self.vocabulary, root / "vocabulary")
+        for level in self.levels:
+            write_table(level.counts, root / f"counts/order={level.order}")
+            write_table(level.contexts, root / f"contexts/order={level.order}")
+        losses = [level.losses.tolist() for level in self.levels]
+        (root / _DESCRIPTION).write_text(json.dumps({"shards": self.sharding.shards, "losses": losses}))
+
     def _evaluate(
         self, blocks: DataFrame, n_grams: int, grams_of: Callable[[dict], np.ndarray], finish: Callable, schema: str
     ) -> DataFrame:
@@ -175,16 +189,32 @@ def fit_katz(corpus: TokenBlocks, order: int = 2) -> KatzModel:
 
     Each further order costs about as much again as the second, in time and in disk.
     """
-    steps = corpus.vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    unigrams = Unigrams(*(column.to_numpy() for column in steps.sort_by([("count", "descending")]).columns))
     tasks = int(corpus.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number_type = np.uint32 if unigrams.n_words + FIRST_WORD < 2**32 else np.int64
-    model = KatzModel(unigrams, Sharding(max(tasks, ceil(corpus.n_tokens / _TOKENS_PER_SHARD)), number_type))
+    model = _unigram_model(corpus.vocabulary, max(tasks, ceil(corpus.n_tokens / _TOKENS_PER_SHARD)))
     for _ in range(1, order):
         model = model.extended(corpus)
     return model
 
 
+def load_katz(spark: SparkSession, folder: str) -> KatzModel:
+    """A saved model. To score a corpus with it, encode that with the model's `vocabulary`."""
+    description = json.loads((Location(spark, folder) / _DESCRIPTION).read_text())
+
+    def level(order: int, losses: list[float]) -> Level:
+        counts, contexts = (spark.read.parquet(f"{folder}/{name}/order={order}") for name in ("counts", "contexts"))
+        return Level(order, counts, contexts, np.array(losses))
+
+    model = _unigram_model(spark.read.parquet(f"{folder}/vocabulary"), description["shards"])
+    return replace(model, levels=tuple(starmap(level, enumerate(description["losses"], start=2))))
+
+
+def _unigram_model(vocabulary: DataFrame, shards: int) -> KatzModel:
+    steps = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    unigrams = Unigrams(*(column.to_numpy() for column in steps.sort_by([("count", "descending")]).columns))
+    number_type = np.uint32 if unigrams.n_words + FIRST_WORD < 2**32 else np.int64
+    return KatzModel(vocabulary, unigrams, Sharding(shards, number_type))
+
+
 def _count_block(sharding: Sharding, order: int, batches: Batches) -> Batches:
     for block in each_row(batches):
         learned = np.repeat(block["learn"], block["lengths"])

@@ -1,6 +1,6 @@
 """Ragged arrays inside tasks: flat NumPy values with offsets, and their Arrow forms."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers."""
@@ -66,7 +68,7 @@ def from_list(array: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[start:end] for start, end in pairwise(offsets.tolist()))
 
 
-def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def portions(batches: Batches, size: int) -> Batches:
     """Cut batches into even portions of about `size` bytes of `text` at most, plus one row."""
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)

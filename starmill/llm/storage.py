@@ -14,13 +14,16 @@ _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within this block Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    """Within this block Spark frees a query's shuffle files when it ends, not at some later garbage collection.
+
+    The setting is the session's, so it also reaches queries of other threads. Their results are not affected.
+    """
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back. The shuffles that led to them take no more room."""
-    return _write(rows, scratch_folder(rows.sparkSession, "corpus"))
+    return write_table(rows, scratch_folder(rows.sparkSession, "corpus"))
 
 
 @contextmanager
@@ -28,12 +31,13 @@ def interim(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `store`, for rows that are needed only within a block."""
     folder = scratch_folder(rows.sparkSession, "corpus")
     try:
-        yield _write(rows, folder)
+        yield write_table(rows, folder)
     finally:
         folder.discard()
 
 
-def _write(rows: DataFrame, folder: Location) -> DataFrame:
+def write_table(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write `rows` into a new folder and read them back."""
     with releasing_shuffles(rows.sparkSession):
         rows.write.options(**_PARQUET).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

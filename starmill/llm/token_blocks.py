@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import doc_id, text_bytes
-from starmill.llm.ragged import portions, spread
+from starmill.llm.ragged import Batches, portions, spread
 from starmill.llm.storage import interim, releasing_shuffles, store
 from starmill.operators.joins import attach
 from starmill.operators.ordering import number_rows
@@ -91,7 +91,7 @@ def ngrams(block: dict, order: int) -> np.ndarray:
     return np.column_stack([*history, tokens])
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def each_row(batches: Batches) -> Iterator[dict]:
     return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.llm import katz
-from starmill.llm.katz import fit_katz, good_turing_losses
+from starmill.llm.katz import fit_katz, good_turing_losses, load_katz
 from starmill.llm.ngram_shards import Sharding, distinct_rows, find_rows
 from starmill.llm.reports import text_probabilities
 from starmill.llm.token_blocks import FIRST_WORD, encode_corpus
+from starmill.sources.scratch import temporary_scratch
 from tests.llm.support import corpus, odd_rows, sample_rows
 
 
@@ -88,7 +89,7 @@ def test_scores_equal_those_of_a_plain_model(spark, order):
     assert_scores(fit_katz(blocks, order).score(blocks), rows, learned, order)
 
 
-def test_every_context_is_normalized_and_other_corpora_can_be_scored(spark, monkeypatch):
+def test_every_context_is_normalized_and_a_saved_model_scores_other_corpora(spark, monkeypatch, tmp_path):
     rows = zipfian_rows(100)
     texts = [text for _, text in rows]
     probability = plain_katz(texts, 2)
@@ -96,11 +97,12 @@ def test_every_context_is_normalized_and_other_corpora_can_be_scored(spark, monk
     for context in tokens | {"<s>"}:
         assert sum(probability((context, token)) for token in tokens) == pytest.approx(1, abs=1e-12)
 
-    blocks = encode_corpus(corpus(spark, rows))
-    model = fit_katz(blocks)
+    with temporary_scratch():
+        fit_katz(encode_corpus(corpus(spark, rows))).save(str(tmp_path))
+    model = load_katz(spark, str(tmp_path))
     monkeypatch.setattr(katz, "_TOKENS_PER_SHARD", 1000)
     others = zipfian_rows(400)
-    encoded = encode_corpus(corpus(spark, others), vocabulary=blocks.vocabulary, block_bytes=4000)
+    encoded = encode_corpus(corpus(spark, others), vocabulary=model.vocabulary, block_bytes=4000)
     assert_scores(model.score(encoded), others, texts, 2)
 
 
