@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models.
 
 A corpus is a DataFrame with an integer `doc_id` and a `text`. Operators ignore its other columns, whatever
-their names, and filters hand them on unchanged. Nothing else in the library depends on this package.
+their names, and filters hand them on unchanged. Texts are always processed whole, so a task's memory grows
+with the longest one and with nothing else. The rest of the library does not depend on this package.
 """
 
 import sys

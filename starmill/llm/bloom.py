@@ -1,6 +1,5 @@
 """Bloom filters of 64-bit hashes, built by all tasks together and of a size that may be sent to each."""
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.ragged import from_list, run_starts, scramble
+from starmill.llm.ragged import Batches, from_list, run_starts, scramble
 
 MAX_FILTER_BYTES = 64 << 20
 
@@ -68,7 +67,7 @@ def _positions(hashes: np.ndarray, seed: np.uint64, size: int) -> np.ndarray:
     return (scramble(hashes.view(np.uint64) ^ seed) >> np.uint64(65 - size.bit_length())).view(np.int64)
 
 
-def _touched_bits(size: int, at_least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _touched_bits(size: int, at_least: int, batches: Batches) -> Batches:
     """Each batch's own filter in sparse form. No bit is listed more often than matters, however hot its hash."""
     for batch in batches:
         positions = [_positions(batch[0].to_numpy(), seed, size) for seed in _SEEDS]
@@ -79,7 +78,7 @@ def _touched_bits(size: int, at_least: int, batches: Iterator[pa.RecordBatch]) -
         yield pa.record_batch({"slice": slices[starts].astype(np.int32), "bits": lists})
 
 
-def _merge_slices(size: int, at_least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_slices(size: int, at_least: int, batches: Batches) -> Batches:
     rows = (row for batch in batches for row in zip(batch["slice"].to_pylist(), from_list(batch["bits"])))
     for index, parts in groupby(rows, itemgetter(0)):
         times = np.zeros(size // _SLICES, np.int64)

@@ -3,13 +3,14 @@
 Each window of a benchmark item is a set of shingles, ordered from the rarest in the corpus to the commonest.
 A stretch of text that holds enough of them must hold one of the first few, so only that prefix is indexed and
 common phrases cause no candidates. A match fixes where the window would start. It is dropped if the window
-does not fit into the document there, and otherwise verified word by word.
+does not fit into the document there, and otherwise verified word by word. A Bloom filter of bounded size keeps
+shingles that cannot match out of the join; it never loses a match.
 
-Words are runs of digits, letters a to z in either case, and non-ASCII characters. Null has no words. A
-Bloom filter of bounded size keeps shingles that cannot match out of the join; it never loses a match.
+Words are runs of digits, letters a to z in either case, and non-ASCII characters. Null and empty texts have
+none and are clean. Texts of any length are searched whole, and other columns play no part. An empty corpus gives
+no rows, and an empty benchmark no hits.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -22,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from starmill.llm.bloom import BloomFilter, bloom_filter
 from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes, without
-from starmill.llm.ragged import offsets_of, portions, scramble
+from starmill.llm.ragged import Batches, offsets_of, portions, scramble
 from starmill.llm.storage import store
 from starmill.operators.joins import lookup
 
@@ -32,8 +33,6 @@ _FILTER_BITS_PER_SHINGLE = 256
 # Lower-cases A to Z and turns every other ASCII character but the digits into a space.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Decontaminator:

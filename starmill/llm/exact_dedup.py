@@ -7,6 +7,7 @@ share of unique rows to the shuffle as well. The result is the same either way.
 
 Texts are equal if they are identical once all white space is deleted; null counts as empty. Of equal texts,
 the one with the most characters stays, and then the one with the least id, null last. Of repeated rows one stays.
+Texts of any length are compared whole, other columns play no part, and an empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame

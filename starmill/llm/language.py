@@ -107,6 +107,7 @@ def predicted_language(model: LanguageModel) -> Column:
     """A struct with the `lang` of the whole `text`, and a `score` between 0 and 1 that is 0.5 for a toss-up.
 
     A text that is null or has no letter gets `und` and 0. So does every text if the model learned no language.
+    Texts of any length are read whole, other columns play no part, and ties always go the same way.
     """
     kind = pa.struct({"lang": pa.string(), "score": pa.float64()})
 

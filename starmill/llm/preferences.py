@@ -43,7 +43,8 @@ def format_preferences(
 
     There is one row per `conv_id` and `page`, a run of `page_turns` turn numbers; pages join up to the whole.
     Repeated rows count once, and different messages with one turn number are ordered by role and text. A null
-    turn comes last, a null text is empty, and a row without `conv_id` belongs to no conversation.
+    turn comes last, a null text is empty, and a row without `conv_id` belongs to no conversation. Texts of
+    any length are rendered whole, other columns play no part, and empty tables give no rows.
     """
     messages = store(
         _messages(chosen, template, True)

@@ -44,7 +44,10 @@ class QualityModel:
 
 
 def quality_score(model: QualityModel) -> Column:
-    """The probability that the whole `text` is good. A null or empty text is scored like one with margin 0."""
+    """The probability that the `text` is good, from all of it however long it is, and from no other column.
+
+    A null or empty text is scored like one with margin 0, and equal texts get equal scores.
+    """
     size = F.length(text_bytes())
     margin = _margin(_saved_bytes(model.bad, model.good), size, model.typical_margin)
     return (1 + F.tanh((model.slope * F.when(size > 0, margin).otherwise(0) + model.intercept) / 2)) / 2
@@ -66,14 +69,9 @@ def fit_quality_model(
     marks = labels.where(F.col("quality").isin(BAD, GOOD)).select(doc_id(), F.col("quality").cast("int")).distinct()
     marks = store(marks.join(docs.select(doc_id()).distinct(), "doc_id"))
     chosen = store(sample_per_class(marks, "quality", rows_per_class).drop("draw"))
-    turn = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("text")))
-    sample = store(
-        lookup(docs.select(doc_id(), text_bytes()), chosen, "doc_id", "inner")
-        .select("quality", "text")
-        .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= rows_per_class)
-    )
+    texts = store(lookup(docs.select(doc_id(), text_bytes()), chosen, "doc_id", "inner").drop("doc_id"))
+    turn = F.row_number().over(Window.partitionBy("quality").orderBy("draw"))
+    sample = store(sample_per_class(texts, "quality", rows_per_class).withColumn("turn", turn))
 
     n_blocks = F.ceil(F.length("text") / _BLOCK_BYTES)
     starts = F.sequence(F.lit(1), F.length("text"), (F.ceil(n_blocks / blocks_per_row) * _BLOCK_BYTES).cast("int"))

@@ -8,10 +8,10 @@ Only distinct fingerprints are indexed. A crowded bucket is dealt out in tiles,
 forest of its links instead of all pairs, so no link is lost and no task holds a whole group.
 
 A text without words, null included, has fingerprint 0 and is linked like any other. A null id comes last in its
-group. Repeated rows are in one group, and each has its row in the result.
+group. Repeated rows are in one group, and each has its row in the result. Texts of any length are hashed whole,
+other columns play no part, and an empty table gives no rows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmill.llm.documents import IDENTITY, doc_id, identity, least_row, text_bytes, whole_row, without
-from starmill.llm.ragged import from_list
+from starmill.llm.ragged import Batches, from_list
 from starmill.llm.storage import store
 from starmill.operators.graph import connected_components
 from starmill.operators.joins import attach, lookup
@@ -110,7 +110,7 @@ class SimHash:
         return lookup(prints, leaders.select("fingerprint", "leader"), "fingerprint")
 
 
-def _fingerprints(shingle_words: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(shingle_words: int, seed: int, batches: Batches) -> Batches:
     for batch in batches:
         prints = [fingerprint(text.as_py(), shingle_words, seed) for text in batch["text"]]
         yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
@@ -141,7 +141,7 @@ def _tiles(lookups: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _verify(max_distance: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(max_distance: int, tiles: Batches) -> Batches:
     for batch in tiles:
         forests = []
         for probes, entries in zip(from_list(batch["probes"]), from_list(batch["entries"])):

@@ -12,7 +12,6 @@ Hashes decide only where windows are compared, never whether they are equal. A r
 number, with its start in the upper and its end in the lower 32 bits.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.anchors import cut_fragments
 from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes
-from starmill.llm.ragged import from_binary, from_list, portions, run_starts, spread
+from starmill.llm.ragged import Batches, from_binary, from_list, portions, run_starts, spread
 from starmill.llm.storage import store
 from starmill.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from starmill.operators.joins import lookup
@@ -37,8 +36,6 @@ _BLOCK_BYTES = 256 << 10
 _FRAGMENT = "place bigint, text_hash bigint, start bigint, text binary, anchor bigint"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def remove_repeated_passages(docs: DataFrame, window: int = 100, crowd: int = 2000) -> DataFrame:
     """One row per document: `doc_id`, `n_bytes`, the `removed` byte spans (end exclusive) and the `kept` bytes.
@@ -46,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, crowd: int = 20
     A byte is removed if it lies in a string of `window` bytes that also starts earlier: in a document with a
     lesser id, or in the same one. Matches may overlap and never cross documents. A cut may fall inside a
     character, so `kept` is binary. Null counts as empty. Null ids come last, texts that share an id are ordered
-    by their hash, and repeated rows are one document whose result each of them gets.
+    by their hash, and repeated rows are one document whose result each of them gets. Texts of any length are
+    searched whole, other columns play no part, and an empty table gives no rows.
 
     An anchor with more than `crowd` distinct fragments is split; this changes only the cost.
     """

@@ -7,7 +7,6 @@ counts equal those of the `tokenizers` library, without special tokens added, tr
 
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmill.llm.documents import doc_id, text_bytes
-from starmill.llm.ragged import from_binary, offsets_of, portions, row_sums, run_starts, spread, to_binary
+from starmill.llm.ragged import Batches, from_binary, offsets_of, portions, row_sums, run_starts, spread, to_binary
 
 _BATCH_BYTES = 4 << 20
 _NO_MERGE = np.iinfo(np.int32).max
@@ -31,10 +30,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     `tokenizer_file` is the JSON file of a byte-level BPE tokenizer; only the submitting process reads it. Null
     counts as empty. A special token's string in a text is one token, and a malformed byte counts as U+FFFD.
+    Texts of any length are counted whole, other columns play no part, and an empty table gives no rows.
     """
     encoding = BytePairEncoding(tokenizer_file)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         splitter = PreTokenizer()
         for batch in portions(batches, _BATCH_BYTES):
             texts = batch["text"].to_pylist()

@@ -75,6 +75,22 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
         assert [row[:4] for row in rows_of(before) - rows_of(docs)] == [planted[name]]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 2, 3, 7, 8, 8, 9, 9, None, None, -1, 2**62]),
+        ("exact_dedup", [2, 6, 7, 8, 9, 9, None, -1, 2**62]),
+        ("simhash_near_dedup", [1, 4, 7, 8, 9, 9, None, -1, 2**62]),
+        ("decontamination", [4, 5, 6, 7, 8, 8, 9, None]),
+    ],
+)
+def test_each_filter_of_the_pipeline_takes_odd_rows_without_broadcasts(spark, tmp_path, name, kept):
+    folder = write_tables(tmp_path, [(doc, text, "en", source) for doc, text, _, source in odd_rows()], ITEMS)
+    with session_settings(spark, AS_IF_LARGE):
+        found = dict(corpus_pipeline.STAGES)[name](spark, reports.read_table(spark, folder, "documents"), folder)
+        assert Counter(row.doc_id for row in found.collect()) == Counter(kept)
+
+
 def test_the_pipeline_takes_odd_rows(spark, tmp_path):
     folder = write_tables(tmp_path, odd_rows(), ITEMS)
     mixed = corpus_pipeline.run(spark, folder).collect()
