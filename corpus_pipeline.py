@@ -1,8 +1,8 @@
 """From raw documents to a training mix: identify languages, deduplicate, decontaminate and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus tables. The
-filters return the documents' own columns. What they do with nulls, ties and repeated rows is stated with their
-operators in `starmill.llm`.
+filters return the documents' own columns, whatever their names. Every stage reads whole texts, counts a null
+text as empty, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,36 @@ from starmill.llm.storage import store
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the languages that the corpus is labelled with."""
+    """Drop texts that have no letter, or whose language is a toss-up among those that the corpus is labelled with.
+
+    Rows with a null id or label, and repeated rows, are each judged on their text like any other.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that are equal apart from white space: the longest, then the one with the least id."""
+    """Keep one row of those whose texts are equal apart from white space: the longest, then the least id, null last."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of linked fingerprints."""
+    """Keep one row of each group of linked fingerprints: that with the least id, null last. Blank texts are a group."""
     return SimHash(shingle_words=4, max_distance=4).drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten words in a row of a benchmark item, or all of a shorter one.
+
+    Rows with null or repeated ids are each judged on their own text.
+    """
     return Decontaminator(window_words=10).drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its target. A document's copies are numbered in `epoch`."""
+    """Repeat or thin out each source to its target. A document's copies are numbered in `epoch`.
+
+    A null source is a source of its own, and repeated rows are taken equally often.
+    """
     return standard_mix().apply(docs)
 
 
