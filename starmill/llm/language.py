@@ -4,7 +4,7 @@ All decisions are made by linear support vector machines on hashed character n-g
 against the rest. Within a family each pair of languages has one, which need only tell these close relatives apart.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import chain, combinations
 from math import inf, tanh
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import sample_per_class, text_bytes
+from starmill.llm.ragged import Batches, from_list
 from starmill.llm.storage import store
 
 # Language families and the ISO 639-1 codes of their members. Any other language is a family of its own.
@@ -34,6 +35,7 @@ UNDETERMINED = "und"
 
 _FEATURE_BITS = 14
 _LONGEST_GRAM = 4
+_CHARACTERS_AT_ONCE = 1 << 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # With at most this many machines, the model that is sent to every task stays within 128 MB.
@@ -138,14 +140,31 @@ def _has_letter(text: bytes) -> bool:
 
 def _features(text: bytes) -> np.ndarray:
     """The square roots of the shares of the hashed n-grams of the lower-cased words: a vector of length 1."""
-    words = text.decode(errors="replace").lower().encode().translate(_LETTER_BYTES).split()
-    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
-    hashes = [data * _HASH_MULTIPLIER]
-    for step in range(1, _LONGEST_GRAM):
-        hashes.append((hashes[-1][:-1] + data[step:]) * _HASH_MULTIPLIER)
-    slots = np.concatenate(hashes[1:]) >> np.uint32(32 - _FEATURE_BITS)
-    counts = np.bincount(slots, minlength=1 << _FEATURE_BITS).astype(np.float32)
-    return np.sqrt(counts / max(len(slots), 1))
+    characters, counts = text.decode(errors="replace"), np.zeros(1 << _FEATURE_BITS, np.float32)
+    for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+        words = characters[start : start + _CHARACTERS_AT_ONCE].lower().encode().translate(_LETTER_BYTES).split()
+        data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
+        hashes = [data * _HASH_MULTIPLIER]
+        for step in range(1, _LONGEST_GRAM):
+            hashes.append((hashes[-1][:-1] + data[step:]) * _HASH_MULTIPLIER)
+        counts += np.bincount(np.concatenate(hashes[1:]) >> np.uint32(32 - _FEATURE_BITS), minlength=len(counts))
+    return np.sqrt(counts / max(counts.sum(), 1))
+
+
+def _examples(batches: Batches) -> Batches:
+    """The sparse features of each text and of its excerpt, whose size is bounded however long the text is."""
+    for batch in batches:
+        slots, values = [], []
+        for text in batch["text"].to_pylist():
+            middle = max(0, len(text) - _EXCERPT_BYTES) // 2
+            for features in map(_features, (text, text[middle : middle + _EXCERPT_BYTES])):
+                slots.append(np.flatnonzero(features).astype(np.int16))
+                values.append(features[slots[-1]])
+        rows = batch.take(np.arange(len(slots)) // 2)
+        excerpt = np.arange(len(slots)) % 2 == 1
+        yield pa.record_batch(
+            {"lang": rows["lang"], "turn": rows["turn"], "excerpt": excerpt, "slots": slots, "values": values}
+        )
 
 
 def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], rows_per_side: int) -> np.ndarray:
@@ -161,12 +180,14 @@ def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], ro
     ]
 
     def train(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        weights = _fit_svm(_examples(rows["text"].to_pylist(), rows["sign"].to_pylist()))
+        rows = rows.sort_by([(name, "ascending") for name in ("lang", "turn", "excerpt")])
+        slots, values = (from_list(rows[name].combine_chunks()) for name in ("slots", "values"))
+        weights = _fit_svm([(at, sign * own) for at, own, sign in zip(slots, values, rows["sign"].to_pylist())])
         return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 
     trained = (
         sample.withColumn("turn", F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw)"))
+        .mapInArrow(_examples, "lang string, turn int, excerpt boolean, slots array<smallint>, values array<float>")
         .join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(seats))), "lang")
         .where("turn <= rows")
         .repartition(len(duels), "duel")
@@ -178,18 +199,11 @@ def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], ro
     return machines
 
 
-def _examples(texts: list[bytes], signs: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sparse feature vectors, multiplied by the sign of their side."""
-    for text, sign in zip(texts, signs):
-        middle = max(0, len(text) - _EXCERPT_BYTES) // 2
-        for features in map(_features, (text, text[middle : middle + _EXCERPT_BYTES])):
-            slots = np.flatnonzero(features)
-            yield slots, sign * features[slots]
+def _fit_svm(examples: list[tuple[np.ndarray, np.ndarray]], cost: float = 1.0, epochs: int = 50) -> np.ndarray:
+    """Minimize the hinge loss by dual coordinate descent (Hsieh et al., 2008).
 
-
-def _fit_svm(examples: Iterator[tuple[np.ndarray, np.ndarray]], cost: float = 1.0, epochs: int = 50) -> np.ndarray:
-    """Minimize the hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = list(examples)
+    The examples are sparse vectors of length 1, multiplied by the sign of their side.
+    """
     weights, duals = np.zeros(1 << _FEATURE_BITS, np.float32), [0.0] * len(examples)
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
