@@ -7,6 +7,7 @@ counts equal those of the `tokenizers` library, without special tokens added, tr
 
 import json
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 # The endings that byte-level BPE splits off after an apostrophe.
 _CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
+# About a megabyte of text, up to a space after a visible ASCII character. A pre-token always starts there.
+_PIECE = re.compile(rb".{1,1000000}.*?(?:(?<=[!-~])(?= )|\Z)", re.DOTALL)
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per document, repeated ones included: `doc_id`, `n_bytes` in UTF-8 and `n_tokens`.
@@ -105,8 +109,13 @@ class BytePairEncoding:
     def count(self, texts: list[bytes], splitter: PreTokenizer) -> np.ndarray:
         """The number of tokens of each text."""
         stretches = [self._special.split(text.decode(errors="replace").encode()) for text in texts]
-        data, offsets = from_binary(pa.array([part for parts in stretches for part in parts], pa.large_binary()))
+        pieces = [[piece for stretch in own for piece in _PIECE.findall(stretch)] for own in stretches]
+        batch = pa.record_batch({"text": pa.array(chain(*pieces), pa.large_binary())})
+        counts = [self._count_plain(*from_binary(part["text"]), splitter) for part in portions([batch], _BATCH_BYTES)]
+        specials = [len(own) - 1 for own in stretches]
+        return row_sums(np.concatenate([[], *counts]), offsets_of(list(map(len, pieces)))) + specials
 
+    def _count_plain(self, data: np.ndarray, offsets: np.ndarray, splitter: PreTokenizer) -> np.ndarray:
         # Cutting also between bytes that no merge joins changes nothing, and breaks up most very long pre-tokens.
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -115,8 +124,7 @@ class BytePairEncoding:
 
         pre_tokens = to_binary(data, cuts).dictionary_encode()
         counts = self._surviving_symbols(*from_binary(pre_tokens.dictionary))[pre_tokens.indices.to_numpy()]
-        per_stretch = row_sums(counts, np.searchsorted(cuts, offsets))
-        return row_sums(per_stretch + 1, offsets_of([len(parts) for parts in stretches])) - 1
+        return row_sums(counts, np.searchsorted(cuts, offsets))
 
     def _surviving_symbols(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Merge all sequences to their end. `ranks` holds the rank of each symbol's pair with the next one."""

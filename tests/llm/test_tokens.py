@@ -41,6 +41,11 @@ def test_very_long_pre_tokens(count, library_count):
     assert count(texts) == [library_count(text) for text in texts]
 
 
+def test_a_text_of_several_pieces(count, library_count):
+    text = "it's  \n 12 déjà-vu " * 60_000
+    assert count([text]) == [library_count(text)]
+
+
 def test_odd_rows(spark, path, library_count):
     expected = [(doc, len((text or "").encode()), library_count(text)) for doc, text, *_ in odd_rows()]
     assert rows_of(count_tokens(corpus(spark, odd_rows()), path)) == Counter(expected)
