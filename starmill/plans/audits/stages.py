@@ -13,7 +13,7 @@ from starmill.operators.allocation import weight_sums
 from starmill.operators.checks import Check, run_checks, size_of
 from starmill.operators.joins import attach
 from starmill.operators.profiling import count_spellings
-from starmill.operators.summaries import union_all
+from starmill.operators.summaries import roll_up, union_all
 from starmill.plans.intake.spellings import FREE_TEXT
 from starmill.plans.reports.publishing import publish_answers
 from starmill.plans.reports.regions import allocation_totals
@@ -25,9 +25,10 @@ from starmill.plans.warehouse.dimensions import (
     load_derived_dimensions,
     load_regions_and_bridge,
 )
-from starmill.plans.warehouse.fact import check_fact_keys, load_fact_with_dimensions
+from starmill.plans.warehouse.fact import check_fact_keys, load_fact_with_dimensions, unwritten_fact
 from starmill.plans.warehouse.schema import TABLES, Warehouse
 from starmill.plans.warehouse.star import StoredStar, service_links
+from starmill.sources.scratch import materialize
 from starmill.sources.staging import STG_ORDER, STG_STORE, STG_STORE_REGION, Staging
 from starmill.sources.tables import save_result
 from starmill.vocabulary import CATEGORIES, DEFAULT_PERIOD, LAGS, LOGISTICS_DATES, UNKNOWN_LABEL, Period
@@ -163,14 +164,16 @@ def audit_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Prove, in whole currency units, that revenue survives the category join and the regional allocation.
 
     The residual comes from the unrounded sums, so rounding alone cannot fail the proof. The proof
-    is about stored keys, so if `source` holds staging tables, a trial load is made from them.
+    is about surrogate keys, so if `source` holds staging tables, the orders are keyed in a trial load.
     """
     warehouse = Warehouse(spark, source)
-    if not warehouse.exists():
+    if warehouse.exists():
+        fact = warehouse.fact.read()
+    else:
         staging, warehouse = Staging(spark, source), Warehouse(spark)
-        loads = (load_fact_with_dimensions, load_regions_and_bridge)
-        run_together(spark, [partial(load, staging, warehouse) for load in loads])
-    star = StoredStar(warehouse)
+        loads = (unwritten_fact, load_regions_and_bridge)
+        fact, _ = run_together(spark, [partial(load, staging, warehouse) for load in loads])
+    star = StoredStar(warehouse).over(materialize(roll_up(fact, ["store_key", "category_key"], ["net_value"])))
     paired = attach(star.totals(["category_key"], revenue()), warehouse.dim_category.read(), "category_key", "inner")
     joined = paired.agg(F.coalesce(F.sum("revenue"), F.lit(0)))
     totals = allocation_totals(star).withColumns(

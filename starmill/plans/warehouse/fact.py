@@ -86,14 +86,24 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
     warehouse.fact.replace(as_extracted(fact_rows(staging.orders, staging, warehouse), first_key=1), verify)
 
 
-def load_fact_with_dimensions(staging: Staging, warehouse: Warehouse) -> None:
+def _load_key_dimensions(staging: Staging, warehouse: Warehouse) -> None:
     staging.require(STG_ORDER, STG_STORE, STORE_ALIAS)
     # Marked here, so that the two loads do not both try to.
     warehouse.fact.mark_stale()
     run_together(staging.spark, [partial(load, staging, warehouse) for load in (load_stores, load_categories)])
+
+
+def load_fact_with_dimensions(staging: Staging, warehouse: Warehouse) -> None:
+    _load_key_dimensions(staging, warehouse)
     load_fact(staging, warehouse)
 
 
+def unwritten_fact(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """Load the dimensions that the fact takes its keys from, and return the rows that its load would store."""
+    _load_key_dimensions(staging, warehouse)
+    return fact_rows(staging.orders, staging, warehouse)
+
+
 def fact_order_load(
     spark: SparkSession, source: str, target: str | None = None, orders: str | None = None
 ) -> DataFrame:
