@@ -7,6 +7,7 @@ by at most half a document. Only built-in functions are used.
 
 A null `source` is a source of its own, and a null text has size 0. Documents without a positive quality come
 last. Keys depend on the id, the text and the seed alone, so reruns agree and repeated rows are taken together.
+A text of any length is taken whole or not at all, other columns may have any names, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,8 +21,9 @@ from starmill.llm.storage import store
 from starmill.operators.joins import attach, lookup
 from starmill.operators.ordering import number_rows
 
-# Keys within 0.025% of each other share a band, so no band expects more than 1/11,000 of a source.
+# Keys are grouped on a logarithmic scale. No band expects more than 1/11,000 of a source.
 _BANDS_PER_E_FOLD = 4096
+_BANDS_PER_ZONE = 256
 
 _LEAST_QUALITY = 1e-100
 
@@ -102,8 +104,8 @@ class Mix:
     def _quotas(self, drawn: DataFrame) -> DataFrame:
         """Per source: its size, `target`, whole `epochs`, and the `last_key` that is taken once more."""
         band = F.floor(F.log(F.col("key") + _LEAST_QUALITY) * _BANDS_PER_E_FOLD)
-        banded = drawn.select("origin", "size", "key", band.alias("band"))
-        bands = store(banded.groupBy("origin", "band").agg(F.sum("size").alias("size")))
+        banded = drawn.withColumns({"band": band, "zone": F.floor(band / _BANDS_PER_ZONE)})
+        bands = store(banded.groupBy("origin", "zone", "band").agg(F.sum("size").alias("size")))
         sources = self._targets(bands.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
         return store(attach(sources, _last_keys(banded, bands, sources), "origin").drop("rest"))
 
@@ -134,27 +136,21 @@ class Mix:
 def _last_keys(banded: DataFrame, bands: DataFrame, sources: DataFrame) -> DataFrame:
     """The key at which each source's prefix sum of sizes reaches its `rest`.
 
-    The sum runs first over the subtotals of the source's bands, and then over the documents of the one band in
-    which the rest is used up. So no task sorts a whole source.
+    The sum runs over the subtotals of the source's zones, then over the bands of the one zone in which the rest
+    is used up, and last over the documents of one band. So no task sorts a whole source.
     """
-
-    def room(order: str) -> Column:
-        return F.col("rest") - F.sum("size").over(Window.partitionBy("origin").orderBy(order)) + F.col("size")
-
-    borders = store(
-        attach(bands, sources.select("origin", "rest"), "origin")
-        .withColumn("rest", room("band"))
-        .where("rest > 0 AND rest <= size")
-        .drop("size")
-    )
-    return (
-        lookup(banded, borders, ["origin", "band"], "inner")
-        .groupBy("origin", "rest", "key")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("room", room("key"))
-        .where("room > 0 AND room <= size")
-        .selectExpr("origin", "key AS last_key", "room >= size / 2 AS takes_last")
-    )
+    borders, scope = sources.select("origin", "rest"), ["origin"]
+    for rows, order in ((bands, "zone"), (bands, "band"), (banded, "key")):
+        before = F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
+        borders = store(
+            lookup(rows, borders.drop("size"), scope, "inner")
+            .groupBy(*scope, order, "rest")
+            .agg(F.sum("size").alias("size"))
+            .withColumn("rest", F.col("rest") - before)
+            .where("rest > 0 AND rest <= size")
+        )
+        scope = [*scope, order]
+    return borders.selectExpr("origin", "key AS last_key", "rest >= size / 2 AS takes_last")
 
 
 def _copies() -> Column:
