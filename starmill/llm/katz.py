@@ -5,8 +5,7 @@ context's backoff weight times its probability under the next shorter context, a
 which makes the context's probabilities sum to 1. At the bottom, what is discounted from the words goes to the
 unknown word. No n-gram is pruned and none is hashed.
 
-No task holds more than one block of tokens or one shard of a table. A block asks each shard once for its
-distinct n-grams, and then follows the recursion for each of its tokens.
+No task holds more than one block of tokens or one shard of a table at a time.
 """
 
 import json
@@ -21,74 +20,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.ngram_shards import Sharding, distinct_rows, find_rows
-from starmill.llm.ragged import Batches, from_binary, offsets_of, to_binary
+from starmill.llm.good_turing import Unigrams
+from starmill.llm.ngram_shards import Sharding
+from starmill.llm.ngram_tables import (
+    CONTEXT_SUMS,
+    GramsOf,
+    Level,
+    ask,
+    backoff_weights,
+    context_sums,
+    count_ngrams,
+    read_answers,
+    stored_grams,
+)
+from starmill.llm.ragged import offsets_of
 from starmill.llm.storage import store, write_table
-from starmill.llm.token_blocks import FIRST_WORD, TokenBlocks, each_row, ngrams, pack, unpack
+from starmill.llm.token_blocks import FIRST_WORD, TokenBlocks, each_row, ngrams
 from starmill.operators.summaries import union_all
 from starmill.sources.location import Location
 
-# Counts above this are taken as reliable and are not discounted.
-RELIABLE_COUNT = 5
-
 _TOKENS_PER_SHARD = 1_500_000
 _DESCRIPTION = "model.json"
 
 
-def good_turing_losses(tallies: np.ndarray) -> np.ndarray:
-    """What is discounted from each count up to the first reliable one. `tallies` says how many n-grams have it.
-
-    Where the tallies are too few or uneven to give a proper discount, there is none.
-    """
-    counts = np.arange(RELIABLE_COUNT + 2)
-    mass = counts * tallies[: len(counts)].astype(float)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spared = mass[-1] / mass[1]
-        ratios = np.append((mass[1:] / mass[:-1] - spared) / (1 - spared), 1)
-        return np.where((ratios > 0) & (ratios < 1) & (spared < 1), counts * (1 - ratios), 0)
-
-
-def _discounted(counts: np.ndarray, losses: np.ndarray) -> np.ndarray:
-    return counts - losses.take(counts, mode="clip")
-
-
-def _tally(counts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    return np.bincount(np.minimum(counts, RELIABLE_COUNT + 2), weights, RELIABLE_COUNT + 3)
-
-
-class Unigrams:
-    """Word counts as a step function of the word number. N tokens make fewer than sqrt(2N) steps."""
-
-    def __init__(self, counts: np.ndarray, words: np.ndarray):
-        """`counts` are the distinct counts, descending, and `words` says how many words have each."""
-        self.n_tokens, self.n_words = int(counts @ words), int(words.sum())
-        self._steps = FIRST_WORD + offsets_of(words)[:-1]
-        self._counts = np.append(0, counts)
-        kept = _discounted(counts, good_turing_losses(_tally(counts, words)))
-        masses = np.append((counts - kept) @ words or 1, kept)
-        self._probabilities = masses / (masses[0] + kept @ words)
-
-    def count(self, numbers: np.ndarray) -> np.ndarray:
-        return self._counts[np.searchsorted(self._steps, numbers, "right")]
-
-    def probability(self, numbers: np.ndarray) -> np.ndarray:
-        return self._probabilities[np.searchsorted(self._steps, numbers, "right")]
-
-
-@dataclass(frozen=True)
-class Level:
-    """The tables of one order.
-
-    `counts` has one row per `shard`, with its packed `grams` and `counts`. `contexts` has each `context` with its
-    `total` and `backoff` weight, once for each `shard` in which its n-grams may lie.
-    """
-
-    order: int
-    counts: DataFrame
-    contexts: DataFrame
-    losses: np.ndarray
-
-
 @dataclass(frozen=True)
 class KatzModel:
     """The vocabulary with its unigram counts, and a level for each order from 2 on."""
@@ -125,26 +79,15 @@ class KatzModel:
     def extended(self, corpus: TokenBlocks) -> "KatzModel":
         """The model of the next higher order. Its backoff weights depend on this one's probabilities."""
         order, sharding = len(self.levels) + 2, self.sharding
-        per_block = corpus.blocks.mapInArrow(
-            partial(_count_block, sharding, order), "shard bigint, grams binary, counts binary"
-        )
-        counts = store(
-            per_block.groupBy("shard").applyInArrow(
-                lambda packets: _count_shard(sharding, order, packets),
-                "shard bigint, grams binary, counts binary, tallies array<bigint>",
-            )
-        )
-        tallies = counts.agg(*(F.sum(F.col("tallies")[count]) for count in range(RELIABLE_COUNT + 2))).first()
-        losses = good_turing_losses(np.array([tally or 0 for tally in tallies]))
-
+        counts, losses = count_ngrams(corpus.blocks, order, sharding)
         sums = self._evaluate(
             counts.withColumnRenamed("shard", "block"),
             corpus.n_tokens,
-            lambda shard: _stored_grams(shard, order)[:, 1:],
-            lambda shard, _, shorter: _sum_by_context(sharding, order, losses, shard, shorter),
-            "context array<bigint>, first bigint, width bigint, count bigint, lost double, shorter double",
+            lambda shard: stored_grams(shard, order)[:, 1:],
+            lambda shard, _, shorter: context_sums(shard, order, sharding, losses, shorter),
+            CONTEXT_SUMS,
         )
-        return replace(self, levels=(*self.levels, Level(order, counts, _weigh(sums, sharding.shards), losses)))
+        return replace(self, levels=(*self.levels, Level(order, counts, backoff_weights(sums, sharding), losses)))
 
     def save(self, folder: str) -> None:
         """Copy the tables out of scratch space into a new folder, for `load_katz`."""
@@ -156,9 +99,7 @@ class KatzModel:
         losses = [level.losses.tolist() for level in self.levels]
         (root / _DESCRIPTION).write_text(json.dumps({"shards": self.sharding.shards, "losses": losses}))
 
-    def _evaluate(
-        self, blocks: DataFrame, n_grams: int, grams_of: Callable[[dict], np.ndarray], finish: Callable, schema: str
-    ) -> DataFrame:
+    def _evaluate(self, blocks: DataFrame, n_grams: int, grams_of: GramsOf, finish: Callable, schema: str) -> DataFrame:
         """The columns that `finish` makes of each block, its n-grams and their probabilities.
 
         If there are more n-grams than the shards were sized for, the blocks share out several copies of them.
@@ -169,14 +110,14 @@ class KatzModel:
             grams = grams_of(block)
             probabilities = unigrams.probability(grams[:, -1])
             for order in orders:
-                found = _read_answers(sharding, grams[:, -order:], answers)
+                found = read_answers(answers, grams[:, -order:], sharding)
                 probabilities = np.where(found > 0, found, -found * probabilities)
             return finish(block, grams, probabilities)
 
         if not orders:
             return blocks.mapInArrow(lambda rows: (pa.record_batch(evaluate(row)) for row in each_row(rows)), schema)
         copies = max(1, ceil(n_grams / sharding.shards / _TOKENS_PER_SHARD))
-        answers = store(union_all([_look_up(blocks, grams_of, level, sharding, copies) for level in self.levels]))
+        answers = store(union_all([ask(level, blocks, grams_of, sharding, copies) for level in self.levels]))
         return (
             blocks.groupBy("block")
             .cogroup(answers.groupBy("block"))
@@ -213,103 +154,3 @@ def _unigram_model(vocabulary: DataFrame, shards: int) -> KatzModel:
     unigrams = Unigrams(*(column.to_numpy() for column in steps.sort_by([("count", "descending")]).columns))
     number_type = np.uint32 if unigrams.n_words + FIRST_WORD < 2**32 else np.int64
     return KatzModel(vocabulary, unigrams, Sharding(shards, number_type))
-
-
-def _count_block(sharding: Sharding, order: int, batches: Batches) -> Batches:
-    for block in each_row(batches):
-        learned = np.repeat(block["learn"], block["lengths"])
-        grams, which = distinct_rows(ngrams(block, order).compress(learned, axis=0))
-        yield sharding.packets(grams, counts=np.bincount(which).astype(np.uint32))
-
-
-def _count_shard(sharding: Sharding, order: int, packets: pa.Table) -> pa.Table:
-    grams, which = distinct_rows(sharding.grams_in(packets, order))
-    counts = np.bincount(which, from_binary(packets["counts"])[0].view(np.uint32)).astype(np.int64)
-    return pa.table(
-        {"shard": packets["shard"][:1], "grams": [pack(grams.T)], "counts": [pack(counts)], "tallies": [_tally(counts)]}
-    )
-
-
-def _stored_grams(shard: dict, order: int) -> np.ndarray:
-    return unpack(shard["grams"]).reshape(order, -1).T
-
-
-def _sum_by_context(sharding: Sharding, order: int, losses: np.ndarray, shard: dict, shorter: np.ndarray) -> dict:
-    """For each context in a shard: its count, its discounts, and its successors' probability one order down."""
-    contexts, which = distinct_rows(_stored_grams(shard, order)[:, :-1])
-    counts = unpack(shard["counts"])
-    first, width = sharding.stretch(contexts)
-    return {
-        "context": pa.ListArray.from_arrays(np.arange(len(contexts) + 1) * (order - 1), contexts.ravel()),
-        "first": first,
-        "width": width,
-        "count": np.bincount(which, counts).astype(np.int64),
-        "lost": np.bincount(which, losses.take(counts, mode="clip")),
-        "shorter": np.bincount(which, shorter),
-    }
-
-
-def _weigh(sums: DataFrame, shards: int) -> DataFrame:
-    """Normalize each context. One that lost nothing to discounts is counted once more, so that it can back off."""
-    return store(
-        sums.groupBy("context", "first", "width")
-        .agg(*(F.sum(name).alias(name) for name in ("count", "lost", "shorter")))
-        .withColumn("extra", F.expr("if(lost = 0, 1, 0)"))
-        .selectExpr(
-            "context",
-            "count + extra AS total",
-            "(lost + extra) / (count + extra) / greatest(1 - shorter, 1e-16) AS backoff",
-            "explode(sequence(first, first + width - 1)) AS shard",
-        )
-        .withColumn("shard", F.col("shard") % shards)
-    )
-
-
-def _look_up(blocks: DataFrame, grams_of: Callable, level: Level, sharding: Sharding, copies: int) -> DataFrame:
-    """Answers for each block's distinct n-grams: the probability of a seen one, else minus the backoff weight."""
-    order, losses = level.order, level.losses
-
-    def ask(batches: Batches) -> Batches:
-        for block in each_row(batches):
-            packets = sharding.packets(distinct_rows(grams_of(block)[:, -order:])[0])
-            yield packets.append_column("block", pa.repeat(block["block"], len(packets)))
-
-    def answer(questions: pa.Table, tables: pa.Table) -> pa.Table:
-        grams = sharding.grams_in(questions, order)
-        offsets = from_binary(questions["grams"])[1] // (order * grams.itemsize)
-        values = to_binary(_consult(tables, losses, grams), offsets)
-        return questions.select(["block", "shard"]).append_column("values", values)
-
-    questions = blocks.mapInArrow(ask, "shard bigint, grams binary, block bigint")
-    tables = level.counts.drop("tallies").unionByName(level.contexts, allowMissingColumns=True)
-    return (
-        questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-        .groupBy("shard", "copy")
-        .cogroup(tables.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("shard", "copy"))
-        .applyInArrow(answer, "block bigint, shard bigint, values binary")
-        .withColumn("order", F.lit(order))
-    )
-
-
-def _consult(tables: pa.Table, losses: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    order = grams.shape[1]
-    weighed = tables.select(["context", "total", "backoff"]).drop_null().combine_chunks()
-    contexts, which = distinct_rows(weighed["context"].combine_chunks().flatten().to_numpy().reshape(-1, order - 1))
-    context = np.append(np.argsort(which), -1)[find_rows(contexts, grams[:, :-1])]
-    # A context that was never seen passes everything on.
-    values = -np.append(weighed["backoff"].to_numpy(), 1.0)[context]
-    for shard in tables.select(["grams", "counts"]).drop_null().to_pylist():
-        found = find_rows(_stored_grams(shard, order), grams)
-        seen = found >= 0
-        kept = _discounted(unpack(shard["counts"])[found[seen]], losses)
-        values[seen] = kept / weighed["total"].to_numpy()[context[seen]]
-    return values
-
-
-def _read_answers(sharding: Sharding, grams: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """Answers come in the order in which they were asked for, so they need not repeat the n-grams."""
-    asked, which = distinct_rows(grams)
-    packets = answers.filter(answers["order"].to_numpy() == grams.shape[1]).sort_by("shard")
-    values = np.empty(len(asked))
-    values[sharding.route(asked)[0]] = from_binary(packets["values"])[0].view(np.float64)
-    return values[which]

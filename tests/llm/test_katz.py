@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.llm import katz
-from starmill.llm.katz import fit_katz, good_turing_losses, load_katz
+from starmill.llm.good_turing import good_turing_losses
+from starmill.llm.katz import fit_katz, load_katz
 from starmill.llm.ngram_shards import Sharding, distinct_rows, find_rows
 from starmill.llm.reports import text_probabilities
 from starmill.llm.token_blocks import FIRST_WORD, encode_corpus
