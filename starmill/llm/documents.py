@@ -68,6 +68,7 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
 
     Each class is thinned to about twice that size where it lies, so a large class is never gathered.
     """
-    rates = materialize(rows.groupBy(label).agg((2 * size / F.count("*")).alias("rate")))
-    drawn = lookup(rows.withColumn("draw", uniform(*rows.columns)), rates, label, "inner")
-    return top_per_group(drawn.where("draw < rate").drop("rate").distinct(), [label], ["draw"], size)
+    rows = rows.withColumn("draw", uniform(*rows.columns))
+    rates = materialize(rows.groupBy(label).agg((2 * size / F.approx_count_distinct("draw")).alias("rate")))
+    thinned = lookup(rows, rates, label, "inner").where("draw < rate").drop("rate")
+    return top_per_group(thinned.distinct(), [label], ["draw"], size)

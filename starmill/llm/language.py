@@ -4,6 +4,7 @@ All decisions are made by linear support vector machines on hashed character n-g
 against the rest. Within a family each pair of languages has one, which need only tell these close relatives apart.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from itertools import chain, combinations
 from math import inf, tanh
@@ -44,6 +45,9 @@ _MAX_MACHINES = 2048
 # Besides each sampled text, a machine learns from an excerpt this long, which prepares it for short texts.
 _EXCERPT_BYTES = 40
 
+# Training ends once no example moves the weights by more than this.
+_TOLERANCE = 0.05
+
 # Turns ASCII characters other than letters into spaces.
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -182,7 +186,7 @@ def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], ro
     def train(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("lang", "turn", "excerpt")])
         slots, values = (from_list(rows[name].combine_chunks()) for name in ("slots", "values"))
-        weights = _fit_svm([(at, sign * own) for at, own, sign in zip(slots, values, rows["sign"].to_pylist())])
+        weights = _fit_svm(list(zip(slots, values)), rows["sign"].to_pylist())
         return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 
     trained = (
@@ -199,21 +203,23 @@ def _train_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], ro
     return machines
 
 
-def _fit_svm(examples: list[tuple[np.ndarray, np.ndarray]], cost: float = 1.0, epochs: int = 50) -> np.ndarray:
+def _fit_svm(examples: list[tuple[np.ndarray, np.ndarray]], signs: list[int], epochs: int = 50) -> np.ndarray:
     """Minimize the hinge loss by dual coordinate descent (Hsieh et al., 2008).
 
-    The examples are sparse vectors of length 1, multiplied by the sign of their side.
+    The examples are sparse vectors of length 1. Both sides weigh the same, however few examples one of them has.
     """
+    costs = {sign: len(signs) / (2 * count) for sign, count in Counter(signs).items()}
     weights, duals = np.zeros(1 << _FEATURE_BITS, np.float32), [0.0] * len(examples)
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
         largest_step = 0.0
         for row in shuffler.permutation(len(examples)).tolist():
-            slots, values = examples[row]
-            if step := min(max(duals[row] + 1 - float(weights[slots] @ values), 0), cost) - duals[row]:
+            (slots, values), sign = examples[row], signs[row]
+            shortfall = 1 - sign * float(weights[slots] @ values)
+            if step := min(max(duals[row] + shortfall, 0), costs[sign]) - duals[row]:
                 duals[row] += step
-                weights[slots] += step * values
+                weights[slots] += step * sign * values
                 largest_step = max(largest_step, abs(step))
-        if largest_step < 0.05:
+        if largest_step < _TOLERANCE:
             break
     return weights

@@ -31,6 +31,13 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     assert rows_of(keep_identified(corpus(spark, rows[180:] + strange), model)) == rows_of(corpus(spark, rows[180:]))
 
 
+def test_a_language_with_few_examples_is_not_drowned_out(spark):
+    languages = ["es"] * 300 + ["pt"] * 24
+    rows = [(doc, prose(doc, 200, ALPHABETS[lang]), lang) for doc, lang in enumerate(languages)]
+    model = fit_language_model(corpus(spark, rows[:304]))
+    assert {model.predict(text.encode())[0] for _, text, _ in rows[304:]} == {"pt"}
+
+
 def test_a_hundred_unrelated_languages(spark):
     scripts = ["".join(chr(0x4E00 + 8 * language + letter) for letter in range(8)) for language in range(100)]
     rows = [(doc, prose(doc, 30, scripts[doc % 100]), f"x{doc % 100}") for doc in range(500)]
@@ -70,4 +77,5 @@ def test_every_odd_row_gets_a_quality_score_however_few_the_labels(spark, labels
 
 def test_samples_are_bounded_and_keep_small_classes_whole(spark):
     rows = spark.range(20_000).withColumn("label", F.expr("CASE WHEN id < 7 THEN 'rare' WHEN id > 99 THEN 'hot' END"))
+    rows = rows.union(spark.range(20_000).selectExpr("0", "'rare'"))
     assert rows_of(sample_per_class(rows, "label", 50), "label") == {("rare",): 7, ("hot",): 50}
