@@ -1,12 +1,12 @@
 """Preference pairs for training chat models: one prompt, two completions, and the spans to learn from.
 
-Only built-in functions are used. The common prefix is found by aggregation, and a conversation is rendered
-in pages, so that even a huge one is never gathered in one task.
+Only built-in functions are used. The common prefix is found from the messages' hashes, so their texts are
+shuffled just once. A conversation is rendered in pages, so that even a huge one is never gathered in one task.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import whole_text
@@ -14,6 +14,7 @@ from starmill.llm.storage import store
 from starmill.operators.joins import lookup
 
 _LAST_TURN = 2**63 - 1
+_PAGE = ["conv_id", "page"]
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,26 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
     missing_role: str = "unknown"
 
+    def render(self, message: Column) -> Column:
+        header = F.format_string(self.header, message["role"])
+        return F.concat(header, message["text"], F.lit(self.footer + self.separator))
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = 1024
-) -> DataFrame:
-    """Render the two versions of each conversation. Both tables have `conv_id`, `turn`, `role` and `text`.
+    def mask(self, messages: Column) -> Column:
+        """The spans that the loss covers, once the array of messages is rendered."""
+
+        def add(so_far: Column, message: Column) -> Column:
+            length = so_far["length"] + F.length(self.render(message))
+            end = length - len(self.separator)
+            span = F.struct((end - F.length(message["text"]) - len(self.footer)).alias("start"), end.alias("end"))
+            spans = F.when(message["role"].isin(*self.trained_roles), F.array_append(so_far["spans"], span))
+            return F.struct(length.alias("length"), spans.otherwise(so_far["spans"]).alias("spans"))
+
+        nothing = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
+        return F.aggregate(messages, nothing, add)["spans"]
+
+
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = 1024) -> DataFrame:
+    """Render the two versions of each conversation in a table of `conv_id`, `preferred`, `turn`, `role` and `text`.
 
     The turns before the first number at which the versions differ become the `prompt`, and the others the
     `chosen` and `rejected` completions. `chosen_mask` and `rejected_mask` list the character spans to learn
@@ -41,62 +57,72 @@ def format_preferences(
     messages. A pair is `usable` if both its completions have something to learn from, which identical or
     one-sided conversations have not.
 
-    There is one row per `conv_id` and `page`, a run of `page_turns` turn numbers; pages join up to the whole.
-    Repeated rows count once, and different messages with one turn number are ordered by role and text. A null
-    turn comes last, a null text is empty, and a row without `conv_id` belongs to no conversation. Texts of
-    any length are rendered whole, other columns play no part, and empty tables give no rows.
+    There is one row per `conv_id` and `page`, a run of `page_turns` turn numbers. Only a page that is crowded by
+    repeated turn numbers has more than one `part`. In the order of page and part, the rows join up to the whole.
+
+    Repeated rows count once, and different messages with one turn number all stay, in a fixed order. A null turn
+    comes last and a null text is empty. A row without `conv_id` or `preferred` belongs to no version. Texts of
+    any length are rendered whole, other columns play no part, and an empty table gives no rows.
     """
-    messages = store(
-        _messages(chosen, template, True)
-        .union(_messages(rejected, template, False))
-        .groupBy("conv_id", "turn", "role", "text")
-        .agg(F.bool_or("preferred").alias("in_chosen"), F.bool_or(~F.col("preferred")).alias("in_rejected"))
+    messages = turns.where("conv_id IS NOT NULL AND preferred IS NOT NULL").select(
+        "conv_id",
+        "preferred",
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
+        whole_text().alias("text"),
     )
-    trained = F.col("role").isin(*template.trained_roles)
-    forks = messages.groupBy("conv_id").agg(
-        F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), F.col("turn"))).alias("fork"),
-        F.max(F.when(trained & F.col("in_chosen"), F.col("turn"))).alias("last_chosen"),
-        F.max(F.when(trained & F.col("in_rejected"), F.col("turn"))).alias("last_rejected"),
+    messages = messages.withColumn("page", F.expr(f"turn DIV {page_turns:d}"))
+    pages = _gather(messages, _outline(messages, template), page_turns)
+
+    def after_fork(message: Column) -> Column:
+        return F.coalesce(message["turn"] >= F.col("fork"), F.lit(False))
+
+    completions = {side: F.filter(f"{side}_messages", after_fork) for side in ("chosen", "rejected")}
+    parts = {"prompt": F.filter("chosen_messages", lambda message: ~after_fork(message))} | completions
+    return pages.select(
+        *_PAGE,
+        "part",
+        *(F.array_join(F.transform(own, template.render), "").alias(name) for name, own in parts.items()),
+        *(template.mask(own).alias(f"{name}_mask") for name, own in completions.items()),
+        *(F.size(own).alias(f"{name}_turns") for name, own in parts.items()),
+        "usable",
     )
-    after_fork = F.coalesce(F.col("turn") >= F.col("fork"), F.lit(False))
-    parts = {
-        "prompt": ~after_fork,
-        "chosen": after_fork & F.col("in_chosen"),
-        "rejected": after_fork & F.col("in_rejected"),
-    }
-
-    learned = F.concat("text", F.lit(template.footer))
-    rendered = F.concat(F.format_string(template.header, "role"), learned, F.lit(template.separator))
-    in_order = Window.partitionBy("conv_id", "page").orderBy("turn", "role", "text")
-
-    def span(part: str) -> Column:
-        end = F.sum(F.when(parts[part], F.length(rendered))).over(in_order) - len(template.separator)
-        return F.when(parts[part] & trained, F.struct((end - F.length(learned)).alias("start"), end.alias("end")))
-
-    def joined(part: str) -> Column:
-        pieces = F.collect_list(F.when(parts[part], F.struct("position", rendered.alias("piece"))))
-        return F.array_join(F.sort_array(pieces)["piece"], "")
-
-    sides = ["chosen", "rejected"]
-    return (
-        lookup(messages, store(forks), "conv_id")
-        .withColumn("page", F.expr(f"turn DIV {page_turns:d}"))
-        .withColumns({"position": F.row_number().over(in_order)} | {f"{side}_span": span(side) for side in sides})
-        .groupBy("conv_id", "page")
+
+
+def _outline(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per page: its distinct `messages`, the turn at which its conversation forks, and whether that is `usable`."""
+    trained, preferred, turn = F.col("role").isin(*template.trained_roles), F.col("preferred"), F.col("turn")
+    pages = store(
+        messages.groupBy(*_PAGE, "turn", "role", F.xxhash64("text"))
+        .agg(F.bool_or(preferred).alias("in_chosen"), F.bool_or(~preferred).alias("in_rejected"))
+        .groupBy(*_PAGE)
         .agg(
-            *(joined(part).alias(part) for part in parts),
-            *(F.sort_array(F.collect_list(f"{side}_span")).alias(f"{side}_mask") for side in sides),
-            *(F.count_if(belongs).alias(f"{part}_turns") for part, belongs in parts.items()),
-            F.expr("any((last_chosen >= fork AND last_rejected >= fork) IS TRUE)").alias("usable"),
+            F.count("*").alias("messages"),
+            F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), turn)).alias("fork"),
+            F.max(F.when(trained & F.col("in_chosen"), turn)).alias("last_chosen"),
+            F.max(F.when(trained & F.col("in_rejected"), turn)).alias("last_rejected"),
         )
     )
+    usable = F.expr("(max(last_chosen) >= min(fork) AND max(last_rejected) >= min(fork)) IS TRUE")
+    forks = pages.groupBy("conv_id").agg(F.min("fork").alias("fork"), usable.alias("usable"))
+    return store(lookup(pages.select(*_PAGE, "messages"), forks, "conv_id"))
 
 
-def _messages(turns: DataFrame, template: ChatTemplate, preferred: bool) -> DataFrame:
-    return turns.where(F.isnotnull("conv_id")).select(
-        "conv_id",
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
-        F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
-        whole_text().alias("text"),
-        F.lit(preferred).alias("preferred"),
+def _gather(messages: DataFrame, outline: DataFrame, page_turns: int) -> DataFrame:
+    """Per page and part, both versions' sorted messages. The outline travels with them, which saves a join."""
+    outline = outline.withColumn("shares", F.ceil(F.col("messages") / (2 * page_turns))).drop("messages")
+    part = F.expr(f"coalesce(turn % {page_turns:d} * shares + pmod(xxhash64(role, text), shares), 0)")
+
+    def version(belongs: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(belongs, F.struct("turn", "role", "text"))))
+
+    return (
+        lookup(messages, store(outline.where("shares > 1")), _PAGE)
+        .unionByName(outline.where("shares = 1"), allowMissingColumns=True)
+        .groupBy(*_PAGE, part.alias("part"))
+        .agg(
+            version(F.col("preferred")).alias("chosen_messages"),
+            version(~F.col("preferred")).alias("rejected_messages"),
+            *(F.max(name).alias(name) for name in ("fork", "usable")),
+        )
     )

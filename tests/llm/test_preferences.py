@@ -5,8 +5,9 @@ from starmill.llm.preferences import ChatTemplate, format_preferences
 TERSE = ChatTemplate(header="%s:", footer="$", separator="|", trained_roles=("a",), missing_role="?")
 
 
-def turns(spark, rows: list[tuple]):
-    table = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+def turns(spark, chosen: list[tuple], rejected: list[tuple]):
+    rows = [(True, *row) for row in chosen] + [(False, *row) for row in rejected] + [(None, 1, 0, "u", "lost")]
+    table = spark.createDataFrame(rows, "preferred boolean, conv_id bigint, turn int, role string, text string")
     return table.selectExpr("*", "'clash' AS page", "'clash' AS fork", "'clash' AS chosen")
 
 
@@ -36,7 +37,7 @@ def test_the_common_prefix_is_the_prompt_and_only_replies_are_learned(spark):
         *[(5, 0, None, ""), (5, 1, "a", "z")],
         *numbered(6, "a:" + "long " * 100_000),
     ]
-    found = format_preferences(turns(spark, chosen), turns(spark, rejected), TERSE).orderBy("conv_id", "page").collect()
+    found = format_preferences(turns(spark, chosen, rejected), TERSE).orderBy("conv_id", "page").collect()
     assert [(row.conv_id, row.prompt, row.chosen, row.rejected[:30], row.usable) for row in found] == [
         (1, "s:be kind$|u:hi$|a:hello$|u:2+2?$|", "a:4 😀$|u:sure?$|a:yes$|", "a:5$|u:sure?$|", True),
         (2, "u:same$|a:same$|", "", "", False),
@@ -54,7 +55,7 @@ def test_the_common_prefix_is_the_prompt_and_only_replies_are_learned(spark):
 def test_pages_of_a_long_conversation_join_up(spark):
     chosen = [(1, turn, "assistant" if turn % 2 else "user", f"m{turn}") for turn in range(50)]
     rejected = [*chosen[:23], (1, 23, "assistant", "no")]
-    pairs = format_preferences(turns(spark, chosen), turns(spark, rejected), page_turns=8)
+    pairs = format_preferences(turns(spark, chosen, rejected), page_turns=8)
     pages = pairs.orderBy("page").collect()
     rendered = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in chosen]
     assert len(pages) == 7
@@ -64,5 +65,15 @@ def test_pages_of_a_long_conversation_join_up(spark):
     assert "Python" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_crowd_of_messages_under_one_turn_number_is_split_and_none_is_lost(spark):
+    opening = [(1, 0, "u", f"m{number}") for number in range(500)]
+    pairs = turns(spark, [*opening, (1, 1, "a", "yes")], [*opening, (1, 1, "a", "no")])
+    parts = format_preferences(pairs, TERSE, page_turns=8).orderBy("page", "part").collect()
+    assert max(part.prompt_turns for part in parts) < 40
+    assert sorted("".join(part.prompt for part in parts).split("|")[:-1]) == sorted(f"u:m{n}$" for n in range(500))
+    assert ["".join(part[side] for part in parts) for side in ("chosen", "rejected")] == ["a:yes$|", "a:no$|"]
+    assert all(part.usable for part in parts)
+
+
 def test_no_conversations(spark):
-    assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
+    assert format_preferences(turns(spark, [], []).limit(0)).collect() == []
