@@ -52,7 +52,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     heaviest = (
-        rows.sample(_PROBE_FRACTION, seed=0)
+        rows.sample(fraction=_PROBE_FRACTION, seed=0)
         .select(F.xxhash64(*keys).alias("key_hash"))
         .rollup("key_hash")
         .count()
