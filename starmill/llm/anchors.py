@@ -64,7 +64,8 @@ def _anchors(data: np.ndarray, window: int, width: int) -> np.ndarray:
         reach += step
 
     hashes = hashes.view(np.int64)
-    position_bits = (1 << len(hashes).bit_length()) - 1
+    # The low bits give way to the position. They are as many in every stride, so equal windows choose alike.
+    position_bits = (1 << (_STRIDE + window).bit_length()) - 1
     least = hashes & ~position_bits | np.arange(len(hashes))
     while reach < window:
         step = min(reach - width + 1, window - reach)
