@@ -86,7 +86,7 @@ def _list_anchors(window: int, width: int, batches: Batches) -> Batches:
         runs = found.start << 32 | found.start + found.windows
         _, firsts, groups, times = np.unique(found.anchor, return_index=True, return_inverse=True, return_counts=True)
         # One occurrence in a batch speaks for the others, which are scattered so that no anchor is hot.
-        anchors = owners["text_hash"].to_numpy() ^ runs
+        anchors = owners["text_hash"].to_numpy() ^ np.arange(len(runs))
         anchors[firsts] = found.anchor[firsts]
         yield _extend(owners, run=runs, anchor=anchors, repeated=(times[groups] > 1) | found.recurs)
 

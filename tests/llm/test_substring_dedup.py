@@ -5,6 +5,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from starmill.llm.anchors import cut_fragments
 from starmill.llm.ragged import offsets_of
 from starmill.llm.reports import repeated_passages
-from starmill.llm.substring_dedup import remove_repeated_passages
+from starmill.llm.substring_dedup import _list_anchors, remove_repeated_passages
 from starmill.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from tests.llm.support import corpus, odd_rows, prose, rows_of, sample_rows
 
@@ -66,6 +67,12 @@ def test_equal_windows_have_equal_anchors(texts, width, slack):
     assert covered == [(number, at) for number, text in enumerate(texts) for at in range(len(text) - window + 1)]
 
 
+def test_copies_of_one_text_make_no_hot_key():
+    copies = pa.record_batch({"place": range(500), "text_hash": [7] * 500, "text": [prose(1, 100).encode()] * 500})
+    (listed,) = _list_anchors(100, 32, [copies])
+    assert len(listed["anchor"].unique()) == len(listed) and all(listed["repeated"].to_pylist())
+
+
 def test_odd_rows_and_passages_on_the_border(spark):
     passage = prose(20, 100)[:100]
     rows = odd_rows() + [
