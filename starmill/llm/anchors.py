@@ -39,10 +39,11 @@ def cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int, width: int
     found = np.hstack(found)
     moves, _, anchors = found[:, run_starts(found[1])]
 
+    # A fragment ends where the anchor changes, where its text has no whole window left, or at the greatest length.
     cuts = np.sort(np.append(moves[run_starts(anchors)], offsets))
     texts = np.searchsorted(offsets[:-1], cuts[:-1], "right") - 1
     ends = np.minimum(cuts[1:], offsets[texts + 1] - window + 1)
-    pieces = np.maximum(0, -((cuts[:-1] - ends) // _MAX_WINDOWS))
+    pieces = np.maximum(0, (ends - cuts[:-1] + _MAX_WINDOWS - 1) // _MAX_WINDOWS)
     starts = np.repeat(cuts[:-1], pieces) + spread(0, pieces) * _MAX_WINDOWS
     texts, ends = np.repeat(texts, pieces), np.minimum(np.repeat(ends, pieces), starts + _MAX_WINDOWS)
     passed = np.searchsorted(moves, starts, "right")
@@ -66,7 +67,7 @@ def _anchors(data: np.ndarray, window: int, width: int) -> np.ndarray:
     hashes = hashes.view(np.int64)
     # The low bits give way to the position. They are as many in every stride, so equal windows choose alike.
     position_bits = (1 << (_STRIDE + window).bit_length()) - 1
-    least = hashes & ~position_bits | np.arange(len(hashes))
+    least = (hashes & ~position_bits) | np.arange(len(hashes))
     while reach < window:
         step = min(reach - width + 1, window - reach)
         least = np.minimum(least[:-step], least[step:])

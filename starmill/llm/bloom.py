@@ -31,10 +31,13 @@ class BloomFilter:
         found = np.arange(len(hashes))
         for seed in _SEEDS:
             positions = _positions(hashes[found], seed, 8 * len(self.bits))
-            found = found[self.bits[positions >> 3] >> (positions & 7).astype(np.uint8) & 1 == 1]
+            bits = (self.bits[positions >> 3] >> (positions & 7).astype(np.uint8)) & 1
+            found = found[bits == 1]
         return found
 
     def may_contain(self, hashes: Column) -> Column:
+        """Whether each of a column of hashes may be in the set."""
+
         def test(batch: pa.Array) -> pa.Array:
             return pa.array(np.bincount(self.find(batch.to_numpy()), minlength=len(batch)) > 0)
 
@@ -49,8 +52,8 @@ def bloom_filter(
     A bit is set if that many rows point to it. The filter grows with the rows up to `max_bytes`; beyond
     that it stays correct and only lets more through.
     """
-    wanted = 1 << (hashes.count() * bits_per_row).bit_length()
-    size = max(8 * _SLICES, min(wanted, 8 << max_bytes.bit_length() - 1))
+    wanted, allowed = 2 * hashes.count() * bits_per_row, 8 * max_bytes
+    size = _power_of_two_up_to(max(8 * _SLICES, min(wanted, allowed)))
     slices = (
         hashes.mapInArrow(partial(_touched_bits, size, at_least), "slice int, bits array<int>")
         .repartition("slice")
@@ -63,7 +66,12 @@ def bloom_filter(
     return BloomFilter(bits.ravel())
 
 
+def _power_of_two_up_to(number: int) -> int:
+    return 1 << (number.bit_length() - 1)
+
+
 def _positions(hashes: np.ndarray, seed: np.uint64, size: int) -> np.ndarray:
+    """One bit for each hash, in a filter whose size is a power of two."""
     return (scramble(hashes.view(np.uint64) ^ seed) >> np.uint64(65 - size.bit_length())).view(np.int64)
 
 
@@ -79,6 +87,7 @@ def _touched_bits(size: int, at_least: int, batches: Batches) -> Batches:
 
 
 def _merge_slices(size: int, at_least: int, batches: Batches) -> Batches:
+    """Add up the tasks' filters, holding the counters of one slice at a time."""
     rows = (row for batch in batches for row in zip(batch["slice"].to_pylist(), from_list(batch["bits"])))
     for index, parts in groupby(rows, itemgetter(0)):
         times = np.zeros(size // _SLICES, np.int64)

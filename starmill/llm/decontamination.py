@@ -119,6 +119,7 @@ class Decontaminator:
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose stretch of text, compared by its words, holds the needed shingles of the window."""
         context_start = F.greatest(F.col("position") - self.window_words, F.lit(0))
         context = F.split(F.col("context").cast("string"), " ")
         stretch = F.slice(context, (F.col("start") - context_start + 1).cast("int"), F.size("words"))
@@ -161,6 +162,7 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _shingles(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every `width` consecutive words."""
     hashes = word_hashes
     for step in range(1, width):
         hashes = scramble(hashes[:-1]) + word_hashes[step:]
@@ -183,6 +185,7 @@ def _wanted_shingles(
 
 
 def _read_items(shingle_words: int, window_words: int, batches: Batches) -> Batches:
+    """The items that have words: these joined by spaces, and the hashes of their shingles."""
     schema = pa.schema(
         {"item_id": pa.string(), "text": pa.binary(), "width": pa.int32(), "shingles": pa.list_(pa.int64())}
     )

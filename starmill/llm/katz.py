@@ -109,6 +109,7 @@ class KatzModel:
         def evaluate(block: dict, answers: pa.Table | None = None) -> dict:
             grams = grams_of(block)
             probabilities = unigrams.probability(grams[:, -1])
+            # The backoff recursion, unwound from the shortest context to the longest.
             for order in orders:
                 found = read_answers(answers, grams[:, -order:], sharding)
                 probabilities = np.where(found > 0, found, -found * probabilities)

@@ -54,7 +54,8 @@ class Sharding:
         for column in contexts.T:
             hashes = scramble(hashes + column.astype(np.uint64))
         rank = np.maximum(contexts.max(axis=1).astype(np.int64) - FIRST_WORD + 1, 1)
-        return (hashes >> np.uint64(32)).view(np.int64) * self.shards >> 32, -(-self.shards // rank)
+        first = ((hashes >> np.uint64(32)).view(np.int64) * self.shards) >> 32
+        return first, (self.shards + rank - 1) // rank
 
     def route(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stable order that sorts the rows by shard, and their shards in that order."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -72,5 +73,6 @@ def portions(batches: Batches, size: int) -> Batches:
     """Cut batches into even portions of about `size` bytes of `text` at most, plus one row."""
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
-        starts = run_starts(offsets[:-1] * -(-offsets[-1] // size) // offsets[-1])
+        total = offsets[-1]
+        starts = run_starts(offsets[:-1] * ceil(total / size) // total)
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))

@@ -142,6 +142,7 @@ def _tiles(lookups: DataFrame, size: int) -> DataFrame:
 
 
 def _verify(max_distance: int, tiles: Batches) -> Batches:
+    """Measure the whole distances within each tile, and report enough of its links to connect the same."""
     for batch in tiles:
         forests = []
         for probes, entries in zip(from_list(batch["probes"]), from_list(batch["entries"])):

@@ -8,8 +8,7 @@
    window are occurrences of one string, and the earliest of them is its original.
 4. Every suspect that is not an original is cut out of its text.
 
-Hashes decide only where windows are compared, never whether they are equal. A run of windows is kept as one
-number, with its start in the upper and its end in the lower 32 bits.
+Hashes decide only where windows are compared, never whether they are equal.
 """
 
 from functools import partial
@@ -80,10 +79,11 @@ def _suspects(texts: DataFrame, window: int, width: int) -> DataFrame:
 
 
 def _list_anchors(window: int, width: int, batches: Batches) -> Batches:
+    """Each fragment's run and anchor, and whether its own batch already shows that anchor to be `repeated`."""
     for batch in portions(batches, _SCAN_BYTES):
         found = cut_fragments(*from_binary(batch["text"]), window, width)
         owners = batch.select(IDENTITY).take(found.text)
-        runs = found.start << 32 | found.start + found.windows
+        runs = _runs(found.start, found.windows)
         _, firsts, groups, times = np.unique(found.anchor, return_index=True, return_inverse=True, return_counts=True)
         # One occurrence in a batch speaks for the others, which are scattered so that no anchor is hot.
         anchors = owners["text_hash"].to_numpy() ^ np.arange(len(runs))
@@ -123,6 +123,7 @@ def _passages(window: int, batches: Batches) -> Batches:
 
 
 def _cut(window: int, width: int, passages: Batches) -> Batches:
+    """The passages' fragments, each with its bytes and its start in the document."""
     for batch in portions(passages, _BLOCK_BYTES):
         data, offsets = from_binary(batch["text"])
         found = cut_fragments(data, offsets, window, width)
@@ -151,6 +152,7 @@ def _blocks(fragments: Batches) -> Batches:
 def _find_originals(window: int, fragments: Batches) -> Batches:
     """The runs of windows that are the earliest occurrence of their string."""
     for block in _blocks(fragments):
+        # In this order, an earlier position in the block is an earlier occurrence in the corpus.
         block = block.sort_by([(name, "ascending") for name in (*IDENTITY, "start")])
         data, offsets = from_binary(block["text"])
         starts_window = np.zeros(len(data), bool)
@@ -161,14 +163,16 @@ def _find_originals(window: int, fragments: Batches) -> Batches:
         new_strings = np.flatnonzero(adjacent_common_prefixes(data, suffixes, window) < window)
         originals = np.sort(np.minimum.reduceat(suffixes, new_strings))
 
+        # Consecutive originals of one fragment make a run.
         owners = np.searchsorted(offsets, originals, "right") - 1
         heads = run_starts(originals - np.arange(len(originals)) + owners)
         starts = originals[heads] + (block["start"].to_numpy() - offsets[:-1])[owners[heads]]
-        runs = starts << 32 | starts + np.diff(heads, append=len(originals))
+        runs = _runs(starts, np.diff(heads, append=len(originals)))
         yield _extend(block.select(IDENTITY).take(owners[heads]), run=runs)
 
 
 def _cut_out(window: int, batches: Batches) -> Batches:
+    """Each text without the bytes of those suspects that are not originals."""
     for batch in portions(batches, _SCAN_BYTES):
         texts = batch["text"].to_pylist()
         runs = zip(from_list(batch["suspects"]), from_list(batch["originals"]))
@@ -194,6 +198,11 @@ def _remainder(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[start:end] for start, end in zip(borders[0::2], borders[1::2]))
 
 
+def _runs(starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Each run of windows as one number, with its start in the upper and its end in the lower 32 bits."""
+    return (starts << 32) | (starts + windows)
+
+
 def _union_of_runs(runs: np.ndarray) -> np.ndarray:
     return _union(np.sort(runs >> 32), np.sort(runs & 0xFFFFFFFF))
 

@@ -38,6 +38,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     place_predecessors(np.array([len(text)]))
     for byte in np.flatnonzero(np.diff(buckets)):
         start = buckets[byte]
+        # In a run of one byte, the predecessors land in the bucket that is being scanned.
         while start < (end := free[byte]):
             place_predecessors(order[start:end])
             start = end

@@ -58,12 +58,13 @@ class PreTokenizer:
 
     def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte positions at which the pre-tokens of well-formed texts start."""
-        positions = np.flatnonzero(data & 0xC0 != 0x80)
+        positions = np.flatnonzero((data & 0xC0) != 0x80)
         characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         kinds = self._classify(characters)
         opens_text = np.zeros(len(characters) + 1, bool)
         opens_text[np.searchsorted(positions, offsets)] = True
 
+        # The last white space before other text splits off from its run, and joins that text if it is a space.
         leads_in = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~opens_text[1:-1]
         starts = opens_text.copy()
         starts[1:-1] |= (kinds[:-1] != kinds[1:]) & ~(leads_in & (characters[:-1] == ord(" ")))
@@ -116,6 +117,7 @@ class BytePairEncoding:
         return row_sums(np.concatenate([[], *counts]), offsets_of(list(map(len, pieces)))) + specials
 
     def _count_plain(self, data: np.ndarray, offsets: np.ndarray, splitter: PreTokenizer) -> np.ndarray:
+        """The number of tokens of each of the texts, which hold no special tokens."""
         # Cutting also between bytes that no merge joins changes nothing, and breaks up most very long pre-tokens.
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -146,6 +148,7 @@ class BytePairEncoding:
             stays[merging + 1] = False
             symbols, ranks, active = symbols[stays], ranks[stays], active[lowest != _NO_MERGE]
 
+            # Only the pairs on either side of a new symbol have a new rank.
             merged = np.flatnonzero(ranks < 0)
             for changed in (merged - 1, merged):
                 ranks[changed] = self._rank(symbols, changed)
