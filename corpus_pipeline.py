@@ -12,7 +12,8 @@ from starmill.llm.exact_dedup import drop_exact_duplicates
 from starmill.llm.language import fit_language_model, keep_identified
 from starmill.llm.reports import read_table, standard_mix
 from starmill.llm.simhash import SimHash
-from starmill.llm.storage import store
+from starmill.llm.storage import write_table
+from starmill.sources.scratch import scratch_folder, temporary_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage's result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """The training mix of the folder's documents. Each stage's result is written as Parquet and read back.
+
+    Once it is written, the stage's working tables and the result before it are discarded. So scratch space
+    holds at most two versions of the corpus at a time, and in the end only the mix.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_scratch():
+            docs = write_table(stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.discard()
+        previous = folder
     return docs
