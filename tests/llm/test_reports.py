@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import duckdb
@@ -9,9 +10,11 @@ import corpus_pipeline
 from starmill.llm import reports
 from starmill.llm.__main__ import main
 from starmill.session import session_settings
+from starmill.sources.location import Location
+from starmill.sources.scratch import scratch_folder
 from tests.llm.support import odd_rows, prose, rows_of, sample_rows, table
 from tests.llm.test_decontamination import ITEMS
-from tests.support import AS_IF_LARGE, bag
+from tests.support import AS_IF_LARGE, bag, contents
 
 STATEMENTS = {
     reports.exact_copies: reports.EXACT_COPIES_SQL,
@@ -97,3 +100,12 @@ def test_the_pipeline_takes_odd_rows(spark, tmp_path):
     assert {row[:-1] for row in mixed} <= set(sample_rows(folder))
     assert {row.doc_id for row in mixed} <= {7, 8, 9, None}
     assert sorted(row.epoch for row in mixed if row.doc_id == 8) == [0, 1, 2]
+
+
+def test_the_pipeline_leaves_only_its_result_in_scratch_space(spark, tmp_path):
+    folder = write_tables(tmp_path, odd_rows(), ITEMS)
+    scratch = Location(spark, os.path.dirname(scratch_folder(spark, "unused").path))
+    earlier, tables = set(scratch.names()), contents(tmp_path)
+    mixed = corpus_pipeline.run(spark, folder)
+    assert [name.partition("-")[0] for name in set(scratch.names()) - earlier] == ["source_mixing"]
+    assert mixed.count() > 0 and contents(tmp_path) == tables
