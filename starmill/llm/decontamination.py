@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starmill.llm.bloom import BloomFilter, bloom_filter
-from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes, without
+from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes
 from starmill.llm.ragged import Batches, offsets_of, portions, scramble
+from starmill.llm.removal import retain
 from starmill.llm.storage import store
 from starmill.operators.joins import lookup
 
@@ -63,8 +64,9 @@ class Decontaminator:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents in which no window occurs, with all their columns."""
-        _, occurrences = self._search(docs, benchmark)
-        return without(docs, store(occurrences.select(*IDENTITY).distinct()))
+        scanned, occurrences = self._search(docs, benchmark)
+        hits = lookup(scanned.select(*IDENTITY), store(occurrences.groupBy(*IDENTITY).count()), IDENTITY)
+        return retain(docs, hits.withColumn("stays", F.isnull("count")))
 
     def _search(self, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document with its number of words, and each occurrence of a window with its `start`."""

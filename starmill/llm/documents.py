@@ -1,4 +1,4 @@
-"""What the operators share at the level of documents: their identity, folds, samples and removal."""
+"""What the operators share at the level of documents: their identity, folds and samples."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +48,6 @@ def least_row(*order: Column | str) -> Column:
     return F.min_by("row", F.struct(*order, F.xxhash64(F.col("row").cast("string")))).alias("row")
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose identity is not listed in `unwanted`."""
-    return lookup(docs.select(whole_row(), *identity()), unwanted, IDENTITY, "anti").select("row.*")
-
-
 def fold(folds: int) -> Column:
     """A stable split for holding rows out: the CRC-32 of the id's digits, modulo `folds`. Null without an id."""
     return F.crc32(doc_id().cast("string").cast("binary")) % folds

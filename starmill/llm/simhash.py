@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starmill.llm.documents import IDENTITY, doc_id, identity, least_row, text_bytes, whole_row, without
+from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes
 from starmill.llm.ragged import Batches, from_list
+from starmill.llm.removal import retain_once
 from starmill.llm.storage import store
 from starmill.operators.graph import connected_components
 from starmill.operators.joins import attach, lookup
@@ -68,10 +69,7 @@ class SimHash:
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The first document of each group, with all its columns."""
         leads = (F.col("place") == F.col("leader.place")) & (F.col("text_hash") == F.col("leader.text_hash"))
-        tallies = self._with_leaders(docs).groupBy(*IDENTITY, leads.alias("leads")).count()
-        surplus = store(tallies.where("NOT leads OR count > 1").drop("count"))
-        repeated = lookup(docs.select(whole_row(), *identity()), store(surplus.where("leads")), IDENTITY, "semi")
-        return without(docs, surplus).union(repeated.groupBy(*IDENTITY).agg(least_row()).select("row.*"))
+        return retain_once(docs, self._with_leaders(docs).withColumn("stays", leads))
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs (`node`, `root`) of the distinct values of `fingerprint`, which connect exactly what is linked."""
