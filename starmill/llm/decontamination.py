@@ -25,7 +25,7 @@ from starmill.llm.bloom import BloomFilter, bloom_filter
 from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes
 from starmill.llm.ragged import Batches, offsets_of, portions, scramble
 from starmill.llm.removal import retain
-from starmill.llm.storage import store
+from starmill.llm.storage import store, store_plain
 from starmill.operators.joins import lookup
 
 _SCAN_BYTES = 512 << 10
@@ -58,14 +58,14 @@ class Decontaminator:
             _merged(F.sequence("start", F.col("start") + F.size("words") - 1)).alias("hit_words"),
             _merged(F.col("item_ids")).alias("item_ids"),
         )
-        return lookup(scanned.drop("probes"), store(found), IDENTITY).select(
+        return lookup(scanned.drop("probes"), store_plain(found), IDENTITY).select(
             "doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
         )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents in which no window occurs, with all their columns."""
         scanned, occurrences = self._search(docs, benchmark)
-        hits = lookup(scanned.select(*IDENTITY), store(occurrences.groupBy(*IDENTITY).count()), IDENTITY)
+        hits = lookup(scanned.select(*IDENTITY), store_plain(occurrences.groupBy(*IDENTITY).count()), IDENTITY)
         return retain(docs, hits.withColumn("stays", F.isnull("count")))
 
     def _search(self, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,7 +113,7 @@ class Decontaminator:
         needed = F.greatest(F.ceil(F.round(F.size("shingles") * self.containment, 9)), F.lit(1))
         members = windows.select("*", needed.alias("needed"), F.posexplode("shingles").alias("offset", "shingle"))
         rarity = F.row_number().over(Window.partitionBy("words").orderBy("frequency", "shingle", "offset"))
-        return store(
+        return store_plain(
             lookup(members, frequencies, "shingle")
             .withColumn("rarity", rarity)
             .where("rarity <= size(shingles) - needed + 1")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import WHITESPACE, doc_id, uniform, whole_row, whole_text
-from starmill.llm.storage import store
+from starmill.llm.storage import store, store_plain
 from starmill.operators.joins import attach, lookup
 from starmill.operators.ordering import number_rows
 
@@ -107,11 +107,11 @@ class Mix:
         banded = drawn.withColumns({"band": band, "zone": F.floor(band / _BANDS_PER_ZONE)})
         bands = store(banded.groupBy("origin", "zone", "band").agg(F.sum("size").alias("size")))
         sources = self._targets(bands.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
-        return store(attach(sources, _last_keys(banded, bands, sources), "origin").drop("rest"))
+        return store_plain(attach(sources, _last_keys(banded, bands, sources), "origin").drop("rest"))
 
     def _targets(self, sources: DataFrame) -> DataFrame:
         """Raise the size given to each unit of weight until the sources that are not full use up the budget."""
-        sources = store(self.weighting(sources))
+        sources = store_plain(self.weighting(sources))
         weight, capacity = F.greatest("weight", F.lit(0.0)), F.col("source_size") * self.max_epochs
         budget = F.sum("source_size") if self.budget is None else F.lit(self.budget)
         level = 0.0
@@ -142,7 +142,7 @@ def _last_keys(banded: DataFrame, bands: DataFrame, sources: DataFrame) -> DataF
     borders, scope = sources.select("origin", "rest"), ["origin"]
     for rows, order in ((bands, "zone"), (bands, "band"), (banded, "key")):
         before = F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
-        borders = store(
+        borders = store_plain(
             lookup(rows, borders.drop("size"), scope, "inner")
             .groupBy(*scope, order, "rest")
             .agg(F.sum("size").alias("size"))

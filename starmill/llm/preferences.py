@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import whole_text
-from starmill.llm.storage import store
+from starmill.llm.storage import store, store_plain
 from starmill.operators.joins import lookup
 
 _LAST_TURN = 2**63 - 1
@@ -104,7 +104,7 @@ def _outline(messages: DataFrame, template: ChatTemplate) -> DataFrame:
         )
     )
     usable = F.expr("(max(last_chosen) >= min(fork) AND max(last_rejected) >= min(fork)) IS TRUE")
-    forks = pages.groupBy("conv_id").agg(F.min("fork").alias("fork"), usable.alias("usable"))
+    forks = store_plain(pages.groupBy("conv_id").agg(F.min("fork").alias("fork"), usable.alias("usable")))
     return store(lookup(pages.select(*_PAGE, "messages"), forks, "conv_id"))
 
 

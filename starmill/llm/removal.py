@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.bloom import MAX_FILTER_BYTES, bloom_filter
 from starmill.llm.documents import IDENTITY, identity, least_row, whole_row
-from starmill.llm.storage import store
+from starmill.llm.storage import store, store_plain
 from starmill.operators.joins import lookup
 from starmill.sources.sizes import fits_broadcast
 
@@ -25,14 +25,15 @@ _BITS_PER_ROW = 16
 def retain(docs: DataFrame, verdicts: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The documents that stay, with all their columns. `verdicts` has each row's identity, and whether it `stays`."""
     verdicts = store(verdicts.select(*IDENTITY, "stays"))
-    untouched, cleared = _sift(docs, verdicts, store(verdicts.where("NOT stays").distinct()), max_filter_bytes)
+    going = store_plain(verdicts.where("NOT stays").distinct())
+    untouched, cleared = _sift(docs, verdicts, going, max_filter_bytes)
     return untouched.select("row.*").union(cleared.select("row.*"))
 
 
 def retain_once(docs: DataFrame, verdicts: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Like `retain`, but of rows with the same id and text only one stays."""
     verdicts = store(verdicts.select(*IDENTITY, "stays"))
-    surplus = store(verdicts.groupBy(*IDENTITY, "stays").count().where("NOT stays OR count > 1"))
+    surplus = store_plain(verdicts.groupBy(*IDENTITY, "stays").count().where("NOT stays OR count > 1"))
     untouched, cleared = _sift(docs, verdicts, surplus, max_filter_bytes)
     return untouched.select("row.*").union(cleared.groupBy(*IDENTITY).agg(least_row()).select("row.*"))
 
@@ -51,6 +52,6 @@ def _sift(docs: DataFrame, verdicts: DataFrame, going: DataFrame, max_bytes: int
     # Stored, because a task that probed one filter while it built the other would need two Python workers.
     mistaken = store(verdicts.where(F.col("stays") & may_go))
     in_doubt = may_go & may_be_among(mistaken)
-    rulings = store(verdicts.where(in_doubt))
+    rulings = store_plain(verdicts.where(in_doubt))
     cleared = lookup(rows.where(in_doubt), rulings.where("stays").distinct(), IDENTITY, "semi", like=rulings)
     return rows.where(~may_go), cleared

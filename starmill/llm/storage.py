@@ -12,6 +12,8 @@ from starmill.sources.scratch import scratch_folder
 # One row may hold megabytes, so row groups are kept small and measured from their first row on.
 _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within this block Spark frees a query's shuffle files when it ends, not at some later garbage collection.
@@ -26,6 +28,15 @@ def store(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "corpus"))
 
 
+def store_plain(rows: DataFrame) -> DataFrame:
+    """Like `store`, for a table that is broadcast if its files are small.
+
+    Findings on a million copies of one text would compress to a few megabytes and still fill gigabytes of memory.
+    Here each value is written out in full, so the size of the files does bound that of the broadcast.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "corpus"), **_PLAIN)
+
+
 @contextmanager
 def interim(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `store`, for rows that are needed only within a block."""
@@ -36,8 +47,8 @@ def interim(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
-def write_table(rows: DataFrame, folder: Location) -> DataFrame:
-    """Write `rows` into a new folder and read them back."""
+def write_table(rows: DataFrame, folder: Location, **options: str) -> DataFrame:
+    """Write `rows` into a new folder, with any further Parquet options, and read them back."""
     with releasing_shuffles(rows.sparkSession):
-        rows.write.options(**_PARQUET).parquet(folder.path)
+        rows.write.options(**(_PARQUET | options)).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmill.llm.anchors import cut_fragments
 from starmill.llm.documents import IDENTITY, doc_id, identity, text_bytes
 from starmill.llm.ragged import Batches, from_binary, from_list, portions, run_starts, spread
-from starmill.llm.storage import store
+from starmill.llm.storage import store, store_plain
 from starmill.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from starmill.operators.joins import lookup
 from starmill.operators.summaries import union_all
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, crowd: int = 20
     """
     widths = sorted({max(1, window * percent // 100) for percent in _ANCHOR_PERCENTS})
     texts = docs.select(doc_id(), *identity(), text_bytes())
-    suspects = store(_suspects(texts, window, widths[0]))
+    suspects = store_plain(_suspects(texts, window, widths[0]))
     fragments = _grouped_fragments(lookup(texts, suspects, IDENTITY, "inner"), window, widths, crowd)
     originals = (
         fragments.repartition("anchor")
@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, crowd: int = 20
         .groupBy(*IDENTITY)
         .agg(F.collect_list("run").alias("originals"))
     )
-    return lookup(texts, store(suspects.join(originals, IDENTITY, "left")), IDENTITY).mapInArrow(
+    return lookup(texts, store_plain(suspects.join(originals, IDENTITY, "left")), IDENTITY).mapInArrow(
         partial(_cut_out, window),
         "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary",
     )

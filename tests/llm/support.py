@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,5 +58,19 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, result.select(*columns or ["*"]).collect()))
 
 
+def plan_steps(result: DataFrame, name: str) -> Iterator:
+    """The steps of that name in a plan that is not adaptive."""
+    steps = [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == name:
+            yield step
+        steps.extend(map(step.children().apply, range(step.children().size())))
+
+
+def metric(step, name: str) -> int:
+    return step.metrics().apply(name).value()
+
+
 def sample_rows(folder: str, name: str = "documents") -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()]

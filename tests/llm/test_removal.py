@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.llm.documents import identity
 from starmill.llm.removal import retain, retain_once
 from starmill.session import session_settings
-from tests.llm.support import corpus, odd_rows, rows_of
+from tests.llm.support import corpus, metric, odd_rows, plan_steps, rows_of
 from tests.support import AS_IF_LARGE
 
 
@@ -17,13 +17,8 @@ def verdicts(docs, stays: str):
 def shuffled_documents(result) -> int:
     """Run a plan that is not adaptive, and count the whole rows that pass through its shuffles."""
     result.collect()
-    total, steps = 0, [result._jdf.queryExecution().executedPlan()]
-    while steps:
-        step = steps.pop()
-        if step.nodeName() == "Exchange" and "row" in list(step.schema().fieldNames()):
-            total += step.metrics().apply("shuffleRecordsWritten").value()
-        steps.extend(map(step.children().apply, range(step.children().size())))
-    return total
+    shuffles = (step for step in plan_steps(result, "Exchange") if "row" in list(step.schema().fieldNames()))
+    return sum(metric(step, "shuffleRecordsWritten") for step in shuffles)
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
