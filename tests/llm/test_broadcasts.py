@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.llm.decontamination import Decontaminator
+from starmill.llm.reports import standard_mix
 from starmill.llm.simhash import SimHash
 from starmill.llm.storage import store_plain
 from starmill.llm.substring_dedup import remove_repeated_passages
@@ -33,6 +34,7 @@ def test_a_plain_table_takes_as_much_room_as_its_values(spark):
         pytest.param(lambda docs: Decontaminator().overlaps(docs, benchmark(docs)), COPIES, id="overlaps"),
         pytest.param(lambda docs: Decontaminator().drop_contaminated(docs, benchmark(docs)), 0, id="leaks"),
         pytest.param(SimHash().drop_near_duplicates, 1, id="near copies"),
+        pytest.param(lambda docs: standard_mix().plan(docs.withColumn("source", F.col("doc_id"))), COPIES, id="quotas"),
     ],
 )
 def test_findings_on_many_copies_are_not_broadcast(spark, operator, n_rows):
