@@ -1,8 +1,13 @@
-"""Filtering on costly computed columns."""
+"""Filters that spare work: on costly computed columns, and ahead of a join."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most so many 64-bit words. Each key sets this many bits, all in one word.
+_FILTER_WORDS, _BITS_PER_KEY = 1 << 20, 3
+
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Like `where`, but the condition is tested here, on columns that have been computed anyway.
@@ -12,3 +17,18 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     per row. It does not move a generator, which here yields one row or none.
     """
     return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+
+
+def sift(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `table`, and the others, whose key is not. No row is shuffled.
+
+    The keys are broadcast as a Bloom filter of bounded size. Beyond some ten million keys it lets
+    more and more rows into the first part, but it never misses a match.
+    """
+    hashed = F.xxhash64(F.col(on).try_cast(rows.schema[on].dataType))
+    word = F.shiftright(hashed, 32).bitwiseAND(_FILTER_WORDS - 1)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    flagged = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(words, flagged, "semi"), rows.join(words, flagged, "anti")

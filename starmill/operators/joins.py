@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.filters import sift
 from starmill.sources.sizes import fits_broadcast
 
 # The share of rows inspected to find hot keys. It steers only where rows go, never which match.
@@ -47,6 +48,18 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """A `lookup` in a table that few of the rows match. Only rows that may match are ever shuffled.
+
+    Both sides may be read more than once, so they should be cheap to compute.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how)
+    candidates, unmatched = sift(rows, table, on)
+    found = lookup(candidates, table, on, how)
+    return found if how in ("inner", "semi") else found.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Hashes of the keys with more than one task's share of rows; there are fewer than tasks."""
     spark = rows.sparkSession

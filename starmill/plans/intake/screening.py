@@ -17,7 +17,7 @@ from starmill.functions.text import is_blank
 from starmill.operators import checks
 from starmill.operators.joins import lookup
 from starmill.plans.intake.orders import clean_orders
-from starmill.plans.intake.store_names import resolve_stores, staged_directory
+from starmill.plans.intake.store_names import flag_unknown_stores, staged_directory
 from starmill.sources.location import Location
 from starmill.sources.scratch import cached, materialize, output_folder
 from starmill.sources.staging import STG_ORDER, Staging
@@ -86,14 +86,14 @@ def order_deduplicate(
 
 
 def _rejection_reasons(period: Period) -> Column:
-    """All that is wrong with a cleaned order that also has its `raw` row. Plain gaps are normal."""
+    """All that is wrong with a cleaned order that also has its `raw` row and `unknown_store`. Plain gaps are normal."""
     unread_milestones = (F.isnull(name) & ~is_blank(f"raw.{name}") for name in LOGISTICS_DATES)
     value_status = reading_status(strip_currency("value_raw", CURRENCY_SIGN), "net_value")
     return every_label(
         [
             (checks.any_null(["ordered_at", "integrated_at"]), "bad_time"),
             (~F.col("ordered_on").between(period.first_day, period.last_order_day), "outside_window"),
-            (F.isnull("store_code"), "unknown_store"),
+            (F.col("unknown_store"), "unknown_store"),
             (F.col("category") == UNKNOWN_LABEL, "unmapped_category"),
             (reading_status("items_raw", "item_count") == "unreadable", "bad_items"),
             (value_status == "unreadable", "bad_value"),
@@ -114,7 +114,8 @@ def order_quarantine(
     staging = Staging(spark, source, orders)
     root = _output_beside(staging, target)
     accepted, quarantined = StoredTable(root, STG_ORDER), StoredTable(root, QUARANTINED_ORDER)
-    rows = resolve_stores(clean_orders(staging.orders.withColumn("raw", F.struct("*"))), staged_directory(staging))
+    flagged = flag_unknown_stores(staging.orders, staged_directory(staging))
+    rows = clean_orders(flagged.withColumn("raw", F.struct(*STG_ORDER.columns)))
     with cached(rows.select("raw.*", _rejection_reasons(period).alias("reasons"))) as vetted:
         sound = F.size("reasons") == 0
         run_together(

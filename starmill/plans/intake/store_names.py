@@ -13,7 +13,7 @@ from starmill.functions.labels import first_label
 from starmill.functions.text import clean_name, code_key, fold, is_blank
 from starmill.operators.filters import where_computed
 from starmill.operators.graph import follow_chains
-from starmill.operators.joins import attach, lookup
+from starmill.operators.joins import attach, lookup, sparse_lookup
 from starmill.operators.similarity import near_matches
 from starmill.operators.summaries import Measures, roll_up, summarize
 from starmill.operators.versions import first_per_key
@@ -92,6 +92,19 @@ def resolve_stores(orders: DataFrame, directory: DataFrame) -> DataFrame:
     return lookup(with_match_key(orders), directory, "match_key")
 
 
+def flag_unknown_stores(staged: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add `unknown_store` to staged orders: whether the directory lacks their store's name.
+
+    Each spelling is resolved once, and the orders are then held against those that failed. So the
+    many orders of known stores stay where they are, however large the directory is.
+    """
+    rows = staged.withColumn("_spelling", F.coalesce("store_name", F.lit("")))
+    spellings = with_match_key(rows.select("_spelling").distinct(), "_spelling")
+    unknown = attach(spellings, directory, "match_key").where(F.isnull("store_code"))
+    flags = materialize(unknown.select("_spelling", F.lit(True).alias("unknown_store")))
+    return sparse_lookup(rows, flags, "_spelling").fillna({"unknown_store": False}).drop("_spelling")
+
+
 def totals_by_spelling(orders: DataFrame, directory: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """Additive measures per typed name and `by`, with the directory's columns, ready to be rolled up.
 
