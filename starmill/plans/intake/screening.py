@@ -15,7 +15,7 @@ from starmill.functions.labels import every_label
 from starmill.functions.numbers import reading_status, strip_currency
 from starmill.functions.text import is_blank
 from starmill.operators import checks
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, sparse_lookup
 from starmill.plans.intake.orders import clean_orders
 from starmill.plans.intake.store_names import flag_unknown_stores, staged_directory
 from starmill.sources.location import Location
@@ -70,8 +70,8 @@ def order_deduplicate(
     root = _output_beside(staging, target)
     rows = staging.orders
     repeated = materialize(rows.groupBy("order_no").count().where("count > 1").select("order_no"))
-    singles = lookup(rows, repeated, "order_no", "anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
-    versions = materialize(lookup(rows, repeated, "order_no", "semi").groupBy(*STG_ORDER.columns).count())
+    singles = sparse_lookup(rows, repeated, "order_no", "anti").withColumns({"copies": F.lit(1), "versions": F.lit(1)})
+    versions = materialize(sparse_lookup(rows, repeated, "order_no", "semi").groupBy(*STG_ORDER.columns).count())
 
     winners = _most_advanced(versions)
     is_kept = F.struct(*STG_ORDER.columns) == F.col("kept")

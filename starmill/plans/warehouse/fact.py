@@ -24,6 +24,7 @@ from starmill.plans.warehouse.schema import (
     Warehouse,
     key_of,
 )
+from starmill.sources.sizes import fits_broadcast
 from starmill.sources.staging import STG_ORDER, STG_STORE, STORE_ALIAS, Staging
 from starmill.vocabulary import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_LABEL
 
@@ -59,10 +60,10 @@ def new_order_key(first_key: int) -> Column:
     return F.monotonically_increasing_id() + first_key
 
 
-def as_extracted(rows: DataFrame, first_key: int) -> DataFrame:
-    """Fact rows from an extract, ready to be written: with new keys and no message version."""
+def as_extracted(rows: DataFrame, first_key: int, by_month: bool = True) -> DataFrame:
+    """Fact rows from an extract, ready to be written: gathered `by_month`, with new keys and no message version."""
     unversioned = F.lit(None)
-    return FACT_ORDER.gather(rows).withColumns(
+    return (FACT_ORDER.gather(rows) if by_month else rows).withColumns(
         {"order_key": new_order_key(first_key), "extracted_at": unversioned, "delta_id": unversioned}
     )
 
@@ -77,13 +78,19 @@ def check_fact_keys(warehouse: Warehouse, roles: Sequence[str] = tuple(_ROLES))
 
 
 def load_fact(staging: Staging, warehouse: Warehouse) -> None:
-    """Replace the fact. It counts as complete only if it has as many rows as were staged."""
+    """Replace the fact. It counts as complete only if it has as many rows as were staged.
+
+    The orders are shuffled by month or, if the store directory is too large to broadcast, by store
+    name, but not by both. In the second case each task writes a file for each of its months.
+    """
 
     def verify(stored: DataFrame) -> None:
         grain = checks.row_count("rows", checks.size_of(staging.orders))
         checks.require(checks.run_checks(stored, [grain]), warehouse.fact.layout.name)
 
-    warehouse.fact.replace(as_extracted(fact_rows(staging.orders, staging, warehouse), first_key=1), verify)
+    rows = fact_rows(staging.orders, staging, warehouse)
+    small_directory = fits_broadcast(warehouse.dim_store.read(), staging.aliases)
+    warehouse.fact.replace(as_extracted(rows, first_key=1, by_month=small_directory), verify)
 
 
 def _load_key_dimensions(staging: Staging, warehouse: Warehouse) -> None:

@@ -14,6 +14,6 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(source.computeStats().sizeInBytes()) for source in sources.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the sources of `rows` are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, *more: DataFrame) -> bool:
+    """Whether the sources of `rows`, with those of `more`, are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return sum(map(source_bytes, (rows, *more))) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -50,3 +50,25 @@ def test_quarantine_does_not_shuffle_the_orders_of_known_stores(spark, tmp_path)
     moved, rows = shuffled_rows(spark, "quarantine", lambda: tuples(jobs.order_quarantine(spark, source)))
     assert sorted(rows) == [("A", ("unknown_store",)), ("B", ("unknown_store", "bad_items"))]
     assert moved < ORDERS / 10
+
+
+def test_deduplication_shuffles_only_the_numbers_of_single_orders(spark, tmp_path):
+    source = staged(tmp_path, order("P1"), order("P2", delivered_on=""))
+    moved, kept = shuffled_rows(spark, "deduplicate", lambda: jobs.order_deduplicate(spark, source))
+    assert bag(kept, "copies", "versions") == {(1, 1): ORDERS - 2, (2, 1): 1, (2, 2): 1}
+    assert moved < ORDERS * 1.1
+
+
+def test_orders_that_were_shuffled_by_store_are_not_shuffled_again_by_month(spark, tmp_path):
+    aliases = [{"alias_id": n, "alias_name": f"Lj {n}", "store_name": "Loja S1"} for n in range(100)]
+    source = staged(tmp_path, store_alias=aliases)
+    only_categories_fit = {
+        "spark.sql.autoBroadcastJoinThreshold": "5k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    session = spark.newSession()
+    for setting in only_categories_fit.items():
+        session.conf.set(*setting)
+    moved, fact = shuffled_rows(spark, "by_store", lambda: jobs.fact_order_load(session, source))
+    assert bag(fact, "store_code") == {("S1",): ORDERS} and len(bag(fact, "order_key")) == ORDERS
+    assert moved < ORDERS * 1.5
