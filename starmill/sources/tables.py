@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from starmill.operators.filters import sift
 from starmill.sources.location import Location, OwnFolder
 from starmill.sources.sizes import fits_broadcast, source_bytes
 
@@ -179,12 +180,20 @@ class StoredTable:
         return reader.option("basePath", self._changes.path).parquet(*folders)
 
     def _with_changes(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows of the table and of its changes that no later change replaces."""
-        rows = rows.withColumn("change_no", F.lit(-1)).unionByName(changes)
-        if key := self.layout.merge_key:
-            latest = changes.groupBy(F.col(key).alias("_key")).agg(F.max("change_no").alias("_latest"))
-            replaced = (F.col(key) == F.col("_key")) & (F.col("change_no") < F.col("_latest"))
-            rows = rows.join(F.broadcast(latest) if fits_broadcast(latest) else latest, replaced, "anti")
+        """The rows of the table and of its changes that no later change replaces.
+
+        Of the table's own rows, only those that may have been changed are ever shuffled.
+        """
+        rows, key = rows.withColumn("change_no", F.lit(-1)), self.layout.merge_key
+        if not key:
+            return rows.unionByName(changes).select(*self.layout.columns)
+        latest = changes.groupBy(F.col(key).alias("_key")).agg(F.max("change_no").alias("_latest"))
+        replaced = (F.col(key) == F.col("_key")) & (F.col("change_no") < F.col("_latest"))
+        if fits_broadcast(latest):
+            rows = rows.unionByName(changes).join(F.broadcast(latest), replaced, "anti")
+        else:
+            candidates, unchanged = sift(rows, changes, key)
+            rows = candidates.unionByName(changes).join(latest, replaced, "anti").unionByName(unchanged)
         return rows.select(*self.layout.columns)
 
     def _worth_compacting(self, numbers: list[int]) -> bool:

@@ -5,6 +5,8 @@ import pytest
 from starmill import jobs
 from starmill.operators import filters, joins
 from starmill.session import session_settings
+from starmill.sources import tables
+from starmill.sources.location import Location
 from tests.support import AS_IF_LARGE, bag, order, store, tuples, write_staging
 
 ORDERS = 4000
@@ -72,3 +74,20 @@ def test_orders_that_were_shuffled_by_store_are_not_shuffled_again_by_month(spar
     moved, fact = shuffled_rows(spark, "by_store", lambda: jobs.fact_order_load(session, source))
     assert bag(fact, "store_code") == {("S1",): ORDERS} and len(bag(fact, "order_key")) == ORDERS
     assert moved < ORDERS * 1.5
+
+
+@pytest.fixture
+def changed_table(spark, tmp_path) -> tables.StoredTable:
+    """Two months of rows with value 0. Row 0 has no key; rows 1 to 4 have been changed, and row 4 twice."""
+    layout = tables.Table("monthly", {"id": "bigint", "month": "string", "value": "int"}, "month", "id")
+    table = tables.StoredTable(Location(spark, tmp_path), layout)
+    table.replace(spark.range(ORDERS).selectExpr("nullif(id, 0) AS id", "'m/' || id % 2 AS month", "0 AS value"))
+    table.change(spark.range(1, 5).selectExpr("id", "'m/0' AS month", "1 AS value"))
+    table.change(spark.range(4, 5).selectExpr("id", "NULL AS month", "2 AS value"))
+    return table
+
+
+def test_reading_a_changed_table_does_not_shuffle_its_unchanged_rows(spark, changed_table):
+    moved, values = shuffled_rows(spark, "read", lambda: bag(changed_table.read(), "value"))
+    assert values == {(0,): ORDERS - 4, (1,): 3, (2,): 1}
+    assert moved < ORDERS / 10
