@@ -16,7 +16,7 @@ from starmill.functions.labels import first_label
 from starmill.functions.text import fold, is_blank
 from starmill.operators.checks import CheckFailed, require
 from starmill.operators.dimensions import calendar, next_key
-from starmill.operators.joins import attach, lookup, lookup_key
+from starmill.operators.joins import attach, lookup_key, sparse_lookup
 from starmill.operators.merge import newer_than_stored, upsert
 from starmill.operators.ordering import number_rows
 from starmill.operators.summaries import union_all
@@ -117,7 +117,7 @@ def append_orders(staging: Staging, warehouse: Warehouse) -> int:
     fact = warehouse.fact.read()
     offered, _ = split_order_lines(staging.order_lines)
     first_lines = materialize(first_per_key(offered, ["order_no"], ["line_id"])).where(~is_blank("order_no"))
-    loaded = lookup(fact.select("order_no"), first_lines.select("order_no"), "order_no", "semi").distinct()
+    loaded = sparse_lookup(fact.select("order_no"), first_lines.select("order_no"), "order_no", "semi").distinct()
     new_orders = materialize(first_lines.join(loaded, "order_no", "anti"))
 
     _, first_key = run_together(
@@ -198,7 +198,7 @@ def rekey_orders(staging: Staging, warehouse: Warehouse) -> DataFrame:
     # A change replaces whole orders, so it includes any other rows that a moved order has.
     moved_orders = materialize(retried.where(~unknown).select("order_no").distinct())
     rows = fact.where(~unknown).unionByName(retried)
-    upsert(warehouse.fact, materialize(lookup(rows, moved_orders, "order_no", "semi")))
+    upsert(warehouse.fact, materialize(sparse_lookup(rows, moved_orders, "order_no", "semi")))
 
     after = warehouse.fact.read().agg(*_orders_and_revenue()).first()
     if after != before:

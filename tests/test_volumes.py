@@ -1,13 +1,18 @@
 """How much jobs shuffle and read when no table is small enough to broadcast. All rows are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from starmill import jobs
 from starmill.operators import filters, joins
+from starmill.plans.warehouse import maintenance
+from starmill.plans.warehouse.schema import Warehouse
 from starmill.session import session_settings
 from starmill.sources import tables
 from starmill.sources.location import Location
-from tests.support import AS_IF_LARGE, bag, order, store, tuples, write_staging
+from starmill.sources.staging import Staging
+from tests.support import AS_IF_LARGE, bag, message, order, store, tuples, write_staging
 
 ORDERS = 4000
 
@@ -91,3 +96,28 @@ def test_reading_a_changed_table_does_not_shuffle_its_unchanged_rows(spark, chan
     moved, values = shuffled_rows(spark, "read", lambda: bag(changed_table.read(), "value"))
     assert values == {(0,): ORDERS - 4, (1,): 3, (2,): 1}
     assert moved < ORDERS / 10
+
+
+def test_updates_shuffle_only_the_orders_that_they_touch(spark, tmp_path):
+    lines = [
+        {"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": ";".join(order(number).values())}
+        for n, number in enumerate(["P2", "New"], start=2)
+    ]
+    source = staged(
+        tmp_path,
+        order("Late", store_name="Loja A0"),
+        stg_store_extract=[store("A0", extract_id=1, extracted_at=datetime(2024, 5, 1))],
+        order_file_line=lines,
+        stg_order_delta=[message(1, 5, "P1", value_raw="7")],
+    )
+    staging, warehouse = Staging(spark, source), Warehouse(spark)
+    jobs.fact_order_load(spark, source, warehouse.root.path)
+
+    def update():
+        jobs.late_store_rekey(spark, source, warehouse.root.path)
+        maintenance.append_orders(staging, warehouse)
+        maintenance.merge_feed(staging, warehouse)
+
+    moved, _ = shuffled_rows(spark, "update", update)
+    assert bag(warehouse.fact.read(), "store_code", "net_value") == {("S1", 100): ORDERS, ("S1", 7): 1, ("A0", 100): 1}
+    assert moved < ORDERS / 10
