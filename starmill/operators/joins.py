@@ -7,12 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.filters import sift
+from starmill.operators.filters import sift, where_computed
+from starmill.sources.scratch import materialize
 from starmill.sources.sizes import fits_broadcast
 
 # The share of rows inspected to find hot keys. It steers only where rows go, never which match.
 _PROBE_FRACTION = 0.02
 
+# So many of the commonest spellings, of up to so many bytes, are broadcast whatever the size of their table.
+_COMMON_SPELLINGS, _COMMON_BYTES = 10_000, 200
+
 
 def attach(totals: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join aggregated rows, which have no hot keys left, to a table that is broadcast if it is small."""
@@ -60,6 +64,22 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left")
     return found if how in ("inner", "semi") else found.unionByName(unmatched, allowMissingColumns=True)
 
 
+def spelling_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left `lookup` by free text, where most rows have one of a few spellings and a long tail fills the table.
+
+    The entries of the common spellings are broadcast, so only the rows of the tail are ever shuffled.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on)
+    counts = rows.sample(fraction=_PROBE_FRACTION, seed=0).groupBy(on).count()
+    commonest = counts.where(F.octet_length(on) <= _COMMON_BYTES).orderBy(F.desc("count"), on).limit(_COMMON_SPELLINGS)
+    common = F.broadcast(materialize(table.join(F.broadcast(commonest), on, "semi")))
+    # An inner join would have Spark compute each spelling once more, to filter out nulls at the scan.
+    marked = rows.join(common.withColumn("_common", F.lit(True)), on, "left")
+    tail = lookup(rows.join(common, on, "anti"), table, on, like=rows)
+    return where_computed(marked, F.col("_common")).drop("_common").unionByName(tail)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Hashes of the keys with more than one task's share of rows; there are fewer than tasks."""
     spark = rows.sparkSession

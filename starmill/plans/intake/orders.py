@@ -35,6 +35,11 @@ def clean_orders(staged: DataFrame) -> DataFrame:
     return orders
 
 
+def derive_again(orders: DataFrame) -> DataFrame:
+    """The same cleaned orders, with date keys, month and lead times computed here, so no earlier shuffle has them."""
+    return orders.withColumns(_cleaning_steps()[-1])
+
+
 @cache
 def _cleaning_steps() -> list[dict[str, Column]]:
     """Costly parsing comes in a step of its own, so that it runs once however often it is used."""

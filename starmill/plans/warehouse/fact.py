@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from starmill.concurrency import run_together
 from starmill.functions.text import fold
 from starmill.operators import checks
-from starmill.operators.joins import star_join
+from starmill.operators.joins import lookup, spelling_lookup
 from starmill.operators.ordering import number_rows
-from starmill.plans.intake.orders import clean_orders
+from starmill.plans.intake.orders import clean_orders, derive_again
 from starmill.plans.intake.store_names import store_directory, with_match_key
 from starmill.plans.warehouse.dimensions import known_members, load_categories, load_stores
 from starmill.plans.warehouse.schema import (
@@ -43,9 +43,10 @@ def fact_rows(staged: DataFrame, staging: Staging, warehouse: Warehouse) -> Data
     spellings = known_members(warehouse.dim_category).select(
         fold("category_raw").alias("category_spelling"), "category_key", "category"
     )
-    dimensions = {"match_key": keyed_directory(staging, warehouse), "category_spelling": spellings}
+    orders = with_match_key(clean_orders(staged)).drop("category")
+    classified = spelling_lookup(orders, spellings, "category_spelling")
     return (
-        star_join(with_match_key(clean_orders(staged)).drop("category"), dimensions)
+        derive_again(lookup(classified, keyed_directory(staging, warehouse), "match_key", like=orders))
         .withColumn("unresolved_name", F.when(F.isnull("store_key"), F.col("match_key")))
         .fillna(UNKNOWN_KEY, ["store_key", "category_key"])
         .fillna({"store_code": UNKNOWN_CODE, "category": UNKNOWN_LABEL})

@@ -121,3 +121,17 @@ def test_updates_shuffle_only_the_orders_that_they_touch(spark, tmp_path):
     moved, _ = shuffled_rows(spark, "update", update)
     assert bag(warehouse.fact.read(), "store_code", "net_value") == {("S1", 100): ORDERS, ("S1", 7): 1, ("A0", 100): 1}
     assert moved < ORDERS / 10
+
+
+def test_a_spelling_lookup_equals_a_plain_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_COMMON_SPELLINGS", 3)
+    rows = spark.range(3000).selectExpr("string(nullif(IF(id % 5 = 0, id, id % 4), 3)) AS k", "id % 2 AS n")
+    table = spark.range(700).selectExpr("string(nullif(id % 600, 2)) AS k", "id AS v")
+    assert bag(joins.spelling_lookup(rows, table, "k")) == bag(rows.join(table, "k", "left"))
+
+
+def test_the_fact_load_shuffles_its_orders_once_however_large_the_dimensions(spark, tmp_path):
+    source = staged(tmp_path, order("A", category_raw="Petisco " * 50), order("B", category_raw=None))
+    moved, fact = shuffled_rows(spark, "load", lambda: jobs.fact_order_load(spark, source))
+    assert bag(fact, "category", "days_total") == {("Racao", 10): ORDERS, ("Petisco", 10): 1, ("Nao Informado", 10): 1}
+    assert moved < ORDERS * 1.1
