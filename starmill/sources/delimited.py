@@ -21,12 +21,15 @@ _DIALECT = {
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^;"]*+)'
 
 
-def write_delimited(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write the columns named in `headers` under their headers, into a folder that must be new."""
+def write_delimited(rows: DataFrame, path: str, headers: Mapping[str, str], rows_per_file: int = 50_000) -> None:
+    """Write the columns named in `headers` under their headers, into a folder that must be new.
+
+    A file whose values may hold line breaks is read by one task, so none gets more than `rows_per_file`.
+    """
     (
         rows.select(*headers)
         .toDF(*headers.values())
-        .write.options(**_DIALECT, quoteAll=True, lineSep="\n")
+        .write.options(**_DIALECT, quoteAll=True, lineSep="\n", maxRecordsPerFile=rows_per_file)
         .csv(path)
     )
 

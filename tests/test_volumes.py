@@ -10,6 +10,7 @@ from starmill.plans.warehouse import maintenance
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.session import session_settings
 from starmill.sources import tables
+from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
 from starmill.sources.staging import Staging
 from tests.support import AS_IF_LARGE, bag, message, order, store, tuples, write_staging
@@ -135,3 +136,11 @@ def test_the_fact_load_shuffles_its_orders_once_however_large_the_dimensions(spa
     moved, fact = shuffled_rows(spark, "load", lambda: jobs.fact_order_load(spark, source))
     assert bag(fact, "category", "days_total") == {("Racao", 10): ORDERS, ("Petisco", 10): 1, ("Nao Informado", 10): 1}
     assert moved < ORDERS * 1.1
+
+
+def test_an_extract_written_by_one_task_is_read_by_several(spark, tmp_path):
+    rows = spark.range(120_000, numPartitions=1).selectExpr("string(id) AS a", "'two\\nlines' AS b")
+    write_delimited(rows, f"{tmp_path}/extract", {"a": "A", "b": "B"})
+    loaded = read_delimited(spark, f"{tmp_path}/extract", {"a": "A", "b": "B"})
+    assert max(bag(loaded.selectExpr("spark_partition_id() AS task", "*"), "task").values()) <= 50_000
+    assert bag(loaded) == bag(rows)
