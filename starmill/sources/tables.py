@@ -8,6 +8,7 @@ One writer at a time is assumed.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -26,6 +27,9 @@ _PUBLISHED = ".published"
 # latest when it has the most.
 _FEWEST_CHANGES, _CHANGED_SHARE, _MOST_CHANGES = 8, 0.25, 256
 
+# When a table is rewritten, a partition of more than a few rows is packed, where it lies, into files of this many.
+_FEW_ROWS, _ROWS_PER_FILE = 100_000, 1_000_000
+
 
 class UnfinishedOutput(RuntimeError):
     """Raised instead of returning rows from a table or warehouse whose writing did not finish."""
@@ -139,7 +143,7 @@ class StoredTable:
         self.recover()
         numbers = self._change_numbers()
         if numbers:
-            self.rewrite(self.layout.gather(self.read()))
+            self.rewrite(self.read())
         return len(numbers)
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str | int] | None = None) -> None:
@@ -213,7 +217,7 @@ class StoredTable:
         rows = self._scan(draft / "rows")
         partitions = json.loads((draft / "partitions.json").read_text())
         if partitions is None:
-            self._overwrite(self.folder, rows)
+            self._overwrite(self.folder, self._packed(rows))
         else:
             self._put_partitions(rows)
             listed = {f"{self.layout.partition_by}={value}" for value in partitions}
@@ -222,6 +226,22 @@ class StoredTable:
                     self._empty_partition(self.folder / name)
         (draft / "rows" / _COMPLETE).move_to(draft / _SETTLED)
 
+    def _packed(self, scanned: DataFrame) -> DataFrame:
+        """Stored rows, arranged to be written as a few full files per partition.
+
+        They lie in their partitions' folders already, so those of a large partition need no shuffle.
+        """
+        if not self.layout.partition_by:
+            return scanned
+        partition = F.col(self.layout.partition_by)
+        large = dict(scanned.groupBy(partition).count().dropna().where(F.col("count") > _FEW_ROWS).collect())
+        rows = self.layout.gather(scanned.where(partition.isNull() | ~partition.isin(list(large))))
+        for value, count in large.items():
+            # At least two, as Spark may run a union of single partitions as one task.
+            files = max(2, ceil(count / _ROWS_PER_FILE))
+            rows = rows.unionByName(scanned.where(partition == value).coalesce(files))
+        return rows
+
     def _open_drafts(self) -> list[Location]:
         """Drafts that were written completely, and neither published nor made obsolete."""
         drafts = (self._drafts / name for name in self._drafts.names())

@@ -13,7 +13,7 @@ from starmill.sources import tables
 from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
 from starmill.sources.staging import Staging
-from tests.support import AS_IF_LARGE, bag, message, order, store, tuples, write_staging
+from tests.support import AS_IF_LARGE, bag, files_in, message, order, store, tuples, write_staging
 
 ORDERS = 4000
 
@@ -144,3 +144,13 @@ def test_an_extract_written_by_one_task_is_read_by_several(spark, tmp_path):
     loaded = read_delimited(spark, f"{tmp_path}/extract", {"a": "A", "b": "B"})
     assert max(bag(loaded.selectExpr("spark_partition_id() AS task", "*"), "task").values()) <= 50_000
     assert bag(loaded) == bag(rows)
+
+
+def test_compaction_packs_large_partitions_without_shuffling_them(spark, changed_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FEW_ROWS", 100)
+    before = bag(changed_table.read())
+    moved, changes = shuffled_rows(spark, "compact", changed_table.compact)
+    assert changes == 2
+    assert bag(spark.read.parquet(changed_table.folder.path), "id", "month", "value") == before
+    assert len(files_in(tmp_path)) == 5
+    assert moved < ORDERS / 10
