warehouse_refresh: share totals of the fact among the steps

Symptom: A refresh went through the whole stored fact again for every figure it needed.
Evidence: On 2.5 million orders the fact was scanned 27 times, 67.2 of 96.1 million rows read. Opening counts, the re-keying check, both next keys, the calendar range and the key check each had a pass of their own.
Fix: Summarise the fact once before the updates and count its keys once after them, and let the steps use those small results. Re-keying takes its names from the summary, and the merge looks for its next key only above the appended ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2780 -> 1876 s, shuffle 5.10 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 6.87 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 575 -> 571 MB; at 6 GB of input CPU 12577 -> 9845 s, shuffle 35.05 -> 32.20 GB, spill 0.07 -> 0.07 GB, read 66.70 -> 50.49 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 1041 -> 1041 MB; with hot keys, at 1 GB of input CPU 2238 -> 2019 s, shuffle 4.96 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 6.61 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -9,6 +9,7 @@ from operator import eq, gt, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.labels import first_label
 from starmill.operators.joins import attach
 from starmill.operators.summaries import union_all
 from starmill.vocabulary import UNKNOWN_KEY
@@ -117,18 +118,33 @@ class ForeignKey:
     key: str
 
 
-def check_foreign_keys(fact: DataFrame, links: Mapping[str, ForeignKey]) -> DataFrame:
+def count_keys(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `row_count` per value of each of the `columns`, from one pass.
+
+    `key_column` names the column that a row counts. In that row, the other columns are null.
+    """
+    key_column = first_label((F.grouping(name) == 0, name) for name in columns)
+    by_each = fact.groupingSets([[name] for name in columns], *columns)
+    return by_each.agg(key_column.alias("key_column"), F.count("*").alias("row_count"))
+
+
+def counted_rows(condition: Column) -> Column:
+    """Like `count_if`, over totals that each stand for `row_count` rows."""
+    return F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0))
+
+
+def check_foreign_keys(counts: DataFrame, links: Mapping[str, ForeignKey]) -> DataFrame:
     """For each named link, the result of checking that every fact row finds its dimension row.
 
-    One pass counts the rows per link and key, so the join sees each key once however hot it is.
+    It takes the fact's `counts` from `count_keys`, so the join sees each key once however hot it is.
     """
-    columns = [F.col(link.column).alias(name) for name, link in links.items()]
-    used = fact.unpivot([], columns, "link", "key").groupBy("link", "key").count()
+    used = counts.select("key_column", F.coalesce(*(link.column for link in links.values())).alias("key"), "row_count")
     known = union_all(
-        link.dimension.select(F.lit(name).alias("link"), F.col(link.key).alias("key")) for name, link in links.items()
+        link.dimension.select(F.lit(link.column).alias("key_column"), F.col(link.key).alias("key"))
+        for link in links.values()
     )
-    orphans = {name: F.coalesce(F.sum(F.when(F.col("link") == name, F.col("count"))), F.lit(0)) for name in links}
-    return run_checks(attach(used, known, ["link", "key"], "anti"), [Check(*count, 0) for count in orphans.items()])
+    no_orphans = [Check(name, counted_rows(F.col("key_column") == link.column), 0) for name, link in links.items()]
+    return run_checks(attach(used, known, ["key_column", "key"], "anti"), no_orphans)
 
 
 def measure_key(table: DataFrame, key: Sequence[str]) -> DataFrame:

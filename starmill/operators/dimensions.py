@@ -24,9 +24,10 @@ def with_unknown_member(dimension: DataFrame, member: Mapping[str, object]) -> D
     return dimension.unionByName(seed_rows(dimension.sparkSession, [member]), allowMissingColumns=True)
 
 
-def next_key(table: DataFrame, key: str) -> int:
-    """The least positive key above all that the table uses."""
-    return max(table.agg(F.max(key)).first()[0] or 0, 0) + 1
+def next_key(table: DataFrame, key: str, least: int = 1) -> int:
+    """The first key from `least` up that is above all that the table uses. Files of lower keys are skipped."""
+    greatest = table.where(F.col(key) >= least).agg(F.max(key)).first()[0]
+    return least if greatest is None else greatest + 1
 
 
 def calendar(

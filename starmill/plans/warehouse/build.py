@@ -10,7 +10,7 @@ from starmill.operators import checks
 from starmill.operators.summaries import union_all
 from starmill.plans.warehouse.dimensions import linking_rows, load_calendar, load_derived_dimensions, load_stores
 from starmill.plans.warehouse.fact import check_fact_keys, load_fact
-from starmill.plans.warehouse.schema import STAGES, Warehouse, key_of
+from starmill.plans.warehouse.schema import FACT_ORDER, STAGES, Warehouse, key_of
 from starmill.sources.staging import STG_ORDER, STG_STORE, STG_STORE_REGION, STORE_ALIAS, Staging
 from starmill.sources.tables import StoredTable, Table
 from starmill.vocabulary import DEFAULT_PERIOD, UNKNOWN_KEY, Period
@@ -98,16 +98,24 @@ class Build:
                 self.run_stage(stage)
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per stored table: its rows, its unknown rows, a control total and the run that wrote it."""
+def control_totals(warehouse: Warehouse, fact_totals: DataFrame | None = None) -> DataFrame:
+    """Per stored table: its rows, its unknown rows, a control total and the run that wrote it.
+
+    Given `fact_totals`, the stored fact's `row_count` and `net_value` by `store_key`, it does not read the fact again.
+    """
+
+    def counted(table: Table) -> DataFrame:
+        if table is FACT_ORDER and fact_totals is not None:
+            return fact_totals
+        return warehouse.stored(table).read().withColumn("row_count", F.lit(1))
 
     def measure(table: Table, run_no: int | None) -> DataFrame:
         key, amount = _CONTROLS[table.name]
         total = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
-        return warehouse.stored(table).read().select(
+        return counted(table).select(
             F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(key) == UNKNOWN_KEY).alias("unknown_rows"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+            checks.counted_rows(F.col(key) == UNKNOWN_KEY).alias("unknown_rows"),
             total.cast("decimal(29,4)").alias("control_total"),
             F.lit(run_no).alias("finished_in_run"),
         )

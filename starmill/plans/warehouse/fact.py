@@ -69,13 +69,25 @@ def as_extracted(rows: DataFrame, first_key: int, by_month: bool = True) -> Data
     )
 
 
-def check_fact_keys(warehouse: Warehouse, roles: Sequence[str] = tuple(_ROLES)) -> DataFrame:
-    """The results, named `orphan_<role>`, of checking that the stored dimensions hold every key of the fact."""
+def count_fact_keys(warehouse: Warehouse, roles: Sequence[str] = tuple(_ROLES)) -> DataFrame:
+    """The stored fact's `row_count` per key of each role, as `count_keys` gives them."""
+    return checks.count_keys(warehouse.fact.read(), [f"{role}_key" for role in roles])
+
+
+def check_fact_keys(
+    warehouse: Warehouse, roles: Sequence[str] = tuple(_ROLES), counts: DataFrame | None = None
+) -> DataFrame:
+    """The results, named `orphan_<role>`, of checking that the stored dimensions hold every key of the fact.
+
+    Given the `counts` of these roles from `count_fact_keys`, it does not read the fact again.
+    """
 
     def link(role: str) -> checks.ForeignKey:
         return checks.ForeignKey(f"{role}_key", warehouse.stored(_ROLES[role]).read(), key_of(_ROLES[role]))
 
-    return checks.check_foreign_keys(warehouse.fact.read(), {f"orphan_{role}": link(role) for role in roles})
+    if counts is None:
+        counts = count_fact_keys(warehouse, roles)
+    return checks.check_foreign_keys(counts, {f"orphan_{role}": link(role) for role in roles})
 
 
 def load_fact(staging: Staging, warehouse: Warehouse) -> None:

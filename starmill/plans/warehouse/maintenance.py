@@ -19,7 +19,7 @@ from starmill.operators.dimensions import calendar, next_key
 from starmill.operators.joins import attach, lookup_key, sparse_lookup
 from starmill.operators.merge import newer_than_stored, upsert
 from starmill.operators.ordering import number_rows
-from starmill.operators.summaries import union_all
+from starmill.operators.summaries import summarize, union_all
 from starmill.operators.versions import first_per_key, last_per_key
 from starmill.plans.intake.files import split_order_lines
 from starmill.plans.warehouse.dimensions import (
@@ -112,16 +112,30 @@ def dim_store_upsert(
     return attach(warehouse.dim_store.read(), changed, "store_key").fillna({"change_type": "unchanged"})
 
 
-def append_orders(staging: Staging, warehouse: Warehouse) -> int:
-    """Append the export files' orders that the fact lacks. Returns the key from which they are numbered."""
+def opening_totals(warehouse: Warehouse) -> DataFrame:
+    """What updates need to know of the fact beforehand: its `row_count`, `net_value` and greatest `order_key`.
+
+    The unknown store has a row per `unresolved_name`. Known stores are added up under a null `store_key`.
+    """
+    unknown_key = F.when(F.col("store_key") == UNKNOWN_KEY, UNKNOWN_KEY).alias("store_key")
+    measures = {"row_count": F.count("*"), "net_value": F.sum("net_value"), "order_key": F.max("order_key")}
+    return materialize(summarize(warehouse.fact.read(), [unknown_key, "unresolved_name"], measures))
+
+
+def append_orders(staging: Staging, warehouse: Warehouse, totals: DataFrame | None = None) -> int:
+    """Append the export files' orders that the fact lacks. Returns the key from which they are numbered.
+
+    `totals`, from `opening_totals`, spare a pass over the fact. No order may have been added since they were taken.
+    """
     fact = warehouse.fact.read()
     offered, _ = split_order_lines(staging.order_lines)
     first_lines = materialize(first_per_key(offered, ["order_no"], ["line_id"])).where(~is_blank("order_no"))
     loaded = sparse_lookup(fact.select("order_no"), first_lines.select("order_no"), "order_no", "semi").distinct()
     new_orders = materialize(first_lines.join(loaded, "order_no", "anti"))
 
+    used_keys = fact if totals is None else totals
     _, first_key = run_together(
-        staging.spark, [partial(extend_categories, warehouse, new_orders), partial(next_key, fact, "order_key")]
+        staging.spark, [partial(extend_categories, warehouse, new_orders), partial(next_key, used_keys, "order_key")]
     )
     if not new_orders.isEmpty():
         warehouse.fact.append(as_extracted(fact_rows(new_orders, staging, warehouse), first_key))
@@ -143,8 +157,8 @@ def fact_order_append(spark: SparkSession, source: str, target: str | None = Non
     )
 
 
-def merge_feed(staging: Staging, warehouse: Warehouse) -> int:
-    """Merge the change feed into the fact. Returns the key from which new orders are numbered."""
+def merge_feed(staging: Staging, warehouse: Warehouse, least_key: int = 1) -> int:
+    """Merge the change feed into the fact. Returns the key, at least `least_key`, from which it numbers new orders."""
     fact = warehouse.fact.read()
     messages = materialize(latest_messages(staging.order_changes))
     newer = newer_than_stored(messages, fact.select("order_no", *_VERSION, "order_key"), "order_no", _VERSION)
@@ -153,7 +167,7 @@ def merge_feed(staging: Staging, warehouse: Warehouse) -> int:
         [
             partial(extend_categories, warehouse, staging.order_changes),
             partial(materialize, newer),
-            partial(next_key, fact, "order_key"),
+            partial(next_key, fact, "order_key", least_key),
         ],
     )
     rows = fact_rows(news, staging, warehouse)
@@ -182,15 +196,23 @@ def _orders_and_revenue() -> list[Column]:
     return [F.count("*").alias("order_count"), F.sum("net_value").alias("revenue")]
 
 
-def rekey_orders(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Move unknown-store rows whose name now resolves. Returns all formerly unknown rows as they are now."""
+def rekey_orders(staging: Staging, warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
+    """Move unknown-store rows whose name now resolves. Returns all formerly unknown rows as they are now.
+
+    `totals`, from `opening_totals`, spare a pass over the fact. It must not have changed since they were taken.
+    """
     fact = warehouse.fact.read()
-    before = fact.agg(*_orders_and_revenue()).first()
+    if totals is None:
+        totals = opening_totals(warehouse)
+    before = totals.selectExpr("coalesce(sum(row_count), 0) AS order_count", "sum(net_value) AS revenue").first()
+    # Few names resolve late, so their entries can usually be broadcast even if the whole directory cannot.
+    entries = keyed_directory(staging, warehouse).withColumnRenamed("match_key", "unresolved_name")
+    resolved = materialize(attach(entries, totals.select("unresolved_name"), "unresolved_name", "semi"))
     unknown = F.col("store_key") == UNKNOWN_KEY
     retried = materialize(
         lookup_key(
             fact.where(unknown).drop("store_key", "store_code"),
-            keyed_directory(staging, warehouse).withColumnRenamed("match_key", "unresolved_name"),
+            resolved,
             "unresolved_name",
             {"store_key": UNKNOWN_KEY, "store_code": UNKNOWN_CODE},
         ).withColumn("unresolved_name", F.when(unknown, F.col("unresolved_name")))
@@ -225,10 +247,13 @@ def _load_current_fact(staging: Staging, warehouse: Warehouse) -> None:
     merge_feed(staging, warehouse)
 
 
-def extend_calendar(warehouse: Warehouse) -> DataFrame:
-    """Add every missing day between the first and the last that calendar or fact name. Returns the added days."""
+def extend_calendar(warehouse: Warehouse, counts: DataFrame | None = None) -> DataFrame:
+    """Add every missing day between the first and the last that calendar or fact name. Returns the added days.
+
+    Given the `counts` of both date roles from `count_fact_keys`, it does not read the fact again.
+    """
     known = warehouse.dim_date.read().select("date_key")
-    named = date_roles(warehouse.fact.read(), []).select("date_key").union(known)
+    named = date_roles(warehouse.fact.read() if counts is None else counts, []).select("date_key").union(known)
     ends = named.where(F.col("date_key") != UNKNOWN_KEY).agg(F.min("date_key"), F.max("date_key")).first()
     days = calendar(warehouse.spark, *(date(key // 10000, key // 100 % 100, key % 100) for key in ends))
     missing = materialize(attach(days, known, "date_key", "anti"))

@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators import checks
 from starmill.plans.warehouse.build import Build, control_totals
-from starmill.plans.warehouse.fact import check_fact_keys
-from starmill.plans.warehouse.maintenance import append_orders, extend_calendar, merge_feed, rekey_orders, upsert_stores
+from starmill.plans.warehouse.fact import check_fact_keys, count_fact_keys
+from starmill.plans.warehouse.maintenance import (
+    append_orders,
+    extend_calendar,
+    merge_feed,
+    opening_totals,
+    rekey_orders,
+    upsert_stores,
+)
 from starmill.plans.warehouse.schema import Warehouse
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import ORDER_FILE_LINE, STG_ORDER_DELTA, STG_STORE_EXTRACT, STORE_ALIAS, Staging
@@ -28,13 +35,16 @@ def warehouse_refresh(
         Build(staging, warehouse, period).run()
     warehouse.log.require_built()
     warehouse.recover()
-    before = materialize(control_totals(warehouse).selectExpr("table_name", "row_count AS rows_before"))
+    opening = opening_totals(warehouse)
+    before = materialize(control_totals(warehouse, opening).selectExpr("table_name", "row_count AS rows_before"))
 
     with warehouse.log.refreshing():
         upsert_stores(warehouse, staging.store_extracts, period)
-        rekey_orders(staging, warehouse)
-        append_orders(staging, warehouse)
-        merge_feed(staging, warehouse)
-        extend_calendar(warehouse)
-        checks.require(check_fact_keys(warehouse), "the refreshed fact")
+        rekey_orders(staging, warehouse, opening)
+        first_key = append_orders(staging, warehouse, opening)
+        merge_feed(staging, warehouse, first_key)
+        # The fact is final from here on, so one pass serves both the calendar and the key check.
+        counts = materialize(count_fact_keys(warehouse))
+        extend_calendar(warehouse, counts)
+        checks.require(check_fact_keys(warehouse, counts=counts), "the refreshed fact")
     return before.join(control_totals(warehouse).drop("finished_in_run"), "table_name")

@@ -59,6 +59,14 @@ def message(delta_id: int, day: int, order_no: str, **fields) -> dict:
     return {"delta_id": delta_id, "extracted_at": datetime(2024, 5, day), **order(order_no, **fields)}
 
 
+def file_lines(*orders: dict) -> list[dict]:
+    """The lines that follow the header in an export file of these orders."""
+    return [
+        {"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": ";".join(row.values())}
+        for n, row in enumerate(orders, start=2)
+    ]
+
+
 def store(code: str, **fields) -> dict:
     return {"store_code": code, "store_name": f"Loja {code}", "population": "10.000", "sales_area": "200", **fields}
 

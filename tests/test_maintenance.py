@@ -5,8 +5,10 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from starmill import jobs
+from starmill.operators.checks import CheckFailed
 from starmill.plans.warehouse import refresh, summary
 from starmill.plans.warehouse.schema import DIM_CATEGORY, DIM_STORE, FACT_ORDER, Warehouse
 from starmill.sources.location import Location
@@ -17,6 +19,7 @@ from tests.support import (
     bag,
     contents,
     crash_on,
+    file_lines,
     message,
     order,
     stated,
@@ -37,6 +40,20 @@ FIRST_FEED = [
 ]
 SECOND_FEED = [message(3, 1, "P1", value_raw="999"), message(4, 6, "P3", ordered_at=NOVEMBER, value_raw="")]
 
+# Made up for the tests: repeated orders, and orders without a number, store, day or value.
+ODD = {
+    "stg_order": [
+        *BASE["stg_order"],
+        order("P2", store_name="Nowhere", value_raw=None),
+        order("P5", store_name=None, ordered_at=None, delivered_on=None, category_raw=None),
+        order("P5", store_name="", delivered_on=""),
+    ],
+    "stg_store": BASE["stg_store"],
+    "stg_store_extract": [store("A0", extract_id=1, extracted_at=datetime(2024, 5, 1), store_name="Loja Nova")],
+    "order_file_line": file_lines(order("P1"), order("P4"), order("P4", value_raw="1"), order("")),
+    "stg_order_delta": [*FIRST_FEED, *FIRST_FEED, message(3, 5, "P6", store_name=None, delivered_on="2024-05-04")],
+}
+
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
@@ -168,3 +185,22 @@ def test_a_stopped_refresh_is_hidden_and_a_repeated_one_changes_nothing(spark, a
     assert states[0] == states[1]
     assert_keys_resolve(warehouse)
     assert jobs.orphan_date_keys(spark, str(target)).isEmpty()
+
+
+def test_a_refresh_counts_odd_rows_and_numbers_new_orders_above_all_others(spark, tmp_path):
+    source, warehouse = write_staging(tmp_path, **ODD), Warehouse(spark)
+    assert_same(jobs.warehouse_refresh(spark, source, warehouse.root.path), stated(source, "warehouse_refresh"))
+    by_key = sorted(tuples(warehouse.fact.read(), "order_key", "order_no"))
+    assert by_key[-3][1] == "P4" and {number for _, number in by_key[-2:]} == {"P3", "P6"}
+    assert_keys_resolve(warehouse)
+
+
+def test_a_refresh_counts_every_row_with_a_null_or_stray_key_as_an_orphan(spark, loaded, tmp_path):
+    source, warehouse = write_staging(tmp_path, **BASE), Warehouse(spark)
+    jobs.warehouse_build(spark, source, warehouse.root.path)
+    sound = Warehouse(spark, str(loaded)).fact.read()
+    warehouse.fact.replace(sound.withColumns({"store_key": F.lit(None), "category_key": F.lit(20231002)}))
+    with pytest.raises(CheckFailed, match="fact: orphan_store is 3, expected 0; orphan_category is 3, expected 0$"):
+        jobs.warehouse_refresh(spark, source, warehouse.root.path)
+    with pytest.raises(UnfinishedOutput, match="refresh"):
+        warehouse.log.require_settled()

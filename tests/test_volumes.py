@@ -13,7 +13,7 @@ from starmill.sources import tables
 from starmill.sources.delimited import read_delimited, write_delimited
 from starmill.sources.location import Location
 from starmill.sources.staging import Staging
-from tests.support import AS_IF_LARGE, bag, files_in, message, order, store, tuples, write_staging
+from tests.support import AS_IF_LARGE, bag, file_lines, files_in, message, order, store, tuples, write_staging
 
 ORDERS = 4000
 
@@ -29,8 +29,8 @@ def staged(folder, *odd_orders, **tables) -> str:
     return write_staging(folder / "staging", stg_order=[*orders, *odd_orders], stg_store=[store("S1")], **tables)
 
 
-def shuffled_rows(spark, tag, work) -> tuple[int, object]:
-    """The rows that `work` writes to shuffles, and its result."""
+def stages_run(spark, tag, work) -> tuple[list, object]:
+    """The metrics of each stage that `work` runs, and its result."""
     context = spark.sparkContext
     context.addJobTag(tag)
     try:
@@ -42,7 +42,19 @@ def shuffled_rows(spark, tag, work) -> tuple[int, object]:
     started = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in started for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
     assert stages
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages), result
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages], result
+
+
+def shuffled_rows(spark, tag, work) -> tuple[int, object]:
+    """The rows that `work` writes to shuffles, and its result."""
+    stages, result = stages_run(spark, tag, work)
+    return sum(stage.shuffleWriteRecords() for stage in stages), result
+
+
+def scanned_rows(spark, tag, work) -> tuple[int, object]:
+    """The rows that `work` reads from files, and its result."""
+    stages, result = stages_run(spark, tag, work)
+    return sum(stage.inputRecords() for stage in stages), result
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -154,3 +166,23 @@ def test_compaction_packs_large_partitions_without_shuffling_them(spark, changed
     assert bag(spark.read.parquet(changed_table.folder.path), "id", "month", "value") == before
     assert len(files_in(tmp_path)) == 5
     assert moved < ORDERS / 10
+
+
+@pytest.fixture
+def with_updates(tmp_path) -> str:
+    """Staging tables that give a refresh one order to move, one to append and one to correct."""
+    return staged(
+        tmp_path,
+        order("Late", store_name="Loja A0"),
+        stg_store_extract=[store("A0", extract_id=1, extracted_at=datetime(2024, 5, 1))],
+        order_file_line=file_lines(order("P2"), order("New")),
+        stg_order_delta=[message(1, 5, "P1", value_raw="7", delivered_on="2024-05-04")],
+    )
+
+
+def test_a_refresh_shares_its_totals_among_its_steps(spark, with_updates, tmp_path):
+    target = str(tmp_path / "warehouse")
+    jobs.warehouse_build(spark, with_updates, target)
+    read, totals = scanned_rows(spark, "refresh", lambda: tuples(jobs.warehouse_refresh(spark, with_updates, target)))
+    assert ("fact_order", ORDERS + 1, ORDERS + 2, 0, (ORDERS + 1) * 100 + 7) in totals
+    assert read < ORDERS * 20
