@@ -14,6 +14,7 @@ from starmill.concurrency import run_together
 from starmill.functions.labels import band, classify, label_by_member
 from starmill.functions.numbers import parse_fraction, parse_grouped_count
 from starmill.functions.text import code_key, is_blank, trimmed_or, trimmed_or_null
+from starmill.operators.checks import counted_rows
 from starmill.operators.dimensions import calendar, distinct_spellings, with_unknown_member
 from starmill.operators.joins import lookup
 from starmill.operators.ordering import number_rows
@@ -181,14 +182,17 @@ def date_roles(orders: DataFrame, keep: list[str]) -> DataFrame:
     return orders.unpivot(keep, roles, "date_role", "date_key")
 
 
-def with_date_usage(days: DataFrame, orders: DataFrame) -> DataFrame:
-    """Calendar rows with the number of orders placed and delivered on each day."""
+def with_date_usage(days: DataFrame, orders: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Calendar rows with the number of orders placed and delivered on each day.
+
+    Each row of `orders` stands for `weight` orders, so they may have been counted already.
+    """
     usage = (
-        date_roles(orders, [])
+        date_roles(orders.withColumn("row_count", F.lit(weight)), ["row_count"])
         .groupBy("date_key")
         .agg(
-            F.count_if(F.col("date_role") == "order").alias("orders_placed"),
-            F.count_if(F.col("date_role") == "delivery").alias("orders_delivered"),
+            counted_rows(F.col("date_role") == "order").alias("orders_placed"),
+            counted_rows(F.col("date_role") == "delivery").alias("orders_delivered"),
         )
     )
     return days.join(usage, "date_key", "left").fillna(0, ["orders_placed", "orders_delivered"])

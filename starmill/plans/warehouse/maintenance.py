@@ -35,6 +35,7 @@ from starmill.plans.warehouse.dimensions import (
 from starmill.plans.warehouse.fact import (
     as_extracted,
     check_fact_keys,
+    count_fact_keys,
     fact_rows,
     keyed_directory,
     load_fact_with_dimensions,
@@ -247,13 +248,13 @@ def _load_current_fact(staging: Staging, warehouse: Warehouse) -> None:
     merge_feed(staging, warehouse)
 
 
-def extend_calendar(warehouse: Warehouse, counts: DataFrame | None = None) -> DataFrame:
+def extend_calendar(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     """Add every missing day between the first and the last that calendar or fact name. Returns the added days.
 
-    Given the `counts` of both date roles from `count_fact_keys`, it does not read the fact again.
+    `counts` are the stored fact's, from `count_fact_keys`, and must cover both date roles.
     """
     known = warehouse.dim_date.read().select("date_key")
-    named = date_roles(warehouse.fact.read() if counts is None else counts, []).select("date_key").union(known)
+    named = date_roles(counts, []).select("date_key").union(known)
     ends = named.where(F.col("date_key") != UNKNOWN_KEY).agg(F.min("date_key"), F.max("date_key")).first()
     days = calendar(warehouse.spark, *(date(key // 10000, key // 100 % 100, key % 100) for key in ends))
     missing = materialize(attach(days, known, "date_key", "anti"))
@@ -274,10 +275,12 @@ def dim_date_extend(
     _make_ready(warehouse.fact, _load_current_fact, staging, warehouse)
     if not warehouse.dim_date.exists():
         load_calendar(warehouse, period)
-    added = extend_calendar(warehouse).select("date_key", F.lit(True).alias("is_new"))
-    require(check_fact_keys(warehouse, ["order_date", "delivery_date"]), "the extended calendar")
+    roles = ["order_date", "delivery_date"]
+    counts = materialize(count_fact_keys(warehouse, roles))
+    added = extend_calendar(warehouse, counts).select("date_key", F.lit(True).alias("is_new"))
+    require(check_fact_keys(warehouse, roles, counts), "the extended calendar")
     days = attach(warehouse.dim_date.read(), added, "date_key").fillna({"is_new": False})
-    return with_date_usage(days, warehouse.fact.read())
+    return with_date_usage(days, counts, F.col("row_count"))
 
 
 def fact_order_compact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

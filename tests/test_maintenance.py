@@ -40,7 +40,7 @@ FIRST_FEED = [
 ]
 SECOND_FEED = [message(3, 1, "P1", value_raw="999"), message(4, 6, "P3", ordered_at=NOVEMBER, value_raw="")]
 
-# Made up for the tests: repeated orders, and orders without a number, store, day or value.
+# Made up for the tests: repeated orders, and orders without a store, category, day or value.
 ODD = {
     "stg_order": [
         *BASE["stg_order"],
@@ -204,3 +204,15 @@ def test_a_refresh_counts_every_row_with_a_null_or_stray_key_as_an_orphan(spark,
         jobs.warehouse_refresh(spark, source, warehouse.root.path)
     with pytest.raises(UnfinishedOutput, match="refresh"):
         warehouse.log.require_settled()
+
+
+def test_the_extended_calendar_counts_repeated_and_undated_orders(spark, tmp_path):
+    source = write_staging(tmp_path, **ODD)
+    assert_same(jobs.dim_date_extend(spark, source), stated(source, "dim_date_extend"))
+
+
+def test_a_null_date_key_is_an_orphan_only_in_its_own_role(spark, loaded, target, tmp_path):
+    sound = Warehouse(spark, str(loaded)).fact.read()
+    Warehouse(spark, target).fact.replace(sound.withColumn("delivery_date_key", F.lit(None)))
+    with pytest.raises(CheckFailed, match="calendar: orphan_delivery_date is 3, expected 0$"):
+        jobs.dim_date_extend(spark, write_staging(tmp_path, **BASE), target)

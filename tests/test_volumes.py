@@ -186,3 +186,12 @@ def test_a_refresh_shares_its_totals_among_its_steps(spark, with_updates, tmp_pa
     read, totals = scanned_rows(spark, "refresh", lambda: tuples(jobs.warehouse_refresh(spark, with_updates, target)))
     assert ("fact_order", ORDERS + 1, ORDERS + 2, 0, (ORDERS + 1) * 100 + 7) in totals
     assert read < ORDERS * 20
+
+
+def test_extending_the_calendar_reads_the_fact_once(spark, tmp_path):
+    source, target = staged(tmp_path, order("A", delivered_on="2024-05-04")), str(tmp_path / "warehouse")
+    jobs.fact_order_load(spark, source, target)
+    read, days = scanned_rows(spark, "calendar", lambda: jobs.dim_date_extend(spark, source, target).toArrow())
+    used = {day for day in tuples(days, "date_key", "orders_placed", "orders_delivered") if any(day[1:])}
+    assert used == {(20231002, ORDERS + 1, 0), (20231012, 0, ORDERS), (20240504, 0, 1)}
+    assert read < ORDERS * 2
