@@ -52,15 +52,16 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left", costly: bool = False) -> DataFrame:
     """A `lookup` in a table that few of the rows match. Only rows that may match are ever shuffled.
 
-    Both sides may be read more than once, so they should be cheap to compute.
+    Both sides may be read more than once, so they should be cheap to compute. If the rows are `costly`,
+    those that may match are stored for the hot-key probe and the join: an inner or semi lookup then takes one pass.
     """
     if fits_broadcast(table):
         return lookup(rows, table, on, how)
     candidates, unmatched = sift(rows, table, on)
-    found = lookup(candidates, table, on, how)
+    found = lookup(materialize(candidates) if costly else candidates, table, on, how)
     return found if how in ("inner", "semi") else found.unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -17,7 +17,7 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str, version:
     Each comes with the key's latest stored row as the struct `stored`, which is null for a new key.
     A stored row with a null version is older than any change.
     """
-    affected = sparse_lookup(stored, changes.select(key), key, "semi")
+    affected = sparse_lookup(stored, changes.select(key), key, "semi", costly=True)
     others = [name for name in stored.columns if name != key]
     latest = last_per_key(affected, [key], version).select(key, F.struct(*others).alias("stored"))
     stored_version = F.struct(*(f"stored.{name}" for name in version))

@@ -131,8 +131,8 @@ def append_orders(staging: Staging, warehouse: Warehouse, totals: DataFrame | No
     fact = warehouse.fact.read()
     offered, _ = split_order_lines(staging.order_lines)
     first_lines = materialize(first_per_key(offered, ["order_no"], ["line_id"])).where(~is_blank("order_no"))
-    loaded = sparse_lookup(fact.select("order_no"), first_lines.select("order_no"), "order_no", "semi").distinct()
-    new_orders = materialize(first_lines.join(loaded, "order_no", "anti"))
+    loaded = sparse_lookup(fact.select("order_no"), first_lines.select("order_no"), "order_no", "semi", costly=True)
+    new_orders = materialize(first_lines.join(loaded.distinct(), "order_no", "anti"))
 
     used_keys = fact if totals is None else totals
     _, first_key = run_together(
@@ -221,7 +221,7 @@ def rekey_orders(staging: Staging, warehouse: Warehouse, totals: DataFrame | Non
     # A change replaces whole orders, so it includes any other rows that a moved order has.
     moved_orders = materialize(retried.where(~unknown).select("order_no").distinct())
     rows = fact.where(~unknown).unionByName(retried)
-    upsert(warehouse.fact, materialize(sparse_lookup(rows, moved_orders, "order_no", "semi")))
+    upsert(warehouse.fact, materialize(sparse_lookup(rows, moved_orders, "order_no", "semi", costly=True)))
 
     after = warehouse.fact.read().agg(*_orders_and_revenue()).first()
     if after != before:

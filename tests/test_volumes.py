@@ -1,6 +1,7 @@
 """How much jobs shuffle and read when no table is small enough to broadcast. All rows are made up for the tests."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -195,3 +196,21 @@ def test_extending_the_calendar_reads_the_fact_once(spark, tmp_path):
     used = {day for day in tuples(days, "date_key", "orders_placed", "orders_delivered") if any(day[1:])}
     assert used == {(20231002, ORDERS + 1, 0), (20231012, 0, ORDERS), (20240504, 0, 1)}
     assert read < ORDERS * 2
+
+
+@pytest.mark.parametrize("size", [0, 900])
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_a_lookup_of_costly_rows_equals_a_plain_join_on_null_repeated_and_hot_keys(spark, how, size):
+    rows = spark.range(size).selectExpr("int(nullif(IF(id % 5 = 0, 9, id % 400), 3)) AS k", "id % 2 AS n")
+    table = spark.range(70).selectExpr("nullif(id % 60 * 9, 18) AS k", "id AS v")
+    assert bag(joins.sparse_lookup(rows, table, "k", how, costly=True)) == bag(rows.join(table, "k", how))
+
+
+def test_an_append_and_a_merge_each_search_the_fact_for_their_orders_once(spark, with_updates):
+    staging, warehouse = Staging(spark, with_updates), Warehouse(spark)
+    jobs.fact_order_load(spark, with_updates, warehouse.root.path)
+    for step in (maintenance.append_orders, maintenance.merge_feed):
+        read, _ = scanned_rows(spark, step.__name__, partial(step, staging, warehouse))
+        # The second pass finds the next key.
+        assert read < ORDERS * 2.5
+    assert bag(warehouse.fact.read(), "net_value") == {(100,): ORDERS + 1, (7,): 1}
